@@ -1,0 +1,119 @@
+"""Strict reading of JSON that a model wrote.
+
+`from_json` is too forgiving for this: it ignores trailing prose, turns any value into a string on request and loses
+a whole array over one bad element. Values are therefore held as VARIANT, and each is converted only if it has the
+JSON type that its field calls for.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.dates import parse_day, parse_instant
+from ledgerloom.functions.money import PLAIN_DECIMAL
+from ledgerloom.schemas import SHORT_SPELLINGS, TEXT_LIST, Shape
+from ledgerloom.session import prefer
+
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key, the last value winning. Spark rejects such text unless told otherwise."""
+    prefer(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def strip_fences(content: Column) -> Column:
+    """The text inside an optional Markdown code fence, without outer white space. Null becomes empty."""
+    blank = F.lit(WHITE_SPACE)
+    opened = F.regexp_replace(F.btrim(F.coalesce(content, F.lit("")), blank), r"\A```(json)?", "")
+    return F.btrim(F.rtrim(opened, F.lit("`")), blank)
+
+
+def enclose(text: Column) -> Column:
+    """Parse text as the first element of a pair whose second is the text's hash; see `is_whole`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_whole(enclosed: Column, text: Column) -> Column:
+    """Whether the text was exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores the rest. Anything after it displaces the hash.
+    """
+    return F.try_variant_get(enclosed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def enclosed_value(enclosed: Column, kind: str = "variant") -> Column:
+    return F.try_variant_get(enclosed, "$[0]", kind)
+
+
+def field(value: Column, key: str) -> Column:
+    """The member under exactly this key; null if it is absent or the value is no object."""
+    return F.try_variant_get(value, f"$.{key}", "variant")
+
+
+def items(value: Column) -> Column:
+    """The elements of an array; null for any other value."""
+    return value.try_cast("array<variant>")
+
+
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
+
+
+def is_absent(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
+
+
+def is_number(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
+def text_of(value: Column, *json_types: str) -> Column:
+    """The value as text if it has one of the given types, by default a string."""
+    return F.when(F.schema_of_variant(value).isin(*json_types or ("STRING",)), value.cast("string"))
+
+
+def number_of(value: Column, kind: str) -> Column:
+    """A JSON number or a string of plain decimal text, else null."""
+    text = value.cast("string")
+    return F.when(is_number(value) | text.rlike(PLAIN_DECIMAL), text).try_cast(kind)
+
+
+def boolean_of(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def integer_of(value: Column) -> Column:
+    """A JSON integer or a string of digits, else null."""
+    return F.coalesce(text_of(value, "BIGINT"), F.regexp_extract(text_of(value), r"\A\d+\z", 0)).try_cast("int")
+
+
+def member(value: Column, key: str, shape: Shape) -> Column:
+    """The typed member of an object, taken from the key's short spelling when the key gives nothing."""
+    spellings = (key, SHORT_SPELLINGS[key]) if key in SHORT_SPELLINGS else (key,)
+    return F.coalesce(*(typed(field(value, spelling), shape) for spelling in spellings))
+
+
+def typed(value: Column, shape: Shape) -> Column:
+    """Convert a value to a shape from `schemas`. Each part that does not fit becomes null on its own."""
+    match shape:
+        case dict():
+            record = F.struct(*(member(value, key, part).alias(key) for key, part in shape.items()))
+            return F.when(is_object(value), record)
+        case [element]:
+            return F.transform(items(value), lambda item: typed(item, element))
+        case "string":
+            return text_of(value)
+        case "boolean":
+            return boolean_of(value)
+        case "int":
+            return integer_of(value)
+        case "date":
+            return parse_day(value.cast("string"))
+        case "timestamp":
+            return parse_instant(value.cast("string"))
+    return value.try_cast(TEXT_LIST) if shape == TEXT_LIST else number_of(value, shape)
