@@ -1,0 +1,33 @@
+"""Logistic regression with the defaults that all classifiers here share."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_prior(examples: DataFrame, classes: int, **blank: Column) -> DataFrame:
+    """Add one light, featureless example per `label`, so that a class without examples is unlikely, not an error."""
+    prior = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
+    return examples.unionByName(prior.withColumns({"weight": F.lit(0.01), **blank}))
+
+
+def fit(examples: DataFrame, penalty: float, iterations: int, *, standardize: bool) -> LogisticRegressionModel:
+    """Fit on `features`, `label` and `weight`. Each iteration is one pass over the cached examples."""
+    estimator = LogisticRegression(
+        weightCol="weight", regParam=penalty, maxIter=iterations, standardization=standardize, tol=1e-4
+    )
+    return estimator.fit(examples)
+
+
+def with_chances(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """Replace `features` with `chances`, the array of class probabilities."""
+    scored = model.transform(rows).withColumn("chances", vector_to_array("probability"))
+    return scored.drop("features", "rawPrediction", "probability", "prediction")
+
+
+def reported(chance: Column) -> Column:
+    """Six decimals, which hides the last bits that vary with the order in which Spark adds up gradients."""
+    return F.round(chance, 6)
