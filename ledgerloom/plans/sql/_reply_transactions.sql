@@ -14,4 +14,4 @@ SELECT reply_id, is_latest, item, user_id, position,
        CASE WHEN json_type(item, 'risk_flag') = 'VARCHAR' THEN item ->> 'risk_flag' END AS risk_flag,
        CASE WHEN json_type(item, 'source_type') = 'VARCHAR' THEN item ->> 'source_type' END AS source_type
 FROM (${_elements})
-WHERE is_object
+WHERE stage = 'transactions' AND is_object

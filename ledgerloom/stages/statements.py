@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.terms import BOOKING_ORDER
 from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources import csv_reader
@@ -41,7 +40,8 @@ def export_ledger(ledger: DataFrame, output: Output, max_records: int = MAX_RECO
         output.ledgers: usual + [column for column in ledger.columns if column not in usual],
         output.statements: STATEMENT_COLUMNS,
     }
-    write_csv_files(ledger, user_file_name(), BOOKING_ORDER, layouts, max_records=max_records)
+    undated_last = (F.asc_nulls_last("timestamp"), "txn_id")
+    write_csv_files(ledger, user_file_name(), undated_last, layouts, max_records=max_records)
 
 
 def read_statements(spark: SparkSession, folder: str, max_records: int = MAX_RECORDS) -> DataFrame:
