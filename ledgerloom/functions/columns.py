@@ -50,12 +50,13 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that are expensive to compute and will be filtered on.
+    """Add columns that are expensive to compute and will be filtered on.
 
     After `withColumns`, Catalyst copies a column's expression into every filter that names it and pushes that
     filter toward the scan. Filters cannot pass a generator, so a generator of one row keeps it to one evaluation.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -32,6 +32,10 @@ def utc_month(instant: Column | str = "timestamp") -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def second_of_day(instant: Column | str = "timestamp") -> Column:
+    return F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY)
+
+
 def instant_on(day: Column | str, seconds: Column | int = 0) -> Column:
     """The instant `seconds` after the day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + seconds)

@@ -1,4 +1,8 @@
-"""Rescaling a ledger so that its totals are the ones that its personas declare."""
+"""Rescaling a ledger so that its totals are the ones that its personas declare.
+
+A user's rows form pools: one for each month's income, and one more for all spending. Every pool gets a target, and
+its rows are scaled by one factor.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,8 @@ from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_month
 from ledgerloom.functions.draws import Draws
 from ledgerloom.functions.money import from_pence, to_pence
 from ledgerloom.operators.personas import declared_income
-from ledgerloom.skew import Groups
+from ledgerloom.session import materialize
+from ledgerloom.skew import Groups, lookup
 
 # Spending is aimed well inside its band of 70 to 90% of income, to leave room for rounding.
 SPENDING_SHARE = (0.75, 0.85)
@@ -18,88 +23,102 @@ SPENDING_SHARE = (0.75, 0.85)
 # No month with income is pushed further than this below the mean of such months.
 _DEEPEST_DIP = 0.9
 
-# Rows are rounded one by one as long as a penny each cannot move their total by more than this share.
+# Rows are rounded one by one as long as a penny each cannot move their total, or its deviation, by more than this.
 _ROUNDING_TOLERANCE = 0.02
 
-_SPENDING = "spending"
+# Income pools are numbered by the days from the start of the period to the start of their month.
+_SPENDING_POOL = -1
 
 
 def calibrate(ledger: DataFrame, personas: DataFrame, seed: int, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Add `new_amount`, under which income has the declared mean and deviation and spending a plausible share.
 
-    Each month's income is one pool and all spending another, and a pool's rows are scaled by one factor. Users
-    without income or without a declared average keep their amounts, as do rows that are in no pool.
-    """
-    pool = F.when(terms.is_income(period), utc_month().cast("string")).when(terms.is_spending(period), _SPENDING)
-    pooled = ledger.where(pool.isNotNull()).withColumns({"pool": pool, "pence": to_pence(terms.size())})
-    pools = Groups.of(pooled, "user_id", "pool").attach(_targets(ledger, personas, seed, period))
-    signed = F.when(terms.is_credit(), F.col("new_pence")).otherwise(-F.col("new_pence"))
-    scaled = _share_out(pools).select(*ledger.columns, F.coalesce(from_pence(signed), "amount").alias("new_amount"))
-    return scaled.unionByName(ledger.where(pool.isNull()).withColumn("new_amount", F.col("amount")))
-
-
-def _targets(ledger: DataFrame, personas: DataFrame, seed: int, period: Period) -> DataFrame:
-    """Each pool's `target` in pence, and the `yardstick` against which its rounding error matters.
-
-    The months keep their pattern of highs and lows, stretched until the deviation is the declared one. Silent
-    months stay silent and use up some of that deviation.
+    Users without income or without a declared average keep their amounts, as do rows that are in no pool.
     """
-    monthly = (
-        ledger.where(terms.is_income(period))
-        .groupBy("user_id", utc_month().alias("month"))
-        .agg((F.sum("amount") * 100).cast("double").alias("income"))
+    month = F.datediff(utc_month(), F.lit(period.first_day))
+    pool = F.when(terms.is_income(period), month).when(terms.is_spending(period), _SPENDING_POOL)
+    pooled = ledger.withColumns({"pool": pool, "pence": to_pence(terms.size()).cast("double")})
+    plans = materialize(_plans(pooled, personas, seed, period), "calibration")
+    planned = lookup(pooled, plans, "user_id").withColumn("plan", F.try_element_at("plans", "pool")).drop("plans")
+
+    def finished(rows: DataFrame, new_pence: Column) -> DataFrame:
+        scaled = from_pence((new_pence * F.signum("amount")).cast("bigint"))
+        return rows.select(*ledger.columns, F.when(F.isnull("plan"), F.col("amount")).otherwise(scaled).alias("new_amount"))
+
+    one_by_one = F.greatest(F.rint(F.col("pence") * F.col("plan.factor")), F.lit(1))
+    if plans.where(F.exists(F.map_values("plans"), lambda plan: plan["crowded"])).isEmpty():
+        return finished(planned, one_by_one)
+    crowded = F.col("plan.crowded").eqNullSafe(True)
+    shared_out = finished(_share_out(planned.where(crowded)), F.col("new_pence"))
+    return finished(planned.where(~crowded), one_by_one).unionByName(shared_out)
+
+
+def _plans(pooled: DataFrame, personas: DataFrame, seed: int, period: Period) -> DataFrame:
+    """Per user, a map from each pool to its `target` in pence, `rows` and `factor`, and whether it is `crowded`."""
+    average, deviation = (F.col(name).cast("double") * 100 for name in ("declared_average", "declared_deviation"))
+    pools = (
+        pooled.where(F.col("pool").isNotNull())
+        .groupBy("user_id", "pool")
+        .agg(F.sum("pence").alias("pence"), F.count("*").alias("rows"))
+        .repartition("user_id")
         .join(declared_income(personas).where(F.col("declared_average") > 0), "user_id")
+        .withColumns({"average": average, "deviation": deviation, "earned": F.col("pool") != _SPENDING_POOL})
     )
-    user = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    average, deviation = (F.col(name).cast("double") * 100 for name in ("declared_average", "declared_deviation"))
-    paid_months, mean, swing = F.col("paid_months"), F.col("mean"), F.col("swing")
-
-    is_flat = F.min("income").over(user) == F.max("income").over(user)
-    observed, rising = (value - F.avg(value).over(user) for value in (F.col("income"), F.unix_date("month")))
-    from_silence = paid_months * (mean - average) ** 2 + (period.months - paid_months) * average**2
-    wanted = F.greatest((period.months - 1) * deviation**2 - from_silence, F.lit(0.0))
-    stretch = F.least(
-        F.sqrt(F.try_divide(wanted, F.sum(swing * swing).over(user))),
-        F.try_divide(_DEEPEST_DIP * mean, -F.min(swing).over(user)),
+    earned, target = F.col("earned"), F.col("target")
+    spending = F.col("average") * period.months * Draws(seed, "user_id").uniform("spending", *SPENDING_SHARE)
+    yardstick = F.least(target, F.when(earned & (F.col("deviation") > 0), F.col("deviation")))
+    plan = F.struct(
+        target,
+        "rows",
+        (target / F.col("pence")).alias("factor"),
+        (F.col("rows") > _ROUNDING_TOLERANCE * yardstick).alias("crowded"),
+    )
+    return (
+        _with_monthly_aims(pools, period.months)
+        .withColumn("target", F.rint(F.when(earned, F.col("aim")).otherwise(spending)))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("pool", plan))).alias("plans"), F.max(earned).alias("earns"))
+        .where("earns")
+        .drop("earns")
     )
-    in_proportion = mean * F.col("income") / F.avg("income").over(user)
-    spending = average * period.months * Draws(seed, "user_id").uniform("spending", *SPENDING_SHARE)
 
-    def entry(pool: Column, target: Column, yardstick: Column) -> Column:
-        return F.struct(pool.alias("pool"), F.round(target).alias("target"), yardstick.alias("yardstick"))
 
-    aim = F.col("aim")
-    of_month = entry(F.col("month").cast("string"), aim, F.least(aim, F.when(deviation > 0, deviation)))
-    of_spending = entry(F.lit(_SPENDING), spending, spending)
-    return (
-        monthly.withColumns(
-            {
-                "paid_months": F.count("*").over(user),
-                "swing": F.when(is_flat, rising).otherwise(observed),
-                "is_first": F.col("month") == F.min("month").over(user),
-            }
-        )
-        .withColumn("mean", average * period.months / paid_months)
-        .withColumn("aim", F.when(deviation >= 0, mean + swing * F.coalesce(stretch, F.lit(0))).otherwise(in_proportion))
-        .select("user_id", F.inline(F.when(F.col("is_first"), F.array(of_month, of_spending)).otherwise(F.array(of_month))))
+def _with_monthly_aims(pools: DataFrame, months: int) -> DataFrame:
+    """Add the `aim` of each income pool.
+
+    The months keep their pattern of highs and lows, stretched until the deviation is the declared one; months that
+    are all equal are given a rising pattern. Silent months stay silent and use up some of that deviation.
+    """
+    in_order = Window.partitionBy("user_id", "earned").orderBy("pool")
+    paid = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    average, deviation, pence, swing = F.col("average"), F.col("deviation"), F.col("pence"), F.col("swing")
+    paid_months = F.count("*").over(paid)
+    mean = average * months / paid_months
+
+    observed, rising = (value - F.avg(value).over(paid) for value in (pence, F.col("pool")))
+    pattern = F.when(F.min(pence).over(paid) == F.max(pence).over(paid), rising).otherwise(observed)
+    from_silence = paid_months * (mean - average) ** 2 + (months - paid_months) * average**2
+    wanted = F.greatest((months - 1) * deviation**2 - from_silence, F.lit(0.0))
+    stretch = F.least(
+        F.sqrt(F.try_divide(wanted, F.sum(swing * swing).over(paid))),
+        F.try_divide(_DEEPEST_DIP * mean, -F.min(swing).over(paid)),
     )
+    stretched, in_proportion = mean + swing * F.coalesce(stretch, F.lit(0)), mean * pence / F.avg(pence).over(paid)
+    return pools.withColumn("swing", pattern).withColumn("aim", F.when(deviation >= 0, stretched).otherwise(in_proportion))
 
 
-def _share_out(pools: Groups) -> DataFrame:
-    """Add `new_pence`: each pool's target, shared between its rows in proportion to their `pence`.
+def _share_out(crowded: DataFrame) -> DataFrame:
+    """Add `new_pence` for pools of so many small rows that rounding each would miss the target.
 
-    In a pool of very many small rows, rounding each would miss the target. There the running total is rounded
-    instead. Rows that would fall under a penny keep one while the target can afford it, at the expense of the
-    factor, which is then the least of those that would fit the largest rows to what the others leave.
+    The running total is rounded instead. Rows that would fall under a penny keep one while the target can afford
+    it, so the factor is the least of those that would fit the largest rows into what the others leave.
     """
-    target, pence, rows, so_far = F.col("target"), F.col("pence"), F.col("pool_rows"), F.col("so_far")
+    target, pence, rows, so_far = F.col("plan.target"), F.col("pence"), F.col("plan.rows"), F.col("so_far")
     floor = (target >= rows).cast("int")
     fitted = (
-        pools.running((F.desc("pence"), "txn_id"), sums={"so_far": pence.cast("double"), "place": F.lit(1)})
-        .overall(pool_rows=F.count("*"), pool_pence=F.sum(pence.cast("double")))
-        .overall(factor=F.min((target - floor * (rows - F.col("place"))) / so_far))
+        Groups.of(materialize(crowded, "crowded-pools"), "user_id", "pool")
+        .running((F.desc("pence"), "txn_id"), sums={"so_far": pence, "place": F.lit(1)})
+        .overall(fit=F.min((target - floor * (rows - F.col("place"))) / so_far))
     )
-    one_by_one = F.rint(pence * target / F.col("pool_pence"))
-    cumulative = F.floor(F.col("factor") * so_far + 0.5) - F.floor(F.col("factor") * (so_far - pence) + 0.5)
-    rounded = F.when(rows <= _ROUNDING_TOLERANCE * F.col("yardstick"), one_by_one).otherwise(cumulative)
-    return fitted.rows.withColumn("new_pence", F.when(target.isNotNull(), F.greatest(rounded, floor).cast("bigint")))
+    with_row, without_row = (F.floor(F.col("fit") * total + 0.5) for total in (so_far, so_far - pence))
+    return fitted.rows.withColumn("new_pence", F.greatest(with_row - without_row, floor))

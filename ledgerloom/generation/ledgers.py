@@ -19,8 +19,9 @@ from ledgerloom.functions.draws import Draws
 from ledgerloom.functions.feed_text import spaced_words
 from ledgerloom.functions.money import from_pence
 from ledgerloom.generation.vocabulary import BILL_WEIGHTS, SHOPPING_WEIGHTS
-from ledgerloom.operators.personas import INCOME_BAND, comparable, current_personas
+from ledgerloom.operators.personas import INCOME_BAND, comparable, current_personas, declared_cadences
 from ledgerloom.schemas import GAMBLING_MCC, GENERAL_RETAIL_MCC, TRANSACTION
+from ledgerloom.session import task_count
 from ledgerloom.skew import Groups
 
 # Rows per six months. The top of the band is left free for injected edge cases.
@@ -44,14 +45,6 @@ FEED_CHANNELS = {
     "cheque": "CHQ DEP",
 }
 
-# Wordings of a payment frequency. The first that fits at a position wins, so "every other week" is not weekly.
-CADENCE_WORDINGS = {
-    "fortnightly": "fortnight|bi-?weekly|(?:other|two|2) weeks?",
-    "weekly": "week",
-    "monthly": "month",
-    "irregular": "irregular|as work comes|ad hoc|occasional",
-}
-
 
 def generate_ledgers(
     personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD
@@ -71,7 +64,8 @@ def generate_ledgers(
     )
     every_series = F.concat("income", _bill_series(period), _everyday_series(seed))
     series = (
-        profiles.withColumn("visits", _visits(seed, period))
+        profiles.repartition(task_count(personas.sparkSession), "persona_no")
+        .withColumn("visits", _visits(seed, period))
         .select("user_id", "persona_no", "average", F.posexplode(every_series).alias("series_no", "series"))
         .select("user_id", "persona_no", "average", "series_no", "series.*")
     )
@@ -104,9 +98,7 @@ def _mentioned(entries: str, categories: Mapping[str, float]) -> Column:
 
 def _income_series(period: Period) -> Column:
     """Pay from the persona's leading sources. They take the cadences in `payment_frequency` in turn."""
-    wordings = F.regexp_extract_all(
-        F.lower("income_streams.payment_frequency"), F.lit("|".join(CADENCE_WORDINGS.values())), 0
-    )
+    cadences = declared_cadences()
     counts = {
         "weekly": period.days // 7,
         "fortnightly": period.days // 14,
@@ -123,8 +115,7 @@ def _income_series(period: Period) -> Column:
         return F.transform(F.slice(listed, 1, how_many), source)
 
     def paid(source: Column, place: Column) -> Column:
-        wording = F.get(wordings, F.try_mod(place, F.size(wordings)))
-        own = first_label({name: wording.rlike(text) for name, text in CADENCE_WORDINGS.items()}, "irregular")
+        own = F.coalesce(F.get(cadences, F.try_mod(place, F.size(cadences))), F.lit("irregular"))
         is_benefit = source["kind"] == "govt"
         cadence = F.when(is_benefit, "monthly").otherwise(own)
         weight = F.when(is_benefit, 0.2).otherwise(1 / (place + 1))
@@ -204,7 +195,7 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
 
     budget = F.col("average") * (100 * period.months)
     spent = F.when(earned, 1.0).otherwise(Draws(seed, "user_id").uniform("thrift", 0.75, 0.85))
-    share = F.col("weight") / F.sum(F.col("weight").cast("decimal(9,4)")).over(Window.partitionBy("user_id", earned))
+    share = F.col("weight") / F.sum(F.col("weight").cast("decimal(9,4)")).over(Window.partitionBy("persona_no", earned))
     swing = F.when(terms.has_source("dd", "govt"), 0.0).when(earned, 0.3).otherwise(0.8)
 
     first_day, step = F.lit(period.first_day), F.when(cadence == "weekly", 7).otherwise(14)
@@ -219,7 +210,7 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
     minute = F.when(in_bulk, 6 * 60).otherwise(of_payment.integer("minute", 7 * 60, 23 * 60))
 
     # A day's payments to one party each get a penny more than the one before, so no two can be equal.
-    same_day = Window.partitionBy("user_id", "day", "party").orderBy("pence", "series_no", "turn")
+    same_day = Window.partitionBy("persona_no", "day", "party").orderBy("pence", "series_no", "turn")
     return (
         series.withColumn("usual", budget * spent * share / F.col("payments"))
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("payments") - 1)))
@@ -243,7 +234,7 @@ def _as_transactions(payments: DataFrame, seed: int, period: Period) -> DataFram
         "mcc": F.when(by_card, F.coalesce("mcc", F.lit(GENERAL_RETAIL_MCC))),
         "is_income": earned,
         "risk_flag": F.when(by_card & (F.col("mcc") == GAMBLING_MCC), "gambling"),
-        "seq": F.row_number().over(Window.partitionBy("user_id").orderBy("timestamp", "series_no", "turn")),
+        "seq": F.row_number().over(Window.partitionBy("persona_no").orderBy("timestamp", "series_no", "turn")),
     }
     # No ledger has more than one row a day on average, so ids in steps of this size cannot overlap.
     id_step = 100 * period.months

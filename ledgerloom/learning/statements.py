@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
@@ -12,15 +14,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import feed_text, terms
 from ledgerloom.functions.columns import constant
-from ledgerloom.functions.dates import SECONDS_PER_DAY
+from ledgerloom.functions.dates import second_of_day
 from ledgerloom.learning import classifier
 from ledgerloom.schemas import SOURCE_TYPES, TEXT_LIST
+from ledgerloom.session import materialize
 
 # The model's size is fixed by the number of hash buckets, however many different words the data has.
 _BUCKETS = 1 << 14
 _STEM_LETTERS = 6
 _PENALTY = 2e-5
-_ITERATIONS = 25
+_ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,23 @@ class _StatementModel:
             .groupBy("tokens", label.cast("bigint").alias("label"))
             .agg(F.count("*").alias("weight"))
         )
-        examples = classifier.with_prior(examples, classes, tokens=F.lit(""))
+        examples = materialize(classifier.with_prior(examples, classes, tokens=F.lit("")), "examples")
         return cls(classifier.fit(_hashed(examples), _PENALTY, _ITERATIONS, standardize=False))
 
     def _with_chances(self, rows: DataFrame) -> DataFrame:
-        return classifier.with_chances(self.regression, _hashed(_with_tokens(rows)))
+        """Add `chances`, the array of class probabilities.
+
+        MLlib stores a mostly empty weight matrix as a sparse one and then walks all of it for every row. Adding up
+        the few weights that a row needs is ten times as fast.
+        """
+        weights, intercepts = self.regression.coefficientMatrix.toArray().T, self.regression.interceptVector.toArray()
+
+        @F.arrow_udf("array<double>")
+        def chances(buckets: pa.Array) -> pa.Array:
+            return _softmax(weights, intercepts, buckets)
+
+        scored = _hashed(_with_tokens(rows)).withColumn("chances", chances(F.unwrap_udt("features")["indices"]))
+        return scored.drop("features")
 
 
 class CreditScorer(_StatementModel):
@@ -89,11 +104,21 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
         direction,
         F.concat(direction, F.floor(F.log2(terms.size())).cast("string")),
         F.when(F.col("amount") % 50 == 0, "fifties").when(F.col("amount") % 1 == 0, "pounds"),
-        F.when(F.pmod(F.unix_seconds("timestamp"), SECONDS_PER_DAY) < 7 * 3_600, "overnight"),
+        F.when(second_of_day() < 7 * 3_600, "overnight"),
     )
     return rows.withColumn("tokens", F.concat_ws(" ", stems, *traits))
 
 
+def _softmax(weights: np.ndarray, intercepts: np.ndarray, buckets: pa.Array) -> pa.Array:
+    rows, found = buckets.value_parent_indices().to_numpy(), weights[buckets.flatten().to_numpy()]
+    margins = np.column_stack([np.bincount(rows, column, len(buckets)) for column in found.T]) + intercepts
+    if len(intercepts) == 1:
+        margins = np.column_stack([np.zeros(len(buckets)), margins])
+    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+    chances = odds / odds.sum(axis=1, keepdims=True)
+    return pa.FixedSizeListArray.from_arrays(chances.ravel(), chances.shape[1]).cast(pa.list_(pa.float64()))
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_BUCKETS, binary=True)
     return hashing.transform(rows.withColumn("tokens", F.split("tokens", " "))).drop("tokens")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
 from ledgerloom.functions.columns import first_label
-from ledgerloom.functions.dates import SECONDS_PER_DAY
+from ledgerloom.functions.dates import SECONDS_PER_DAY, second_of_day
 from ledgerloom.functions.feed_text import payer
 from ledgerloom.skew import Groups
 
@@ -37,7 +37,7 @@ def score_unusual(statements: DataFrame) -> DataFrame:
         "amount",
         F.concat_ws(" ", F.signum("amount").cast("string"), "currency", payer()).alias("party"),
         F.round(F.log(terms.size()) * _LOG_UNIT).alias("log_size"),
-        (F.pmod(F.unix_seconds("timestamp"), SECONDS_PER_DAY) * _PARTS_OF_DAY / SECONDS_PER_DAY).cast("int").alias("part_of_day"),
+        (second_of_day() * _PARTS_OF_DAY / SECONDS_PER_DAY).cast("int").alias("part_of_day"),
     )
 
     def moments(level: str) -> dict[str, Column]:
@@ -49,8 +49,12 @@ def score_unusual(statements: DataFrame) -> DataFrame:
         }
 
     by_part = {f"part_{index}": F.count_if(part == index) for index in range(_PARTS_OF_DAY)}
-    with_parties = Groups.of(rows, "user_id", "party").overall(**moments("party")).rows
-    accounts = Groups.of(with_parties, "user_id").overall(**moments("user"), **by_part, top_party=F.max("party_rows"))
+    accounts = (
+        Groups.of(rows, "user_id")
+        .overall(**moments("user"), **by_part)
+        .overall("party", **moments("party"))
+        .overall(top_party=F.max("party_rows"))
+    )
 
     surprises = {
         "amount": _amount_surprise(size),

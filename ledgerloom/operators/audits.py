@@ -11,10 +11,10 @@ from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_day, utc_week
 from ledgerloom.functions.money import total
 from ledgerloom.operators.counterparties import match_counterparties
 from ledgerloom.operators.flows import FOLLOWUP_COUNT, followup_window
-from ledgerloom.operators.personas import declared_income
+from ledgerloom.operators.personas import current_personas, declared_income
 from ledgerloom.operators.reconcile import is_aligned
 from ledgerloom.operators.spending import spending_band
-from ledgerloom.schemas import CURRENCIES, RISK_FLAGS, SOURCE_TYPES, TRANSACTION_TYPES
+from ledgerloom.schemas import CURRENCIES, PERSONA, RISK_FLAGS, SOURCE_TYPES, TRANSACTION_TYPES
 from ledgerloom.skew import Groups, lookup
 
 # The number of transactions that a ledger should have, and of tuition payments that a week may have.
@@ -189,5 +189,18 @@ def rule_scorecard(ledger: DataFrame, personas: DataFrame, period: Period = DEFA
     )
 
 
+def personas_to_regenerate(scorecard: DataFrame, personas: DataFrame) -> DataFrame:
+    """The latest persona of each user who has no ledger or one that breaks a rule, with a list of the `problems`."""
+    checks = [name for name in scorecard.columns if name.endswith("_ok")]
+    failed = {name.removesuffix("_ok"): ~F.col(name) for name in checks}
+    problems = all_labels({"no_ledger": F.col("failed_rules").isNull(), **failed})
+    return (
+        current_personas(personas, *PERSONA)
+        .join(scorecard, "user_id", "left")
+        .where(~F.col("failed_rules").eqNullSafe(0))
+        .select("user_id", *PERSONA, problems.alias("problems"))
+    )
+
+
 def _is_tuition() -> Column:
     return terms.has_source("tuition") & terms.is_credit() & terms.is_dated()

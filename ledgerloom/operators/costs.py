@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import whole_quotient
+from ledgerloom.functions.columns import constant, whole_quotient
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators.replies import is_usable
 from ledgerloom.schemas import STAGES
@@ -16,6 +16,14 @@ from ledgerloom.schemas import STAGES
 ASSUMED_MODEL = "gpt-4"
 ASSUMED_MAX_TOKENS = 4096
 
+# US dollars per 1,000 output tokens, for runs that bring no price table of their own.
+LIST_PRICES = {"gpt-4": 0.03, "gpt-4o": 0.01, "gpt-3.5-turbo": 0.0015, "gpt-5": 0.01}
+
+
+def list_prices(spark: SparkSession) -> DataFrame:
+    """`LIST_PRICES` in the shape of the `model_prices` table."""
+    return spark.tvf.explode(constant(LIST_PRICES, "map<string, decimal(10,6)>")).toDF("model", "usd_per_1k")
+
 
 def estimate_costs(runs: DataFrame, prices: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """Tokens, US dollars and calls per run and stage.

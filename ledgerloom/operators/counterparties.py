@@ -35,12 +35,13 @@ def match_counterparties(
     parties = directory.select(
         F.col("alias_id").alias("_alias_id"), F.struct("name", "source_type", "category", "mcc").alias("party")
     )
-    worded = rows.withColumn("_words", spaced_words(F.upper(text)))
     ranked = aliases.orderBy("priority", "alias_id").limit(max_compiled + 1).collect()
     if len(ranked) <= max_compiled:
         winner = _winner_by_pattern([row.alias for row in ranked], [row.alias_id for row in ranked])
-        matched = worded.withColumn("_alias_id", winner).join(F.broadcast(parties), "_alias_id", "left")
+        identified = rows.withColumn("_text", F.upper(text)).withColumn("_alias_id", winner)
+        matched = identified.join(F.broadcast(parties), "_alias_id", "left")
     else:
+        worded = rows.withColumn("_words", spaced_words(F.upper(text)))
         winners = lookup(_winners_by_join(worded, aliases), parties, "_alias_id")
         matched = lookup(worded, winners, "_words")
     return matched.select(*rows.columns, "party")
@@ -59,7 +60,7 @@ def fill_merchants(ledger: DataFrame, counterparties: DataFrame) -> DataFrame:
 
 
 def _winner_by_pattern(aliases: Sequence[str], ids: Sequence[int]) -> Column:
-    """The id of the best alias in `_words`, found without a shuffle. The aliases come best first."""
+    """The id of the best alias in `_text`, found without a shuffle. The aliases come best first."""
     rank = {alias: index for index, alias in reversed(list(enumerate(aliases)))}
     long = sorted(alias for alias in rank if len(alias) >= LONG_ALIAS)
     short = sorted(alias for alias in rank if len(alias) < LONG_ALIAS)
@@ -72,10 +73,10 @@ def _winner_by_pattern(aliases: Sequence[str], ids: Sequence[int]) -> Column:
         filed.setdefault(alias[0], {})[alias] = min([own, *prefixes])
     ranks = constant(filed, "map<string, map<string, int>>")
 
-    words = F.col("_words")
+    letters = F.regexp_replace("_text", "[^A-Z]+", "")
     found = F.concat(
-        F.regexp_extract_all(without_spaces(words), F.lit(f"(?=({_prefix_tree_pattern(long)}))"), 1),
-        F.regexp_extract_all(words, F.lit(f"(?<![A-Z]){_prefix_tree_pattern(short)}(?![A-Z])"), 0),
+        F.regexp_extract_all(letters, F.lit(f"(?=({_prefix_tree_pattern(long)}))"), 1),
+        F.regexp_extract_all("_text", F.lit(f"(?<![A-Z]){_prefix_tree_pattern(short)}(?![A-Z])"), 0),
     )
     best = F.array_min(F.transform(found, lambda alias: ranks[F.substring(alias, 1, 1)][alias]))
     return F.get(constant(ids, "array<bigint>"), best)
@@ -85,11 +86,14 @@ def _prefix_tree_pattern(words: Sequence[str]) -> str:
     """A pattern for the longest of the sorted words. Shared beginnings are written once and so tested once."""
     if len(words) <= 1:
         return words[0] if words else "(?!)"
-    branches = [
-        letter + _prefix_tree_pattern([word[1:] for word in group])
+    branches = {
+        letter: letter + _prefix_tree_pattern([word[1:] for word in group])
         for letter, group in itertools.groupby(filter(None, words), key=lambda word: word[0])
-    ]
-    return "(?:{}){}".format("|".join(branches), "?" if "" in words else "")
+    }
+    # Branches are tried one by one, so a wide fork first checks that any of them can begin here.
+    guard = "(?=[{}])".format("".join(branches)) if len(branches) > 3 else ""
+    fork = "{}(?:{})".format(guard, "|".join(branches.values())) if len(branches) > 1 else "".join(branches.values())
+    return f"(?:{fork})?" if "" in words else fork
 
 
 def _winners_by_join(worded: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
@@ -11,6 +11,7 @@ from ledgerloom.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_d
 from ledgerloom.functions.money import to_pence, total
 from ledgerloom.operators.nearest import latest_in_band
 from ledgerloom.schemas import MONEY, TOTAL
+from ledgerloom.session import materialize
 from ledgerloom.skew import Groups
 
 # A suspicious credit should be followed by two or three outflows, one to five days later.
@@ -34,12 +35,12 @@ def round_trips(
     outgoing = terms.is_debit() & terms.has_source("p2p")
 
     # Ties go to the lower id, so of several identical bookings only the first can ever be paired.
-    legs = (
+    legs = materialize(
         ledger.where(terms.is_dated() & (incoming | outgoing))
         .groupBy("user_id", "currency", "amount", F.unix_micros("timestamp").alias("micros"))
-        .agg(F.min("txn_id").alias("txn_id"))
-        .withColumn("leg", F.struct(F.bitwise_not("txn_id").alias("tie"), "txn_id", "user_id", "amount", "micros"))
-    )
+        .agg(F.min("txn_id").alias("txn_id")),
+        "transfers",
+    ).withColumn("leg", F.struct(F.bitwise_not("txn_id").alias("tie"), "txn_id", "user_id", "amount", "micros"))
 
     # Every leg looks for the other side: a debit back in time, and a credit forward, that is, back in negated time.
     credit, micros, pence = terms.is_credit(), F.col("micros"), to_pence(terms.size())
@@ -111,7 +112,7 @@ def match_refunds(ledger: DataFrame, max_hours: int = 720) -> DataFrame:
     )
 
 
-def followup_window(days: tuple[int, int] = FOLLOWUP_DAYS) -> Window:
+def followup_window(days: tuple[int, int] = FOLLOWUP_DAYS) -> WindowSpec:
     """The follow-up days of a `day`, over a table with one row per user and day."""
     return Window.partitionBy("user_id").orderBy(F.unix_date("day")).rangeBetween(*days)
 

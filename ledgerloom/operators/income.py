@@ -16,8 +16,9 @@ from ledgerloom.functions.feed_text import payer
 from ledgerloom.functions.money import ratio, sample_deviation, squared_pence, total
 from ledgerloom.skew import Groups
 
-# The median days between pay days that count as each cadence.
+# The median days between pay days that count as each cadence, and the fewest pay days that can show one.
 CADENCES = {"weekly": (6, 8), "fortnightly": (13, 15), "monthly": (27, 33)}
+MIN_PAY_DAYS = 3
 
 # Income is this stable while its standard deviation stays under that share of its mean.
 STABILITY_LIMITS = {"high": 0.15, "medium": 0.35}
@@ -124,7 +125,7 @@ def with_payer(ledger: DataFrame) -> DataFrame:
     return compute_once(ledger, payer=payer()).where(F.col("payer").isNotNull())
 
 
-def pay_cadence(ledger: DataFrame, min_pay_days: int = 3) -> DataFrame:
+def pay_cadence(ledger: DataFrame, min_pay_days: int = MIN_PAY_DAYS) -> DataFrame:
     """The rhythm in which each payer pays each user, from the median gap between pay days."""
     earnings = with_payer(ledger.where(terms.is_credit() & F.col("is_income") & terms.is_dated()))
     previous = F.lag("day").over(Window.partitionBy("user_id", "payer").orderBy("day"))

@@ -88,8 +88,11 @@ def _by_cells(probes: DataFrame, targets: DataFrame, block_keys: list[str]) -> D
         .withColumns({"first": _cell_of(F.col("low") - 1) + 1, "end": _cell_of(F.least("high", "largest") + 1)})
         .select(*block_keys, "level", F.explode(_edge_cells(F.col("first"), F.col("end"))).alias("cell"), "at", "probe")
     )
-    filed = targets.withColumn("level", level).select(
-        *block_keys, "level", _cell_of(F.col("size")).alias("cell"), "found.at", F.col("found").alias("filed")
+    filed = (
+        targets.groupBy(*block_keys, "top_level", "size", "found.at")
+        .agg(F.max("found").alias("filed"))
+        .withColumn("level", level)
+        .select(*block_keys, "level", _cell_of(F.col("size")).alias("cell"), "at", "filed")
     )
     # Targets have no probe, so they sort ahead of probes at the same time.
     timeline = Groups.of(union_by_name([asked, filed]), *block_keys, "level", "cell")

@@ -16,17 +16,20 @@ from ledgerloom.schemas import TOTAL
 from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.skew import Groups
 
+# Shorter spellings are too easily one edit away from an unrelated name.
+MIN_LINKED_LETTERS = 7
+
+_HEAD_LETTERS = 3
 _DIGEST_LENGTH = 64
 
 
-def spelling_clusters(ledger: DataFrame, min_letters: int = 7) -> DataFrame:
+def spelling_clusters(ledger: DataFrame) -> DataFrame:
     """Group each user's spellings of a party that differ by a cut, by glued-on letters or by one typing error."""
     spellings = materialize(
         with_payer(ledger).groupBy("user_id", F.col("payer").alias("spelling")).agg(F.count("*").alias("txns")),
         "spellings",
     ).withColumn("node", F.concat_ws(" ", "user_id", "spelling"))
-    long_enough = spellings.where(F.length("spelling") >= min_letters)
-    components = connected_components(_typo_links(long_enough).unionByName(_prefix_links(long_enough, min_letters)))
+    components = connected_components(_links(spellings))
     clustered = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return (
         Groups.of(clustered, "component")
@@ -35,32 +38,37 @@ def spelling_clusters(ledger: DataFrame, min_letters: int = 7) -> DataFrame:
     )
 
 
-def _typo_links(spellings: DataFrame) -> DataFrame:
-    """Edges between spellings that are one edit apart.
+def _links(spellings: DataFrame) -> DataFrame:
+    """Edges between spellings of which one begins the other, or that are one edit apart.
 
-    A wildcard is put in place of each letter and in front of each letter. Spellings that share such a pattern are
-    all one edit apart, and there are at most 27 of them. A letter added at the end is left to the prefix rule.
+    Each spelling is expanded into patterns: its beginnings, and itself with a wildcard in place of or in front of
+    each letter. It is linked to the lowest spelling that owns such a pattern. An edit leaves either the head or the
+    tail of a word alone, so only spellings that share one of those with another need to be expanded.
     """
-    position = F.explode(F.sequence(F.lit(1), F.length("spelling")))
-    pattern = F.explode(F.array(*(F.overlay("spelling", F.lit("?"), "position", covered) for covered in (0, 1))))
-    return (
-        spellings.withColumn("position", position)
-        .withColumn("pattern", pattern)
-        .groupBy("user_id", _short_key(F.col("pattern")))
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
-    )
+    spelling, length = F.col("spelling"), F.length("spelling")
+    head, tail = F.left(spelling, F.lit(_HEAD_LETTERS)), F.right(spelling, F.lit(MIN_LINKED_LETTERS - _HEAD_LETTERS))
 
+    def pattern(text: Column, owned: Column | bool) -> Column:
+        return F.struct(_short_key(text).alias("pattern"), F.lit(owned).alias("owned"))
 
-def _prefix_links(spellings: DataFrame, min_letters: int) -> DataFrame:
-    whole = spellings.select("user_id", _short_key(F.col("spelling")).alias("key"), F.col("node").alias("a"))
-    beginnings = (
-        spellings.where(F.length("spelling") > min_letters)
-        .withColumn("length", F.explode(F.sequence(F.lit(min_letters), F.length("spelling") - 1)))
-        .select("user_id", _short_key(F.left("spelling", "length")).alias("key"), F.col("node").alias("b"))
+    def edits(first: int, last: Column) -> Column:
+        def at(place: Column) -> Column:
+            return F.array(*(pattern(F.overlay(spelling, F.lit("?"), place, covered), True) for covered in (0, 1)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(first), last), at))
+
+    ends = F.sequence(F.lit(MIN_LINKED_LETTERS), length)
+    beginnings = F.transform(ends, lambda end: pattern(F.left(spelling, end), end == length))
+    keeping_head = F.concat(beginnings, edits(_HEAD_LETTERS + 1, length))
+    patterns = F.when(F.col("shared") == head, keeping_head).otherwise(edits(1, F.lit(_HEAD_LETTERS)))
+    ends_of_words = spellings.where(length >= MIN_LINKED_LETTERS).withColumn("shared", F.explode(F.array(head, tail)))
+    return (
+        Groups.of(ends_of_words, "user_id", "shared")
+        .overall(sharers=F.count("*"))
+        .apply(lambda rows: rows.where(F.col("sharers") > 1).select("user_id", "shared", "node", F.inline(patterns)))
+        .overall("pattern", a=F.min(F.when(F.col("owned"), F.col("node"))))
+        .rows.select("a", F.col("node").alias("b"))
     )
-    return beginnings.join(whole, ["user_id", "key"]).select("a", "b")
 
 
 def _short_key(text: Column) -> Column:

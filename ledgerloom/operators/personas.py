@@ -15,6 +15,14 @@ from ledgerloom.skew import Groups
 # The monthly income, in pounds, of the earners whom the data set is meant to portray.
 INCOME_BAND = (2500, 6000)
 
+# How personas word each cadence. The first that fits at a position wins, so "every other week" is not weekly.
+CADENCE_WORDINGS = {
+    "fortnightly": "fortnight|bi-?weekly|(?:other|two|2) weeks?",
+    "weekly": "week",
+    "monthly": "month",
+    "irregular": "irregular|as work comes|ad hoc|occasional",
+}
+
 UNKNOWN = "(unknown)"
 _EVENTS = "income_streams.income_events_last_6_months"
 
@@ -42,6 +50,16 @@ def employer_words(personas: DataFrame) -> DataFrame:
     return current_personas(personas, F.array_distinct(F.filter(words, lambda w: w != "")).alias("employer_words"))
 
 
+def declared_cadences() -> Column:
+    """The cadences that a persona's free-text payment frequency names, in its order."""
+
+    def cadence(wording: Column) -> Column:
+        return first_label({name: wording.rlike(pattern) for name, pattern in CADENCE_WORDINGS.items()})
+
+    any_wording = F.lit("|".join(CADENCE_WORDINGS.values()))
+    return F.transform(F.regexp_extract_all(F.lower("income_streams.payment_frequency"), any_wording, 0), cadence)
+
+
 def comparable(text: Column | str) -> Column:
     """Free text without the differences of case and outer spaces."""
     return F.trim(F.lower(text))

@@ -10,8 +10,15 @@ from ledgerloom.functions.columns import first_label, union_by_name
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_day
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.operators.counterparties import match_counterparties
-from ledgerloom.operators.income import income_profile, monthly_income
-from ledgerloom.operators.personas import UNKNOWN, comparable, current_personas, declared_income, employer_words
+from ledgerloom.operators.income import MIN_PAY_DAYS, income_profile, monthly_income, pay_cadence
+from ledgerloom.operators.personas import (
+    UNKNOWN,
+    comparable,
+    current_personas,
+    declared_cadences,
+    declared_income,
+    employer_words,
+)
 from ledgerloom.schemas import TOTAL
 from ledgerloom.skew import lookup
 
@@ -146,5 +153,21 @@ def spending_habits(ledger: DataFrame, personas: DataFrame, counterparties: Data
     )
 
 
+def payment_frequencies(ledger: DataFrame, personas: DataFrame) -> DataFrame:
+    """Each cadence that a user declares or is paid in, with the number of payers who keep to it.
+
+    Only payers with three or more pay days count, since fewer show no rhythm at all.
+    """
+    profiles = current_personas(personas, F.array_distinct(declared_cadences()).alias("cadences"))
+    declared = profiles.select("user_id", F.explode("cadences").alias("cadence"), F.lit(True).alias("declared"))
+    observed = pay_cadence(ledger).where(F.col("pay_days") >= MIN_PAY_DAYS)
+    return (
+        union_by_name([declared, observed])
+        .groupBy("user_id", "cadence")
+        .agg((F.count("declared") > 0).alias("declared"), F.count("payer").alias("payers"))
+        .join(profiles.join(_ledger_users(ledger), "user_id"), "user_id", "left_semi")
+    )
+
+
 def _ledger_users(ledger: DataFrame) -> DataFrame:
     return ledger.select("user_id").distinct()

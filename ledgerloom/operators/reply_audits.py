@@ -87,7 +87,7 @@ def field_coverage(objects: DataFrame) -> DataFrame:
         objects.select("stage", "reply_id", F.explode("fields").alias("field", "value"))
         .groupBy("stage", "field")
         .agg(F.count_if(F.col("value") != "null").alias("filled_rows"), F.count_distinct("reply_id").alias("replies"))
-        .join(per_stage, "stage")
+        .join(F.broadcast(per_stage), "stage")
         .select("stage", "field", "total_rows", "filled_rows", "replies")
     )
 

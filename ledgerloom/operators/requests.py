@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import union_by_name, whole_quotient
 from ledgerloom.functions.dates import MICROS_PER_SECOND
+from ledgerloom.schemas import PERSONA
 from ledgerloom.skew import Groups, fan_out
 
 BATCH_SETTINGS = ("num_users", "batch_size")
@@ -51,11 +52,12 @@ def persona_requests(batches: DataFrame, template: str) -> DataFrame:
     return batches.withColumn("messages", user_message(prompt))
 
 
-def ledger_requests(personas: DataFrame, template: str, months: int) -> DataFrame:
-    """Add each persona's `messages`, filling in `{months}` and `{persona}`, the whole profile as indented JSON."""
-    profile = F.struct(*(column for column in personas.columns if column != "persona_no"))
-    as_json = F.to_json(profile, {"pretty": "true", "ignoreNullFields": "false"})
-    return personas.withColumn("messages", user_message(fill_template(template, months=F.lit(months), persona=as_json)))
+def ledger_requests(personas: DataFrame, template: str, months: int, **more: Column) -> DataFrame:
+    """Add each persona's `messages`, filling in `{months}`, any `more` fields and `{persona}` as indented JSON."""
+    profile = F.to_json(F.struct("user_id", *PERSONA), {"pretty": "true", "ignoreNullFields": "false"})
+    # The profile goes in last, so that braces in its text are never taken for fields.
+    prompt = fill_template(template, months=F.lit(months), **more, persona=profile)
+    return personas.withColumn("messages", user_message(prompt))
 
 
 def request_fingerprint() -> Column:

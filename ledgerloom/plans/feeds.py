@@ -15,19 +15,21 @@ from ledgerloom.streaming.reply_feed import CallHealth, LatestLedgers
 
 def stream_ledger_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each user's stored ledger at their latest usable reply."""
-    return LatestLedgers(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger_replies"))
+    feed = Tables(spark, tables_dir).spread("ledger_replies", as_stream=True)
+    return LatestLedgers(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_call_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track failed calls and token use over the last hour, every quarter of an hour."""
     tables = Tables(spark, tables_dir)
-    feed = of_both_stages(tables.stream("persona_replies"), tables.stream("ledger_replies"))
+    feed = of_both_stages(*(tables.spread(name, as_stream=True) for name in ("persona_replies", "ledger_replies")))
     return CallHealth(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_statement_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the statement rows of each arriving ledger file once."""
-    return StatementPublisher(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger_files"))
+    feed = Tables(spark, tables_dir).spread("ledger_files", as_stream=True)
+    return StatementPublisher(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_drop_repeats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,17 +40,20 @@ def stream_drop_repeats(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def stream_weekly_cashflow(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each user's weekly money in and out, counting rows that came too late apart."""
-    return WeeklyCashflow(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger"))
+    feed = Tables(spark, tables_dir).stream("ledger")
+    return WeeklyCashflow(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_rapid_outflow_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert when half of a suspicious credit has left the account within five days."""
-    return RapidOutflowAlerts(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger"))
+    feed = Tables(spark, tables_dir).stream("ledger")
+    return RapidOutflowAlerts(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_spending_bursts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detect quick runs of card and cash payments, such as gambling sessions."""
-    return SpendingBursts(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger"))
+    feed = Tables(spark, tables_dir).stream("ledger")
+    return SpendingBursts(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_account_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Reading and writing folders of CSV files."""
+"""Reading and writing folders of CSV files.
+
+Input files come from the tables `ledger_files` and `persona_files`, which hold a row per file. Give `files_dir` to
+read a real folder instead.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import union_by_name
-from ledgerloom.schemas import STATEMENT_COLUMNS
-from ledgerloom.sources.csv_reader import file_report
+from ledgerloom.sources import csv_reader
 from ledgerloom.sources.ledger_csv import inspect_ledger_files
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages import statements
@@ -16,16 +19,22 @@ from ledgerloom.stages.output import Output
 from ledgerloom.stages.personas import load_persona_files
 
 
-def ledger_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_file_report(spark: SparkSession, tables_dir: str, files_dir: str | None = None) -> DataFrame:
     """Say of each ledger file whether it can be read, and if not, why."""
-    return file_report(inspect_ledger_files(Tables(spark, tables_dir).spread("ledger_files")), "file_name")
+    return csv_reader.file_report(inspect_ledger_files(_ledger_files(spark, tables_dir, files_dir)), "file_name")
 
 
-def read_persona_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_persona_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Decode the persona files, and summarise each record with how many of its key cells were unreadable."""
-    files = Tables(spark, tables_dir).spread("persona_files")
+    files = _persona_files(spark, tables_dir, files_dir)
     return load_persona_files(files, "file_path", Output.at(spark, out_dir)).select(
-        *("file_path", "record_no", "user_id", "full_name", "age"),
+        "file_path",
+        "record_no",
+        "user_id",
+        "full_name",
+        "age",
         F.array_join("occupations", "|").alias("occupations"),
         "average_income",
         F.array_size("income_streams.income_events_last_6_months").alias("income_events"),
@@ -33,28 +42,47 @@ def read_persona_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
-def load_ledger_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_ledger_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load the ledger files into a table partitioned by month, and give every record's outcome."""
     loader = LedgerLoader(spark, Output.at(spark, out_dir))
-    loader.load(Tables(spark, tables_dir).spread("ledger_files"))
-    return union_by_name([loader.ledger().withColumn("outcome", F.lit("loaded")), loader.quarantine()]).select(
-        *("file_name", "record_no", "user_id", "timestamp", "amount", "currency"),
-        *("is_income", "risk_flag", "source_type", "outcome", "month"),
-    )
+    loader.load(_ledger_files(spark, tables_dir, files_dir))
+    records = union_by_name([loader.ledger().withColumn("outcome", F.lit("loaded")), loader.quarantine()])
+    fields = ("user_id", "timestamp", "amount", "currency", "is_income", "risk_flag", "source_type")
+    return records.select("file_name", "record_no", *fields, "outcome", "month")
 
 
-def export_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_statements(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Write a label-free copy of each readable ledger file."""
-    return statements.cut_statements(Tables(spark, tables_dir).spread("ledger_files"), Output.at(spark, out_dir))
+    return statements.cut_statements(_ledger_files(spark, tables_dir, files_dir), Output.at(spark, out_dir))
 
 
-def export_statement_holders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_statement_holders(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Write a copy of each readable persona file that has only the account holders' basic details."""
-    return statements.cut_holders(Tables(spark, tables_dir).spread("persona_files"), Output.at(spark, out_dir))
+    return statements.cut_holders(_persona_files(spark, tables_dir, files_dir), Output.at(spark, out_dir))
 
 
 def export_user_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a labelled ledger and a statement for every user, and return the statements as read back."""
+    """Write a labelled ledger and a statement for every user, and read the statement folder back."""
     output = Output.at(spark, out_dir)
     statements.export_ledger(Tables(spark, tables_dir).read("ledger"), output)
-    return statements.read_statements(spark, output.statements).select("user_id", "record_no", *STATEMENT_COLUMNS[:-1])
+    return statements.read_statements(spark, output.statements).select(
+        "user_id", "record_no", "timestamp", "amount", "transaction_type", "currency", "description_raw"
+    )
+
+
+def _ledger_files(spark: SparkSession, tables_dir: str, files_dir: str | None) -> DataFrame:
+    if files_dir:
+        return csv_reader.scan_folder(spark, files_dir)
+    return Tables(spark, tables_dir).spread("ledger_files")
+
+
+def _persona_files(spark: SparkSession, tables_dir: str, files_dir: str | None) -> DataFrame:
+    if files_dir:
+        return csv_reader.read_tree(spark, files_dir, "personas{,.continued-*}.csv")
+    return Tables(spark, tables_dir).spread("persona_files")

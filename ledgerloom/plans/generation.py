@@ -80,11 +80,18 @@ def noisy_descriptions(spark: SparkSession, tables_dir: str, seed: int = SEED) -
 
 
 def generate_dataset(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED, period: Period = DEFAULT_PERIOD
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    period: Period = DEFAULT_PERIOD,
+    num_users: int | None = None,
 ) -> DataFrame:
-    """Generate a whole data set with as many users as the stored one, write it out, and summarise it per user."""
+    """Generate and write a whole data set, by default as large as the stored one, and summarise it per user."""
     tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
-    run = tables.read("personas").agg(F.lit(0).alias("run_id"), F.count_distinct("user_id").alias("num_users"))
+    if num_users is None:
+        num_users = tables.read("personas").select("user_id").distinct().count()
+    run = spark.range(1, numPartitions=1).toDF("run_id").withColumn("num_users", F.lit(num_users))
     people = save(personas.generate_personas(run, seed, period).drop("run_id"), output.table("personas"))
     ledger = save(synthetic_ledger(people, tables.read("counterparties"), seed, period), output.table("ledger"))
     write_personas(people, output, ["persona_no"])

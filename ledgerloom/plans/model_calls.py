@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.functions.json_values import strip_fences
-from ledgerloom.operators import costs, replies, reply_audits, requests
-from ledgerloom.operators.completion import DigestClient
+from ledgerloom.operators import audits, costs, replies, reply_audits, requests
+from ledgerloom.operators.completion import ChatClient, DigestClient
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable, report, save
 from ledgerloom.stages import models
 from ledgerloom.stages.output import Output
-from ledgerloom.stages.settings import BRIEF_LEDGER_PROMPT, BRIEF_PERSONA_PROMPT
+from ledgerloom.stages.settings import BRIEF_LEDGER_PROMPT, BRIEF_PERSONA_PROMPT, RETRY_PROMPT
 
 
 def estimate_run_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +43,18 @@ def render_ledger_requests(
     return _with_prompt(planned, "persona_no", "user_id")
 
 
+def plan_regeneration_requests(
+    spark: SparkSession, tables_dir: str, template: str = RETRY_PROMPT, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Build a new request for each persona whose ledger is missing or breaks a rule, saying what was wrong."""
+    tables = Tables(spark, tables_dir)
+    personas = tables.read("personas")
+    failed = audits.personas_to_regenerate(audits.rule_scorecard(tables.read("ledger"), personas, period), personas)
+    listed = failed.withColumn("problems", F.array_join("problems", ", "))
+    planned = requests.ledger_requests(listed, template, period.months, problems=F.col("problems"))
+    return _with_prompt(planned, "user_id", "problems")
+
+
 def reuse_cached_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say which requests a reply from the last hour can answer, and which still need a call."""
     tables = Tables(spark, tables_dir)
@@ -48,7 +63,10 @@ def reuse_cached_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_requests(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, make_client: type = DigestClient
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    make_client: Callable[[], ChatClient] = DigestClient,
 ) -> DataFrame:
     """Send every request through a client, by default the offline one, and store the answers and failures."""
     store = VersionedTable(spark, Output.at(spark, out_dir).table("replies"))

@@ -81,6 +81,12 @@ def spending_habit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.spending_habits(tables.spread("ledger"), tables.read("personas"), tables.read("counterparties"))
 
 
+def payment_frequency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set the rhythms in which each user is paid against the payment frequency that their persona declares."""
+    tables = Tables(spark, tables_dir)
+    return reconcile.payment_frequencies(tables.read("ledger"), tables.read("personas"))
+
+
 def approx_merchant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate each merchant's distinct users and feed texts, per month and overall."""
     return profiles.merchant_reach(Tables(spark, tables_dir).read("ledger"))

@@ -9,19 +9,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TUNING_SETTINGS = {
+    # The JVM never compiles a method above 8,000 bytes, and wide projections then run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even where that costs the next aggregation a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only; results are the same in any session."""
-    builder = SparkSession.builder.appName("ledgerloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    chosen = {**STARTUP_SETTINGS, **TUNING_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("ledgerloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize, task_count
@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 10_000
 # Sizes are estimated from about this many rows of a group at the limit. The estimate only chooses the route.
 _PROBES_PER_GROUP = 100
 
+_RANGE_KEY = ("_group", "_range")
+
 Order = Sequence[Column | str]
 
 
@@ -73,27 +75,30 @@ class Groups:
         return self._route(step, step)
 
     def attach(self, table: DataFrame, how: str = "left") -> Groups:
-        """Join a table that has at most one row per key."""
+        """Join a table that has at most one row per key. Only the rows of the hot keys are broadcast."""
 
         def by_broadcast(rows: DataFrame) -> DataFrame:
             same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
-            return rows.join(F.broadcast(table.withColumns(same_types).where(self.is_hot)), list(self.keys), how)
+            return rows.join(_settled(table.withColumns(same_types).where(self.is_hot)), list(self.keys), how)
 
         return self._route(lambda rows: rows.join(table, list(self.keys), how), by_broadcast)
 
-    def overall(self, **aggregates: Column) -> Groups:
-        """Give every row fixed-size aggregates of its whole group."""
+    def overall(self, *subkeys: str, **aggregates: Column) -> Groups:
+        """Give every row fixed-size aggregates of its whole group, or of the part that shares its `subkeys`."""
+        keys = (*self.keys, *subkeys)
 
         def by_window(rows: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*self.keys)
-            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+            return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
         def by_broadcast(rows: DataFrame) -> DataFrame:
-            tagged = rows.withColumn("_group", F.struct(*self.keys))
+            tagged = self._tagged(rows)
             summary = tagged.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
-            return tagged.join(F.broadcast(summary), "_group").drop("_group")
+            return tagged.join(_settled(summary), "_group").drop("_group")
+
+        def by_parts(rows: DataFrame) -> DataFrame:
+            return materialize(Groups.of(materialize(rows, "hot-rows"), *keys).overall(**aggregates).rows, "hot-rows")
 
-        return self._route(by_window, by_broadcast)
+        return self._route(by_window, by_parts if subkeys else by_broadcast)
 
     def running(
         self,
@@ -117,35 +122,53 @@ class Groups:
 
         def by_ranges(rows: DataFrame) -> DataFrame:
             ranges = self._cut_into_ranges(rows, order)
-            earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            carry = F.struct(*(fold(name).over(earlier).alias(name) for name, (fold, _) in measures.items()))
-            carried = (
-                ranges.groupBy("_group", "_range")
-                .agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
-                .select("_group", "_range", carry.alias("_carry"))
-            )
-            local = within(ranges, "_group", "_range").join(F.broadcast(carried), ["_group", "_range"])
-            whole = {}
-            for name, (fold, _) in measures.items():
+            carry = (fold(fold(value)).over(_earlier_ranges()).alias(name) for name, (fold, value) in measures.items())
+            carried = ranges.groupBy(*_RANGE_KEY).agg(F.struct(*carry).alias("_carry"))
+            local = within(ranges, *_RANGE_KEY).join(_settled(carried), list(_RANGE_KEY))
+            whole = {name: F.greatest(name, F.col("_carry")[name]) for name in maxima or {}}
+            for name in sums or {}:
                 own, before = F.col(name), F.col("_carry")[name]
-                merged = F.coalesce(own + before, own, before) if fold is F.sum else F.greatest(own, before)
-                whole[name] = merged.cast(local.schema[name].dataType) if fold is F.sum else merged
-            return local.withColumns(whole).drop("_group", "_range", "_carry")
+                whole[name] = F.coalesce(own + before, own, before).cast(local.schema[name].dataType)
+            return local.withColumns(whole).drop(*_RANGE_KEY, "_place", "_carry")
 
         return self._route(lambda rows: within(rows, *self.keys), by_ranges)
 
     def numbered(self, order: Order, name: str) -> Groups:
         """Number the rows of each group from 1."""
-        return self.running(order, sums={name: F.lit(1)})
+        number = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("bigint")
+
+        def by_ranges(rows: DataFrame) -> DataFrame:
+            ranges = self._cut_into_ranges(rows, order)
+            rows_before = F.coalesce(F.sum(F.count("*")).over(_earlier_ranges()), F.lit(0))
+            shifts = ranges.groupBy(*_RANGE_KEY).agg((rows_before + 1 - F.min("_place")).alias("_shift"))
+            shifted = ranges.join(_settled(shifts), list(_RANGE_KEY))
+            return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*_RANGE_KEY, "_place", "_shift")
+
+        return self._route(lambda rows: rows.withColumn(name, number), by_ranges)
 
     def _route(self, light: Callable[[DataFrame], DataFrame], heavy: Callable[[DataFrame], DataFrame]) -> Groups:
         return replace(self, light=light(self.light), heavy=None if self.heavy is None else heavy(self.heavy))
 
+    def _tagged(self, rows: DataFrame) -> DataFrame:
+        """The keys as one struct, on which a join treats null as a value like any other."""
+        return rows.withColumn("_group", F.struct(*self.keys))
+
     def _cut_into_ranges(self, rows: DataFrame, order: Order) -> DataFrame:
+        """Add each row's `_range` and its `_place`, which counts up by one within a range."""
+        sort_key = (*self.keys, *order)
+        ranged = rows.repartitionByRange(2 * task_count(rows.sparkSession), *sort_key).sortWithinPartitions(*sort_key)
+        placed = ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Spark draws new range bounds on each evaluation, so the assignment is written down before it is used twice.
-        ranged = rows.repartitionByRange(2 * task_count(rows.sparkSession), *self.keys, *order)
-        stored = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
-        return stored.withColumn("_group", F.struct(*self.keys))
+        return self._tagged(materialize(placed, "ranges"))
+
+
+def _earlier_ranges() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _settled(summary: DataFrame) -> DataFrame:
+    """A table with a row per hot key or range, ready to broadcast, that later passes need not compute again."""
+    return F.broadcast(materialize(summary, "hot-keys"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -165,7 +188,7 @@ def fan_out(rows: DataFrame, count: Column, name: str, block: int = 1_000) -> Da
         rows.withColumn("_total", count.cast("bigint"))
         .where(total > 0)
         .withColumn("_step", F.greatest(F.lit(block), F.ceil(F.sqrt(total))))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"), total - 1, step)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), step)))
         .repartition(task_count(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(start, F.least(start + step, total) - 1)))
         .drop("_total", "_start", "_step")

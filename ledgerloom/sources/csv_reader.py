@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import csv_text
@@ -41,6 +41,13 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder).unionByName(empty.withColumn("content", F.lit("")))
 
 
+def read_tree(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files at any depth whose names match the pattern, with their `file_path` relative to the folder."""
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    relative = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
+    return found.select(relative.alias("file_path"), _text())
+
+
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """`read_folder` as a stream that picks up each new file once, however old it is."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -57,10 +64,11 @@ def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _as_text(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), _text())
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("content")
 
 
 def inspect(files: DataFrame, required: Sequence[str] = (), suffix_of: str | None = None) -> DataFrame:

@@ -7,33 +7,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import TABLES, table_schema
+from ledgerloom.session import TUNING_SETTINGS, prefer
+
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+NEVER_TOO_OLD = "36500d"
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Opens the input tables with their declared schemas."""
+    """Opens the input tables with their declared schemas, and applies the tuning that the session leaves open."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        for key, value in TUNING_SETTINGS.items():
+            prefer(self.spark, key, value)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
-        """Read a table for work that is heavy per row, such as parsing text.
-
-        A table stored in too few pieces to occupy the cluster is shuffled first. A large one is read as it is.
-        """
-        table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, table.columns[0]) if 2 * table.rdd.getNumPartitions() <= cores else table
-
     def stream(self, name: str, max_files_per_batch: int = 1_000) -> DataFrame:
         """Read a table as a feed to which files are added."""
-        reader = self.spark.readStream.schema(table_schema(TABLES[name])).option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD)
         # The stream source takes a plain path to be a folder; a pattern matches a single file as well.
-        return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def spread(self, name: str, *, as_stream: bool = False) -> DataFrame:
+        """Read a table for work that is heavy per row, such as parsing text.
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-NEVER_TOO_OLD = "36500d"
+        A table stored in too few pieces to occupy the cluster is shuffled first. A large one is read as it is.
+        """
+        stored, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        table = self.stream(name) if as_stream else stored
+        return table.repartition(cores, table.columns[0]) if 2 * stored.rdd.getNumPartitions() <= cores else table

@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 RUN_STAGES = (*STAGES, "statements")
 
 
+class OverBudgetError(RuntimeError):
+    """A stage was not started because it could cost more than the run allows."""
+
+
 def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output: Output, stage: str = "all") -> None:
     """Run one stage, or all of them in order.
 
@@ -36,19 +40,16 @@ def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output
     spark = prices.sparkSession
 
     if stage in ("all", "personas"):
-        _announce_cost(settings, prices, "personas")
+        _check_cost(settings, prices, "personas")
         accepted = persona_stage.accept_personas(model.persona_replies(spark, settings), output)
         persona_stage.write_personas(persona_stage.one_per_user(accepted), output)
-    if stage == "personas":
-        return
-
-    personas = persona_stage.read_personas(spark, output)
     if stage in ("all", "transactions"):
-        _announce_cost(settings, prices, "transactions")
+        personas = persona_stage.read_personas(spark, output)
+        _check_cost(settings, prices, "transactions")
         build_ledgers(personas, model.ledger_replies(personas, settings), output)
     if stage in ("all", "statements"):
         statements.cut_statements(read_folder(spark, output.ledgers), output)
-        statements.write_holders(personas, output)
+        statements.write_holders(persona_stage.read_holders(spark, output), output)
 
 
 def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:
@@ -61,14 +62,19 @@ def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:
     )
     figures = ("ledger_rows", "statement_rows", "net_amount")
     return (
-        persona_stage.read_personas(spark, output)
+        persona_stage.read_holders(spark, output)
         .join(ledgers, "user_id", "left")
         .join(published, "user_id", "left")
         .select("user_id", "full_name", *(F.coalesce(name, F.lit(0)).alias(name) for name in figures))
     )
 
 
-def _announce_cost(settings: RunSettings, prices: DataFrame, stage: str) -> None:
+def _check_cost(settings: RunSettings, prices: DataFrame, stage: str) -> None:
+    """Log the stage's estimate, and stop unless it is known to be within the budget, if there is one."""
     estimate = estimate_costs(run_as_row(prices.sparkSession, settings), prices, [stage]).first()
     cost = "no listed price" if estimate.cost_usd is None else f"${estimate.cost_usd:,.2f}"
-    log.info("%s: about %d tokens in %d calls to %s, %s", stage, estimate.tokens, estimate.actual_calls, estimate.model, cost)
+    summary = f"{stage}: about {estimate.tokens} tokens in {estimate.actual_calls} calls to {estimate.model}, {cost}"
+    log.info(summary)
+    budget = settings.max_stage_usd
+    if budget is not None and (estimate.cost_usd is None or estimate.cost_usd > budget):
+        raise OverBudgetError(f"{summary}; the budget is ${budget:,.2f}")

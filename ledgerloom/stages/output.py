@@ -47,6 +47,9 @@ class Output:
     def report(self, name: str) -> str:
         return f"{self.folder}/reports/{name}"
 
+    def result(self, job: str) -> str:
+        return f"{self.folder}/results/{job}"
+
     def new_model(self, name: str) -> str:
         """A path for a freshly trained model. Earlier ones stay, since something may still be scoring with them."""
         return f"{self.folder}/models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"

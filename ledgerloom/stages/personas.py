@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import union_by_name
 from ledgerloom.operators import replies
-from ledgerloom.schemas import PERSONA
+from ledgerloom.schemas import HOLDER_COLUMNS, PERSONA
 from ledgerloom.session import cached, materialize
 from ledgerloom.skew import Order
 from ledgerloom.sources import csv_reader
@@ -16,8 +16,8 @@ from ledgerloom.sources.persona_csv import PERSONA_COLUMNS, decode_personas
 from ledgerloom.sources.versioned import report
 from ledgerloom.stages.output import PERSONA_FILE, MissingInputError, Output
 
-# A persona takes about ten times the space of a transaction.
-PERSONAS_PER_FILE = 25_000
+# A persona takes about twenty-five times the space of a transaction.
+PERSONAS_PER_FILE = 10_000
 
 
 def accept_personas(batch_replies: DataFrame, output: Output) -> DataFrame:
@@ -64,7 +64,14 @@ def load_persona_files(files: DataFrame, name: str, output: Output, *, keep_empt
 
 
 def read_personas(spark: SparkSession, output: Output) -> DataFrame:
-    """The persona CSV of an output folder, in the shape of the `personas` table."""
+    """The persona CSV of an output folder, in the shape of the `personas` table. Stops if it is missing or empty."""
     files = csv_reader.read_file(spark, output.folder, PERSONA_FILE)
     personas = load_persona_files(files, "file_name", output, keep_empty_text=True)
     return personas.select(overall_record_no(PERSONAS_PER_FILE).alias("persona_no"), "user_id", *PERSONA)
+
+
+def read_holders(spark: SparkSession, output: Output) -> DataFrame:
+    """`persona_no` and the account holders' details from the persona CSV, as unchanged text."""
+    inspected = csv_reader.inspect(csv_reader.read_file(spark, output.folder, PERSONA_FILE))
+    records = csv_reader.read_records(inspected, "file_name", HOLDER_COLUMNS, keep_empty_text=True)
+    return records.select(overall_record_no(PERSONAS_PER_FILE).alias("persona_no"), *HOLDER_COLUMNS)

@@ -40,10 +40,12 @@ tuition payments, and no day has the same row twice. Card rows have a merchant a
 credit has {_span(FOLLOWUP_COUNT)} outflows {_span(FOLLOWUP_DAYS)} days later, and a synthetic loop leaves within
 {ROUND_TRIP_HOURS} hours. description_raw is terse capitals with payment codes, and differs between rows of one party."""
 
+RETRY_PROMPT = LEDGER_PROMPT + "\nThe last attempt for this person failed on: {problems}."
+
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What to generate and how to ask for it."""
+    """What to generate and how to ask for it. A stage whose estimate exceeds `max_stage_usd` is not started."""
 
     num_users: int
     months: int = 6
@@ -51,6 +53,7 @@ class RunSettings:
     model: ModelSettings = field(default_factory=ModelSettings)
     persona_prompt: str = PERSONA_PROMPT
     ledger_prompt: str = LEDGER_PROMPT
+    max_stage_usd: float | None = None
 
     def validate(self) -> None:
         """Raise a `ValueError` that names every faulty setting."""

@@ -21,7 +21,8 @@ from ledgerloom.functions.dates import MICROS_PER_SECOND, utc_day
 from ledgerloom.functions.money import from_pence, to_pence
 from ledgerloom.schemas import TOTAL
 from ledgerloom.stages.output import Output
-from ledgerloom.streaming.job import FeedJob, combine_in_task
+from ledgerloom.streaming.combine import combine_in_task
+from ledgerloom.streaming.job import FeedJob
 
 _DAY = ("day", "last_micros", "txns", "pence")
 _ACCOUNT = ("txns", "pence", "last_micros", "lowest_pence", "lowest_day")

@@ -1,13 +1,11 @@
-"""What all feed jobs share: starting, catching up, and combining rows before they reach per-key state."""
+"""What all feed jobs share: their folder, starting and catching up."""
 
 from __future__ import annotations
 
-import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,7 +14,6 @@ from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.output import Output
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_BATCHES_PER_CHUNK = 100
 
 
 class FeedJob(ABC):
@@ -73,20 +70,3 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in left_open:
             spark.conf.unset(key)
-
-
-def combine_in_task(feed: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """Aggregate within each task, by column -> `sum`, `min` or `max`.
-
-    Spark allows no aggregation ahead of custom state. This stateless step does the map-side half of one, so that a
-    busy account reaches the task that holds its state as a few partial totals and not as all of its rows.
-    """
-    results = [*keys, *(f"{column}_{function}" for column, function in aggregates.items())]
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
-            totals = pa.Table.from_batches(chunk).group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
-            yield from totals.select(results).rename_columns([*keys, *aggregates]).to_batches()
-
-    rows = feed.select(*keys, *aggregates)
-    return rows.mapInArrow(combine, rows.schema.toNullable())

@@ -14,6 +14,7 @@ from ledgerloom.schemas import MONEY, TABLES, TOTAL, table_schema
 from ledgerloom.session import materialize
 from ledgerloom.skew import lookup
 from ledgerloom.stages.output import Output
+from ledgerloom.streaming.combine import distinct_in_task
 from ledgerloom.streaming.job import FeedJob
 
 BOOKING = ("user_id", "timestamp", "amount", "currency", "description_raw")
@@ -32,10 +33,10 @@ class UniqueBookings(FeedJob):
             F.when(~complete, F.col("txn_id")).alias("txn_id"),
         )
         return (
-            feed.withColumn("outcome", F.when(complete, "booked").otherwise("quarantined"))
-            .withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256)))
+            distinct_in_task(feed.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256))), "digest")
             .dropDuplicates(["digest"])
             .drop("digest")
+            .withColumn("outcome", F.when(complete, "booked").otherwise("quarantined"))
             .writeStream.format("parquet")
             .partitionBy("outcome")
             .option("path", self.output.table(self.name))

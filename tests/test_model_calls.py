@@ -10,7 +10,7 @@ import pytest
 
 from ledgerloom.operators import costs, requests
 from ledgerloom.operators.completion import Completion
-from ledgerloom.plans import model_calls
+from ledgerloom.plans import model_calls, quality
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.models import complete_requests
 from tests.support import at, frame, read_table, rows_of, tuples
@@ -100,3 +100,15 @@ def test_calls_are_limited_isolated_and_not_repeated(spark, tmp_path):
 
     assert complete_requests(asked, lambda: client, store).count() == 30
     assert len(list(calls.iterdir())) == 31
+
+
+def test_only_users_with_a_missing_or_faulty_ledger_are_asked_for_again(spark, tables_dir):
+    cards = {card["user_id"]: card for card in rows_of(quality.ledger_rule_scorecard(spark, tables_dir))}
+    expected = {}
+    for user in {persona["user_id"] for persona in read_table(tables_dir, "personas")}:
+        card = cards.get(user, {"no_ledger": False})
+        if failed := [check.removesuffix("_ok") for check, passed in card.items() if passed is False]:
+            expected[user] = ", ".join(failed)
+    planned = rows_of(model_calls.plan_regeneration_requests(spark, tables_dir))
+    assert sorted((row["user_id"], row["problems"]) for row in planned) == sorted(expected.items())
+    assert all(row["user_id"] in row["prompt"] and row["prompt"].endswith(f"{row['problems']}.") for row in planned)
