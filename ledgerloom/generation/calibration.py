@@ -43,7 +43,8 @@ def calibrate(ledger: DataFrame, personas: DataFrame, seed: int, period: Period
 
     def finished(rows: DataFrame, new_pence: Column) -> DataFrame:
         scaled = from_pence((new_pence * F.signum("amount")).cast("bigint"))
-        return rows.select(*ledger.columns, F.when(F.isnull("plan"), F.col("amount")).otherwise(scaled).alias("new_amount"))
+        new_amount = F.when(F.col("plan").isNull(), F.col("amount")).otherwise(scaled)
+        return rows.select(*ledger.columns, new_amount.alias("new_amount"))
 
     one_by_one = F.greatest(F.rint(F.col("pence") * F.col("plan.factor")), F.lit(1))
     if plans.where(F.exists(F.map_values("plans"), lambda plan: plan["crowded"])).isEmpty():
@@ -104,7 +105,8 @@ def _with_monthly_aims(pools: DataFrame, months: int) -> DataFrame:
         F.try_divide(_DEEPEST_DIP * mean, -F.min(swing).over(paid)),
     )
     stretched, in_proportion = mean + swing * F.coalesce(stretch, F.lit(0)), mean * pence / F.avg(pence).over(paid)
-    return pools.withColumn("swing", pattern).withColumn("aim", F.when(deviation >= 0, stretched).otherwise(in_proportion))
+    aim = F.when(deviation >= 0, stretched).otherwise(in_proportion)
+    return pools.withColumn("swing", pattern).withColumn("aim", aim)
 
 
 def _share_out(crowded: DataFrame) -> DataFrame:

@@ -22,19 +22,16 @@ def synthetic_ledger(
     personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The finished ledger of generated personas. Calibration comes after injection, which changes the totals."""
-    activity = generate_ledgers(personas, counterparties, seed, period).join(
-        personas.select("user_id", "edge_case"), "user_id"
-    )
+    activity = generate_ledgers(personas, counterparties, seed, period, keep=["edge_case"])
     hidden = F.col("is_income") & (F.col("edge_case") == "unverifiable")
     noisy = add_noise(activity, seed, F.when(hidden, _ANONYMOUS_PAYER).otherwise(F.col("party")), feed_channel())
     worded = noisy.withColumn("description_raw", F.coalesce("description", "description_raw"))
     ordinary = materialize(worded.select("txn_id", "user_id", *TRANSACTION), "ordinary")
 
-    planted = union_by_name(
-        plant(personas, seed, period) for plant in (injections.event_rows, injections.loop_rows, injections.edge_case_rows)
-    )
-    order = ("user_id", "timestamp", "amount", "description_raw")
-    planted = materialize(injections.with_new_ids(planted, ordinary, order), "planted")
+    planters = (injections.event_rows, injections.loop_rows, injections.edge_case_rows)
+    events = union_by_name(plant(personas, seed, period) for plant in planters)
+    key = ("user_id", "timestamp", "amount", "description_raw")
+    planted = materialize(injections.with_new_ids(events, ordinary, key), "planted")
     followups = injections.with_new_ids(injections.followup_rows(planted, seed), planted, ("credit_txn_id", "seq"))
 
     whole = injections.extend(ordinary, union_by_name([planted, materialize(followups, "followups")]))

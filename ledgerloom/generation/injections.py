@@ -16,7 +16,7 @@ from ledgerloom.functions.money import from_pence, to_pence
 from ledgerloom.generation.vocabulary import SURNAMES
 from ledgerloom.operators.flows import FOLLOWUP_COUNT, FOLLOWUP_DAYS, ROUND_TRIP_HOURS, ROUND_TRIP_PERCENT
 from ledgerloom.schemas import GAMBLING_MCC, GENERAL_RETAIL_MCC
-from ledgerloom.skew import Order, number_rows
+from ledgerloom.skew import fresh_id
 
 
 @dataclass(frozen=True)
@@ -147,22 +147,23 @@ def edge_case_rows(personas: DataFrame, seed: int, period: Period = DEFAULT_PERI
     )
     day = F.date_add(F.add_months(F.lit(period.first_day), "month"), draws.below("sham day", 22))
     hundreds = F.when(is_windfall, draws.integer("gift", 60, 150)).otherwise(draws.integer("sham pay", 8, 20))
+    text = F.when(is_windfall, "FPS FROM {name}").otherwise("FPS {name}WORKS SALARY")
     return personas.withColumn("month", F.explode(months)).select(
         "user_id",
         instant_on(day, draws.below("sham time", SECONDS_PER_DAY)).alias("timestamp"),
         from_pence(hundreds * 10_000).alias("amount"),
         F.lit(terms.HOME_CURRENCY).alias("currency"),
-        _naming(F.when(is_windfall, "FPS FROM {name}").otherwise("FPS {name}WORKS SALARY"), draws).alias("description_raw"),
+        _naming(text, draws).alias("description_raw"),
         F.when(is_windfall, "p2p").otherwise("fraud_like").alias("source_type"),
         F.when(is_windfall, "unexplained inflow").otherwise("fraud_like").alias("risk_flag"),
         F.lit(False).alias("is_income"),
     )
 
 
-def with_new_ids(added: DataFrame, ledger: DataFrame, order: Order) -> DataFrame:
-    """Give new rows the ids that follow the ledger's highest. `order` must tell the rows apart."""
+def with_new_ids(added: DataFrame, ledger: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give new rows ids above the ledger's highest. The `key` columns must tell the rows apart."""
     highest = ledger.agg(F.max("txn_id")).first()[0] or 0
-    return number_rows(added, order, "txn_id").withColumn("txn_id", F.col("txn_id") + highest)
+    return added.withColumn("txn_id", fresh_id(key, highest))
 
 
 def extend(ledger: DataFrame, added: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ its payments. All of it happens within a user's partition, so the generated rows
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ _MIN_VISITS = 2
 _CASH_WEIGHT = 6.0
 _ANY_CATEGORY = "*"
 
+# Each persona has a block of ids to itself, several times as large as any ledger can be.
+_IDS_PER_MONTH = 100
+
 # How each source type begins in a bank feed.
 FEED_CHANNELS = {
     "platform": "FPS",
@@ -47,16 +50,18 @@ FEED_CHANNELS = {
 
 
 def generate_ledgers(
-    personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD
+    personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A ledger for every user: all transaction fields, `txn_id`, `seq` in time order, and the other `party`.
 
     Income comes near the declared average and spending near four fifths of it; `calibrate` makes both exact.
+    The persona columns named in `keep` are copied to every row.
     """
     declared = F.col("income_streams.average_monthly_income_in_gbp")
     profiles = current_personas(
         personas,
         "persona_no",
+        *keep,
         F.when(declared > 0, declared).otherwise(sum(INCOME_BAND) / 2).cast("double").alias("average"),
         _income_series(period).alias("income"),
         _mentioned("expense_behavior.regular_obligations", BILL_WEIGHTS).alias("obligations"),
@@ -66,10 +71,12 @@ def generate_ledgers(
     series = (
         profiles.repartition(task_count(personas.sparkSession), "persona_no")
         .withColumn("visits", _visits(seed, period))
-        .select("user_id", "persona_no", "average", F.posexplode(every_series).alias("series_no", "series"))
-        .select("user_id", "persona_no", "average", "series_no", "series.*")
+        .select("user_id", "persona_no", *keep, "average", F.posexplode(every_series).alias("series_no", "series"))
+        .select("user_id", "persona_no", *keep, "average", "series_no", "series.*")
     )
-    return _as_transactions(_payments(_with_parties(series, counterparties, seed), seed, period), seed, period)
+    named = _with_businesses(_with_listed_types(series, counterparties), counterparties, seed)
+    transactions = _as_transactions(_payments(named, seed, period), seed, period)
+    return transactions.select("txn_id", "user_id", "seq", *TRANSACTION, "party", *keep)
 
 
 def _series(
@@ -122,7 +129,7 @@ def _income_series(period: Period) -> Column:
         return _series(source["kind"], cadence, literal_map(counts)[cadence], weight, party=source["party"])
 
     sources = F.concat(
-        leading("formal_sources", 2, {"agency": "staffing|recruit|temps|agency|crews|care|trust|works"}, "platform"),
+        leading("formal_sources", 2, {"agency": "staffing|recruit|temps|agency"}, "platform"),
         leading("informal_sources", 1, {"tuition": "lesson|tuition|tutor", "cash_deposit": "cash"}, "cheque"),
         leading("government_support", 1, {"govt": ""}, "govt"),
     )
@@ -160,7 +167,18 @@ def _everyday_series(seed: int) -> Column:
     return F.concat(shops, F.array(_series("atm", "irregular", visits(SHOPS), _CASH_WEIGHT)))
 
 
-def _with_parties(series: DataFrame, counterparties: DataFrame, seed: int) -> DataFrame:
+def _with_listed_types(series: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """Whether a formal source is a platform or an agency was guessed from its name. The directory knows better."""
+    is_formal = terms.has_source("platform", "agency")
+    listed = counterparties.where(is_formal).groupBy(comparable("name").alias("listed_name"))
+    return (
+        series.withColumn("listed_name", F.when(is_formal, comparable("party")))
+        .join(listed.agg(F.min("source_type").alias("listed_type")), "listed_name", "left")
+        .withColumn("source_type", F.coalesce("listed_type", "source_type"))
+    )
+
+
+def _with_businesses(series: DataFrame, counterparties: DataFrame, seed: int) -> DataFrame:
     """Give each bill and shop a business of its category, or of any category if the directory has none in it."""
     businesses = (
         counterparties.where(terms.has_source("pos", "dd"))
@@ -215,7 +233,8 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
         series.withColumn("usual", budget * spent * share / F.col("payments"))
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("payments") - 1)))
         .withColumns({"day": day, "pence": F.floor(F.col("usual") * of_payment.uniform("size", 1 - swing, 1 + swing))})
-        .withColumns({"timestamp": instant_on("day", minute * 60), "pence": F.col("pence") + F.row_number().over(same_day)})
+        .withColumn("timestamp", instant_on("day", minute * 60))
+        .withColumn("pence", F.col("pence") + F.row_number().over(same_day))
     )
 
 
@@ -236,11 +255,8 @@ def _as_transactions(payments: DataFrame, seed: int, period: Period) -> DataFram
         "risk_flag": F.when(by_card & (F.col("mcc") == GAMBLING_MCC), "gambling"),
         "seq": F.row_number().over(Window.partitionBy("persona_no").orderBy("timestamp", "series_no", "turn")),
     }
-    # No ledger has more than one row a day on average, so ids in steps of this size cannot overlap.
-    id_step = 100 * period.months
-    return payments.withColumns(fields).select(
-        (F.col("persona_no") * id_step + F.col("seq")).alias("txn_id"), "user_id", "seq", *TRANSACTION, "party"
-    )
+    first_id = F.col("persona_no") * (_IDS_PER_MONTH * period.months)
+    return payments.withColumns(fields).withColumn("txn_id", first_id + F.col("seq"))
 
 
 def feed_channel() -> Column:

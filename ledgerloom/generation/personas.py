@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import constant, literal_map, whole_quotient
@@ -25,74 +26,108 @@ _ARCHETYPE_SCHEMA = """array<struct<
     benefit_chance: double, payment_frequency: string, variance: array<double>, challenge: string>>"""
 
 
-def generate_personas(runs: DataFrame, seed: int, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def payers_in(counterparties: DataFrame, per_type: int = 200) -> dict[str, Sequence[str]]:
+    """A vocabulary of the directory's leading payers, so that the labelling rules can recognise generated income."""
+    leading = Window.partitionBy("source_type").orderBy("priority", "name")
+    listed = (
+        counterparties.where(F.col("source_type").isin(*words.PAYERS))
+        .groupBy("source_type", "name")
+        .agg(F.min("priority").alias("priority"))
+        .withColumn("place", F.row_number().over(leading))
+        .where(F.col("place") <= per_type)
+        .groupBy("source_type")
+        .agg(F.sort_array(F.collect_list("name")))
+    )
+    return words.PAYERS | dict(listed.collect())
+
+
+def generate_personas(
+    runs: DataFrame, seed: int, period: Period = DEFAULT_PERIOD, payers: Mapping[str, Sequence[str]] = words.PAYERS
+) -> DataFrame:
     """`num_users` personas for each `run_id`, in the shape of the `personas` table plus `archetype` and `edge_case`.
 
     A persona depends only on the seed, the run and its number, so a larger run extends a smaller one.
     """
     draws = Draws(seed, "run_id", "persona_no")
-    archetypes = constant([asdict(kind) for kind in words.ARCHETYPES], _ARCHETYPE_SCHEMA)
-    kind, average = F.col("kind"), F.col("average")
-    low, high = INCOME_BAND
-
     people = _with_identity(fan_out(runs.select("run_id", "num_users"), F.col("num_users"), "persona_no"), seed)
-    drawn = people.withColumns(
-        {
-            "kind": F.get(archetypes, draws.below("archetype", len(words.ARCHETYPES))),
-            "edge_case": F.when(draws.chance("edge", EDGE_CASE_CHANCE), draws.choice("which", list(words.EDGE_CASES))),
-            "average": (draws.integer("average", low // 10, high // 10) * 10).cast(MONEY),
-            "ethnicity": draws.choice("ethnicity", words.ETHNICITIES),
-            "life_event": draws.choice("event", words.LIFE_EVENTS),
-        }
-    ).withColumns(
-        {
-            "variance": draws.uniform("variance", kind["variance"][0], kind["variance"][1]).cast("decimal(4,1)"),
-            "occupations": draws.sample("occupations", kind["occupations"], draws.integer("jobs", 1, 2)),
-            "employers": F.concat(
-                draws.sample("platforms", words.PLATFORMS, kind["platforms"]),
-                draws.sample("agencies", words.AGENCIES, kind["agencies"]),
-            ),
-            "side_work": draws.sample("side work", kind["informal_sources"], 1),
-            "benefits": draws.sample("benefits", words.BENEFITS, draws.chance("claims", kind["benefit_chance"])),
-            "caveat": F.try_element_at(literal_map(words.EDGE_CASES), "edge_case"),
-        }
-    )
-    payers = F.concat("employers", "side_work", "benefits")
-    fields = {
-        "persona_summary": F.format_string(
-            "%s, %s, lives in %s and works as %s. Income of about £%s a month comes from %s and is paid %s. %s.",
-            *("full_name", "age", "location", F.lower(F.array_join("occupations", " and ")), average.cast("int")),
-            *(F.array_join(payers, ", "), kind["payment_frequency"], F.concat_ws(". ", kind["challenge"], "caveat")),
-        ),
-        "income_streams": F.struct(
-            F.col("employers").alias("formal_sources"),
-            F.col("side_work").alias("informal_sources"),
-            F.col("benefits").alias("government_support"),
-            F.col("employers").alias("employers_last_6_months"),
-            kind["payment_frequency"].alias("payment_frequency"),
-            average.alias("average_monthly_income_in_gbp"),
-            F.col("variance").cast("double").alias("monthly_income_variance_in_percent"),
-            (average * F.col("variance") / 100).cast(MONEY).alias("monthly_income_standard_deviation_in_gbp"),
-            _sample_events(draws, period).alias("income_events_last_6_months"),
-        ),
-        "expense_behavior": F.struct(
-            draws.sample("habits", list(words.SHOPPING_WEIGHTS), draws.integer("tastes", 2, 5)).alias("spend_categories"),
-            draws.sample("bills", list(words.BILL_WEIGHTS), 3).alias("regular_obligations"),
-            draws.sample("stress", words.STRESS_SIGNALS, draws.below("strain", 3)).alias("financial_stress_signals"),
-        ),
-        "notable_events": F.array("life_event"),
-        "income_estimation_challenges": F.split(F.concat_ws("\n", kind["challenge"], "caveat"), "\n"),
+    composed = {
+        "persona_summary": _summary(),
+        "income_streams": _income_streams(draws, period),
+        "expense_behavior": _expense_behavior(draws),
+        "notable_events": F.array(draws.choice("event", words.LIFE_EVENTS)),
+        "ethnicity": draws.choice("ethnicity", words.ETHNICITIES),
     }
-    return drawn.select(
+    return _with_livelihood(people, draws, payers).select(
         "run_id",
         "persona_no",
         user_id_for(F.col("persona_no")).alias("user_id"),
-        *(fields.get(name, F.col(name)).alias(name) for name in PERSONA),
-        kind["name"].alias("archetype"),
+        *(composed.get(name, F.col(name)).alias(name) for name in PERSONA),
+        F.col("kind.name").alias("archetype"),
         "edge_case",
     )
 
 
+def _with_livelihood(people: DataFrame, draws: Draws, payers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the `kind` of earner, and the work, payers and income that go with it."""
+    archetypes = constant([asdict(kind) for kind in words.ARCHETYPES], _ARCHETYPE_SCHEMA)
+    low, high = INCOME_BAND
+    basics = {
+        "kind": F.get(archetypes, draws.below("archetype", len(words.ARCHETYPES))),
+        "edge_case": F.when(draws.chance("edge", EDGE_CASE_CHANCE), draws.choice("which", list(words.EDGE_CASES))),
+        "average": (draws.integer("average", low // 10, high // 10) * 10).cast(MONEY),
+    }
+    kind, caveat = F.col("kind"), F.try_element_at(literal_map(words.EDGE_CASES), "edge_case")
+    details = {
+        "variance": draws.uniform("variance", kind["variance"][0], kind["variance"][1]).cast("decimal(4,1)"),
+        "occupations": draws.sample("occupations", kind["occupations"], draws.integer("jobs", 1, 2)),
+        "employers": F.concat(
+            draws.sample("platforms", payers["platform"], kind["platforms"]),
+            draws.sample("agencies", payers["agency"], kind["agencies"]),
+        ),
+        "side_work": draws.sample("side work", kind["informal_sources"], 1),
+        "benefits": draws.sample("benefits", payers["govt"], draws.chance("claims", kind["benefit_chance"])),
+        "income_estimation_challenges": F.array_compact(F.array(kind["challenge"], caveat)),
+    }
+    return people.withColumns(basics).withColumns(details)
+
+
+def _summary() -> Column:
+    return F.format_string(
+        "%s, %s, lives in %s and works as %s. Income of about £%s a month comes from %s. Pay: %s. %s.",
+        "full_name",
+        "age",
+        "location",
+        F.lower(F.array_join("occupations", " and ")),
+        F.col("average").cast("int"),
+        F.concat_ws(", ", "employers", "side_work", "benefits"),
+        "kind.payment_frequency",
+        F.array_join("income_estimation_challenges", ". "),
+    )
+
+
+def _income_streams(draws: Draws, period: Period) -> Column:
+    average, variance = F.col("average"), F.col("variance")
+    return F.struct(
+        F.col("employers").alias("formal_sources"),
+        F.col("side_work").alias("informal_sources"),
+        F.col("benefits").alias("government_support"),
+        F.col("employers").alias("employers_last_6_months"),
+        F.col("kind.payment_frequency").alias("payment_frequency"),
+        average.alias("average_monthly_income_in_gbp"),
+        variance.cast("double").alias("monthly_income_variance_in_percent"),
+        (average * variance / 100).cast(MONEY).alias("monthly_income_standard_deviation_in_gbp"),
+        _sample_events(draws, period).alias("income_events_last_6_months"),
+    )
+
+
+def _expense_behavior(draws: Draws) -> Column:
+    return F.struct(
+        draws.sample("habits", list(words.SHOPPING_WEIGHTS), draws.integer("tastes", 2, 5)).alias("spend_categories"),
+        draws.sample("bills", list(words.BILL_WEIGHTS), 3).alias("regular_obligations"),
+        draws.sample("stress", words.STRESS_SIGNALS, draws.below("strain", 3)).alias("financial_stress_signals"),
+    )
+
+
 def _with_identity(people: DataFrame, seed: int) -> DataFrame:
     """Add a `full_name`, `age` and `location` that no one else in the run has, without comparing anyone.
 

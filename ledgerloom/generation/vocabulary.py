@@ -26,9 +26,12 @@ LOCATIONS = (
 ETHNICITIES = ("Asian", "Black", "Mixed", "White", "Other", "Not stated")
 AGES = range(18, 76)
 
-PLATFORMS = ("Quickspoke Rides", "Parcelhop Couriers", "Oddjobbery Tasks", "Stallwick Bazaar", "Supperdash Couriers")
-AGENCIES = ("Northgale Staffing", "Brindlemoor Temps", "Harrowfen Recruitment", "Tidewell Care", "Lanternby Crews")
-BENEFITS = ("Universal Credit", "Child Benefit", "Housing Benefit", "Carer's Allowance")
+# Who pays formal income and benefits, by source type.
+PAYERS = {
+    "platform": ("Quickspoke Rides", "Parcelhop Couriers", "Oddjobbery Tasks", "Stallwick Bazaar"),
+    "agency": ("Northgale Staffing", "Brindlemoor Temps", "Harrowfen Recruitment", "Tidewell Agency"),
+    "govt": ("Universal Credit", "Child Benefit", "Housing Benefit", "Carer's Allowance"),
+}
 
 # Relative weight of each kind of outgoing in a household's budget.
 BILL_WEIGHTS = {"rent": 30.0, "energy": 5.0, "phone": 1.5, "insurance": 3.0, "loans": 7.0, "subscriptions": 1.0}

@@ -29,7 +29,10 @@ def area_under_roc(scored: DataFrame, truth: str) -> float | None:
     return float(true @ (false.cumsum() - false / 2) / pairs) if pairs else None
 
 
-def accuracy(predicted: str, truth: Column | str) -> Column:
-    """The aggregate share of rows with a known truth that were predicted right. Abstaining counts as wrong."""
-    truth = F.col(truth) if isinstance(truth, str) else truth
-    return F.try_divide(F.count_if(F.col(predicted) == truth), F.count(truth))
+def accuracy(predicted: str, truth: str) -> Column:
+    """The share of rows with a known truth that were predicted right. Abstaining counts as wrong."""
+    return F.try_divide(F.count_if(F.col(predicted) == F.col(truth)), F.count(truth))
+
+
+def mean_absolute_error(predicted: str, truth: str) -> Column:
+    return F.avg(F.abs(F.col(predicted).cast("double") - F.col(truth)))

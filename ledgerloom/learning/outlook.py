@@ -18,7 +18,7 @@ from ledgerloom.learning import classifier
 
 
 def distress_features(ledger: DataFrame, opening: DataFrame, horizon: Period) -> DataFrame:
-    """Per user, the `signals` known before `horizon`, and the `target`: whether it brought a fee or a returned debit."""
+    """Per user, the `signals` known before `horizon`, and as `target` whether it brought a fee or a returned debit."""
     past, distress = is_before(horizon.first_day), terms.has_flag(*terms.DISTRESS_FLAGS)
     moved = past & terms.in_home_currency()
     daily = ledger.groupBy("user_id", F.when(past, utc_day()).alias("day")).agg(
@@ -111,13 +111,15 @@ class IncomeForecaster:
     def fit(cls, users: DataFrame) -> IncomeForecaster:
         """Solve the normal equations in one pass. Windfalls are clipped so that a few do not tilt the fit."""
         multiple = F.least(ratio("income", "level"), F.lit(2.5))
-        examples = users.where(F.col("level") > 0).select("signals", multiple.alias("label"), F.lit(1.0).alias("weight"))
+        earners = users.where(F.col("level") > 0)
+        examples = earners.select("signals", multiple.alias("label"), F.lit(1.0).alias("weight"))
         examples = classifier.with_prior(examples, 3, signals=F.lit([0.0] * 7))
         return cls(LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(_vectorised(examples)))
 
     def predict(self, users: DataFrame) -> DataFrame:
         forecast = F.round(F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("level"), 2)
-        return self.regression.transform(_vectorised(users)).withColumn("forecast", forecast).drop("features", "prediction")
+        predicted = self.regression.transform(_vectorised(users))
+        return predicted.withColumn("forecast", forecast).drop("features", "prediction")
 
     def save(self, path: str) -> None:
         self.regression.save(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ def income_mix(ledger: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
         ratio(total("amount", terms.has_source(source)), total("amount")).alias(name)
         for source, name in zip(terms.EARNED_SOURCES, SHARES, strict=True)
     )
-    return ledger.where(terms.is_income(period) & terms.has_source(*terms.EARNED_SOURCES)).groupBy("user_id").agg(*shares)
+    earnings = ledger.where(terms.is_income(period) & terms.has_source(*terms.EARNED_SOURCES))
+    return earnings.groupBy("user_id").agg(*shares)
 
 
 def assign_segments(mix: DataFrame, seed: int, segments: int = 8, restarts: int = 3) -> DataFrame:

@@ -53,7 +53,7 @@ def tuition_cap(ledger: DataFrame, per_week: int = TUITION_PER_WEEK) -> DataFram
     """Each tuition payment's place in its user's week, and whether that is past the cap."""
     lessons = ledger.where(_is_tuition()).select("txn_id", "user_id", "timestamp", utc_week().alias("week_start"))
     ranked = Groups.of(lessons, "user_id", "week_start").numbered(terms.BOOKING_ORDER, "week_rank").rows
-    return ranked.select("txn_id", "user_id", "week_start", "week_rank", (F.col("week_rank") > per_week).alias("over_cap"))
+    return ranked.drop("timestamp").withColumn("over_cap", F.col("week_rank") > per_week)
 
 
 def scenario_coverage(ledger: DataFrame) -> DataFrame:

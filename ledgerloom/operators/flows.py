@@ -160,6 +160,7 @@ def trace_funds(ledger: DataFrame) -> DataFrame:
     }
     return (
         Groups.of(used, "user_id")
+        .attach(used.where("suspicious").select("user_id").distinct(), "left_semi")
         .running(terms.BOOKING_ORDER, sums={"came_in": F.when(is_credit, size), "went_out": F.when(~is_credit, size)})
         .apply(lambda rows: rows.withColumns({"start": end - size, "end": end}))
         .running((start, "txn_id"), maxima=latest)

@@ -72,7 +72,8 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, block_keys: list[str]
             F.max(F.col("high") - F.col("low")).alias("widest"),
         )
         .where(probe_count * target_count > limit * (probe_count + target_count))
-        .select(*block_keys, "largest", ((F.length(F.bin(widest_cell)) - 1) / _LEVEL_BITS).cast("int").alias("top_level"))
+        .withColumn("top_level", ((F.length(F.bin(widest_cell)) - 1) / _LEVEL_BITS).cast("int"))
+        .select(*block_keys, "largest", "top_level")
     )
 
 

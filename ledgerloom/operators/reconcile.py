@@ -91,14 +91,15 @@ def find_declared_events(personas: DataFrame, ledger: DataFrame, max_days: int =
         .join(bookings, ["user_id", "amount", "day"], "left")
         .groupBy("user_id", "position", obstacle.alias("obstacle"))
         .agg(F.min(candidate).alias("best"))
-        .select("user_id", "position", F.coalesce("obstacle", outcome).alias("status"), "best.txn_id", "best.day_offset")
+        .withColumn("status", F.coalesce("obstacle", outcome))
+        .select("user_id", "position", "status", "best.txn_id", "best.day_offset")
     )
 
 
 def verify_employers(ledger: DataFrame, personas: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """How much of each user's income names one of their declared employers."""
     employers = employer_words(personas)
-    earnings = ledger.where(terms.is_income(period)).select("user_id", "amount", F.upper("description_raw").alias("text"))
+    earnings = ledger.where(terms.is_income(period)).withColumn("text", F.upper("description_raw"))
     named = F.filter("employer_words", lambda word: F.col("text").contains(word))
     mention = F.col("mention")
     totals = (
@@ -128,7 +129,10 @@ def spending_habits(ledger: DataFrame, personas: DataFrame, counterparties: Data
     spends = terms.is_debit() & terms.in_home_currency()
     category = F.when(spends, F.coalesce(comparable("party.category"), F.lit(UNKNOWN)))
     observed = match_counterparties(ledger, counterparties, text=F.when(spends, F.col("description_raw"))).select(
-        "user_id", category.alias("category"), F.when(spends, terms.size()).alias("size"), F.lit(False).alias("declared")
+        "user_id",
+        category.alias("category"),
+        F.when(spends, terms.size()).alias("size"),
+        F.lit(False).alias("declared"),
     )
     declared = (
         current_personas(personas, "expense_behavior.spend_categories")

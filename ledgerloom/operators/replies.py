@@ -98,7 +98,7 @@ def parse_transactions(triaged: DataFrame, *keep: str) -> DataFrame:
     return objects.select("user_id", *keep, "position", *(value.alias(name) for name, value in fields.items()))
 
 
-def judge_batch_elements(triaged: DataFrame) -> DataFrame:
+def batch_elements(triaged: DataFrame) -> DataFrame:
     """The elements of persona batches, each with its `user_id` and the reason for its `rejection`, if any.
 
     Elements past the batch's size are rejected because their ids belong to the next batch.
@@ -114,7 +114,7 @@ def judge_batch_elements(triaged: DataFrame) -> DataFrame:
 def parse_personas(triaged: DataFrame) -> DataFrame:
     """One nested, typed persona per accepted element. `average_income` is the declared average, unrounded."""
     raw = F.col("_raw")
-    accepted = judge_batch_elements(triaged).where(F.col("rejection").isNull())
+    accepted = batch_elements(triaged).where(F.col("rejection").isNull())
     return accepted.withColumn("_raw", members(PERSONA)).select(
         "batch_start",
         "user_id",

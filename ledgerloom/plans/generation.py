@@ -10,7 +10,6 @@ from ledgerloom.generation import injections, ledgers, noise, personas
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.dataset import synthetic_ledger
 from ledgerloom.operators.spending import spend_ratio
-from ledgerloom.skew import Order
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import save
 from ledgerloom.stages.output import Output
@@ -53,7 +52,8 @@ def inject_followups(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Store the ledger with outflows added after each suspicious credit, and return the added rows."""
     ledger = Tables(spark, tables_dir).read("ledger")
     added = _deliver(ledger, injections.followup_rows(ledger, seed), ("credit_txn_id", "seq"), out_dir)
-    return added.select("credit_txn_id", "seq", "user_id", "currency", "risk_flag", "timestamp", "amount", "source_type")
+    inherited = ("user_id", "currency", "risk_flag")
+    return added.select("credit_txn_id", "seq", *inherited, "timestamp", "amount", "source_type")
 
 
 def inject_loops(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -92,8 +92,10 @@ def generate_dataset(
     if num_users is None:
         num_users = tables.read("personas").select("user_id").distinct().count()
     run = spark.range(1, numPartitions=1).toDF("run_id").withColumn("num_users", F.lit(num_users))
-    people = save(personas.generate_personas(run, seed, period).drop("run_id"), output.table("personas"))
-    ledger = save(synthetic_ledger(people, tables.read("counterparties"), seed, period), output.table("ledger"))
+    directory = tables.read("counterparties")
+    generated = personas.generate_personas(run, seed, period, personas.payers_in(directory))
+    people = save(generated.drop("run_id"), output.table("personas"))
+    ledger = save(synthetic_ledger(people, directory, seed, period), output.table("ledger"))
     write_personas(people, output, ["persona_no"])
     write_holders(people, output)
     export_ledger(ledger, output)
@@ -107,7 +109,7 @@ def generate_dataset(
     )
 
 
-def _deliver(ledger: DataFrame, new_rows: DataFrame, key: Order, out_dir: str | None) -> DataFrame:
+def _deliver(ledger: DataFrame, new_rows: DataFrame, key: tuple[str, ...], out_dir: str | None) -> DataFrame:
     """Store the new rows, as the answer key for whatever is tested on them, and the ledger that includes them."""
     output = Output.at(ledger.sparkSession, out_dir)
     added = save(injections.with_new_ids(new_rows, ledger, key), output.table("added_rows"))

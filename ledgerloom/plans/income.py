@@ -82,4 +82,5 @@ def overdraft_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overdraft_spells(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """List each run of days that an account ended overdrawn, with its depth and fees."""
     tables = Tables(spark, tables_dir)
-    return balances.overdraft_spells(balances.daily_closes(tables.read("ledger"), tables.read("opening_balances"), period))
+    closes = balances.daily_closes(tables.read("ledger"), tables.read("opening_balances"), period)
+    return balances.overdraft_spells(closes)

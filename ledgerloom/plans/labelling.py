@@ -46,7 +46,8 @@ def flag_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive all labels from the statement columns, and store the labelled ledger."""
-    stored = save(labels.label_statements(*_inputs(spark, tables_dir)), Output.at(spark, out_dir).table("labelled_ledger"))
+    labelled = labels.label_statements(*_inputs(spark, tables_dir))
+    stored = save(labelled, Output.at(spark, out_dir).table("labelled_ledger"))
     return stored.select("txn_id", "user_id", "amount", "counterparty", *labels.LABELS)
 
 

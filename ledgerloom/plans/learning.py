@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import terms
 from ledgerloom.functions.dates import DEFAULT_PERIOD
 from ledgerloom.learning import outlook, segments
-from ledgerloom.learning.holdout import accuracy, area_under_roc, is_test
+from ledgerloom.learning.holdout import accuracy, area_under_roc, is_test, mean_absolute_error
 from ledgerloom.learning.merchants import PREDICTIONS, MerchantReader
 from ledgerloom.learning.statements import CreditScorer, SourceCategoriser
 from ledgerloom.learning.unusual import score_unusual
@@ -61,7 +61,8 @@ def learn_merchants(spark: SparkSession, tables_dir: str, out_dir: str | None =
     read = model.predict(purchases).select("txn_id", is_test().alias("is_test"), *PREDICTIONS, *PREDICTIONS.values())
     predicted = materialize(read, "merchants")
     scores = (accuracy(prediction, field).alias(f"{field}_accuracy") for field, prediction in PREDICTIONS.items())
-    _publish(spark, model, "merchants", Output.at(spark, out_dir), predicted.where("is_test").agg(*scores).first().asDict())
+    quality = predicted.where("is_test").agg(*scores).first().asDict()
+    _publish(spark, model, "merchants", Output.at(spark, out_dir), quality)
     return predicted.drop(*PREDICTIONS)
 
 
@@ -84,14 +85,16 @@ def learn_income_forecast(spark: SparkSession, tables_dir: str, out_dir: str | N
     model = outlook.IncomeForecaster.fit(users.where(~is_test()))
     predicted = model.predict(users)
     guesses = {"mean_absolute_error": "forecast", "error_of_repeating_last_month": "previous_income"}
-    errors = (F.avg(F.abs(F.col(guess).cast("double") - F.col("income"))).alias(name) for name, guess in guesses.items())
+    errors = (mean_absolute_error(guess, "income").alias(name) for name, guess in guesses.items())
     quality = predicted.where("is_test").agg(*errors).first().asDict()
     _publish(spark, model, "income_forecast", Output.at(spark, out_dir), quality)
     named = predicted.withColumnsRenamed({"previous_income": "may_income", "income": "june_income"})
     return named.select("user_id", "is_test", "may_income", "june_income", "forecast")
 
 
-def learn_earner_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+def learn_earner_segments(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42
+) -> DataFrame:
     """Sort earners into up to eight kinds by where their income comes from, and report what each kind looks like."""
     mix = materialize(segments.income_mix(Tables(spark, tables_dir).read("ledger")), "income-mix")
     assigned = segments.assign_segments(mix, seed)
@@ -107,7 +110,8 @@ def score_unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFram
 def _score_credits(credits: DataFrame, label: str, name: str, output: Output) -> DataFrame:
     model = CreditScorer.fit(credits.where(~is_test()), label)
     scored = model.score(credits).withColumn("is_test", is_test())
-    _publish(credits.sparkSession, model, name, output, {"area_under_roc": area_under_roc(scored.where("is_test"), label)})
+    quality = {"area_under_roc": area_under_roc(scored.where("is_test"), label)}
+    _publish(credits.sparkSession, model, name, output, quality)
     return scored
 
 

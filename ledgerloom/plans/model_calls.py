@@ -124,7 +124,8 @@ def _distinct(tables: Tables, name: str) -> DataFrame:
 
 
 def _each_reply_once(tables: Tables) -> DataFrame:
-    return replies.triage(replies.of_both_stages(_distinct(tables, "persona_replies"), _distinct(tables, "ledger_replies")))
+    both = replies.of_both_stages(_distinct(tables, "persona_replies"), _distinct(tables, "ledger_replies"))
+    return replies.triage(both)
 
 
 def _with_prompt(planned: DataFrame, *columns: str) -> DataFrame:

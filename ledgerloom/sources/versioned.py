@@ -76,7 +76,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
         version = f"{number:010d}.{kind}.{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/version={version}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/version={version}")
         return self._load([version], rows.schema).select(rows.columns)
 
     def _load(self, versions: Sequence[str], schema: StructType | str | None) -> DataFrame:

@@ -64,7 +64,7 @@ class LedgerLoader:
         return self._committed("loaded_ledger")
 
     def quarantine(self) -> DataFrame:
-        """The records that lack a user, a time or an amount, with the `outcome` that says which and their raw `cells`."""
+        """The records without a user, a time or an amount, with that `outcome` and their raw `cells`."""
         return self._committed("quarantine")
 
     def _table(self, name: str) -> VersionedTable:

@@ -31,7 +31,7 @@ def accept_personas(batch_replies: DataFrame, output: Output) -> DataFrame:
         problems = [
             replies.failures(triaged, "batch_start"),
             unanswered.where(~F.col("answered")).select("batch_start", F.lit("failed_batch").alias("status")),
-            replies.judge_batch_elements(chosen)
+            replies.batch_elements(chosen)
             .where(F.col("rejection").isNotNull())
             .select("batch_start", "reply_id", "position", F.col("rejection").alias("status")),
         ]

@@ -38,7 +38,7 @@ The answer is checked as follows. Income is within {INCOME_TOLERANCE}% of the de
 frequency and varies as declared. Spending is {_span(SPENDING_BAND)}% of it. No week has more than {TUITION_PER_WEEK}
 tuition payments, and no day has the same row twice. Card rows have a merchant and a category code. Each suspicious
 credit has {_span(FOLLOWUP_COUNT)} outflows {_span(FOLLOWUP_DAYS)} days later, and a synthetic loop leaves within
-{ROUND_TRIP_HOURS} hours. description_raw is terse capitals with payment codes, and differs between rows of one party."""
+{ROUND_TRIP_HOURS} hours. description_raw is terse capitals with payment codes, and varies for one party."""
 
 RETRY_PROMPT = LEDGER_PROMPT + "\nThe last attempt for this person failed on: {problems}."
 

@@ -33,14 +33,19 @@ class AccountBalances(FeedJob):
     """Each account's balance and its lowest end-of-day balance. A late row counts on the day it was booked."""
 
     name = "account_balances"
+    columns = {
+        "user_id": "string",
+        "txns": "bigint",
+        "balance": TOTAL,
+        "last_booked_at": "timestamp",
+        "lowest_close": TOTAL,
+        "lowest_day": "date",
+    }
 
     def __init__(self, spark: SparkSession, output: Output, opening: DataFrame) -> None:
         super().__init__(spark, output)
         self.opening = opening
-        self.accounts = self.table(
-            self.name,
-            f"user_id string, txns bigint, balance {TOTAL}, last_booked_at timestamp, lowest_close {TOTAL}, lowest_day date",
-        )
+        self.accounts = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         rows = feed.where(terms.moves_balance()).select(
@@ -74,15 +79,20 @@ class SpendingBursts(FeedJob):
     """Runs of at least `min_txns` card or cash payments, each at most `gap_minutes` after the one before."""
 
     name = "spending_bursts"
+    columns = {
+        "user_id": "string",
+        "started_at": "timestamp",
+        "ended_at": "timestamp",
+        "txns": "bigint",
+        "spent": TOTAL,
+        "gambling_txns": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, output: Output, gap_minutes: int = 30, min_txns: int = 3) -> None:
         super().__init__(spark, output)
         self.gap = gap_minutes * 60 * MICROS_PER_SECOND
         self.min_txns = min_txns
-        self.bursts = self.table(
-            self.name,
-            f"user_id string, started_at timestamp, ended_at timestamp, txns bigint, spent {TOTAL}, gambling_txns bigint",
-        )
+        self.bursts = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         micros = F.unix_micros("timestamp")
@@ -137,7 +147,8 @@ def _fold_by_account(
 def _collapse(rows: np.ndarray, starts_group: np.ndarray) -> np.ndarray:
     """One row per group of sorted rows: the first of column 0, the greatest of column 1, and sums of the rest."""
     firsts = np.flatnonzero(np.concatenate([[True], starts_group]))
-    return np.column_stack([rows[firsts, 0], np.maximum.reduceat(rows[:, 1], firsts), np.add.reduceat(rows[:, 2:], firsts)])
+    greatest, sums = np.maximum.reduceat(rows[:, 1], firsts), np.add.reduceat(rows[:, 2:], firsts)
+    return np.column_stack([rows[firsts, 0], greatest, sums])
 
 
 def _merge_days(days: np.ndarray) -> np.ndarray:

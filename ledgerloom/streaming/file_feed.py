@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.schemas import STATEMENT_COLUMNS, table_schema
+from ledgerloom.schemas import STATEMENT_COLUMNS
 from ledgerloom.session import cached
 from ledgerloom.sources.csv_reader import read_records, skipped_files
 from ledgerloom.sources.ledger_csv import inspect_ledger_files
@@ -21,8 +21,8 @@ class StatementPublisher(FeedJob):
     def __init__(self, spark: SparkSession, output: Output) -> None:
         super().__init__(spark, output)
         record = {"file_name": "string", "record_no": "bigint"} | dict.fromkeys(STATEMENT_COLUMNS, "string")
-        self.statements = self.table(self.name, table_schema(record))
-        self.skipped = self.table("skipped_files", "file_name string, status string, missing string")
+        self.statements = self.table(self.name, record)
+        self.skipped = self.table("skipped_files", dict.fromkeys(("file_name", "status", "missing"), "string"))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return inspect_ledger_files(feed).writeStream.foreachBatch(self._publish)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.schemas import table_schema
 from ledgerloom.session import task_count
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.output import Output
@@ -47,8 +48,8 @@ class FeedJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.output.table(name), schema, partition_by)
+    def table(self, name: str, columns: dict[str, str], *partition_by: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.output.table(name), table_schema(columns), partition_by)
 
 
 @contextmanager

@@ -57,13 +57,19 @@ class WeeklyCashflow(FeedJob):
     """Money in and out per user and week. Rows received `late_after_days` after a week began are only counted."""
 
     name = "weekly_cashflow"
+    columns = {
+        "user_id": "string",
+        "week_start": "date",
+        "txns": "bigint",
+        "money_in": TOTAL,
+        "money_out": TOTAL,
+        "late_txns": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, output: Output, late_after_days: int = 10) -> None:
         super().__init__(spark, output)
         self.late_after_days = late_after_days
-        self.weeks = self.table(
-            self.name, f"user_id string, week_start date, txns bigint, money_in {TOTAL}, money_out {TOTAL}, late_txns bigint"
-        )
+        self.weeks = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         late = F.col("received_at") >= instant_on(F.date_add("week_start", self.late_after_days))
@@ -94,6 +100,13 @@ class RapidOutflowAlerts(FeedJob):
     """
 
     name = "rapid_outflow_alerts"
+    columns = {
+        "txn_id": "bigint",
+        "user_id": "string",
+        "amount": MONEY,
+        "alert_at": "timestamp",
+        "outflow": TOTAL,
+    }
     _SPANS_PER_PARTITION = 6
     _MOVEMENT = ("txn_id", "user_id", "timestamp", "amount", "currency", "source_type", "risk_flag")
 
@@ -101,10 +114,8 @@ class RapidOutflowAlerts(FeedJob):
         super().__init__(spark, output)
         self.max_hours = max_hours
         movement = {name: TABLES["ledger"][name] for name in self._MOVEMENT}
-        self.movements = self.table("movements", table_schema(movement | {"span": "bigint", "era": "bigint"}), "era")
-        self.alerts = self.table(
-            self.name, f"txn_id bigint, user_id string, amount {MONEY}, alert_at timestamp, outflow {TOTAL}"
-        )
+        self.movements = self.table("movements", movement | {"span": "bigint", "era": "bigint"}, "era")
+        self.alerts = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         span = F.floor(F.unix_seconds("timestamp") / (self.max_hours * 3_600))

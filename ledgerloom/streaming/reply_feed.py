@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions import terms
 from ledgerloom.functions.money import total
 from ledgerloom.operators import replies
-from ledgerloom.schemas import TRANSACTION, table_schema
+from ledgerloom.schemas import TRANSACTION
 from ledgerloom.session import cached
 from ledgerloom.stages.output import Output
 from ledgerloom.streaming.job import FeedJob
@@ -27,11 +27,10 @@ class LatestLedgers(FeedJob):
     def __init__(self, spark: SparkSession, output: Output) -> None:
         super().__init__(spark, output)
         origin = {"user_id": "string", "batch_id": "bigint"}
-        self.rows = self.table("reply_transactions", table_schema(origin | {"position": "int"} | TRANSACTION))
-        self.accepted = self.table("accepted_replies", table_schema(origin | {"completed_at": "timestamp", "reply_id": "bigint"}))
-        self.rejected = self.table(
-            "quarantined_replies", "user_id string, reply_id bigint, status string, error string, text string"
-        )
+        self.rows = self.table("reply_transactions", origin | {"position": "int"} | TRANSACTION)
+        self.accepted = self.table("accepted_replies", origin | {"completed_at": "timestamp", "reply_id": "bigint"})
+        failure = {"user_id": "string", "reply_id": "bigint", "status": "string", "error": "string", "text": "string"}
+        self.rejected = self.table("quarantined_replies", failure)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return replies.triage(feed).writeStream.foreachBatch(self._store)
@@ -68,15 +67,19 @@ class CallHealth(FeedJob):
     """Failures and token use per stage over a sliding window. The feed is that of `replies.of_both_stages`."""
 
     name = "call_health"
+    columns = {
+        "stage": "string",
+        "window_start": "timestamp",
+        "replies": "bigint",
+        "call_errors": "bigint",
+        "unusable": "bigint",
+        "completion_tokens": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, output: Output, length: str = "1 hour", slide: str = "15 minutes") -> None:
         super().__init__(spark, output)
         self.length, self.slide = length, slide
-        self.windows = self.table(
-            self.name,
-            "stage string, window_start timestamp, replies bigint, call_errors bigint, unusable bigint,"
-            " completion_tokens bigint",
-        )
+        self.windows = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return (

@@ -16,15 +16,19 @@ USERS = [f"user_{number:05d}" for number in range(24)]
 PEERS = ["HALLORAN", "HALLORAM", "HALLORANS", "HALORAN", "HALLORANTRADING", "XALLORAM", "HALLO", "OKONKWO", "OKONKW"]
 CHAIN = [f"LINK{letter * 4}" for letter in "ABCDEFGHIJKLMNOPQRSTUVWXY"]
 TEXTS = [
-    "POS CORNERSHOP 12LDS", "POSCORNER SHOP99", "pos corner-shopper", "DD EE LTD REF:77", "DDLEEDS FEE", "SO RENTWELL REF/A1",
+    "POS CORNERSHOP 12LDS", "POSCORNER SHOP99", "pos corner-shopper",
+    "DD EE LTD REF:77", "DDLEEDS FEE", "SO RENTWELL REF/A1",
     "BACS BRAMBLE PAYROLL WK7", "BACS QUAYSIDE SALARY REF9X WK123", "FPS CREDIT ZIPRIDE WAGES", "REFUND CORNERSHOP",
-    "ATM CASH DEP", "ATM WDL", "CHQ DEP 4", "RETURNED DD", "UNPAID ITEM", "OVERDRAFT FEE", "POS LUCKYDIP", "REF:1POS TEA",
+    "ATM CASH DEP", "ATM WDL", "CHQ DEP 4", "RETURNED DD", "UNPAID ITEM", "OVERDRAFT FEE",
+    "POS LUCKYDIP", "REF:1POS TEA",
     "WK5DD WATER", ' "quoted", and\r\nbroken\\ ', "Café № 9 \N{SLIGHTLY SMILING FACE}", "", " ", None,
     "x" * 900 + " ZIP RIDE",
 ]
 AMOUNTS = [0, 0.01, 0.02, 25, 50, 95, 100, 100, 105, 105.01, 94.99, 300, 999.99, 1000, 1050, 2000]
 STARTS = ["2024-12-30", "01-01", "02-02 23:30", "03-30", "04-06", "05-11", "06-28", "06-30 23:59:59.999999"]
 MINUTES = [0, 0, 1, 30, 31, 60, 24 * 60, 48 * 60, 48 * 60 + 1, 120 * 60, 7 * 24 * 60, 720 * 60]
+FREQUENCIES = ["every week", "every other week, and once a month", "who knows"]
+SUFFIXES = [".csv"] * 8 + [".CSV", ".csv.bak"]
 
 
 def awkward_tables(seed):
@@ -32,19 +36,28 @@ def awkward_tables(seed):
     draw = random.Random(seed)
     return {
         "ledger": _ledger(draw),
-        "personas": [_persona(draw) | {"persona_no": number, "user_id": draw.choice([*USERS[:20], "user_77777"])} for number in range(45)],
-        "opening_balances": [{"user_id": user, "balance": money(draw.choice([None, 0, -50, 500]))} for user in [*USERS[:18], "nobody"]],
+        "personas": [
+            _persona(draw) | {"persona_no": number, "user_id": draw.choice([*USERS[:20], "user_77777"])}
+            for number in range(45)
+        ],
+        "opening_balances": [
+            {"user_id": user, "balance": money(draw.choice([None, 0, -50, 500]))} for user in [*USERS[:18], "nobody"]
+        ],
         "counterparties": _counterparties(),
         "model_prices": [{"model": "gpt-4", "usd_per_1k": money(0.03)}, {"model": "small", "usd_per_1k": money(0.01)}],
         "run_settings": [_run(draw, number) for number in range(60)],
         "model_requests": [_request(draw, number) for number in range(150)],
-        "persona_replies": _replies(draw, _raw_persona, lambda: {"batch_start": draw.randrange(0, 45, 3), "batch_n": draw.choice([0, 2, 3, 5])}),
+        "persona_replies": _replies(
+            draw, _raw_persona, lambda: {"batch_start": draw.randrange(0, 45, 3), "batch_n": draw.choice([0, 2, 3, 5])}
+        ),
         "ledger_replies": _replies(draw, _raw_transaction, lambda: {"user_id": draw.choice([*USERS, "user_77777"])}),
         "ledger_files": [
-            {"file_name": f"file {number}{draw.choice(['.csv'] * 8 + ['.CSV', '.csv.bak'])}", **_file(draw, TRANSACTION, _raw_transaction)}
+            {"file_name": f"file {number}{draw.choice(SUFFIXES)}", **_file(draw, TRANSACTION, _raw_transaction)}
             for number in range(60)
         ],
-        "persona_files": [{"file_path": f"run_{number}/personas.csv", **_file(draw, PERSONA, _raw_persona)} for number in range(40)],
+        "persona_files": [
+            {"file_path": f"run_{number}/personas.csv", **_file(draw, PERSONA, _raw_persona)} for number in range(40)
+        ],
     }
 
 
@@ -56,7 +69,8 @@ def _ledger(draw):
     rows = []
     for _ in range(2600):
         number = 0 if draw.random() < 0.35 else draw.randrange(len(USERS))
-        source = draw.choice([*SOURCE_TYPES[:-1], "p2p", "p2p", "p2p", "pos", "pos", "POS", None, "fraud_like" if number in (2, 9) else "p2p"])
+        sources = [*SOURCE_TYPES[:-1], "p2p", "p2p", "p2p", "pos", "pos", "POS", None]
+        source = draw.choice([*sources, "fraud_like" if number in (2, 9) else "p2p"])
         peer = draw.choice(PEERS) if number < 2 else CHAIN[number + draw.randrange(2)]
         is_peer = source in ("p2p", "fraud_like") and number not in (16, 17)
         booked = at(draw.choice(STARTS)) + timedelta(minutes=draw.choice(MINUTES))
@@ -103,7 +117,8 @@ def _persona(draw):
 
     def event():
         day = at(draw.choice(STARTS)).date() + timedelta(days=draw.randrange(-4, 5))
-        fields = {"date": day, "amount": money(draw.choice(AMOUNTS)), "type": draw.choice(["BACS", "FPS", "fps"]), "source": "Zipride"}
+        amount, kind = money(draw.choice(AMOUNTS)), draw.choice(["BACS", "FPS", "fps"])
+        fields = {"date": day, "amount": amount, "type": kind, "source": "Zipride"}
         return _maybe(draw, {name: _maybe(draw, value, 0.05) for name, value in fields.items()})
 
     streams = {
@@ -111,7 +126,7 @@ def _persona(draw):
         "informal_sources": texts("Home lessons", "Cash takings", "Bramble Temps"),
         "government_support": texts("Hardship Fund"),
         "employers_last_6_months": texts("1st Quayside (Hull)", "Quayside", "Ee"),
-        "payment_frequency": _maybe(draw, draw.choice(["every week", "every other week, and once a month", "who knows"])),
+        "payment_frequency": _maybe(draw, draw.choice(FREQUENCIES)),
         "average_monthly_income_in_gbp": _maybe(draw, money(draw.choice([0, 900, 2500, 6000, 6000.01]))),
         "monthly_income_variance_in_percent": _maybe(draw, 20.5),
         "monthly_income_standard_deviation_in_gbp": _maybe(draw, money(draw.choice([0, 60, 350, 1000, 9000]))),
@@ -163,7 +178,14 @@ def _request(draw, request_id):
 
 def _raw_transaction(draw):
     options = {
-        "timestamp": ["2025-03-30T00:30:00+01:00", "2025-01-31T23:59:59.5Z", "2025-02-30T10:00:00Z", "2025-01-05T10:00:00", "2025-01-05T10:00Z", 7],
+        "timestamp": [
+            "2025-03-30T00:30:00+01:00",
+            "2025-01-31T23:59:59.5Z",
+            "2025-02-30T10:00:00Z",
+            "2025-01-05T10:00:00",
+            "2025-01-05T10:00Z",
+            7,
+        ],
         "amount": [12, -3.5, 2.675, -0.005, 1e-7, "4.50", "-8", "£4.50", "1,200.00", "1e3", True, None],
         "transaction_type": ["CREDIT", "DEBIT", "debit"],
         "currency": ["GBP", "GBP", "GBP", "EUR", 826],
@@ -181,7 +203,8 @@ def _raw_transaction(draw):
 
 
 def _raw_persona(draw):
-    persona = json.loads(json.dumps(_persona(draw), default=lambda value: str(value) if isinstance(value, date) else float(value)))
+    text = json.dumps(_persona(draw), default=lambda value: str(value) if isinstance(value, date) else float(value))
+    persona = json.loads(text)
     persona |= {"age": draw.choice([41, "41", 41.0, -3, "forty", None]), "user_id": "given", "Location": "York"}
     for key in ("average_monthly_income_in_gbp", "average_monthly_income_gbp", "monthly_income_variance_pct"):
         if persona["income_streams"] and draw.random() < 0.6:
@@ -191,12 +214,14 @@ def _raw_persona(draw):
 
 def _replies(draw, make_object, subject):
     wrappings = [
-        "{}", "{}", "{}", "```json\n{}\n```", "\xa0```\n{}`````\n", "```JSON\n{}\n```", "Here:\n{}", "{}\nDone", "{},", "{}]",
+        "{}", "{}", "{}", "```json\n{}\n```", "\xa0```\n{}`````\n",
+        "```JSON\n{}\n```", "Here:\n{}", "{}\nDone", "{},", "{}]",
         '{{"rows": {}}}', "[{}", " ", "null", "[1,]", "[NaN]", "['a']",
     ]
     rows = []
     for reply_id in range(110):
-        items = [make_object(draw) if draw.random() < 0.8 else draw.choice([None, 0, "{}", [], {}]) for _ in range(draw.randrange(7))]
+        strays = [None, 0, "{}", [], {}]
+        items = [make_object(draw) if draw.random() < 0.8 else draw.choice(strays) for _ in range(draw.randrange(7))]
         text = json.dumps(items, ensure_ascii=draw.random() < 0.5)
         row = {
             "reply_id": reply_id,
@@ -213,9 +238,11 @@ def _replies(draw, make_object, subject):
 
 
 def _file(draw, fields, make_record):
-    header = draw.sample([*fields, "user_id"], len(fields) + draw.choice([0, 1, 1])) + draw.choice([[], ["user_id"], ["extra"]])
+    header = draw.sample([*fields, "user_id"], len(fields) + draw.choice([0, 1, 1]))
+    header += draw.choice([[], ["user_id"], ["extra"]])
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]), quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    ending, quoting = draw.choice(["\n", "\r\n"]), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=ending, quoting=quoting)
     writer.writerow(header)
     for _ in range(draw.randrange(6)):
         record, spell = make_record(draw), draw.choice([repr, json.dumps, lambda value: repr(value)[:-1]])

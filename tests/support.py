@@ -95,7 +95,9 @@ def assert_matches_statement(result, name, folder):
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = (sorted((tuple(map(_in_utc, row)) for row in rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = ([tuple(map(_in_utc, row)) for row in rows] for rows in (actual, expected))
+    actual.sort(key=_sort_key)
+    expected.sort(key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert got == wanted or all(map(_is_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)

@@ -30,7 +30,8 @@ RECORD = "2025-01-05T10:00:00Z,-4.20,DEBIT,GBP,POS TEA,u1"
 def inbox(tmp_path):
     contents = {
         "plain 100%.csv": f"{HEADER}\n{RECORD}\n",
-        "reordered.csv": '\N{BYTE ORDER MARK}user_id,x,currency,amount,timestamp,description_raw,transaction_type\r\n\r\n'
+        "reordered.csv": "\N{BYTE ORDER MARK}"
+        "user_id,x,currency,amount,timestamp,description_raw,transaction_type\r\n\r\n"
         'u2,9,GBP,oops,," a ""b"",\r\nc "\r\n',
         "bare.csv": HEADER,
         "no_bytes.csv": "",
@@ -146,7 +147,8 @@ def test_personas_survive_the_csv_round_trip_exactly(spark, tables_dir, output):
     stored = Tables(spark, tables_dir).read("personas")
     personas.write_personas(stored, output, ["persona_no"])
     read = personas.read_personas(spark, output)
-    assert rows_of(read.orderBy("persona_no").drop("persona_no")) == rows_of(stored.orderBy("persona_no").drop("persona_no"))
+    before, after = (rows_of(table.orderBy("persona_no").drop("persona_no")) for table in (stored, read))
+    assert after == before
 
 
 def test_persona_files_decode_as_python_would(spark, tables_dir):
@@ -156,7 +158,8 @@ def test_persona_files_decode_as_python_would(spark, tables_dir):
 
 def test_a_nested_cell_is_never_executed(spark, output, tmp_path):
     content = f'occupations\n"[open({str(tmp_path / "proof")!r}, \'w\')]"\n'
-    read = personas.load_persona_files(frame(spark, "persona_files", [{"file_path": "p", "content": content}]), "file_path", output)
+    given = frame(spark, "persona_files", [{"file_path": "p", "content": content}])
+    read = personas.load_persona_files(given, "file_path", output)
     assert tuples(read, "occupations", "undecodable") == [(None, ["occupations"])]
     assert not (tmp_path / "proof").exists()
 

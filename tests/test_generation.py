@@ -5,7 +5,7 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -49,7 +49,8 @@ def stored(spark, output, name):
 
 def test_personas_are_distinct_varied_and_valid(spark, tables_dir, output):
     runs = grouped(rows_of(generation.generate_personas(spark, tables_dir, output.folder)), "run_id")
-    asked = {run["run_id"]: run["num_users"] for run in read_table(tables_dir, "run_settings") if (run["num_users"] or 0) > 0}
+    sizes = {run["run_id"]: run["num_users"] or 0 for run in read_table(tables_dir, "run_settings")}
+    asked = {run_id: size for run_id, size in sizes.items() if size > 0}
     assert {run_id: len(people) for run_id, people in runs.items()} == asked
     assert max(asked.values()) >= 1000
     for people in runs.values():
@@ -63,7 +64,8 @@ def test_personas_are_distinct_varied_and_valid(spark, tables_dir, output):
             assert len(kinds) == 8 and min(kinds.values()) >= 0.04 * len(people)
             assert len(cases) == 4 and min(cases.values()) >= 0.01 * len(people)
             assert len(grouped(people, "location")) >= 10
-    assert tuples(persona_violations(stored(spark, output, "personas")).select("rule").distinct()) == [("repeated_user_id",)]
+    # Ids repeat from one run to the next, and only there.
+    assert set(tuples(persona_violations(stored(spark, output, "personas")), "rule")) == {("repeated_user_id",)}
 
 
 def test_personas_stay_distinct_when_the_word_lists_run_out(spark, monkeypatch):
@@ -92,8 +94,10 @@ def test_ledgers_follow_their_personas(spark, tables_dir, output):
                 assert (row["source_type"], row["party"]) in businesses | {("atm", None)}
         by_source = grouped(rows, "source_type")
         assert by_source["pos"] and any(row["amount"] > 0 for row in rows)
-        assert any(len({row["timestamp"].month for row in bill}) == 6 for bill in grouped(by_source["dd"], "party").values())
-        assert max(Counter(row["timestamp"].isocalendar().week for row in by_source["tuition"]).values(), default=0) <= 2
+        bills = grouped(by_source["dd"], "party").values()
+        assert any(len({row["timestamp"].month for row in bill}) == 6 for bill in bills)
+        lessons_by_week = Counter(row["timestamp"].isocalendar().week for row in by_source["tuition"])
+        assert max(lessons_by_week.values(), default=0) <= 2
         assert len({(row["timestamp"].date(), row["amount"], row["party"]) for row in rows}) == len(rows)
     assert audits.ledger_violations(stored(spark, output, "ledger")).count() == 0
 
@@ -101,8 +105,9 @@ def test_ledgers_follow_their_personas(spark, tables_dir, output):
 @pytest.mark.parametrize("period", [Period(date(2025, 1, 1), 6), Period(date(2023, 11, 1), 14)])
 def test_credits_come_at_the_declared_frequency(spark, awkward_dir, period):
     wordings = {"weekly": "every week", "fortnightly": "Every other week, mostly", "monthly": "once a month"}
+    streams = {"formal_sources": ["Zipride"]}
     personas = [
-        {"persona_no": i, "user_id": cadence, "income_streams": {"formal_sources": ["Zipride"], "payment_frequency": text}}
+        {"persona_no": i, "user_id": cadence, "income_streams": streams | {"payment_frequency": text}}
         for i, (cadence, text) in enumerate(wordings.items())
     ]
     directory = Tables(spark, awkward_dir).read("counterparties")
@@ -134,7 +139,8 @@ def test_events_have_their_scenarios_labels_and_rate(spark, data_dir):
     assert added.keys() == expected.keys()
     for scenario, rows in added.items():
         assert abs(len(rows) - 0.2 * users) <= 2 * math.sqrt(users) and len(grouped(rows, "user_id")) == len(rows)
-        assert {(row["amount"].compare(0), row["source_type"], row["risk_flag"]) for row in rows} == {expected[scenario]}
+        labels = {(row["amount"].compare(0), row["source_type"], row["risk_flag"]) for row in rows}
+        assert labels == {expected[scenario]}
         assert all(row["description_raw"] and at("01-01") <= row["timestamp"] < at("06-26") for row in rows)
     assert min(row["amount"] for row in added["unexplained"]) >= 1000
 
@@ -164,7 +170,8 @@ def test_every_planted_loop_is_found_as_a_round_trip(spark, data_dir, output):
     legs = rows_of(generation.inject_loops(spark, folder, output.folder))
     assert abs(len(legs) / 2 - users / 4) <= 2.2 * math.sqrt(users)
     assert all(in_period(leg) and (leg["amount"] > 0) == (leg["leg"] == "in") for leg in legs)
-    assert list(grouped(legs, "currency", "source_type", "risk_flag", "is_income")) == [("GBP", "p2p", "synthetic_loop", False)]
+    labels = grouped(legs, "currency", "source_type", "risk_flag", "is_income")
+    assert list(labels) == [("GBP", "p2p", "synthetic_loop", False)]
     assert flows.round_trips(stored(spark, output, "added_rows")).count() == len(legs) / 2
 
 
@@ -196,7 +203,8 @@ def assert_calibrated(rows, streams):
         assert abs(statistics.stdev(totals) / deviation - 1) <= 0.1
     for pool in filter(None, [*months, spent]):
         assert all(row["new_amount"] * row["amount"] >= 0 for row in pool)
-        least, most = ([(abs(r["new_amount"]) + Decimal(penny)) / abs(r["amount"]) for r in pool] for penny in ("-0.01", "0.01"))
+        least = [(abs(row["new_amount"]) - Decimal("0.01")) / abs(row["amount"]) for row in pool]
+        most = [(abs(row["new_amount"]) + Decimal("0.01")) / abs(row["amount"]) for row in pool]
         assert max(least) <= min(most)
 
 
@@ -212,7 +220,10 @@ def test_calibration_meets_every_declared_target(spark, tables_dir, either_route
 def test_calibration_holds_when_rows_shrink_to_about_a_penny(spark, either_route, average, keeps_a_penny):
     rows = [txn(i, f"0{i % 6 + 1}-10", 100, is_income=True) for i in range(1_200)]
     rows += [txn(-i, "03-03", -1 if i % 50 else -5_000) for i in range(1, 6_000)]
-    streams = {"average_monthly_income_in_gbp": money(average), "monthly_income_standard_deviation_in_gbp": money(average / 5)}
+    streams = {
+        "average_monthly_income_in_gbp": money(average),
+        "monthly_income_standard_deviation_in_gbp": money(average / 5),
+    }
     personas = frame(spark, "personas", [{"persona_no": 1, "user_id": "u1", "income_streams": streams}])
     calibrated = rows_of(calibrate(frame(spark, "ledger", rows), personas, seed=3))
     assert_calibrated(calibrated, streams)
@@ -220,9 +231,11 @@ def test_calibration_holds_when_rows_shrink_to_about_a_penny(spark, either_route
 
 
 def test_noisy_text_is_built_from_the_effects_that_it_reports(spark, tables_dir):
-    words = {row["txn_id"]: re.findall("[A-Z]+", (row["merchant_name"] or "").upper()) for row in read_table(tables_dir, "ledger")}
+    ledger = read_table(tables_dir, "ledger")
+    words = {row["txn_id"]: re.findall("[A-Z]+", (row["merchant_name"] or "").upper()) for row in ledger}
     rows = rows_of(generation.noisy_descriptions(spark, tables_dir))
-    assert {row["txn_id"]: row["name"] for row in rows} == {txn_id: " ".join(name) for txn_id, name in words.items() if name}
+    names = {txn_id: " ".join(name) for txn_id, name in words.items() if name}
+    assert {row["txn_id"]: row["name"] for row in rows} == names
     for row in rows:
         parts = [row["name"].replace(" ", "")[:6] if row["truncated"] else row["name"]]
         parts += ["REF:[A-Z0-9]{3,8}"] * row["with_reference"]
@@ -268,4 +281,5 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
     assert tuples(scorecard.distinct()) == [(True,) * 6]
     assert flows.inflow_followups(ledger).agg(F.min("followups")).first()[0] >= 2
     subtotals = [row for row in tuples(audits.scenario_coverage(ledger)) if "(all)" in row]
-    assert {row[:2] for row in subtotals if not row[2]} == {("(all)", "(other)"), ("(none)", "(all)"), ("(other)", "(all)")}
+    never_seen = {row[:2] for row in subtotals if not row[2]}
+    assert never_seen == {("(all)", "(other)"), ("(none)", "(all)"), ("(other)", "(all)")}

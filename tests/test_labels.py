@@ -51,7 +51,8 @@ def test_a_directory_too_large_to_compile_gives_the_same_matches(spark, tables_d
 
 
 def test_an_empty_directory_matches_nothing(spark):
-    assert tuples(match_counterparties(texts(spark, ["POS TEA"]), frame(spark, "counterparties", [])), "party") == [(None,)]
+    matched = match_counterparties(texts(spark, ["POS TEA"]), frame(spark, "counterparties", []))
+    assert tuples(matched, "party") == [(None,)]
 
 
 def test_labels_separate_income_from_what_only_looks_like_it(spark, awkward_dir):

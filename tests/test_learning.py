@@ -97,7 +97,8 @@ def test_payment_distress(spark, large, ledger, output):
     assert len(users) == ledger.user_id.nunique() and users.score.between(0, 1).all()
     assert area_under_roc(users.target[users.is_test], users.score[users.is_test]) >= 0.72
 
-    tables, reloaded = Tables(spark, large), outlook.DistressModel.load(report(spark, output, "payment_distress").model_path)
+    tables = Tables(spark, large)
+    reloaded = outlook.DistressModel.load(report(spark, output, "payment_distress").model_path)
     features = outlook.distress_features(tables.read("ledger"), tables.read("opening_balances"), DEFAULT_PERIOD.last(2))
     assert_reproduces(result, reloaded.score(features), "user_id", "score")
 

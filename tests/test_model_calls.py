@@ -17,7 +17,8 @@ from tests.support import at, frame, read_table, rows_of, tuples
 
 
 def chat(request_id, prompt, when="07-01", **settings):
-    return {"request_id": request_id, "messages": [{"role": "user", "content": prompt}], "requested_at": at(when)} | settings
+    messages = [{"role": "user", "content": prompt}]
+    return {"request_id": request_id, "messages": messages, "requested_at": at(when)} | settings
 
 
 def test_the_last_batch_takes_what_is_left(spark):
@@ -32,7 +33,8 @@ def test_the_last_batch_takes_what_is_left(spark):
 
 def test_rejected_runs_name_each_offending_setting(spark):
     runs = [{"run_id": 1, "num_users": 0}, {"run_id": 2, "num_users": 1, "batch_size": 1}]
-    assert tuples(requests.rejected_runs(frame(spark, "run_settings", runs))) == [(1, "batch_size", None), (1, "num_users", 0)]
+    rejected = requests.rejected_runs(frame(spark, "run_settings", runs))
+    assert tuples(rejected) == [(1, "batch_size", None), (1, "num_users", 0)]
 
 
 def test_ledger_prompts_give_back_the_persona_exactly(spark, tables_dir):

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import replies, reply_audits
@@ -55,7 +54,8 @@ def test_only_exactly_one_strict_array_is_usable(spark):
 
 
 def test_a_failed_call_is_unusable_whatever_its_content(spark):
-    assert tuples(triaged(spark, ["[{}]"], error="timed out"), "status", replies.object_count()) == [("call_error", None)]
+    failed = triaged(spark, ["[{}]"], error="timed out")
+    assert tuples(failed, "status", replies.object_count()) == [("call_error", None)]
 
 
 def test_transactions_keep_their_position_and_take_the_owner_of_the_reply(spark):
@@ -85,7 +85,7 @@ def test_timestamps_need_seconds_an_offset_and_a_real_day(spark):
 def test_personas_are_numbered_from_the_batch_start_and_stop_at_its_size(spark):
     batch = triaged(spark, ['[{}, "skipped", {}, {}]'], "persona_replies", batch_start=99_999, batch_n=3)
     assert tuples(replies.parse_personas(batch), "user_id") == [("user_100001",), ("user_99999",)]
-    rejected = replies.judge_batch_elements(batch).dropna(subset="rejection")
+    rejected = replies.batch_elements(batch).dropna(subset="rejection")
     assert tuples(rejected, "position", "rejection") == [(1, "not_object"), (3, "beyond_batch")]
 
 

@@ -25,8 +25,9 @@ def test_alignment_accepts_exactly_fifteen_percent(spark):
 def test_the_spending_band_includes_both_ends(spark):
     spent = {"a": 69.99, "b": 70, "c": 90, "d": 90.01}
     rows = [row for user, size in spent.items() for row in (*earnings(user, 100), txn(0, "02-01", -size, user_id=user))]
-    result = spending.spend_ratio(frame(spark, "ledger", [*rows, txn(0, "02-01", 5, user_id="e", currency="EUR", is_income=True)]))
-    assert [band for _, band in tuples(result, "user_id", "band")] == ["below", "within", "within", "above", "no_income"]
+    rows.append(txn(0, "02-01", 5, user_id="e", currency="EUR", is_income=True))
+    bands = tuples(spending.spend_ratio(frame(spark, "ledger", rows)), "user_id", "band")
+    assert [band for _, band in bands] == ["below", "within", "within", "above", "no_income"]
 
 
 def test_equal_months_have_no_deviation_at_all(spark):
@@ -36,13 +37,15 @@ def test_equal_months_have_no_deviation_at_all(spark):
 
 def test_variation_exactly_at_a_limit_falls_into_the_next_class(spark):
     trailing = income.trailing_income(income.monthly_income(frame(spark, "ledger", earnings("u1", 0.85, 1.00, 1.15))))
-    assert [label for _, label in tuples(trailing, "month", "income_stability")] == [None, "high", "medium", "low", "low", "low"]
+    classes = [label for _, label in tuples(trailing, "month", "income_stability")]
+    assert classes == [None, "high", "medium", "low", "low", "low"]
 
 
 def test_months_follow_utc_unless_a_local_clock_is_asked_for(spark):
     ledger, spring = frame(spark, "ledger", [txn(1, "03-31 23:30", 5, is_income=True)]), Period(date(2025, 3, 1), 2)
     assert [pay for _, _, pay in tuples(income.monthly_income(ledger, spring))] == [5, 0]
-    assert [pay for _, _, pay in tuples(income.monthly_income(on_local_clock(ledger, "Europe/London"), spring))] == [0, 5]
+    in_london = on_local_clock(ledger, "Europe/London")
+    assert [pay for _, _, pay in tuples(income.monthly_income(in_london, spring))] == [0, 5]
 
 
 def test_a_period_can_cross_a_year_end_but_must_be_whole_months():
@@ -53,7 +56,7 @@ def test_a_period_can_cross_a_year_end_but_must_be_whole_months():
 
 
 def test_long_source_lists_continue_on_further_pages(spark, either_route):
-    rows = [txn(i, "01-01", 1, is_income=True, description_raw=f"FPS PAYER{letter}") for i, letter in enumerate("EDCBAA")]
+    rows = [txn(i, "01-01", 1, is_income=True, description_raw=f"FPS PAYER{end}") for i, end in enumerate("EDCBAA")]
     sources = income.income_sources(income.income_events(frame(spark, "ledger", rows)))
     pages = tuples(income.source_lists(sources, page_size=3), "page", "payers")
     assert pages == [(1, ["PAYERA", "PAYERB", "PAYERC"]), (2, ["PAYERD", "PAYERE"])]
@@ -72,7 +75,8 @@ def test_round_trips_pair_only_rows_that_are_each_others_nearest(spark, either_r
         ("03-01 10:00", 100), ("03-03 10:00:01", -100),
     ]
     ledger = frame(spark, "ledger", [txn(i, when, amount, source_type="p2p") for i, (when, amount) in enumerate(legs)])
-    assert tuples(flows.round_trips(ledger), "credit_txn_id", "debit_txn_id", "gap_seconds") == [(1, 2, 3_600), (4, 7, 172_800)]
+    pairs = tuples(flows.round_trips(ledger), "credit_txn_id", "debit_txn_id", "gap_seconds")
+    assert pairs == [(1, 2, 3_600), (4, 7, 172_800)]
 
 
 def test_a_refund_prefers_an_equal_purchase_to_a_later_larger_one(spark, either_route):
@@ -86,7 +90,8 @@ def test_a_refund_prefers_an_equal_purchase_to_a_later_larger_one(spark, either_
 
 
 def test_suspicious_money_is_spent_after_the_money_that_came_before_it(spark):
-    rows = [txn(1, "01-01", 100), txn(2, "01-02", 50, risk_flag="fraud_like"), txn(3, "01-03", -120), txn(4, "01-04", -500)]
+    rows = [txn(1, "01-01", 100), txn(2, "01-02", 50, risk_flag="fraud_like")]
+    rows += [txn(3, "01-03", -120), txn(4, "01-04", -500)]
     assert tuples(flows.trace_funds(frame(spark, "ledger", rows)), "debit_txn_id", "funded") == [(3, 20), (4, 30)]
 
 
@@ -98,8 +103,12 @@ def test_an_alert_counts_all_outflows_of_the_instant_that_reaches_half(spark):
 
 
 def test_an_account_that_opens_overdrawn_has_a_spell_but_no_breach_until_it_recovers(spark):
-    ledger = frame(spark, "ledger", [txn(1, "01-03", -5, risk_flag="overdraft_fee"), txn(2, "01-10", 15), txn(3, "06-29", -1)])
+    rows = [txn(1, "01-03", -5, risk_flag="overdraft_fee"), txn(2, "01-10", 15), txn(3, "06-29", -1)]
+    ledger = frame(spark, "ledger", rows)
     opening = frame(spark, "opening_balances", [{"user_id": "u1", "balance": money(-10)}])
     assert tuples(balances.running_balances(ledger, opening), "txn_id", "breach") == [(1, False), (2, False), (3, True)]
     spells = balances.overdraft_spells(balances.daily_closes(ledger, opening))
-    assert tuples(spells, "first_day", "days", "lowest_close", "fees") == [(date(2025, 1, 1), 9, -15, 5), (date(2025, 6, 29), 2, -1, 0)]
+    assert tuples(spells, "first_day", "days", "lowest_close", "fees") == [
+        (date(2025, 1, 1), 9, -15, 5),
+        (date(2025, 6, 29), 2, -1, 0),
+    ]

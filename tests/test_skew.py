@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.nearest import latest_in_band
-from ledgerloom.skew import Groups, fan_out, lookup, number_rows
+from ledgerloom.skew import Groups, fan_out, fresh_id, lookup
 from tests.support import tuples, with_settings
 
 
@@ -54,7 +54,16 @@ def test_lookup_equals_a_join(spark, skewed, everything_is_hot, how):
 
 
 def test_rows_are_numbered_without_gaps(skewed, either_route):
-    assert tuples(number_rows(skewed, ["id"], "number"), "id", "number") == [(i, i + 1) for i in range(300)]
+    numbered = tuples(Groups.of(skewed, "key").numbered(["id"], "number").rows, "key", "id", "number")
+    for _, group in itertools.groupby(numbered, key=lambda row: row[0]):
+        numbers = [number for _, _, number in group]
+        assert numbers == list(range(1, len(numbers) + 1))
+    assert len(numbered) == 300
+
+
+def test_fresh_ids_are_unique_and_above_the_old_ones(spark):
+    ids = spark.range(200_000).select(fresh_id(["id"], after=7).alias("fresh"))
+    assert ids.where(F.col("fresh") > 7).distinct().count() == 200_000
 
 
 def test_fan_out_gives_each_index_once_and_skips_counts_that_are_not_positive(spark):

@@ -35,12 +35,14 @@ def prices(spark):
 
 def test_stages_run_apart_or_again_write_the_same_files(spark, awkward_dir, prices, output, tmp_path):
     tables, apart = Tables(spark, awkward_dir), Output(str(tmp_path / "apart"))
-    run = (RunSettings(num_users=45), RecordedModel(tables.read("persona_replies"), tables.read("ledger_replies")), prices)
+    model = RecordedModel(tables.read("persona_replies"), tables.read("ledger_replies"))
+    run = (RunSettings(num_users=45), model, prices)
     build_dataset(*run, output)
     for stage in (*RUN_STAGES, "all"):
         build_dataset(*run, apart, stage)
     assert csv_files(output) == csv_files(apart)
-    assert {path.parts[0] for path in csv_files(output)} == {"personas.csv", "personas_stmt.csv", "transactions", "transactions_stmt"}
+    entries = {path.parts[0] for path in csv_files(output)}
+    assert entries == {"personas.csv", "personas_stmt.csv", "transactions", "transactions_stmt"}
 
 
 def test_settings_and_stage_are_checked_before_anything_runs(prices, output):
@@ -63,7 +65,12 @@ def test_failed_batches_are_reported_and_write_no_persona_file(spark, output):
     personas.write_personas(personas.accept_personas(frame(spark, "persona_replies", log), output), output)
     assert csv_files(output) == {}
     problems = VersionedTable(spark, output.report("persona_problems")).read()
-    assert tuples(problems, "batch_start", "status") == [(0, "bad_json"), (0, "failed_batch"), (1, "beyond_batch"), (1, "not_object")]
+    assert tuples(problems, "batch_start", "status") == [
+        (0, "bad_json"),
+        (0, "failed_batch"),
+        (1, "beyond_batch"),
+        (1, "not_object"),
+    ]
 
 
 def test_ledger_files_keep_the_order_of_the_reply(spark, output):
@@ -72,7 +79,8 @@ def test_ledger_files_keep_the_order_of_the_reply(spark, output):
     ledgers.build_ledgers(people, frame(spark, "ledger_replies", log), output)
     assert [record[1] for record in read_csv(f"{output.ledgers}/u1.csv")] == ["amount", "3.00", "1.00", "2.00"]
     assert len(csv_files(output)) == 1
-    assert tuples(VersionedTable(spark, output.report("failed_replies")).read(), "user_id", "status") == [("u2", "bad_json")]
+    failures = VersionedTable(spark, output.report("failed_replies")).read()
+    assert tuples(failures, "user_id", "status") == [("u2", "bad_json")]
 
 
 def test_a_live_run_retries_bad_replies_and_a_second_run_costs_nothing(spark, prices, output, tmp_path, caplog):
@@ -106,8 +114,10 @@ def test_a_second_restart_calls_for_no_one_and_touches_no_file(spark, awkward_di
     before = touched()
     second = tuples(builds.resume_ledger_build(spark, awkward_dir, output.folder))
     assert touched() == before
-    assert {path.stem: len(read_csv(path)) - 1 for path in before} == {user: rows for user, _, _, rows, _ in first if rows}
-    assert second == [(user, state.replace("recovered", "kept"), chosen, rows, 0) for user, state, chosen, rows, _ in first]
+    sizes = {path.stem: len(read_csv(path)) - 1 for path in before}
+    assert sizes == {user: rows for user, _, _, rows, _ in first if rows}
+    finished = [(user, state.replace("recovered", "kept"), chosen, rows, 0) for user, state, chosen, rows, _ in first]
+    assert second == finished
 
 
 def test_applying_the_same_replies_twice_leaves_the_same_table(spark, awkward_dir, output):
@@ -124,7 +134,8 @@ def test_applying_the_same_replies_twice_leaves_the_same_table(spark, awkward_di
 
 def test_a_versioned_table_ignores_failed_and_replayed_writes(spark, tmp_path):
     def rows(value, *keys):
-        return spark.range(1).select(F.explode(F.lit(list(keys))).alias("key"), F.lit(value).cast("string").alias("value"))
+        keyed = spark.range(1).select(F.explode(F.lit(list(keys))).alias("key"))
+        return keyed.withColumn("value", F.lit(value).cast("string"))
 
     table = VersionedTable(spark, str(tmp_path / "table"), "key int, value string")
     assert not table.exists() and table.current("key").count() == 0

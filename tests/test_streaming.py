@@ -2,7 +2,6 @@
 
 import os
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,7 +44,7 @@ def deliveries(source, folder, count=3):
         feeds.stream_weekly_cashflow,
     ],
 )
-def test_shuffled_deliveries_and_a_crash_after_writing_change_nothing(spark, awkward_dir, output, tmp_path, monkeypatch, job):
+def test_shuffled_deliveries_and_a_crash_change_nothing(spark, awkward_dir, output, tmp_path, monkeypatch, job):
     folder, append_batch = str(tmp_path / "feed"), VersionedTable.append_batch
 
     def write_and_crash(table, rows, batch_id):
@@ -67,7 +66,8 @@ def test_each_booking_is_passed_on_once_across_restarts(spark, tables_dir, outpu
     for _ in deliveries(tables_dir, folder):
         passed = tuples(feeds.stream_drop_repeats(spark, folder, output.folder))
     ledger = read_table(tables_dir, "ledger")
-    bookings = {r["txn_id"]: tuple(r[name] for name in BOOKING) for r in ledger if r["timestamp"] and r["amount"] is not None}
+    complete = [row for row in ledger if row["timestamp"] and row["amount"] is not None]
+    bookings = {row["txn_id"]: tuple(row[name] for name in BOOKING) for row in complete}
     assert all(bookings[row[-1]] == row[:-1] for row in passed)
     assert len(passed) == len({row[:-1] for row in passed}) == len(set(bookings.values())) < len(bookings)
     assert UniqueBookings(spark, output).quarantine().count() == len(ledger) - len(bookings)
@@ -75,11 +75,13 @@ def test_each_booking_is_passed_on_once_across_restarts(spark, tables_dir, outpu
 
 def test_a_late_row_joins_two_bursts_into_one(spark, output, tmp_path):
     def deliver(*times):
-        write_table(tmp_path, "ledger", [txn(0, f"01-01 {time}", -1, source_type="pos") for time in times], part=times[0][:2])
+        rows = [txn(0, f"01-01 {time}", -1, source_type="pos") for time in times]
+        write_table(tmp_path, "ledger", rows, part=times[0][:2])
         bursts = SpendingBursts(spark, output).catch_up(Tables(spark, str(tmp_path)).stream("ledger"))
         return tuples(bursts, "started_at", "txns")
 
-    assert deliver("10:00", "10:10", "10:40", "11:40", "11:41", "11:42") == [(at("01-01 10:00"), 3), (at("01-01 11:40"), 3)]
+    apart = deliver("10:00", "10:10", "10:40", "11:40", "11:41", "11:42")
+    assert apart == [(at("01-01 10:00"), 3), (at("01-01 11:40"), 3)]
     assert deliver("11:10") == [(at("01-01 10:00"), 7)]
 
 
@@ -109,5 +111,6 @@ def test_a_watched_folder_publishes_each_file_once_however_old(spark, output, tm
     (inbox / "old.csv").write_text(content)
     (inbox / "narrow.csv").write_text("amount\n1\n")
     os.utime(inbox / "old.csv", (86_400, 86_400))
-    assert tuples(job.catch_up(watch_folder(spark, str(inbox))), "file_name", "amount") == [("new.csv", "1"), ("old.csv", "1")]
+    published = job.catch_up(watch_folder(spark, str(inbox)))
+    assert tuples(published, "file_name", "amount") == [("new.csv", "1"), ("old.csv", "1")]
     assert tuples(job.skipped.read(), "file_name", "status") == [("narrow.csv", "missing_columns")]
