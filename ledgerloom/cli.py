@@ -83,9 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder of input tables")
-    source.add_argument("--files-dir", help="folder of CSV files, for the jobs that read files")
+    run.add_argument("--tables", default=".", help="folder of input tables (default: the working folder)")
+    run.add_argument("--files-dir", help="folder of CSV files, for the jobs that read files")
     run.add_argument("--out", help="folder for the result and for all that the job writes")
     run.add_argument("--period", type=_period, help="first month and number of months, such as 2025-01+6")
     run.add_argument("--seed", type=int)

@@ -11,6 +11,7 @@ from ledgerloom.generation import injections
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.ledgers import feed_channel, generate_ledgers
 from ledgerloom.generation.noise import add_noise
+from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TRANSACTION
 from ledgerloom.session import materialize
 
@@ -31,8 +32,8 @@ def synthetic_ledger(
     planters = (injections.event_rows, injections.loop_rows, injections.edge_case_rows)
     events = union_by_name(plant(personas, seed, period) for plant in planters)
     key = ("user_id", "timestamp", "amount", "description_raw")
-    planted = materialize(injections.with_new_ids(events, ordinary, key), "planted")
-    followups = injections.with_new_ids(injections.followup_rows(planted, seed), planted, ("credit_txn_id", "seq"))
+    planted = materialize(with_fresh_ids(events, key, taken=ordinary), "planted")
+    followups = with_fresh_ids(injections.followup_rows(planted, seed), ("credit_txn_id", "seq"), taken=planted)
 
     whole = injections.extend(ordinary, union_by_name([planted, materialize(followups, "followups")]))
     return calibrate(whole, personas, seed, period).withColumn("amount", F.col("new_amount")).drop("new_amount")

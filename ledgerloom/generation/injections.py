@@ -16,7 +16,6 @@ from ledgerloom.functions.money import from_pence, to_pence
 from ledgerloom.generation.vocabulary import SURNAMES
 from ledgerloom.operators.flows import FOLLOWUP_COUNT, FOLLOWUP_DAYS, ROUND_TRIP_HOURS, ROUND_TRIP_PERCENT
 from ledgerloom.schemas import GAMBLING_MCC, GENERAL_RETAIL_MCC
-from ledgerloom.skew import fresh_id
 
 
 @dataclass(frozen=True)
@@ -160,12 +159,6 @@ def edge_case_rows(personas: DataFrame, seed: int, period: Period = DEFAULT_PERI
     )
 
 
-def with_new_ids(added: DataFrame, ledger: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give new rows ids above the ledger's highest. The `key` columns must tell the rows apart."""
-    highest = ledger.agg(F.max("txn_id")).first()[0] or 0
-    return added.withColumn("txn_id", fresh_id(key, highest))
-
-
 def extend(ledger: DataFrame, added: DataFrame) -> DataFrame:
     """The ledger, unchanged, followed by the added rows in the ledger's own columns."""
     derived = {

@@ -43,7 +43,7 @@ def distress_features(ledger: DataFrame, opening: DataFrame, horizon: Period) ->
     )
     levels = (F.coalesce("balance", F.lit(0)) + F.coalesce(name, "net") for name in ("net", "lowest", "recent_lowest"))
     signals = _signals(
-        *(F.asinh(level / 500) for level in levels),
+        *(F.signum(level) * F.log1p(F.abs(level) / 250) for level in levels),
         *(F.log1p(name) for name in ("fees", "recent_fees", "bets")),
         F.tanh(ratio("net", "inflow")),
     )

@@ -24,13 +24,12 @@ def income_mix(ledger: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return earnings.groupBy("user_id").agg(*shares)
 
 
-def assign_segments(mix: DataFrame, seed: int, segments: int = 8, restarts: int = 3) -> DataFrame:
-    """Add each user's `segment`, from the best of several k-means fits."""
+def assign_segments(mix: DataFrame, seed: int, segments: int = 8) -> DataFrame:
+    """Add each user's `segment`, by k-means on the shares."""
     if mix.isEmpty():
         return mix.withColumn("segment", F.lit(0))
     points = mix.withColumn("features", array_to_vector(F.array(*SHARES)))
-    fits = (KMeans(k=segments, seed=seed + attempt, predictionCol="segment").fit(points) for attempt in range(restarts))
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points).transform(points).drop("features")
 
 
 def describe_segments(assigned: DataFrame) -> DataFrame:

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import union_by_name
+from ledgerloom.operators import labels
+from ledgerloom.operators.ids import with_fresh_ids
+from ledgerloom.schemas import STATEMENT_COLUMNS
+from ledgerloom.session import materialize
 from ledgerloom.sources import csv_reader
-from ledgerloom.sources.ledger_csv import inspect_ledger_files
+from ledgerloom.sources.ledger_csv import inspect_ledger_files, statement_records
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages import statements
 from ledgerloom.stages.loading import LedgerLoader
@@ -76,6 +80,15 @@ def export_user_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
+def label_statement_files(spark: SparkSession, tables_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Label the records of statement files by rule, as a lender would on receiving them."""
+    tables, key = Tables(spark, tables_dir), ("file_name", "record_no")
+    received = statement_records(_ledger_files(spark, tables_dir, files_dir))
+    records = materialize(with_fresh_ids(received, key), "records")
+    labelled = labels.label_statements(records, tables.read("personas"), tables.read("counterparties"))
+    return labelled.select(*key, *STATEMENT_COLUMNS, "counterparty", *labels.LABELS)
+
+
 def _ledger_files(spark: SparkSession, tables_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir:
         return csv_reader.scan_folder(spark, files_dir)

@@ -9,6 +9,7 @@ from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.generation import injections, ledgers, noise, personas
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.dataset import synthetic_ledger
+from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.operators.spending import spend_ratio
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import save
@@ -112,6 +113,6 @@ def generate_dataset(
 def _deliver(ledger: DataFrame, new_rows: DataFrame, key: tuple[str, ...], out_dir: str | None) -> DataFrame:
     """Store the new rows, as the answer key for whatever is tested on them, and the ledger that includes them."""
     output = Output.at(ledger.sparkSession, out_dir)
-    added = save(injections.with_new_ids(new_rows, ledger, key), output.table("added_rows"))
+    added = save(with_fresh_ids(new_rows, key, taken=ledger), output.table("added_rows"))
     save(injections.extend(ledger, added), output.table("ledger"))
     return added

@@ -26,7 +26,6 @@ MAX_HOT_KEYS = 10_000
 _PROBES_PER_GROUP = 100
 
 _RANGE_KEY = ("_group", "_range")
-_ID_BUCKETS = 1 << 16
 
 Order = Sequence[Column | str]
 
@@ -177,16 +176,6 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return Groups.of(rows, *keys).attach(table, how).rows
 
 
-def fresh_id(key: Sequence[str], after: int) -> Column:
-    """An id above `after` that is unique among rows with distinct `key`s and depends on nothing but those keys.
-
-    Rows are numbered within hash buckets and the buckets are interleaved, which leaves gaps but needs no global order.
-    """
-    bucket = F.pmod(F.xxhash64(*key), _ID_BUCKETS)
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*key)).cast("bigint") - 1
-    return place * _ID_BUCKETS + bucket + (after + 1)
-
-
 def fan_out(rows: DataFrame, count: Column, name: str, block: int = 1_000) -> DataFrame:
     """Repeat each row `count` times, with an index from 0. A huge count is shared between tasks in blocks."""
     total, start, step = F.col("_total"), F.col("_start"), F.col("_step")

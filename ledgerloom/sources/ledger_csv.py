@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_instant
 from ledgerloom.functions.money import parse_amount
 from ledgerloom.schemas import STATEMENT_COLUMNS, TRANSACTION
-from ledgerloom.sources.csv_reader import inspect
+from ledgerloom.sources.csv_reader import inspect, read_records
 
 LEDGER_COLUMNS = (*TRANSACTION, "user_id")
 
@@ -23,6 +23,11 @@ def inspect_ledger_files(files: DataFrame) -> DataFrame:
     return inspect(files, required=STATEMENT_COLUMNS, suffix_of="file_name")
 
 
+def statement_records(files: DataFrame) -> DataFrame:
+    """`file_name`, `record_no` and the typed statement columns of every readable file."""
+    return with_types(read_records(inspect_ledger_files(files), "file_name", STATEMENT_COLUMNS))
+
+
 def with_types(records: DataFrame) -> DataFrame:
     """Convert the cells that are not text. A value that does not convert becomes null."""
     flag = F.lower("is_income")

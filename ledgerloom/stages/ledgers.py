@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import first_label
 from ledgerloom.operators import replies
+from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TABLES
 from ledgerloom.session import cached, materialize
-from ledgerloom.skew import fresh_id
+from ledgerloom.skew import lookup
 from ledgerloom.sources.csv_writer import write_csv_files
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, user_file_name
 from ledgerloom.sources.versioned import VersionedTable, report
@@ -75,15 +76,14 @@ def resume_ledgers(
 def replace_ledgers(table: VersionedTable, ledger_replies: DataFrame) -> DataFrame:
     """Upsert each user's latest usable reply into a stored ledger, and return the rows that went in.
 
-    The reply replaces all of that user's rows, unless it has no transaction. New rows get ids above the
-    highest among the rows that stay, so applying the same replies again gives the very same table.
+    The reply replaces all of that user's rows, unless it has no transaction. New ids depend only on the
+    replies and on the rows that stay, so applying the same replies again gives the very same table.
     """
     chosen = replies.latest_usable(replies.triage(ledger_replies).drop("text"), "user_id")
     transactions = materialize(replies.parse_transactions(chosen, "completed_at"), "transactions")
-    highest = table.current("user_id").groupBy("user_id").agg(F.max("txn_id").alias("txn_id"))
-    last_id = highest.join(_users(transactions), "user_id", "left_anti").agg(F.max("txn_id")).first()[0] or 0
-    stamps = {"txn_id": fresh_id(("user_id", "position"), last_id), "received_at": F.col("completed_at")}
-    return table.append(transactions.withColumns(stamps).select(*TABLES["ledger"]))
+    staying = lookup(table.current("user_id"), _users(transactions), "user_id", how="left_anti")
+    rows = with_fresh_ids(transactions, ("user_id", "position"), taken=staying)
+    return table.append(rows.withColumnRenamed("completed_at", "received_at").select(*TABLES["ledger"]))
 
 
 def _progress(log: DataFrame, pick: Callable[[Column], Column], prefix: str) -> DataFrame:

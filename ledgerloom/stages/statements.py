@@ -11,7 +11,7 @@ from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources import csv_reader
 from ledgerloom.sources.csv_writer import MAX_RECORDS, overall_record_no, write_csv_files
-from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, inspect_ledger_files, user_file_name, with_types
+from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, inspect_ledger_files, statement_records, user_file_name
 from ledgerloom.sources.versioned import report
 from ledgerloom.stages.output import HOLDER_FILE, Output
 
@@ -46,9 +46,8 @@ def export_ledger(ledger: DataFrame, output: Output, max_records: int = MAX_RECO
 
 def read_statements(spark: SparkSession, folder: str, max_records: int = MAX_RECORDS) -> DataFrame:
     """The typed statement columns of a folder of per-user files, with each record's `record_no` in its file."""
-    inspected = inspect_ledger_files(csv_reader.read_folder(spark, folder))
-    records = csv_reader.read_records(inspected, "file_name", STATEMENT_COLUMNS)
-    return with_types(records).withColumn("record_no", overall_record_no(max_records)).drop("file_name")
+    records = statement_records(csv_reader.read_folder(spark, folder))
+    return records.withColumn("record_no", overall_record_no(max_records)).drop("file_name")
 
 
 def _cut(inspected: DataFrame, name: str, columns: Sequence[str], folder: str, report_path: str) -> DataFrame:

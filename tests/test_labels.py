@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.operators import labels
 from ledgerloom.operators.counterparties import match_counterparties
 from ledgerloom.operators.descriptions import split_descriptions
+from ledgerloom.plans import files, labelling
 from ledgerloom.schemas import STATEMENT_COLUMNS
 from ledgerloom.sources.tables import Tables
 from tests.support import frame, tuples, txn
@@ -78,3 +79,11 @@ def test_labels_separate_income_from_what_only_looks_like_it(spark, awkward_dir)
         Tables(spark, awkward_dir).read("counterparties"),
     )
     assert [row[1:] for row in tuples(labelled, "txn_id", *labels.LABELS)] == [case[-1] for case in cases]
+
+
+def test_exported_statements_get_the_same_labels_as_the_table_they_came_from(spark, data_dir, output):
+    folder = str(data_dir / "sf0.01")
+    files.export_user_ledgers(spark, folder, output.folder)
+    from_files = files.label_statement_files(spark, folder, files_dir=output.statements)
+    from_table = labelling.label_statements(spark, folder).drop("txn_id")
+    assert tuples(from_files, *from_table.columns) == tuples(from_table)

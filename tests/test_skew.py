@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph import connected_components
+from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.operators.nearest import latest_in_band
-from ledgerloom.skew import Groups, fan_out, fresh_id, lookup
+from ledgerloom.skew import Groups, fan_out, lookup
 from tests.support import tuples, with_settings
 
 
@@ -61,9 +62,11 @@ def test_rows_are_numbered_without_gaps(skewed, either_route):
     assert len(numbered) == 300
 
 
-def test_fresh_ids_are_unique_and_above_the_old_ones(spark):
-    ids = spark.range(200_000).select(fresh_id(["id"], after=7).alias("fresh"))
-    assert ids.where(F.col("fresh") > 7).distinct().count() == 200_000
+@pytest.mark.parametrize("old_id", ["id", "xxhash64(id)", "9223372036854775807 - id * 1000000000000"])
+def test_fresh_ids_collide_with_no_others(spark, old_id):
+    taken = spark.range(50_000).selectExpr(f"{old_id} AS txn_id")
+    fresh = with_fresh_ids(spark.range(200_000), ["id"], taken).select("txn_id")
+    assert fresh.union(taken).distinct().count() == 250_000
 
 
 def test_fan_out_gives_each_index_once_and_skips_counts_that_are_not_positive(spark):
