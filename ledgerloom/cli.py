@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from ledgerloom.catalog import jobs
+from ledgerloom.errors import MissingInputError, OverBudgetError
 from ledgerloom.functions.dates import Period
 from ledgerloom.operators.completion import ModelSettings
 from ledgerloom.operators.costs import estimate_costs, list_prices
 from ledgerloom.session import start_session
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import save
-from ledgerloom.stages.dataset import RUN_STAGES, OverBudgetError, build_dataset
+from ledgerloom.stages.dataset import RUN_STAGES, build_dataset
 from ledgerloom.stages.models import LiveModel, run_as_row
-from ledgerloom.stages.output import MissingInputError, Output
+from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import RunSettings
 
 _JOB_OPTIONS = ("files_dir", "period", "seed", "stage", "num_users")

@@ -19,7 +19,7 @@ _LOG_UNIT = 1_000
 # Amounts to one party are always allowed to vary by about this factor on the log scale, even if they never have.
 _LEAST_SPREAD = 0.15 * _LOG_UNIT
 
-# The degrees of freedom of the heavy-tailed distribution that amounts are judged by.
+# The degrees of freedom of the heavy-tailed distribution that amounts are measured against.
 _TAIL = 4
 
 
@@ -65,9 +65,9 @@ def score_unusual(statements: DataFrame) -> DataFrame:
     strongest = F.greatest(*columns.values())
     reason = first_label({kind: (value == strongest) & (value > 0) for kind, value in columns.items()})
 
-    def with_score(judged: DataFrame) -> DataFrame:
+    def with_score(compared: DataFrame) -> DataFrame:
         parts = (F.round(F.coalesce(value, F.lit(0)), 4).alias(f"{kind}_surprise") for kind, value in surprises.items())
-        return judged.select("txn_id", "user_id", "amount", *parts).withColumns(
+        return compared.select("txn_id", "user_id", "amount", *parts).withColumns(
             {"score": F.round(sum(columns.values()), 4), "reason": reason}
         )
 

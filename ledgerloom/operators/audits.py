@@ -144,7 +144,7 @@ def ledger_violations(ledger: DataFrame) -> DataFrame:
 def rule_scorecard(ledger: DataFrame, personas: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Whether each ledger passes each of the seven generation rules, and how many it fails.
 
-    All rules but the one on duplicates are judged from a single table of totals per user and day.
+    All rules but the one on duplicates are checked on a single table of totals per user and day.
     """
     lacks_merchant = terms.has_source("pos") & (F.col("merchant_name").isNull() | F.col("mcc").isNull())
     same_week = Window.partitionBy("user_id").orderBy(F.trunc("day", "week")).rangeBetween(0, 0)

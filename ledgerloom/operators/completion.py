@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.session import task_count
 
+MAX_IN_FLIGHT = 64
+
 _OUTCOME = pa.schema(
     {
         "reply_id": pa.int64(),
@@ -76,7 +78,7 @@ class DigestClient:
         return f'```json\n["{hashlib.sha256(prompt.encode()).hexdigest()}"]\n```'
 
 
-def call_model(requests: DataFrame, make_client: Callable[[], ChatClient], max_in_flight: int = 64) -> DataFrame:
+def call_model(requests: DataFrame, make_client: Callable[[], ChatClient], max_in_flight: int) -> DataFrame:
     """Replace each request's `messages` with its reply. A call that fails becomes a row with an `error`.
 
     Each task makes one client, and tasks times threads never exceeds `max_in_flight`. The requests must carry

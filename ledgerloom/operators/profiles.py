@@ -1,4 +1,4 @@
-"""One-pass profiles of a whole data set, for judging how varied and realistic it is."""
+"""One-pass profiles of a whole data set, to show how varied and realistic it is."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ def income_statistics(triaged: DataFrame) -> DataFrame:
 
 
 def transaction_violations(triaged: DataFrame) -> DataFrame:
-    """One row per element and field rule that it breaks, judged on the JSON before any conversion."""
+    """One row per element and field rule that it breaks, checked on the JSON before any conversion."""
     raw = F.col("_raw")
 
     def is_one_of(name: str, *allowed: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.replies import of_both_stages
+from ledgerloom.sources.csv_reader import watch_folder
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages.output import Output
 from ledgerloom.streaming.account_state import AccountBalances, SpendingBursts
@@ -26,9 +27,12 @@ def stream_call_health(spark: SparkSession, tables_dir: str, out_dir: str | None
     return CallHealth(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
-def stream_statement_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_statement_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Publish the statement rows of each arriving ledger file once."""
-    feed = Tables(spark, tables_dir).spread("ledger_files", as_stream=True)
+    tables = Tables(spark, tables_dir)
+    feed = watch_folder(spark, files_dir) if files_dir else tables.spread("ledger_files", as_stream=True)
     return StatementPublisher(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 

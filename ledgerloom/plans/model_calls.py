@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.functions.json_values import strip_fences
 from ledgerloom.operators import audits, costs, replies, reply_audits, requests
-from ledgerloom.operators.completion import ChatClient, DigestClient
+from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, DigestClient
+from ledgerloom.schemas import STAGES
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable, report, save
@@ -19,10 +20,10 @@ from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import BRIEF_LEDGER_PROMPT, BRIEF_PERSONA_PROMPT, RETRY_PROMPT
 
 
-def estimate_run_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Budget tokens, dollars and calls for both stages of every planned run."""
+def estimate_run_costs(spark: SparkSession, tables_dir: str, stage: str | None = None) -> DataFrame:
+    """Budget tokens, dollars and calls for every planned run, for one `stage` or both."""
     tables = Tables(spark, tables_dir)
-    return costs.estimate_costs(tables.read("run_settings"), tables.read("model_prices"))
+    return costs.estimate_costs(tables.read("run_settings"), tables.read("model_prices"), [stage] if stage else STAGES)
 
 
 def plan_persona_requests(
@@ -67,10 +68,12 @@ def complete_requests(
     tables_dir: str,
     out_dir: str | None = None,
     make_client: Callable[[], ChatClient] = DigestClient,
+    max_in_flight: int = MAX_IN_FLIGHT,
 ) -> DataFrame:
     """Send every request through a client, by default the offline one, and store the answers and failures."""
     store = VersionedTable(spark, Output.at(spark, out_dir).table("replies"))
-    answered = models.complete_requests(Tables(spark, tables_dir).read("model_requests"), make_client, store)
+    pending = Tables(spark, tables_dir).read("model_requests")
+    answered = models.complete_requests(pending, make_client, store, max_in_flight=max_in_flight)
     content = F.when(F.col("error").isNull(), strip_fences(F.col("content"))).alias("content")
     return answered.select("request_id", "model", "temperature", "max_tokens", content, "error")
 

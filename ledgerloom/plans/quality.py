@@ -1,4 +1,4 @@
-"""Judging a generated ledger: against the generation rules, against its personas, and for variety."""
+"""Checking a generated ledger: against the generation rules, against its personas, and for variety."""
 
 from __future__ import annotations
 

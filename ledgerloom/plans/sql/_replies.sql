@@ -1,4 +1,4 @@
--- Each reply once, unfenced and judged. DuckDB accepts trailing commas, NaN and Infinity, so they are ruled out here.
+-- Each reply once, unfenced and sorted. DuckDB accepts trailing commas, NaN and Infinity, so they are ruled out here.
 WITH logged AS (
     SELECT DISTINCT 'personas' AS stage, * FROM persona_replies
     UNION ALL BY NAME
@@ -12,7 +12,7 @@ unfenced AS (
            ) AS text
     FROM logged
 ),
-judged AS (
+triaged AS (
     SELECT *,
            CASE WHEN error IS NOT NULL THEN 'call_error'
                 WHEN text = '' THEN 'empty'
@@ -22,7 +22,7 @@ judged AS (
                 ELSE 'ok' END AS status
     FROM unfenced
 ),
-split AS (SELECT *, json_extract(CASE WHEN status = 'ok' THEN text END, '$[*]') AS items FROM judged)
+split AS (SELECT *, json_extract(CASE WHEN status = 'ok' THEN text END, '$[*]') AS items FROM triaged)
 SELECT *,
        len(list_filter(items, lambda item: json_type(item) = 'OBJECT')) AS objects,
        status = 'ok' AND row_number() OVER (

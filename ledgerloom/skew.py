@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize, task_count
 
 MAX_GROUP_ROWS_SETTING = "spark.ledgerloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # Bounds every broadcast in this module. A key outside the largest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.errors import MissingInputError
 from ledgerloom.schemas import TABLES, table_schema
 from ledgerloom.session import TUNING_SETTINGS, prefer
 
@@ -25,7 +27,12 @@ class Tables:
             prefer(self.spark, key, value)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        try:
+            return self.spark.read.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise MissingInputError(f"There is no {name} table in {self.folder}.") from error
+            raise
 
     def stream(self, name: str, max_files_per_batch: int = 1_000) -> DataFrame:
         """Read a table as a feed to which files are added."""

@@ -109,6 +109,6 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def report(problems: DataFrame, path: str, what: str) -> None:
-    """Store a table of problems for review, and warn if it has any rows."""
+    """Store a table of problems, and warn if it has any rows."""
     if count := save(problems, path).count():
         log.warning("%d %s; see %s", count, what, path)

@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import OverBudgetError
 from ledgerloom.functions import terms
 from ledgerloom.functions.money import total
 from ledgerloom.operators.costs import estimate_costs
 from ledgerloom.schemas import STAGES
 from ledgerloom.sources.csv_reader import read_folder
+from ledgerloom.sources.versioned import save
 from ledgerloom.stages import personas as persona_stage
 from ledgerloom.stages import statements
 from ledgerloom.stages.ledgers import build_ledgers
@@ -24,10 +26,6 @@ log = logging.getLogger(__name__)
 RUN_STAGES = (*STAGES, "statements")
 
 
-class OverBudgetError(RuntimeError):
-    """A stage was not started because it could cost more than the run allows."""
-
-
 def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output: Output, stage: str = "all") -> None:
     """Run one stage, or all of them in order.
 
@@ -40,12 +38,12 @@ def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output
     spark = prices.sparkSession
 
     if stage in ("all", "personas"):
-        _check_cost(settings, prices, "personas")
+        _check_cost(settings, prices, "personas", output)
         accepted = persona_stage.accept_personas(model.persona_replies(spark, settings), output)
         persona_stage.write_personas(persona_stage.one_per_user(accepted), output)
     if stage in ("all", "transactions"):
         personas = persona_stage.read_personas(spark, output)
-        _check_cost(settings, prices, "transactions")
+        _check_cost(settings, prices, "transactions", output)
         build_ledgers(personas, model.ledger_replies(personas, settings), output)
     if stage in ("all", "statements"):
         statements.cut_statements(read_folder(spark, output.ledgers), output)
@@ -69,12 +67,14 @@ def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:
     )
 
 
-def _check_cost(settings: RunSettings, prices: DataFrame, stage: str) -> None:
-    """Log the stage's estimate, and stop unless it is known to be within the budget, if there is one."""
-    estimate = estimate_costs(run_as_row(prices.sparkSession, settings), prices, [stage]).first()
+def _check_cost(settings: RunSettings, prices: DataFrame, stage: str, output: Output) -> None:
+    """Report the stage's estimate, and stop unless it is known to be within the budget, if there is one."""
+    estimates = estimate_costs(run_as_row(prices.sparkSession, settings), prices, [stage])
+    estimate = estimates.first()
     cost = "no listed price" if estimate.cost_usd is None else f"${estimate.cost_usd:,.2f}"
     summary = f"{stage}: about {estimate.tokens} tokens in {estimate.actual_calls} calls to {estimate.model}, {cost}"
     log.info(summary)
     budget = settings.max_stage_usd
     if budget is not None and (estimate.cost_usd is None or estimate.cost_usd > budget):
         raise OverBudgetError(f"{summary}; the budget is ${budget:,.2f}")
+    save(estimates, output.report(f"cost_of_{stage}"))

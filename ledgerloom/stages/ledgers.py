@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import first_label
+from ledgerloom.errors import MissingInputError
+from ledgerloom.functions.columns import first_label, union_by_name
 from ledgerloom.operators import replies
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TABLES
@@ -16,7 +17,7 @@ from ledgerloom.skew import lookup
 from ledgerloom.sources.csv_writer import write_csv_files
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, user_file_name
 from ledgerloom.sources.versioned import VersionedTable, report
-from ledgerloom.stages.output import MissingInputError, Output
+from ledgerloom.stages.output import Output
 
 
 def build_ledgers(personas: DataFrame, ledger_replies: DataFrame, output: Output) -> DataFrame:
@@ -29,9 +30,7 @@ def build_ledgers(personas: DataFrame, ledger_replies: DataFrame, output: Output
     with cached(replies.triage(ledger_replies).drop("text")) as triaged:
         report(replies.failures(triaged, "user_id"), output.report("failed_replies"), "unusable ledger replies")
         chosen = replies.latest_usable(triaged, "user_id").join(_users(personas), "user_id")
-        transactions = materialize(replies.parse_transactions(chosen), "transactions")
-    _write_ledger_files(transactions, output)
-    return transactions
+        return _write_ledger_files(chosen.withColumn("keep_existing", F.lit(False)), output)
 
 
 def resume_ledgers(
@@ -68,8 +67,7 @@ def resume_ledgers(
         "outcome",
     )
     chosen = store.read().join(outcome.select("reply_id", "state"), "reply_id").dropDuplicates(["reply_id"])
-    with cached(replies.parse_transactions(replies.triage(chosen), "state")) as transactions:
-        _write_ledger_files(transactions, output, keep_existing=F.col("state") == "kept")
+    _write_ledger_files(replies.triage(chosen).withColumn("keep_existing", F.col("state") == "kept"), output)
     return outcome
 
 
@@ -100,6 +98,19 @@ def _users(rows: DataFrame) -> DataFrame:
     return rows.select("user_id").distinct()
 
 
-def _write_ledger_files(transactions: DataFrame, output: Output, keep_existing: Column | bool = False) -> None:
-    layouts = {output.ledgers: LEDGER_COLUMNS}
-    write_csv_files(transactions, user_file_name(), ["position"], layouts, keep_existing=keep_existing)
+def _write_ledger_files(chosen: DataFrame, output: Output) -> DataFrame:
+    """Write one triaged reply per user as their file, and return its transactions.
+
+    A reply without any gets a file with just a header, so that an earlier ledger does not outlive it.
+    """
+    bare, is_bare = chosen.where(replies.object_count() == 0).select("user_id", "keep_existing"), F.isnull("position")
+    rows = materialize(union_by_name([replies.parse_transactions(chosen, "keep_existing"), bare]), "transactions")
+    write_csv_files(
+        rows,
+        user_file_name(),
+        ["position"],
+        {output.ledgers: LEDGER_COLUMNS},
+        header_only=is_bare,
+        keep_existing=F.col("keep_existing"),
+    )
+    return rows.where(~is_bare).drop("keep_existing")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import replies, requests
-from ledgerloom.operators.completion import ChatClient, ModelSettings, call_model
+from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings, call_model
 from ledgerloom.skew import Groups
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.settings import RunSettings
@@ -21,7 +21,7 @@ def complete_requests(
     make_client: Callable[[], ChatClient],
     store: VersionedTable,
     defaults: ModelSettings = ModelSettings(),
-    max_in_flight: int = 64,
+    max_in_flight: int = MAX_IN_FLIGHT,
 ) -> DataFrame:
     """Answer the requests into `store`, and return its latest reply to each request.
 
@@ -72,7 +72,7 @@ class LiveModel:
 
     make_client: Callable[[], ChatClient]
     folder: str
-    max_in_flight: int = 64
+    max_in_flight: int = MAX_IN_FLIGHT
     attempts: int = 3
 
     def persona_replies(self, spark: SparkSession, settings: RunSettings) -> DataFrame:

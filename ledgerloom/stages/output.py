@@ -14,10 +14,6 @@ PERSONA_FILE = "personas.csv"
 HOLDER_FILE = "personas_stmt.csv"
 
 
-class MissingInputError(RuntimeError):
-    """A stage cannot start because its input does not exist or has no rows."""
-
-
 @dataclass(frozen=True)
 class Output:
     """The layout of one output folder."""

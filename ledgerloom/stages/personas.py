@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.columns import union_by_name
 from ledgerloom.operators import replies
 from ledgerloom.schemas import HOLDER_COLUMNS, PERSONA
@@ -14,7 +15,7 @@ from ledgerloom.sources import csv_reader
 from ledgerloom.sources.csv_writer import overall_record_no, write_csv_files
 from ledgerloom.sources.persona_csv import PERSONA_COLUMNS, decode_personas
 from ledgerloom.sources.versioned import report
-from ledgerloom.stages.output import PERSONA_FILE, MissingInputError, Output
+from ledgerloom.stages.output import PERSONA_FILE, Output
 
 # A persona takes about twenty-five times the space of a transaction.
 PERSONAS_PER_FILE = 10_000

@@ -11,6 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import MissingInputError
 from ledgerloom.plans import files
 from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
 from ledgerloom.sources import csv_reader, csv_writer
@@ -19,7 +20,6 @@ from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages import personas, statements
 from ledgerloom.stages.loading import LedgerLoader
-from ledgerloom.stages.output import MissingInputError
 from tests.support import assert_same_rows, frame, money, read_csv, read_table, rows_of, tuples, txn
 
 HEADER = ",".join(STATEMENT_COLUMNS)

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import MissingInputError
 from ledgerloom.plans import builds
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages import ledgers, personas
 from ledgerloom.stages.dataset import RUN_STAGES, build_dataset, describe_dataset
 from ledgerloom.stages.models import LiveModel, RecordedModel
-from ledgerloom.stages.output import MissingInputError, Output
+from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import RunSettings
 from tests.support import at, frame, money, read_csv, tuples
 
@@ -56,6 +57,8 @@ def test_settings_and_stage_are_checked_before_anything_runs(prices, output):
 def test_the_transaction_stage_needs_personas(spark, prices, output):
     with pytest.raises(MissingInputError, match="no persona file"):
         build_dataset(RunSettings(num_users=1), None, prices, output, "transactions")
+    with pytest.raises(MissingInputError, match="no personas table"):
+        builds.build_ledgers(spark, output.folder)
     with pytest.raises(MissingInputError, match="no rows"):
         ledgers.build_ledgers(frame(spark, "personas", []), frame(spark, "ledger_replies", []), output)
 
@@ -83,6 +86,13 @@ def test_ledger_files_keep_the_order_of_the_reply(spark, output):
     assert tuples(failures, "user_id", "status") == [("u2", "bad_json")]
 
 
+def test_a_newer_reply_without_transactions_empties_the_ledger_file(spark, output):
+    people = frame(spark, "personas", [{"user_id": "u1"}])
+    for content, records in (("[{}]", 1), ("[7]", 0)):
+        built = ledgers.build_ledgers(people, frame(spark, "ledger_replies", [reply(1, content, user_id="u1")]), output)
+        assert built.count() == len(read_csv(f"{output.ledgers}/u1.csv")) - 1 == records
+
+
 def test_a_live_run_retries_bad_replies_and_a_second_run_costs_nothing(spark, prices, output, tmp_path, caplog):
     calls = tmp_path / "calls"
     calls.mkdir()
@@ -115,7 +125,7 @@ def test_a_second_restart_calls_for_no_one_and_touches_no_file(spark, awkward_di
     second = tuples(builds.resume_ledger_build(spark, awkward_dir, output.folder))
     assert touched() == before
     sizes = {path.stem: len(read_csv(path)) - 1 for path in before}
-    assert sizes == {user: rows for user, _, _, rows, _ in first if rows}
+    assert sizes == {user: rows for user, _, chosen, rows, _ in first if chosen is not None}
     finished = [(user, state.replace("recovered", "kept"), chosen, rows, 0) for user, state, chosen, rows, _ in first]
     assert second == finished
 
