@@ -25,7 +25,8 @@ def whole_word(words: Iterable[str]) -> str:
 
 
 def has_word(text: Column, *words: str) -> Column:
-    return text.rlike(whole_word(words))
+    """The plain search comes first because it rules out most texts far faster than the pattern does."""
+    return contains_any(text, *words) & text.rlike(whole_word(words))
 
 
 def contains_any(text: Column, *parts: str) -> Column:

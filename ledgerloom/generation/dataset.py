@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import union_by_name
-from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
+from ledgerloom.functions import terms
+from ledgerloom.functions.columns import first_label, union_by_name
+from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_day
+from ledgerloom.functions.draws import Draws
 from ledgerloom.generation import injections
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.ledgers import feed_channel, generate_ledgers
 from ledgerloom.generation.noise import add_noise
+from ledgerloom.generation.personas import SAMPLE_EVENTS
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TRANSACTION
 from ledgerloom.session import materialize
@@ -18,6 +21,8 @@ from ledgerloom.session import materialize
 # All that the statement of an `unverifiable` persona says about who paid them.
 _ANONYMOUS_PAYER = "Settlement"
 
+_PAYMENT_METHODS = {"BACS": ("agency", "govt"), "CHQ": ("cheque",), "CASH": ("cash_deposit",)}
+
 
 def synthetic_ledger(
     personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD
@@ -27,7 +32,7 @@ def synthetic_ledger(
     hidden = F.col("is_income") & (F.col("edge_case") == "unverifiable")
     noisy = add_noise(activity, seed, F.when(hidden, _ANONYMOUS_PAYER).otherwise(F.col("party")), feed_channel())
     worded = noisy.withColumn("description_raw", F.coalesce("description", "description_raw"))
-    ordinary = materialize(worded.select("txn_id", "user_id", *TRANSACTION), "ordinary")
+    ordinary = materialize(worded.select("txn_id", "user_id", *TRANSACTION, "party"), "ordinary")
 
     planters = (injections.event_rows, injections.loop_rows, injections.edge_case_rows)
     events = union_by_name(plant(personas, seed, period) for plant in planters)
@@ -37,3 +42,23 @@ def synthetic_ledger(
 
     whole = injections.extend(ordinary, union_by_name([planted, materialize(followups, "followups")]))
     return calibrate(whole, personas, seed, period).withColumn("amount", F.col("new_amount")).drop("new_amount")
+
+
+def citing_ledger(personas: DataFrame, ledger: DataFrame, seed: int) -> DataFrame:
+    """The personas with sample payments and stress signals that really occur in their synthetic ledger.
+
+    Such a ledger has some 150 rows at most, so collecting one user's earnings is safe here.
+    """
+    method = first_label({name: terms.has_source(*sources) for name, sources in _PAYMENT_METHODS.items()}, "FPS")
+    event = F.struct(utc_day().alias("date"), "amount", method.alias("type"), F.col("party").alias("source"))
+    shuffled = F.struct(Draws(seed, "txn_id").bits("cited"), event.alias("event"))
+    cited = ledger.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("is_income") & F.isnotnull("party"), shuffled))).alias("earnings"),
+        F.sort_array(F.collect_set(F.when(terms.has_flag(*terms.STRESS_FLAGS), F.col("risk_flag")))).alias("signals"),
+    )
+    sample = F.sort_array(F.slice("earnings.event", 1, SAMPLE_EVENTS))
+    updates = {
+        "income_streams": F.col("income_streams").withField("income_events_last_6_months", sample),
+        "expense_behavior": F.col("expense_behavior").withField("financial_stress_signals", F.col("signals")),
+    }
+    return personas.join(cited, "user_id").withColumns(updates).select(personas.columns)

@@ -1,36 +1,24 @@
 """Generating ordinary bank activity for personas.
 
-A persona is first turned into a dozen or so series: pay from each source, a few bills, favourite shops and cash
-withdrawals. Each series has a cadence, a number of payments and a weight in the budget, and is then expanded into
-its payments. All of it happens within a user's partition, so the generated rows are never shuffled.
+Each series of a persona is expanded into its payments within the persona's partition, so the generated rows are
+never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.columns import first_label, literal_map, whole_quotient
+from ledgerloom.functions.columns import literal_map
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, instant_on
 from ledgerloom.functions.draws import Draws
 from ledgerloom.functions.feed_text import spaced_words
 from ledgerloom.functions.money import from_pence
-from ledgerloom.generation.vocabulary import BILL_WEIGHTS, SHOPPING_WEIGHTS
-from ledgerloom.operators.personas import INCOME_BAND, comparable, current_personas, declared_cadences
+from ledgerloom.generation.series import payment_series
 from ledgerloom.schemas import GAMBLING_MCC, GENERAL_RETAIL_MCC, TRANSACTION
-from ledgerloom.session import task_count
-from ledgerloom.skew import Groups
-
-# Rows per six months. The top of the band is left free for injected edge cases.
-ORDINARY_ROWS = (60, 110)
-
-BILLS, SHOPS = 3, 7
-_MIN_VISITS = 2
-_CASH_WEIGHT = 6.0
-_ANY_CATEGORY = "*"
 
 # Each persona has a block of ids to itself, several times as large as any ledger can be.
 _IDS_PER_MONTH = 100
@@ -57,153 +45,8 @@ def generate_ledgers(
     Income comes near the declared average and spending near four fifths of it; `calibrate` makes both exact.
     The persona columns named in `keep` are copied to every row.
     """
-    declared = F.col("income_streams.average_monthly_income_in_gbp")
-    profiles = current_personas(
-        personas,
-        "persona_no",
-        *keep,
-        F.when(declared > 0, declared).otherwise(sum(INCOME_BAND) / 2).cast("double").alias("average"),
-        _income_series(period).alias("income"),
-        _mentioned("expense_behavior.regular_obligations", BILL_WEIGHTS).alias("obligations"),
-        _mentioned("expense_behavior.spend_categories", SHOPPING_WEIGHTS).alias("habits"),
-    )
-    every_series = F.concat("income", _bill_series(period), _everyday_series(seed))
-    series = (
-        profiles.repartition(task_count(personas.sparkSession), "persona_no")
-        .withColumn("visits", _visits(seed, period))
-        .select("user_id", "persona_no", *keep, "average", F.posexplode(every_series).alias("series_no", "series"))
-        .select("user_id", "persona_no", *keep, "average", "series_no", "series.*")
-    )
-    named = _with_businesses(_with_listed_types(series, counterparties), counterparties, seed)
-    transactions = _as_transactions(_payments(named, seed, period), seed, period)
-    return transactions.select("txn_id", "user_id", "seq", *TRANSACTION, "party", *keep)
-
-
-def _series(
-    source_type: Column | str,
-    cadence: Column | str,
-    payments: Column | int,
-    weight: Column | float,
-    party: Column | None = None,
-    category: Column | None = None,
-) -> Column:
-    return F.struct(
-        F.lit(source_type).alias("source_type"),
-        F.lit(cadence).alias("cadence"),
-        F.lit(payments).cast("int").alias("payments"),
-        F.lit(weight).cast("double").alias("weight"),
-        F.lit(party).cast("string").alias("party"),
-        F.lit(category).cast("string").alias("category"),
-    )
-
-
-def _mentioned(entries: str, categories: Mapping[str, float]) -> Column:
-    """The known categories that a list of free text mentions."""
-    found = F.regexp_extract_all(F.lower(F.concat_ws(" ", entries)), F.lit("|".join(categories)), 0)
-    return F.array_distinct(found)
-
-
-def _income_series(period: Period) -> Column:
-    """Pay from the persona's leading sources. They take the cadences in `payment_frequency` in turn."""
-    cadences = declared_cadences()
-    counts = {
-        "weekly": period.days // 7,
-        "fortnightly": period.days // 14,
-        "monthly": period.months,
-        "irregular": period.days // 20,
-    }
-
-    def leading(field: str, how_many: int, kinds: Mapping[str, str], otherwise: str) -> Column:
-        def source(name: Column) -> Column:
-            kind = first_label({kind: F.lower(name).rlike(hint) for kind, hint in kinds.items()}, otherwise)
-            return F.struct(name.alias("party"), kind.alias("kind"))
-
-        listed = F.array_distinct(F.array_compact(F.coalesce(f"income_streams.{field}", F.array())))
-        return F.transform(F.slice(listed, 1, how_many), source)
-
-    def paid(source: Column, place: Column) -> Column:
-        own = F.coalesce(F.get(cadences, F.try_mod(place, F.size(cadences))), F.lit("irregular"))
-        is_benefit = source["kind"] == "govt"
-        cadence = F.when(is_benefit, "monthly").otherwise(own)
-        weight = F.when(is_benefit, 0.2).otherwise(1 / (place + 1))
-        return _series(source["kind"], cadence, literal_map(counts)[cadence], weight, party=source["party"])
-
-    sources = F.concat(
-        leading("formal_sources", 2, {"agency": "staffing|recruit|temps|agency"}, "platform"),
-        leading("informal_sources", 1, {"tuition": "lesson|tuition|tutor", "cash_deposit": "cash"}, "cheque"),
-        leading("government_support", 1, {"govt": ""}, "govt"),
-    )
-    unknown = F.array(F.struct(F.lit("Unknown").alias("party"), F.lit("cash_deposit").alias("kind")))
-    return F.transform(F.when(F.size(sources) > 0, sources).otherwise(unknown), paid)
-
-
-def _bill_series(period: Period) -> Column:
-    """Monthly direct debits: the declared obligations first, then the commonest ones."""
-    categories = F.slice(F.array_union("obligations", F.lit(list(BILL_WEIGHTS))), 1, BILLS)
-    weights = literal_map(BILL_WEIGHTS)
-    return F.transform(categories, lambda kind: _series("dd", "monthly", period.months, weights[kind], category=kind))
-
-
-def _visits(seed: int, period: Period) -> Column:
-    """How many card and cash rows bring the ledger to its drawn size."""
-    size = Draws(seed, "user_id").integer("rows", *(rows * period.months // 6 for rows in ORDINARY_ROWS))
-    fixed = F.aggregate("income.payments", F.lit(BILLS * period.months), lambda rows, more: rows + more)
-    return F.greatest(size - fixed, F.lit(_MIN_VISITS * (SHOPS + 1)))
-
-
-def _everyday_series(seed: int) -> Column:
-    """Favourite shops, in the declared categories first, and a cash machine. They share the visits evenly."""
-
-    def visits(place: Column | int) -> Column:
-        return whole_quotient(F.col("visits") + SHOPS - place, SHOPS + 1)
-
-    def category(place: Column) -> Column:
-        return F.coalesce(F.get("habits", place), Draws(seed, "user_id", place).choice("shop", list(SHOPPING_WEIGHTS)))
-
-    def shop(kind: Column, place: Column) -> Column:
-        return _series("pos", "irregular", visits(place), literal_map(SHOPPING_WEIGHTS)[kind], category=kind)
-
-    shops = F.transform(F.transform(F.sequence(F.lit(0), F.lit(SHOPS - 1)), category), shop)
-    return F.concat(shops, F.array(_series("atm", "irregular", visits(SHOPS), _CASH_WEIGHT)))
-
-
-def _with_listed_types(series: DataFrame, counterparties: DataFrame) -> DataFrame:
-    """Whether a formal source is a platform or an agency was guessed from its name. The directory knows better."""
-    is_formal = terms.has_source("platform", "agency")
-    listed = counterparties.where(is_formal).groupBy(comparable("name").alias("listed_name"))
-    return (
-        series.withColumn("listed_name", F.when(is_formal, comparable("party")))
-        .join(listed.agg(F.min("source_type").alias("listed_type")), "listed_name", "left")
-        .withColumn("source_type", F.coalesce("listed_type", "source_type"))
-    )
-
-
-def _with_businesses(series: DataFrame, counterparties: DataFrame, seed: int) -> DataFrame:
-    """Give each bill and shop a business of its category, or of any category if the directory has none in it."""
-    businesses = (
-        counterparties.where(terms.has_source("pos", "dd"))
-        .groupBy("source_type", "name")
-        .agg(F.min(comparable("category")).alias("category"), F.min("mcc").alias("mcc"))
-        .withColumn("category", F.explode(F.array_distinct(F.array_compact(F.array("category", F.lit(_ANY_CATEGORY))))))
-    )
-    shelf = ["source_type", "category"]
-    sizes = businesses.groupBy(*shelf).agg(F.count("*").alias("choices"))
-    in_all = dict(sizes.where(F.col("category") == _ANY_CATEGORY).select("source_type", "choices").collect())
-    if len(in_all) < 2:
-        raise ValueError("The counterparty directory must list at least one 'pos' and one 'dd' business.")
-
-    numbered = Groups.of(businesses, *shelf).numbered(["name"], "choice").rows
-    choices = F.coalesce("choices", F.try_element_at(literal_map(in_all), "source_type"))
-    pick = {
-        "category": F.when(F.col("choices").isNotNull(), F.col("category")).otherwise(_ANY_CATEGORY),
-        "choice": Draws(seed, "user_id", "series_no").below("business", choices) + 1,
-    }
-    return (
-        series.join(sizes, shelf, "left")
-        .withColumns(pick)
-        .join(numbered, [*shelf, "choice"], "left")
-        .withColumn("party", F.coalesce("party", "name"))
-    )
+    payments = _payments(payment_series(personas, counterparties, seed, period, keep), seed, period)
+    return _as_transactions(payments, seed, period).select("txn_id", "user_id", "seq", *TRANSACTION, "party", *keep)
 
 
 def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import constant, literal_map, whole_quotient
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.functions.draws import Draws
+from ledgerloom.functions.terms import STRESS_FLAGS
 from ledgerloom.generation import vocabulary as words
 from ledgerloom.operators.personas import INCOME_BAND
 from ledgerloom.operators.replies import user_id_for
@@ -19,7 +20,7 @@ from ledgerloom.schemas import MONEY, PERSONA, TEXT_LIST
 from ledgerloom.skew import fan_out
 
 EDGE_CASE_CHANCE = 0.15
-_SAMPLE_EVENTS = 3
+SAMPLE_EVENTS = 3
 
 _ARCHETYPE_SCHEMA = """array<struct<
     name: string, occupations: array<string>, platforms: int, agencies: int, informal_sources: array<string>,
@@ -124,7 +125,7 @@ def _expense_behavior(draws: Draws) -> Column:
     return F.struct(
         draws.sample("habits", list(words.SHOPPING_WEIGHTS), draws.integer("tastes", 2, 5)).alias("spend_categories"),
         draws.sample("bills", list(words.BILL_WEIGHTS), 3).alias("regular_obligations"),
-        draws.sample("stress", words.STRESS_SIGNALS, draws.below("strain", 3)).alias("financial_stress_signals"),
+        draws.sample("stress", STRESS_FLAGS, draws.below("strain", 3)).alias("financial_stress_signals"),
     )
 
 
@@ -160,7 +161,7 @@ def _sample_events(draws: Draws, period: Period) -> Column:
     """A few payments from the persona's main source, one in each part of the period."""
     source = F.get(F.concat("employers", "side_work"), 0)
     method = F.when(F.size("employers") > 0, "BACS").when(source.startswith("Cash"), "CASH").otherwise("FPS")
-    stretch = period.days // _SAMPLE_EVENTS
+    stretch = period.days // SAMPLE_EVENTS
     events = (
         F.struct(
             F.date_add(F.lit(period.first_day), draws.below(f"day {part}", stretch) + part * stretch).alias("date"),
@@ -168,6 +169,6 @@ def _sample_events(draws: Draws, period: Period) -> Column:
             method.alias("type"),
             source.alias("source"),
         )
-        for part in range(_SAMPLE_EVENTS)
+        for part in range(SAMPLE_EVENTS)
     )
     return F.array(*events)

@@ -47,7 +47,6 @@ SHOPPING_WEIGHTS = {
     "electronics": 5.0,
     "travel": 7.0,
 }
-STRESS_SIGNALS = ("overdraft fees", "returned direct debits", "gambling")
 LIFE_EVENTS = ("Moved flat", "Replaced a work vehicle", "Took two weeks off sick", "Lost a regular client")
 
 

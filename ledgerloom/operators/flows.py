@@ -89,7 +89,8 @@ def _scaled_up(pence: Column, numerator: int, denominator: int) -> Column:
 def match_refunds(ledger: DataFrame, max_hours: int = 720) -> DataFrame:
     """Tie each refund to the latest earlier purchase of its size at that merchant, else to the latest larger one."""
     keys = ["user_id", "merchant_name", "currency"]
-    refunds = ledger.where(terms.is_credit() & terms.has_source("refund"))
+    is_refund = terms.is_credit() & terms.has_source("refund")
+    refunds = materialize(ledger.where(is_refund).select("txn_id", "timestamp", "amount", *keys), "refunds")
     purchases = ledger.where(terms.is_debit() & terms.has_source("pos") & terms.is_dated())
     at, pence, exact = F.unix_micros("timestamp"), to_pence(terms.size()), F.col("exact")
 

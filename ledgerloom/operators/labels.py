@@ -31,30 +31,36 @@ def classify_sources(statements: DataFrame, personas: DataFrame, counterparties:
     # Only the few salary-like rows need their user's persona. All others are classified without a shuffle.
     checked = union_by_name([statements.where(~_is_salary_like()), _check_salaries(statements, personas)])
     text = F.col("_text")
-    channel = {
-        "pos": text.startswith("POS") | has_word(text, "POS"),
-        "dd": text.startswith("DD") | has_word(text, "DD", "SO") | text.contains("OVERDRAFT"),
-        "cash_deposit": has_word(text, "CASH") & has_word(text, "DEP"),
-        "atm": has_word(text, "ATM"),
-        "cheque": has_word(text, "CHQ"),
-    }
-    rules = {
-        "salary": F.when(F.col("false_salary"), "fraud_like"),
-        "refund": F.when(terms.is_credit() & text.contains("REFUND"), "refund"),
-        "counterparty": F.col("party.source_type"),
-        "channel": first_label(channel),
-    }
-    decided_by = first_label({rule: verdict.isNotNull() for rule, verdict in rules.items()}, default="default")
+    rules = (
+        ("salary", "fraud_like", F.col("false_salary")),
+        ("refund", "refund", terms.is_credit() & text.contains("REFUND")),
+        ("counterparty", F.col("party.source_type"), F.col("party").isNotNull()),
+        ("channel", "pos", text.startswith("POS") | has_word(text, "POS")),
+        ("channel", "dd", text.startswith("DD") | has_word(text, "DD", "SO") | text.contains("OVERDRAFT")),
+        ("channel", "cash_deposit", has_word(text, "CASH") & has_word(text, "DEP")),
+        ("channel", "atm", has_word(text, "ATM")),
+        ("channel", "cheque", has_word(text, "CHQ")),
+        ("default", "p2p", F.lit(True)),
+    )
+    verdicts = (
+        F.when(applies, F.struct(F.lit(source).alias("source_type"), F.lit(rule).alias("decided_by")))
+        for rule, source, applies in rules
+    )
     return (
         match_counterparties(checked, counterparties)
         .withColumn("_text", _feed_text())
-        .withColumns({"source_type": F.coalesce(*rules.values(), F.lit("p2p")), "decided_by": decided_by})
-        .drop("_text", "false_salary", "has_persona")
+        .withColumn("_verdict", F.coalesce(*verdicts))
+        .withColumns({name: F.col("_verdict")[name] for name in ("source_type", "decided_by")})
+        .drop("_text", "_verdict", "false_salary", "has_persona")
     )
 
 
-def flag_risks(classified: DataFrame) -> DataFrame:
-    """Add `risk_flag` to the output of `classify_sources`, and reduce `party` to the `counterparty` name."""
+def flag_risks(classified: DataFrame, *, keep_text: bool = True) -> DataFrame:
+    """Add `risk_flag` to the output of `classify_sources`, and reduce `party` to the `counterparty` name.
+
+    Finding loops takes several passes over the transfers, so the rows are matched once and stored. Callers that
+    no longer need `description_raw` can halve that table by turning `keep_text` off.
+    """
     text = F.col("_text")
     large_transfer = terms.has_source("p2p") & terms.in_home_currency() & (F.col("amount") >= LARGE_TRANSFER)
     own_flag = first_label(
@@ -66,11 +72,10 @@ def flag_risks(classified: DataFrame) -> DataFrame:
             "gambling": F.col("party.mcc") == GAMBLING_MCC,
         }
     )
-    # Finding loops takes several passes over the transfers, so the text is matched once and stored.
     flagged = materialize(
         classified.withColumn("_text", _feed_text())
         .withColumns({"counterparty": F.col("party.name"), "risk_flag": own_flag})
-        .drop("_text", "party"),
+        .drop("_text", "party", *([] if keep_text else ["description_raw"])),
         "flagged",
     )
     looped = round_trips(flagged).select(
@@ -110,7 +115,7 @@ def label_agreement(ledger: DataFrame, personas: DataFrame, counterparties: Data
         for label in LABELS
     )
     counts = materialize(
-        label_statements(statements, personas, counterparties)
+        label_income(flag_risks(classify_sources(statements, personas, counterparties), keep_text=False))
         .select(F.inline(F.array(*pairs)))
         .groupBy("label", "given_value", "derived_value")
         .agg(F.count("*").alias("txns")),
@@ -136,9 +141,9 @@ def _is_salary_like() -> Column:
 
 def _check_salaries(statements: DataFrame, personas: DataFrame) -> DataFrame:
     """The salary-like rows, with `has_persona` and whether each is a `false_salary`."""
-    salaries = lookup(statements.where(_is_salary_like()), employer_words(personas), "user_id")
+    salaries = materialize(statements.where(_is_salary_like()), "salaries")
     names_employer = F.exists("employer_words", lambda word: _feed_text().contains(word))
-    return salaries.select(
+    return lookup(salaries, employer_words(personas), "user_id").select(
         *statements.columns,
         F.col("employer_words").isNotNull().alias("has_persona"),
         (~names_employer.eqNullSafe(True)).alias("false_salary"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.generation import injections, ledgers, noise, personas
 from ledgerloom.generation.calibration import calibrate
-from ledgerloom.generation.dataset import synthetic_ledger
+from ledgerloom.generation.dataset import citing_ledger, synthetic_ledger
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.operators.spending import spend_ratio
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import save
 from ledgerloom.stages.output import Output
@@ -95,8 +96,9 @@ def generate_dataset(
     run = spark.range(1, numPartitions=1).toDF("run_id").withColumn("num_users", F.lit(num_users))
     directory = tables.read("counterparties")
     generated = personas.generate_personas(run, seed, period, personas.payers_in(directory))
-    people = save(generated.drop("run_id"), output.table("personas"))
-    ledger = save(synthetic_ledger(people, directory, seed, period), output.table("ledger"))
+    drafts = materialize(generated.drop("run_id"), "personas")
+    ledger = save(synthetic_ledger(drafts, directory, seed, period), output.table("ledger"))
+    people = save(citing_ledger(drafts, ledger, seed), output.table("personas"))
     write_personas(people, output, ["persona_no"])
     write_holders(people, output)
     export_ledger(ledger, output)

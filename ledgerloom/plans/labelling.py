@@ -29,8 +29,8 @@ def enrich_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def non_employer_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find credits that read like wages but name none of the user's employers."""
     tables = Tables(spark, tables_dir)
-    found = labels.non_employer_salaries(tables.read("ledger"), tables.read("personas"))
-    return found.select("txn_id", "user_id", "amount", "description_raw", "has_persona")
+    statements = tables.read("ledger").select("txn_id", "user_id", "amount", "description_raw")
+    return labels.non_employer_salaries(statements, tables.read("personas"))
 
 
 def classify_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def classify_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each statement row a risk flag, or none."""
     classified = labels.classify_sources(*_inputs(spark, tables_dir))
-    return labels.flag_risks(classified).select("txn_id", "user_id", "risk_flag")
+    return labels.flag_risks(classified, keep_text=False).select("txn_id", "user_id", "risk_flag")
 
 
 def label_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,6 +61,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
     left_open = [key for key in defaults if spark.conf.get(key, None) is None]

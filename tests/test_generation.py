@@ -19,7 +19,7 @@ from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.ledgers import generate_ledgers
 from ledgerloom.generation.noise import EFFECTS, add_noise
 from ledgerloom.generation.personas import generate_personas
-from ledgerloom.operators import audits, flows, income
+from ledgerloom.operators import audits, flows, income, reconcile
 from ledgerloom.operators.personas import persona_violations
 from ledgerloom.plans import generation
 from ledgerloom.sources.tables import Tables
@@ -275,6 +275,7 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
         assert {path.stem for path in Path(folder).iterdir()} == {row["user_id"] for row in summary}
     assert persona_violations(personas).count() == audits.ledger_violations(ledger).count() == 0
     assert ledger.select("txn_id").distinct().count() == sum(row["txns"] for row in summary)
+    assert set(tuples(reconcile.find_declared_events(personas, ledger), "status")) == {("found",)}
 
     # The follow-up rule also counts the everyday spending that happens to come after a suspicious credit.
     scorecard = audits.rule_scorecard(ledger, personas).drop("user_id", "followups_ok", "failed_rules")
