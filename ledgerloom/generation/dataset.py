@@ -15,7 +15,7 @@ from ledgerloom.generation.ledgers import feed_channel, generate_ledgers
 from ledgerloom.generation.noise import add_noise
 from ledgerloom.generation.personas import SAMPLE_EVENTS
 from ledgerloom.operators.ids import with_fresh_ids
-from ledgerloom.schemas import TRANSACTION
+from ledgerloom.schemas import MONEY, TRANSACTION
 from ledgerloom.session import materialize
 
 # All that the statement of an `unverifiable` persona says about who paid them.
@@ -41,7 +41,16 @@ def synthetic_ledger(
     followups = with_fresh_ids(injections.followup_rows(planted, seed), ("credit_txn_id", "seq"), taken=planted)
 
     whole = injections.extend(ordinary, union_by_name([planted, materialize(followups, "followups")]))
-    return calibrate(whole, personas, seed, period).withColumn("amount", F.col("new_amount")).drop("new_amount")
+    in_notes = F.least(F.round("new_amount", -1), F.lit(-10)).cast(MONEY)
+    amount = F.when(terms.has_source("atm") & F.isnull("risk_flag"), in_notes).otherwise(F.col("new_amount"))
+    return calibrate(whole, personas, seed, period).withColumn("amount", amount).drop("new_amount")
+
+
+def opening_balances(personas: DataFrame, seed: int) -> DataFrame:
+    """Each account starts with between a small overdraft and a month's income."""
+    months_in_hand = Draws(seed, "user_id").uniform("opening", -0.1, 1.0)
+    balance = F.col("income_streams.average_monthly_income_in_gbp") * months_in_hand
+    return personas.select("user_id", balance.cast(MONEY).alias("balance"))
 
 
 def citing_ledger(personas: DataFrame, ledger: DataFrame, seed: int) -> DataFrame:

@@ -83,7 +83,8 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
 
 def _as_transactions(payments: DataFrame, seed: int, period: Period) -> DataFrame:
     earned, by_card = terms.has_source(*terms.EARNED_SOURCES), terms.has_source("pos")
-    code = F.concat(F.lit("REF:"), Draws(seed, "user_id", "series_no").integer("code", 1000, 9999).cast("string"))
+    first_code = Draws(seed, "user_id", "series_no").integer("code", 1000, 9000)
+    code = F.concat(F.lit("REF:"), (first_code + F.col("turn")).cast("string"))
     fields = {
         "amount": from_pence(F.when(earned, F.col("pence")).otherwise(-F.col("pence"))),
         "transaction_type": F.when(earned, "CREDIT").otherwise("DEBIT"),

@@ -50,19 +50,23 @@ def income_alignment(
     )
 
 
-def missing_ledgers(personas: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The users who have a persona or a ledger, but not both."""
+def rows_per_user(personas: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every user of either table, with their `persona_rows` and `ledger_rows`."""
     return (
         personas.select("user_id", F.lit(True).alias("is_persona"))
         .unionByName(ledger.select("user_id", F.lit(False).alias("is_persona")))
         .groupBy("user_id")
         .agg(F.count_if("is_persona").alias("persona_rows"), F.count_if(~F.col("is_persona")).alias("ledger_rows"))
-        .where(F.least("persona_rows", "ledger_rows") == 0)
-        .withColumn("problem", F.when(F.col("ledger_rows") == 0, "no_ledger").otherwise("no_persona"))
-        .select("user_id", "problem", "persona_rows", "ledger_rows")
     )
 
 
+def missing_ledgers(personas: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The users who have a persona or a ledger, but not both."""
+    problem = first_label({"no_ledger": F.col("ledger_rows") == 0, "no_persona": F.col("persona_rows") == 0})
+    users = rows_per_user(personas, ledger).select("user_id", problem.alias("problem"), "persona_rows", "ledger_rows")
+    return users.where(F.col("problem").isNotNull())
+
+
 def find_declared_events(personas: DataFrame, ledger: DataFrame, max_days: int = 3) -> DataFrame:
     """For each declared income event, the booking of its amount that lies nearest to its date."""
     declared = current_personas(personas, F.col("income_streams.income_events_last_6_months").alias("events"))

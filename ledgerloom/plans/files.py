@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import union_by_name
-from ledgerloom.operators import labels
+from ledgerloom.operators import labels, reconcile
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import STATEMENT_COLUMNS
 from ledgerloom.session import materialize
@@ -18,7 +18,7 @@ from ledgerloom.sources import csv_reader
 from ledgerloom.sources.ledger_csv import inspect_ledger_files, statement_records
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages import statements
-from ledgerloom.stages.loading import LedgerLoader
+from ledgerloom.stages.loading import LedgerLoader, import_ledger, import_personas
 from ledgerloom.stages.output import Output
 from ledgerloom.stages.personas import load_persona_files
 
@@ -80,6 +80,20 @@ def export_user_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
+def import_dataset(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Turn a data set's CSV files into `personas` and `ledger` tables, and count what each user has in them.
+
+    `files_dir` is the data set's top folder. The other jobs can then run on `<out_dir>/tables`. Unlike
+    `load_ledger_files`, this keeps records with faulty values, as nulls, for the audits to find.
+    """
+    output = Output.at(spark, out_dir)
+    personas = import_personas(_persona_files(spark, tables_dir, files_dir), output)
+    ledger = import_ledger(_ledger_files(spark, tables_dir, files_dir and Output(files_dir).ledgers), output)
+    return reconcile.rows_per_user(personas, ledger)
+
+
 def label_statement_files(spark: SparkSession, tables_dir: str, files_dir: str | None = None) -> DataFrame:
     """Label the records of statement files by rule, as a lender would on receiving them."""
     tables, key = Tables(spark, tables_dir), ("file_name", "record_no")

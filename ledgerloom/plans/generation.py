@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.generation import injections, ledgers, noise, personas
 from ledgerloom.generation.calibration import calibrate
-from ledgerloom.generation.dataset import citing_ledger, synthetic_ledger
+from ledgerloom.generation.dataset import citing_ledger, opening_balances, synthetic_ledger
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.operators.spending import spend_ratio
 from ledgerloom.session import materialize
@@ -89,7 +89,10 @@ def generate_dataset(
     period: Period = DEFAULT_PERIOD,
     num_users: int | None = None,
 ) -> DataFrame:
-    """Generate and write a whole data set, by default as large as the stored one, and summarise it per user."""
+    """Generate and write a whole data set, by default as large as the stored one, and summarise it per user.
+
+    Beside the CSV files, `<out_dir>/tables` is a folder of tables on which the ledger and persona jobs can run.
+    """
     tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
     if num_users is None:
         num_users = tables.read("personas").select("user_id").distinct().count()
@@ -99,6 +102,8 @@ def generate_dataset(
     drafts = materialize(generated.drop("run_id"), "personas")
     ledger = save(synthetic_ledger(drafts, directory, seed, period), output.table("ledger"))
     people = save(citing_ledger(drafts, ledger, seed), output.table("personas"))
+    save(opening_balances(people, seed), output.table("opening_balances"))
+    save(directory, output.table("counterparties"))
     write_personas(people, output, ["persona_no"])
     write_holders(people, output)
     export_ledger(ledger, output)

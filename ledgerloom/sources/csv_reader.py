@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import csv_text
 from ledgerloom.functions.columns import compute_once, first_label, null_if_empty
 from ledgerloom.sources.csv_writer import CONTINUATION
-from ledgerloom.sources.locations import open_location, qualified
+from ledgerloom.sources.locations import exists, open_location, qualified
 from ledgerloom.sources.tables import NEVER_TOO_OLD
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,8 +24,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     As in all of Spark's file sources, files of no bytes and names that start with `.` or `_` are not listed.
     """
-    filesystem, path = open_location(qualified(spark, folder))
-    return _load(spark, [] if filesystem.get_file_info(path).type == arrow_fs.FileType.NotFound else [folder])
+    return _load(spark, [folder] if exists(spark, folder) else [])
 
 
 def read_file(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,20 +1,38 @@
-"""Reaching the same storage location from Spark and from Python tasks."""
+"""Looking at storage as Spark sees it, and reaching the same locations from Python tasks."""
 
 from __future__ import annotations
 
 import re
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _in_hadoop(spark, path)
+    return filesystem.exists(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under the folder that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    filesystem, location = _in_hadoop(spark, f"{literal}/{pattern}")
+    return [entry.getPath().toString() for entry in filesystem.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute location that Spark means by `path`, with its scheme."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    filesystem, location = _in_hadoop(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
 def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system of a `qualified` location, and the path within it."""
     return arrow_fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
+
+
+def _in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.schemas import TABLES, table_schema
 from ledgerloom.session import TUNING_SETTINGS, prefer
+from ledgerloom.sources.locations import exists
+from ledgerloom.sources.versioned import VersionedTable
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 NEVER_TOO_OLD = "36500d"
@@ -27,12 +28,14 @@ class Tables:
             prefer(self.spark, key, value)
 
     def read(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingInputError(f"There is no {name} table in {self.folder}.") from error
-            raise
+        """`<name>.parquet` or, failing that, the versioned table `<name>`, so one job's output can feed the next."""
+        schema = table_schema(TABLES[name])
+        if exists(self.spark, plain := f"{self.folder}/{name}.parquet"):
+            return self.spark.read.schema(schema).parquet(plain)
+        written = VersionedTable(self.spark, f"{self.folder}/{name}", schema)
+        if not written.exists():
+            raise MissingInputError(f"There is no {name} table in {self.folder}.")
+        return written.current("user_id") if name == "ledger" else written.read()
 
     def stream(self, name: str, max_files_per_batch: int = 1_000) -> DataFrame:
         """Read a table as a feed to which files are added."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.skew import lookup
+from ledgerloom.sources.locations import matching
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +94,9 @@ class VersionedTable:
         return int(versions[-1].partition(".")[0]) if versions else -1
 
     def _live_versions(self) -> list[str]:
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path}/version=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        attempts = sorted(marker.getPath().getParent().getName().removeprefix("version=") for marker in found)
+        markers = matching(self.spark, self.path, "version=*/_SUCCESS")
+        attempts = sorted(marker.split("/")[-2].removeprefix("version=") for marker in markers)
+        # One attempt counts per number: a compaction if there is one, as "full" sorts after "delta".
         complete = list({attempt.partition(".")[0]: attempt for attempt in attempts}.values())
         start = max((index for index, version in enumerate(complete) if ".full." in version), default=0)
         return complete[start:]

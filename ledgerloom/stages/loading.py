@@ -1,4 +1,4 @@
-"""Compacting a folder of small per-user CSV files into one typed table, partitioned by month."""
+"""Compacting folders of small CSV files into typed tables."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import first_label
 from ledgerloom.functions.dates import utc_month
+from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TRANSACTION, table_schema
-from ledgerloom.session import cached
+from ledgerloom.session import cached, materialize
 from ledgerloom.sources import csv_reader
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, inspect_ledger_files, with_types
-from ledgerloom.sources.versioned import VersionedTable, report
+from ledgerloom.sources.versioned import VersionedTable, report, save
 from ledgerloom.stages.output import Output
+from ledgerloom.stages.personas import load_persona_files
 
 _RECORD = {"load_id": "string", "file_name": "string", "record_no": "bigint", "user_id": "string", **TRANSACTION}
 _SHAPES = {
@@ -49,8 +51,7 @@ class LedgerLoader:
         faults = {"no_user": "user_id", "bad_timestamp": "timestamp", "bad_amount": "amount"}
         outcome = first_label({fault: F.isnull(column) for fault, column in faults.items()}, default="loaded")
         with cached(inspect_ledger_files(fresh)) as inspected:
-            skipped = csv_reader.skipped_files(inspected, "file_name")
-            report(skipped, self.output.report("skipped_ledger_files"), "files were skipped")
+            _report_skipped(inspected, self.output)
             cells = csv_reader.read_records(inspected, "file_name", LEDGER_COLUMNS)
             typed = with_types(cells.withColumn("cells", F.struct(*LEDGER_COLUMNS)))
             with cached(typed.withColumns({"outcome": outcome, "load_id": load_id})) as records:
@@ -77,3 +78,30 @@ class LedgerLoader:
     def _committed(self, name: str) -> DataFrame:
         loads = self._table("loaded_files").current("file_name").select("file_name", "load_id")
         return self._table(name).read().join(loads, loads.columns, "left_semi").drop("load_id")
+
+
+def import_ledger(files: DataFrame, output: Output) -> DataFrame:
+    """Store every record that names a user as a row of the `ledger` table. Files and records left out are reported."""
+    with cached(inspect_ledger_files(files)) as inspected:
+        _report_skipped(inspected, output)
+        records = materialize(with_types(csv_reader.read_records(inspected, "file_name", LEDGER_COLUMNS)), "records")
+    owned = _owned(records, output.report("ownerless_transactions"))
+    return save(with_fresh_ids(owned, ("file_name", "record_no")), output.table("ledger"))
+
+
+def import_personas(files: DataFrame, output: Output) -> DataFrame:
+    """Store every record that names a user as a row of the `personas` table, numbered by path and position."""
+    records = materialize(load_persona_files(files, "file_path", output), "personas")
+    owned = _owned(records, output.report("ownerless_personas"))
+    numbered = owned.orderBy("file_path", "record_no").withColumn("persona_no", F.monotonically_increasing_id())
+    return save(numbered, output.table("personas"))
+
+
+def _owned(records: DataFrame, report_path: str) -> DataFrame:
+    report(records.where(F.isnull("user_id")), report_path, "records name no user")
+    return records.where(F.isnotnull("user_id"))
+
+
+def _report_skipped(inspected: DataFrame, output: Output) -> None:
+    skipped = csv_reader.skipped_files(inspected, "file_name")
+    report(skipped, output.report("skipped_ledger_files"), "files were skipped")

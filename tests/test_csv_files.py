@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import MissingInputError
-from ledgerloom.plans import files
+from ledgerloom.plans import files, quality
 from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
 from ledgerloom.sources import csv_reader, csv_writer
 from ledgerloom.sources.ledger_csv import inspect_ledger_files
@@ -20,6 +20,7 @@ from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages import personas, statements
 from ledgerloom.stages.loading import LedgerLoader
+from ledgerloom.stages.output import Output
 from tests.support import assert_same_rows, frame, money, read_csv, read_table, rows_of, tuples, txn
 
 HEADER = ",".join(STATEMENT_COLUMNS)
@@ -151,6 +152,15 @@ def test_personas_survive_the_csv_round_trip_exactly(spark, tables_dir, output):
     assert after == before
 
 
+def test_an_exported_data_set_can_be_imported_and_audited_with_the_same_result(spark, tables_dir, output, tmp_path):
+    exported = Output(str(tmp_path / "exported"))
+    personas.write_personas(Tables(spark, tables_dir).read("personas"), exported, ["persona_no"])
+    files.export_user_ledgers(spark, tables_dir, exported.folder)
+    files.import_dataset(spark, "unused", output.folder, files_dir=exported.folder)
+    for audit in (quality.income_alignment, quality.missing_ledgers, quality.verify_employers):
+        assert tuples(audit(spark, f"{output.folder}/tables")) == tuples(audit(spark, tables_dir))
+
+
 def test_persona_files_decode_as_python_would(spark, tables_dir):
     expected = [row for file in read_table(tables_dir, "persona_files") for row in _decode_in_python(file)]
     assert_same_rows(tuples(files.read_persona_files(spark, tables_dir)), expected)

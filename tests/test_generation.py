@@ -22,6 +22,7 @@ from ledgerloom.generation.personas import generate_personas
 from ledgerloom.operators import audits, flows, income, reconcile
 from ledgerloom.operators.personas import persona_violations
 from ledgerloom.plans import generation
+from ledgerloom.plans.income import overdraft_breaches
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.personas import read_personas
@@ -276,6 +277,7 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
     assert persona_violations(personas).count() == audits.ledger_violations(ledger).count() == 0
     assert ledger.select("txn_id").distinct().count() == sum(row["txns"] for row in summary)
     assert set(tuples(reconcile.find_declared_events(personas, ledger), "status")) == {("found",)}
+    assert overdraft_breaches(spark, f"{output.folder}/tables").count() == ledger.count()
 
     # The follow-up rule also counts the everyday spending that happens to come after a suspicious credit.
     scorecard = audits.rule_scorecard(ledger, personas).drop("user_id", "followups_ok", "failed_rules")
