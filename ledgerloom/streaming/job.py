@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ from ledgerloom.stages.output import Output
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Streams start one at a time, so that none sees the defaults of another being withdrawn.
+_STARTING = threading.Lock()
+
 
 class FeedJob(ABC):
     """A stream whose checkpoint and tables lie in `output`. Starting it again resumes where it stopped.
@@ -40,7 +44,7 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writer = self.writer(feed).option("checkpointLocation", f"{self.output.folder}/checkpoints/{self.name}")
-        with _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.operators.nearest import MAX_COMPARISONS_SETTING
 from ledgerloom.session import start_session
-from ledgerloom.skew import MAX_GROUP_ROWS_SETTING
 from ledgerloom.stages.output import Output
 from tests.awkward import awkward_tables
-from tests.support import with_settings, write_table
+from tests.support import LOW_LIMITS, with_settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
-        # Thousands of short queries finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
@@ -42,8 +38,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def everything_is_hot(spark):
-    """Limits so low that even small inputs take the routes meant for oversized groups."""
-    with with_settings(spark, {MAX_GROUP_ROWS_SETTING: "3", MAX_COMPARISONS_SETTING: "1"}):
+    with with_settings(spark, LOW_LIMITS):
         yield
 
 

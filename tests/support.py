@@ -13,8 +13,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.nearest import MAX_COMPARISONS_SETTING
 from ledgerloom.plans import sql
 from ledgerloom.schemas import TABLES, table_schema
+from ledgerloom.skew import MAX_GROUP_ROWS_SETTING
+
+# So low that even small inputs take the routes meant for oversized groups.
+LOW_LIMITS = {MAX_GROUP_ROWS_SETTING: "3", MAX_COMPARISONS_SETTING: "1"}
 
 
 def at(text):

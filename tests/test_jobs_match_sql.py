@@ -1,50 +1,65 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.plans import sql
-from tests.support import assert_matches_statement
+from tests.support import LOW_LIMITS, assert_matches_statement
 
 STATED = sorted(jobs().keys() & sql.names())
 
+# These have a second route for oversized groups, which the case `split` forces on the awkward tables.
+SPLITTING = (
+    "build_personas",
+    "export_user_ledgers",
+    "flag_risks",
+    "income_sources",
+    "income_spikes",
+    "inflow_followups",
+    "match_refunds",
+    "merchant_code_conflicts",
+    "non_employer_salaries",
+    "overdraft_breaches",
+    "payer_spelling_clusters",
+    "peer_risk_distance",
+    "repeated_personas",
+    "replace_user_ledgers",
+    "resume_ledger_build",
+    "reuse_cached_replies",
+    "round_trips",
+    "stream_rapid_outflow_alerts",
+    "suspicious_payer_rings",
+    "trace_suspicious_funds",
+    "tuition_cap",
+    "validate_personas",
+    "verify_employers",
+)
+CASES = [(name, case) for case in ("sample", "awkward") for name in STATED] + [(name, "split") for name in SPLITTING]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """Starts the selected comparisons side by side, since on tables this small each leaves most cores idle."""
+    splitting = spark.newSession()
+    for key, value in LOW_LIMITS.items():
+        splitting.conf.set(key, value)
+
+    def compare(name, case):
+        folder = str(data_dir / "sf0.01") if case == "sample" else awkward_dir
+        assert_matches_statement(jobs()[name](splitting if case == "split" else spark, folder), name, folder)
+
+    selected = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {(params["name"], params["case"]): pool.submit(compare, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
+
 
 def test_every_statement_belongs_to_a_job():
     assert {name for name in sql.names() if not name.startswith("_")} <= jobs().keys()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, tables_dir, name):
-    assert_matches_statement(jobs()[name](spark, tables_dir), name, tables_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "build_personas",
-        "export_user_ledgers",
-        "flag_risks",
-        "income_sources",
-        "income_spikes",
-        "inflow_followups",
-        "match_refunds",
-        "merchant_code_conflicts",
-        "non_employer_salaries",
-        "overdraft_breaches",
-        "payer_spelling_clusters",
-        "peer_risk_distance",
-        "repeated_personas",
-        "replace_user_ledgers",
-        "resume_ledger_build",
-        "reuse_cached_replies",
-        "round_trips",
-        "stream_rapid_outflow_alerts",
-        "suspicious_payer_rings",
-        "trace_suspicious_funds",
-        "tuition_cap",
-        "validate_personas",
-        "verify_employers",
-    ],
-)
-def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, everything_is_hot, name):
-    assert_matches_statement(jobs()[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize(("name", "case"), CASES)
+def test_job_matches_its_statement(comparisons, name, case):
+    comparisons[name, case].result()
