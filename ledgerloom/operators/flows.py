@@ -40,37 +40,21 @@ def round_trips(
         .groupBy("user_id", "currency", "amount", F.unix_micros("timestamp").alias("micros"))
         .agg(F.min("txn_id").alias("txn_id")),
         "transfers",
-    ).withColumn("leg", F.struct(F.bitwise_not("txn_id").alias("tie"), "txn_id", "user_id", "amount", "micros"))
-
-    # Every leg looks for the other side: a debit back in time, and a credit forward, that is, back in negated time.
-    credit, micros, pence = terms.is_credit(), F.col("micros"), to_pence(terms.size())
-    least, most = 100 - tolerance_percent, 100 + tolerance_percent
-    probes = legs.withColumns(
-        {
-            "probe": F.col("leg"),
-            "finds_credit": ~credit,
-            "at": F.when(credit, -micros).otherwise(micros) - 1,
-            "low": F.when(credit, _scaled_up(pence, least, 100)).otherwise(_scaled_up(pence, 100, most)),
-            "high": F.when(credit, _scaled_down(pence, most, 100)).otherwise(_scaled_down(pence, 100, least)),
-        }
-    )
-    targets = legs.withColumns(
-        {"target": F.col("leg"), "finds_credit": credit, "at": F.when(credit, micros).otherwise(-micros), "size": pence}
     )
-    nearest = latest_in_band(probes, targets, ["user_id", "currency", "finds_credit"], max_hours * MICROS_PER_HOUR - 1)
-
     probe, target = F.col("probe"), F.col("target")
     return (
-        nearest.groupBy(
+        _nearest_opposite_legs(legs, max_hours, tolerance_percent)
+        .groupBy(
+            "user_id",
             F.when(probe["amount"] > 0, probe).otherwise(target).alias("credit"),
             F.when(probe["amount"] > 0, target).otherwise(probe).alias("debit"),
         )
         .agg(F.count("*").alias("directions"))
         .where(F.col("directions") == 2)
         .select(
-            F.col("credit.txn_id").alias("credit_txn_id"),
-            F.col("debit.txn_id").alias("debit_txn_id"),
-            "credit.user_id",
+            F.bitwise_not("credit.inverted_id").alias("credit_txn_id"),
+            F.bitwise_not("debit.inverted_id").alias("debit_txn_id"),
+            "user_id",
             F.col("credit.amount").alias("amount_in"),
             F.abs("debit.amount").alias("amount_out"),
             whole_quotient(F.col("debit.micros") - F.col("credit.micros"), MICROS_PER_SECOND).alias("gap_seconds"),
@@ -78,6 +62,29 @@ def round_trips(
     )
 
 
+def _nearest_opposite_legs(legs: DataFrame, max_hours: int, tolerance_percent: int) -> DataFrame:
+    """Every leg looks for the other side: a debit back in time, and a credit forward, which is back in negated time.
+
+    The join prefers the greatest target on a tie, so ids are inverted.
+    """
+    leg = F.struct(F.bitwise_not("txn_id").alias("inverted_id"), "amount", "micros")
+    credit, micros, pence = terms.is_credit(), F.col("micros"), to_pence(terms.size())
+    least, most = 100 - tolerance_percent, 100 + tolerance_percent
+    probes = legs.withColumns(
+        {
+            "probe": leg,
+            "finds_credit": ~credit,
+            "at": F.when(credit, -micros).otherwise(micros) - 1,
+            "low": F.when(credit, _scaled_up(pence, least, 100)).otherwise(_scaled_up(pence, 100, most)),
+            "high": F.when(credit, _scaled_down(pence, most, 100)).otherwise(_scaled_down(pence, 100, least)),
+        }
+    )
+    targets = legs.withColumns(
+        {"target": leg, "finds_credit": credit, "at": F.when(credit, micros).otherwise(-micros), "size": pence}
+    )
+    return latest_in_band(probes, targets, ["user_id", "currency", "finds_credit"], max_hours * MICROS_PER_HOUR - 1)
+
+
 def _scaled_down(pence: Column, numerator: int, denominator: int) -> Column:
     return whole_quotient(pence.cast("decimal(20,0)") * numerator, denominator)
 

@@ -27,7 +27,7 @@ _BRANCHING = 1 << _LEVEL_BITS
 
 
 def latest_in_band(probes: DataFrame, targets: DataFrame, keys: Sequence[str], look_back: int) -> DataFrame:
-    """Pairs of `probe` and `target`, one for each probe that finds any.
+    """Rows of the keys, `probe` and `target`, one for each probe that finds any.
 
     Args:
         probes: the keys, a unique `probe`, and the whole numbers `at`, `low` and `high`.
@@ -53,7 +53,7 @@ def latest_in_band(probes: DataFrame, targets: DataFrame, keys: Sequence[str], l
         candidates = _by_comparison(*sparse, block_keys).unionByName(_by_cells(*dense, block_keys))
     return (
         candidates.where(F.col("found.at").between(F.col("at") - look_back, F.col("at")))
-        .groupBy("probe")
+        .groupBy("probe", *keys)
         .agg(F.max("found")["target"].alias("target"))
     )
 
@@ -79,7 +79,7 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, block_keys: list[str]
 
 def _by_comparison(probes: DataFrame, targets: DataFrame, block_keys: list[str]) -> DataFrame:
     pairs = probes.join(targets, block_keys).where(F.col("size").between(F.col("low"), F.col("high")))
-    return pairs.select("probe", "at", "found")
+    return pairs.select(*block_keys, "probe", "at", "found")
 
 
 def _by_cells(probes: DataFrame, targets: DataFrame, block_keys: list[str]) -> DataFrame:
@@ -98,7 +98,7 @@ def _by_cells(probes: DataFrame, targets: DataFrame, block_keys: list[str]) -> D
     # Targets have no probe, so they sort ahead of probes at the same time.
     timeline = Groups.of(union_by_name([asked, filed]), *block_keys, "level", "cell")
     carried = timeline.running(("at", "probe", "filed"), maxima={"found": F.col("filed")}).rows
-    return carried.where(F.col("probe").isNotNull()).select("probe", "at", "found")
+    return carried.where(F.col("probe").isNotNull()).select(*block_keys, "probe", "at", "found")
 
 
 def _cell_of(size: Column) -> Column:

@@ -124,7 +124,8 @@ class Groups:
             ranges = self._cut_into_ranges(rows, order)
             carry = (fold(fold(value)).over(_earlier_ranges()).alias(name) for name, (fold, value) in measures.items())
             carried = ranges.groupBy(*_RANGE_KEY).agg(F.struct(*carry).alias("_carry"))
-            local = within(ranges, *_RANGE_KEY).join(_settled(carried), list(_RANGE_KEY))
+            task_per_range = ranges.repartitionById(_range_count(rows), "_range")
+            local = within(task_per_range, *_RANGE_KEY).join(_settled(carried), list(_RANGE_KEY))
             whole = {name: F.greatest(name, F.col("_carry")[name]) for name in maxima or {}}
             for name in sums or {}:
                 own, before = F.col(name), F.col("_carry")[name]
@@ -156,12 +157,16 @@ class Groups:
     def _cut_into_ranges(self, rows: DataFrame, order: Order) -> DataFrame:
         """Add each row's `_range` and its `_place`, which counts up by one within a range."""
         sort_key = (*self.keys, *order)
-        ranged = rows.repartitionByRange(2 * task_count(rows.sparkSession), *sort_key).sortWithinPartitions(*sort_key)
+        ranged = rows.repartitionByRange(_range_count(rows), *sort_key).sortWithinPartitions(*sort_key)
         placed = ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Spark draws new range bounds on each evaluation, so the assignment is written down before it is used twice.
         return self._tagged(materialize(placed, "ranges"))
 
 
+def _range_count(rows: DataFrame) -> int:
+    return max(task_count(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _earlier_ranges() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 

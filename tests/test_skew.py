@@ -39,13 +39,12 @@ def test_running_values_of_split_groups_equal_a_plain_loop(skewed, inclusive):
     assert result.count() == len(rows)
 
 
-def test_a_hot_group_is_shared_between_tasks(spark):
+def test_a_hot_group_is_shared_evenly_between_tasks(spark):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
-    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = Groups.of(rows, "key", limit=1_000).numbered(["id"], "number").rows
-        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id") + 1))
-        sizes = [size for _, size in tuples(per_task)]
-    assert sum(sizes) == 20_000 and max(sizes) < 14_000
+    counted = Groups.of(rows, "key", limit=1_000).running(["id"], sums={"number": F.lit(1)}).rows
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id") + 1))
+    sizes = [size for _, size in tuples(per_task)]
+    assert sum(sizes) == 20_000 and max(sizes) < 7_000
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -91,7 +90,7 @@ def test_latest_in_band_equals_comparing_all_pairs(spark, either_route, largest)
         if p["key"] == t["key"] and p["at"] - 9 <= t["at"] <= p["at"] and p["low"] <= t["size"] <= p["high"]:
             expected[p["probe"]] = t["target"]
     frames = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (probes, targets))
-    assert dict(tuples(latest_in_band(*frames, ["key"], look_back=9))) == expected
+    assert dict(tuples(latest_in_band(*frames, ["key"], look_back=9), "probe", "target")) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle_spread_over_many_tasks(spark):
