@@ -22,7 +22,7 @@ from ledgerloom.stages.models import LiveModel, run_as_row
 from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import RunSettings
 
-_JOB_OPTIONS = ("files_dir", "period", "seed", "stage", "num_users")
+_JOB_OPTIONS = ("files_dir", "model_dir", "period", "seed", "stage", "num_users")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--tables", default=".", help="folder of input tables (default: the working folder)")
     run.add_argument("--files-dir", help="folder of CSV files, for the jobs that read files")
+    run.add_argument("--model-dir", help="a saved model to score with, for the jobs that would train one")
     run.add_argument("--out", help="folder for the result and for all that the job writes")
     run.add_argument("--period", type=_period, help="first month and number of months, such as 2025-01+6")
     run.add_argument("--seed", type=int)

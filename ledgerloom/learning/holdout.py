@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Scores are cut off here, which hides the last bits that vary with the order in which Spark adds up gradients.
+SCORE_DECIMALS = 6
+
 _SCORE_BINS = 10_000
 
 

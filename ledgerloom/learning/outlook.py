@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import terms
 from ledgerloom.functions.dates import Period, is_before, utc_day
 from ledgerloom.functions.money import ratio, total
-from ledgerloom.learning import classifier
+from ledgerloom.learning.holdout import SCORE_DECIMALS
+from ledgerloom.learning.regression import RegressionModel, with_prior
+
+_RECENT_DAYS = 30
+
+# Balances matter most near zero, so beyond about this many pounds they count on a log scale.
+_BALANCE_SCALE = 250
+
+# A month's income is learned only up to this multiple of the usual, so that a few windfalls do not tilt the fit.
+_WINDFALL = 2.5
 
 
 def distress_features(ledger: DataFrame, opening: DataFrame, horizon: Period) -> DataFrame:
@@ -28,65 +37,61 @@ def distress_features(ledger: DataFrame, opening: DataFrame, horizon: Period) ->
         F.count_if(past & terms.has_flag("gambling")).alias("bets"),
         F.count_if(horizon.contains() & distress).alias("later_fees"),
     )
-    days_ago = F.datediff(F.lit(horizon.first_day), "day")
+    recent = F.datediff(F.lit(horizon.first_day), "day") <= _RECENT_DAYS
     users = (
         daily.withColumn("change", F.sum("net").over(Window.partitionBy("user_id").orderBy("day")))
         .groupBy("user_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("net", "inflow", "fees", "bets")),
             F.min("change").alias("lowest"),
-            F.min(F.when(days_ago <= 30, F.col("change"))).alias("recent_lowest"),
-            F.sum(F.when(days_ago <= 30, F.col("fees"))).alias("recent_fees"),
+            F.min(F.when(recent, F.col("change"))).alias("recent_lowest"),
+            F.sum(F.when(recent, F.col("fees"))).alias("recent_fees"),
             (F.sum("later_fees") > 0).alias("target"),
         )
         .join(opening, "user_id", "left")
     )
-    levels = (F.coalesce("balance", F.lit(0)) + F.coalesce(name, "net") for name in ("net", "lowest", "recent_lowest"))
-    signals = _signals(
-        *(F.signum(level) * F.log1p(F.abs(level) / 250) for level in levels),
-        *(F.log1p(name) for name in ("fees", "recent_fees", "bets")),
-        F.tanh(ratio("net", "inflow")),
-    )
-    return users.select("user_id", "target", signals)
 
+    def balance_after(change: str) -> Column:
+        level = F.coalesce("balance", F.lit(0)) + F.coalesce(change, "net")
+        return F.signum(level) * F.log1p(F.abs(level) / _BALANCE_SCALE)
 
-@dataclass(frozen=True)
-class DistressModel:
-    """The probability of an overdraft fee or a returned debit, from `distress_features`."""
+    signals = {
+        "balance": balance_after("net"),
+        "lowest_balance": balance_after("lowest"),
+        "recent_lowest_balance": balance_after("recent_lowest"),
+        "fees": F.log1p("fees"),
+        "recent_fees": F.log1p("recent_fees"),
+        "bets": F.log1p("bets"),
+        "saving_rate": F.tanh(ratio("net", "inflow")),
+    }
+    return users.select("user_id", "target", _as_struct(signals))
 
-    regression: LogisticRegressionModel
+
+class DistressModel(RegressionModel):
+    """The probability of an overdraft fee or a returned debit, from `distress_features`."""
 
     @classmethod
     def fit(cls, users: DataFrame) -> DistressModel:
-        examples = users.select("signals", F.col("target").cast("bigint").alias("label"), F.lit(1.0).alias("weight"))
-        examples = classifier.with_prior(examples, 2, signals=F.lit([0.0] * 7))
-        return cls(classifier.fit(_vectorised(examples), penalty=0.02, iterations=15, standardize=True))
+        estimator = LogisticRegression(weightCol="weight", regParam=0.02, maxIter=15, tol=1e-4)
+        return cls(estimator.fit(_examples(users, F.col("target"), labels=2)))
 
     def score(self, users: DataFrame) -> DataFrame:
-        scored = classifier.with_chances(self.regression, _vectorised(users))
-        return scored.withColumn("score", classifier.reported(F.get("chances", 1))).drop("chances")
-
-    def save(self, path: str) -> None:
-        self.regression.save(path)
-
-    @classmethod
-    def load(cls, path: str) -> DistressModel:
-        return cls(LogisticRegressionModel.load(path))
+        score = F.round(F.get(vector_to_array(F.col("probability")), 1), SCORE_DECIMALS)
+        return self.regression.transform(_with_features(users)).select(*users.columns, score.alias("score"))
 
 
 def forecast_features(ledger: DataFrame, month: date, history_months: int = 5) -> DataFrame:
-    """Per user, the `income` of `month`, that of the month before, and `signals` from the months before it.
+    """Per user, the `income` of `month`, the `previous_income`, and `signals` from the months before.
 
     Signals are multiples of the user's mean monthly income, the `level`, so large and small earners teach one model.
     """
     target = Period(month, 1)
     history = Period(target.month_start(-history_months), history_months)
     monthly = (total("amount", terms.is_income(Period(start, 1))) for start in history.month_starts)
+    earned, days_ago = terms.is_income(history), F.datediff(F.lit(month), utc_day())
 
-    # Weekly and fortnightly pay falls into the month more often if it is due on one of the days after its 28th.
-    days_ago = F.datediff(F.lit(month), utc_day())
+    # Weekly and fortnightly pay comes once more in the month if it falls due on one of the days after the 28th.
     gets_extra_pay_day = F.pmod(-days_ago, 14) < target.days - 28
-    earned = terms.is_income(history)
     users = ledger.groupBy("user_id").agg(
         total("amount", terms.is_income(target)).alias("income"),
         F.array(*monthly).alias("months"),
@@ -95,43 +100,45 @@ def forecast_features(ledger: DataFrame, month: date, history_months: int = 5) -
         total("amount", earned & (days_ago <= 14)).alias("last_fortnight"),
         F.min(F.when(earned, days_ago)).alias("quiet_days"),
     )
-    previous, median = F.element_at("months", -1), F.get(F.sort_array("months"), history_months // 2)
-    amounts = (previous, median, F.array_min("months"), F.array_max("months"), "on_extra_days", "last_fortnight")
-    signals = _signals(*(ratio(amount, "level") for amount in amounts), F.tanh(F.col("quiet_days") / 60))
-    return users.select("user_id", "income", previous.alias("previous_income"), "level", signals)
+    previous = F.element_at("months", -1)
+    signals = {
+        "previous_month": ratio(previous, "level"),
+        "median_month": ratio(F.get(F.sort_array("months"), history_months // 2), "level"),
+        "worst_month": ratio(F.array_min("months"), "level"),
+        "best_month": ratio(F.array_max("months"), "level"),
+        "on_extra_days": ratio("on_extra_days", "level"),
+        "last_fortnight": ratio("last_fortnight", "level"),
+        "silence": F.tanh(F.col("quiet_days") / (2 * _RECENT_DAYS)),
+    }
+    return users.select("user_id", "income", previous.alias("previous_income"), "level", _as_struct(signals))
 
 
-@dataclass(frozen=True)
-class IncomeForecaster:
-    """Next month's income, from `forecast_features`."""
+class IncomeForecaster(RegressionModel):
+    """Next month's income, from `forecast_features`. Fitting solves the normal equations in one pass."""
 
-    regression: LinearRegressionModel
+    kind = LinearRegressionModel
 
     @classmethod
     def fit(cls, users: DataFrame) -> IncomeForecaster:
-        """Solve the normal equations in one pass. Windfalls are clipped so that a few do not tilt the fit."""
-        multiple = F.least(ratio("income", "level"), F.lit(2.5))
-        earners = users.where(F.col("level") > 0)
-        examples = earners.select("signals", multiple.alias("label"), F.lit(1.0).alias("weight"))
-        examples = classifier.with_prior(examples, 3, signals=F.lit([0.0] * 7))
-        return cls(LinearRegression(weightCol="weight", regParam=0.01, solver="normal").fit(_vectorised(examples)))
+        multiple = F.least(ratio("income", "level"), F.lit(_WINDFALL))
+        estimator = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+        return cls(estimator.fit(_examples(users.where(F.col("level") > 0), multiple, labels=3)))
 
     def predict(self, users: DataFrame) -> DataFrame:
         forecast = F.round(F.greatest(F.col("prediction"), F.lit(0.0)) * F.col("level"), 2)
-        predicted = self.regression.transform(_vectorised(users))
-        return predicted.withColumn("forecast", forecast).drop("features", "prediction")
+        return self.regression.transform(_with_features(users)).select(*users.columns, forecast.alias("forecast"))
 
-    def save(self, path: str) -> None:
-        self.regression.save(path)
 
-    @classmethod
-    def load(cls, path: str) -> IncomeForecaster:
-        return cls(LinearRegressionModel.load(path))
+def _as_struct(signals: Mapping[str, Column]) -> Column:
+    filled = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in signals.items())
+    return F.struct(*filled).alias("signals")
 
 
-def _signals(*values: Column) -> Column:
-    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("signals")
+def _examples(users: DataFrame, label: Column, labels: int) -> DataFrame:
+    flat = users.select("signals.*", label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    signals = F.struct(*users.schema["signals"].dataType.names)
+    return _with_features(with_prior(flat, labels).withColumn("signals", signals))
 
 
-def _vectorised(users: DataFrame) -> DataFrame:
-    return users.withColumn("features", array_to_vector("signals")).drop("signals")
+def _with_features(users: DataFrame) -> DataFrame:
+    return users.withColumn("features", array_to_vector(F.array("signals.*")))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +14,17 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import feed_text, terms
 from ledgerloom.functions.columns import constant
 from ledgerloom.functions.dates import second_of_day
-from ledgerloom.learning import classifier
+from ledgerloom.learning.holdout import SCORE_DECIMALS
+from ledgerloom.learning.regression import RegressionModel, with_prior
 from ledgerloom.schemas import SOURCE_TYPES, TEXT_LIST
 from ledgerloom.session import materialize
 
 # The model's size is fixed by the number of hash buckets, however many different words the data has.
 _BUCKETS = 1 << 14
 _STEM_LETTERS = 6
-_PENALTY = 2e-5
-_ITERATIONS = 20
 
 
-@dataclass(frozen=True)
-class _StatementModel:
-    regression: LogisticRegressionModel
-
-    def save(self, path: str) -> None:
-        self.regression.save(path)
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(LogisticRegressionModel.load(path))
-
+class _StatementModel(RegressionModel):
     @classmethod
     def _fit(cls, rows: DataFrame, label: Column, classes: int) -> Self:
         # Feed rows repeat heavily once codes are removed, so training runs on distinct examples with weights.
@@ -45,14 +33,14 @@ class _StatementModel:
             .groupBy("tokens", label.cast("bigint").alias("label"))
             .agg(F.count("*").alias("weight"))
         )
-        examples = materialize(classifier.with_prior(examples, classes, tokens=F.lit("")), "examples")
-        return cls(classifier.fit(_hashed(examples), _PENALTY, _ITERATIONS, standardize=False))
+        estimator = LogisticRegression(weightCol="weight", regParam=2e-5, maxIter=20, standardization=False, tol=1e-4)
+        return cls(estimator.fit(_hashed(materialize(with_prior(examples, classes), "examples"))))
 
     def _with_chances(self, rows: DataFrame) -> DataFrame:
         """Add `chances`, the array of class probabilities.
 
         MLlib stores a mostly empty weight matrix as a sparse one and then walks all of it for every row. Adding up
-        the few weights that a row needs is ten times as fast.
+        the few weights that a row needs is several times as fast.
         """
         weights, intercepts = self.regression.coefficientMatrix.toArray().T, self.regression.interceptVector.toArray()
 
@@ -74,7 +62,8 @@ class CreditScorer(_StatementModel):
 
     def score(self, credits: DataFrame) -> DataFrame:
         """Add `score`."""
-        return self._with_chances(credits).withColumn("score", classifier.reported(F.get("chances", 1))).drop("chances")
+        score = F.round(F.get("chances", 1), SCORE_DECIMALS)
+        return self._with_chances(credits).withColumn("score", score).drop("chances")
 
 
 class SourceCategoriser(_StatementModel):
@@ -89,7 +78,7 @@ class SourceCategoriser(_StatementModel):
         """Add the `predicted` source type and the model's `confidence` in it."""
         best = F.array_max("chances")
         predicted = F.element_at(constant(SOURCE_TYPES, TEXT_LIST), F.array_position("chances", best).cast("int"))
-        labelled = {"predicted": predicted, "confidence": classifier.reported(best)}
+        labelled = {"predicted": predicted, "confidence": F.round(best, SCORE_DECIMALS)}
         return self._with_chances(statements).withColumns(labelled).drop("chances")
 
 

@@ -1,18 +1,23 @@
-"""Training jobs. Each fits on four fifths of the users, saves its model, and reports how it does on the rest."""
+"""Training jobs. Each fits on four fifths of the users, saves its model, and reports how it does on the rest.
+
+Given the `model_dir` of a saved model, a job scores with that model instead of training one.
+"""
 
 from __future__ import annotations
 
 import logging
-from typing import Protocol
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.dates import DEFAULT_PERIOD
+from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.learning import outlook, segments
 from ledgerloom.learning.holdout import accuracy, area_under_roc, is_test, mean_absolute_error
 from ledgerloom.learning.merchants import PREDICTIONS, MerchantReader
+from ledgerloom.learning.regression import RegressionModel
 from ledgerloom.learning.statements import CreditScorer, SourceCategoriser
 from ledgerloom.learning.unusual import score_unusual
 from ledgerloom.schemas import SOURCE_TYPES
@@ -23,80 +28,113 @@ from ledgerloom.stages.output import Output
 
 log = logging.getLogger(__name__)
 
+_Model = TypeVar("_Model", bound=RegressionModel | MerchantReader)
+
+
+@dataclass
+class _Run:
+    """Obtains a job's model and reports on it."""
+
+    spark: SparkSession
+    name: str
+    output: Output
+    model_dir: str | None
 
-class _Model(Protocol):
-    def save(self, path: str) -> None: ...
+    def model(self, kind: type[_Model], *training_data: object) -> _Model:
+        """The saved model if one was named, else one that is fitted now and saved."""
+        if self.model_dir:
+            return kind.load(self.model_dir)
+        fitted, self.model_dir = kind.fit(*training_data), self.output.new_model(self.name)
+        fitted.save(self.model_dir)
+        return fitted
 
+    def report(self, **quality: float | None) -> None:
+        """Store one row that says where the model is and how it did on the test users."""
+        figures = (F.lit(value).cast("double").alias(measure) for measure, value in quality.items())
+        row = self.spark.range(1, numPartitions=1).select(F.lit(self.model_dir).alias("model_path"), *figures)
+        save(row, self.output.report(self.name))
+        log.info("%s has test quality %s", self.model_dir, quality)
 
-def learn_income_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def learn_income_detection(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn which credits are real income, and score every credit."""
-    credits = Tables(spark, tables_dir).spread("ledger").where(terms.is_credit())
-    scored = _score_credits(credits, "is_income", "income_detection", Output.at(spark, out_dir))
+    run = _Run(spark, "income_detection", Output.at(spark, out_dir), model_dir)
+    scored = _score_credits(run, Tables(spark, tables_dir).spread("ledger"), "is_income")
     return scored.select("txn_id", "is_test", "score", (F.col("score") >= 0.5).alias("predicted"))
 
 
-def learn_fraud_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_fraud_scores(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn which credits get flagged as suspicious, and score every credit."""
-    credits = Tables(spark, tables_dir).spread("ledger").where(terms.is_credit())
-    labelled = credits.withColumn("target", terms.has_flag(*terms.SUSPICIOUS_FLAGS))
-    scored = _score_credits(labelled, "target", "fraud_scores", Output.at(spark, out_dir))
-    return scored.select("txn_id", "is_test", "target", "score")
+    run = _Run(spark, "fraud_scores", Output.at(spark, out_dir), model_dir)
+    ledger = Tables(spark, tables_dir).spread("ledger").withColumn("target", terms.has_flag(*terms.SUSPICIOUS_FLAGS))
+    return _score_credits(run, ledger, "target").select("txn_id", "is_test", "target", "score")
 
 
-def learn_source_types(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_source_types(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn to categorise transactions, and give every row a source type."""
+    run = _Run(spark, "source_types", Output.at(spark, out_dir), model_dir)
     ledger = Tables(spark, tables_dir).spread("ledger")
-    model = SourceCategoriser.fit(ledger.where(~is_test()))
-    predicted = model.predict(ledger).withColumn("is_test", is_test())
+    predicted = run.model(SourceCategoriser, ledger.where(~is_test())).predict(ledger)
     tested = predicted.where(is_test() & terms.has_source(*SOURCE_TYPES))
-    quality = tested.agg(accuracy("predicted", "source_type").alias("accuracy")).first().asDict()
-    _publish(spark, model, "source_types", Output.at(spark, out_dir), quality)
-    return predicted.select("txn_id", "is_test", "predicted", "confidence")
+    run.report(accuracy=tested.agg(accuracy("predicted", "source_type")).first()[0])
+    return predicted.select("txn_id", is_test().alias("is_test"), "predicted", "confidence")
 
 
-def learn_merchants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_merchants(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Learn merchant names and category codes from card text, and read them from every card row."""
+    run = _Run(spark, "merchants", Output.at(spark, out_dir), model_dir)
     purchases = Tables(spark, tables_dir).spread("ledger").where(terms.has_source("pos"))
-    model = MerchantReader.fit(purchases.where(~is_test()))
-    read = model.predict(purchases).select("txn_id", is_test().alias("is_test"), *PREDICTIONS, *PREDICTIONS.values())
-    predicted = materialize(read, "merchants")
+    read = run.model(MerchantReader, purchases.where(~is_test())).predict(purchases).withColumn("is_test", is_test())
+    predicted = materialize(read.select("txn_id", "is_test", *PREDICTIONS, *PREDICTIONS.values()), "merchants")
     scores = (accuracy(prediction, field).alias(f"{field}_accuracy") for field, prediction in PREDICTIONS.items())
-    quality = predicted.where("is_test").agg(*scores).first().asDict()
-    _publish(spark, model, "merchants", Output.at(spark, out_dir), quality)
+    run.report(**predicted.where("is_test").agg(*scores).first().asDict())
     return predicted.drop(*PREDICTIONS)
 
 
-def learn_payment_distress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each user's risk of a returned debit or an overdraft fee in May and June, from what came before."""
-    tables = Tables(spark, tables_dir)
-    features = outlook.distress_features(tables.read("ledger"), tables.read("opening_balances"), DEFAULT_PERIOD.last(2))
-    users = materialize(features.withColumn("is_test", is_test()), "distress-features")
-    model = outlook.DistressModel.fit(users.where(~is_test()))
-    scored = model.score(users)
-    quality = {"area_under_roc": area_under_roc(scored.where("is_test"), "target")}
-    _publish(spark, model, "payment_distress", Output.at(spark, out_dir), quality)
-    return scored.select("user_id", "is_test", "target", "score")
+def learn_payment_distress(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Score each user's risk of a returned debit or an overdraft fee in the period's last two months."""
+    run, tables = _Run(spark, "payment_distress", Output.at(spark, out_dir), model_dir), Tables(spark, tables_dir)
+    features = outlook.distress_features(tables.read("ledger"), tables.read("opening_balances"), period.last(2))
+    users = materialize(features, "distress-features")
+    scored = run.model(outlook.DistressModel, users.where(~is_test())).score(users)
+    run.report(area_under_roc=area_under_roc(scored.where(is_test()), "target"))
+    return scored.select("user_id", is_test().alias("is_test"), "target", "score")
 
 
-def learn_income_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_income_forecast(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Forecast each user's income in June from the months before, against the guess that it equals May's."""
+    run = _Run(spark, "income_forecast", Output.at(spark, out_dir), model_dir)
     features = outlook.forecast_features(Tables(spark, tables_dir).read("ledger"), DEFAULT_PERIOD.last(1).first_day)
-    users = materialize(features.withColumn("is_test", is_test()), "forecast-features")
-    model = outlook.IncomeForecaster.fit(users.where(~is_test()))
-    predicted = model.predict(users)
+    users = materialize(features, "forecast-features")
+    predicted = run.model(outlook.IncomeForecaster, users.where(~is_test())).predict(users)
     guesses = {"mean_absolute_error": "forecast", "error_of_repeating_last_month": "previous_income"}
     errors = (mean_absolute_error(guess, "income").alias(name) for name, guess in guesses.items())
-    quality = predicted.where("is_test").agg(*errors).first().asDict()
-    _publish(spark, model, "income_forecast", Output.at(spark, out_dir), quality)
+    run.report(**predicted.where(is_test()).agg(*errors).first().asDict())
     named = predicted.withColumnsRenamed({"previous_income": "may_income", "income": "june_income"})
-    return named.select("user_id", "is_test", "may_income", "june_income", "forecast")
+    return named.select("user_id", is_test().alias("is_test"), "may_income", "june_income", "forecast")
 
 
 def learn_earner_segments(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Sort earners into up to eight kinds by where their income comes from, and report what each kind looks like."""
-    mix = materialize(segments.income_mix(Tables(spark, tables_dir).read("ledger")), "income-mix")
+    mix = materialize(segments.income_mix(Tables(spark, tables_dir).read("ledger"), period), "income-mix")
     assigned = segments.assign_segments(mix, seed)
     save(segments.describe_segments(assigned), Output.at(spark, out_dir).report("earner_segments"))
     return assigned
@@ -107,18 +145,8 @@ def score_unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return score_unusual(Tables(spark, tables_dir).spread("ledger"))
 
 
-def _score_credits(credits: DataFrame, label: str, name: str, output: Output) -> DataFrame:
-    model = CreditScorer.fit(credits.where(~is_test()), label)
-    scored = model.score(credits).withColumn("is_test", is_test())
-    quality = {"area_under_roc": area_under_roc(scored.where("is_test"), label)}
-    _publish(credits.sparkSession, model, name, output, quality)
-    return scored
-
-
-def _publish(spark: SparkSession, model: _Model, name: str, output: Output, quality: dict[str, float | None]) -> None:
-    """Save the model, and a report of one row that says where it is and how it did on the test users."""
-    path = output.new_model(name)
-    model.save(path)
-    figures = (F.lit(value).cast("double").alias(measure) for measure, value in quality.items())
-    save(spark.range(1, numPartitions=1).select(F.lit(path).alias("model_path"), *figures), output.report(name))
-    log.info("Saved %s with test quality %s", path, quality)
+def _score_credits(run: _Run, ledger: DataFrame, label: str) -> DataFrame:
+    credits = ledger.where(terms.is_credit())
+    scored = run.model(CreditScorer, credits.where(~is_test()), label).score(credits)
+    run.report(area_under_roc=area_under_roc(scored.where(is_test()), label))
+    return scored.withColumn("is_test", is_test())

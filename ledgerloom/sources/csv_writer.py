@@ -50,7 +50,6 @@ def write_csv_files(
     max_records: int = MAX_RECORDS,
     subfolders: bool = False,
     header_only: Column | bool = False,
-    keep_existing: Column | bool = False,
 ) -> int:
     """Write each row to the file `name`, in `order`, and return the number of files written.
 
@@ -58,7 +57,6 @@ def write_csv_files(
         layouts: output folder -> columns. Several layouts of the same rows share one shuffle.
         subfolders: whether a slash in a name makes a subfolder. Names can never lead out of the folder.
         header_only: marks a row that only stands for a file without records.
-        keep_existing: marks the files that are written only if they do not exist yet.
     """
     spark, tasks = rows.sparkSession, task_count(rows.sparkSession)
     limit = min(max_group_rows(rows), max(1, max_records // 2))
@@ -79,13 +77,7 @@ def write_csv_files(
         union_by_name(parts)
         .repartition(tasks, "_name", "_piece")
         .sortWithinPartitions("_name", "_piece", *order)
-        .select(
-            "_name",
-            "_piece",
-            "_last",
-            F.lit(keep_existing).alias("_keep"),
-            *(line.alias(f"_line{index}") for index, line in enumerate(lines)),
-        )
+        .select("_name", "_piece", "_last", *(line.alias(f"_line{index}") for index, line in enumerate(lines)))
         .mapInArrow(partial(_write_partition, headers, subfolders), "files bigint")
     )
     return sum(task.files for task in written.collect())
@@ -112,7 +104,6 @@ class _Piece(NamedTuple):
     name: str
     number: int
     is_last: bool
-    keep_existing: bool
 
 
 class _Folder:
@@ -156,20 +147,15 @@ def _write_partition(
     folders = [_Folder(location, header, subfolders) for location, header in headers.items()]
     written = 0
     for piece, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
-        wanted = {
-            f"_line{index}": folder
-            for index, folder in enumerate(folders)
-            if not (piece.keep_existing and folder.has(piece.name, piece.number))
-        }
         with ExitStack() as stack:
-            streams = {line: stack.enter_context(to.create(piece.name, piece.number)) for line, to in wanted.items()}
+            streams = [stack.enter_context(folder.create(piece.name, piece.number)) for folder in folders]
             for _, run in runs:
-                for line, stream in streams.items():
-                    stream.write("".join(run[line].drop_null().to_numpy(zero_copy_only=False)).encode())
+                for index, stream in enumerate(streams):
+                    stream.write("".join(run[f"_line{index}"].drop_null().to_numpy(zero_copy_only=False)).encode())
         if piece.is_last:
-            for folder in wanted.values():
+            for folder in folders:
                 folder.empty_after(piece.name, piece.number)
-        written += len(wanted)
+        written += len(folders)
     yield pa.record_batch({"files": [written]})
 
 
@@ -178,5 +164,5 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, pa.Record
     for batch in batches:
         changes = (pc.run_end_encode(batch[column]).run_ends.to_numpy() for column in ("_name", "_piece"))
         for start, end in itertools.pairwise([0, *np.union1d(*changes).tolist()]):
-            piece = _Piece(*(batch[column][start].as_py() for column in ("_name", "_piece", "_last", "_keep")))
+            piece = _Piece(*(batch[column][start].as_py() for column in ("_name", "_piece", "_last")))
             yield piece, batch.slice(start, end - start)

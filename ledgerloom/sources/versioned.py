@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.errors import MissingInputError
 from ledgerloom.skew import lookup
 from ledgerloom.sources.locations import matching
 
@@ -58,18 +59,14 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Every row added since the content was last replaced."""
-        return self.history().drop("version")
-
-    def history(self) -> DataFrame:
-        """Like `read`, with a `version` column that sorts in the order of writing."""
-        return self._load(self._live_versions(), self.schema)
+        return self._load(self._live_versions()).drop("version")
 
     def current(self, *keys: str) -> DataFrame:
         """The table as upserted: for each key, all its rows in the newest version that has the key."""
         versions = self._live_versions()
-        rows = self._load(versions, self.schema)
+        rows = self._load(versions)
         if len(versions) > 1:
-            changed = self._load(versions[1:], self.schema).groupBy(*keys).agg(F.max("version").alias("_newest"))
+            changed = self._load(versions[1:]).groupBy(*keys).agg(F.max("version").alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col("version") == F.col("_newest"))
             rows = lookup(rows, changed, *keys).where(is_current).select(rows.columns)
         return rows.drop("version")
@@ -80,13 +77,14 @@ class VersionedTable:
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/version={version}")
         return self._load([version], rows.schema).select(rows.columns)
 
-    def _load(self, versions: Sequence[str], schema: StructType | str | None) -> DataFrame:
+    def _load(self, versions: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
         if versions:
             reader = self.spark.read.option("basePath", self.path)
             folders = (f"{self.path}/version={version}" for version in versions)
             return (reader.schema(schema) if schema else reader).parquet(*folders)
         if not schema:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            raise MissingInputError(f"Nothing has been written to {self.path}.")
         return self.spark.createDataFrame([], schema).limit(0).withColumn("version", F.lit(""))
 
     def _last_number(self) -> int:

@@ -14,6 +14,7 @@ from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TABLES
 from ledgerloom.session import cached, materialize
 from ledgerloom.skew import lookup
+from ledgerloom.sources.csv_reader import read_folder
 from ledgerloom.sources.csv_writer import write_csv_files
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, user_file_name
 from ledgerloom.sources.versioned import VersionedTable, report
@@ -30,7 +31,7 @@ def build_ledgers(personas: DataFrame, ledger_replies: DataFrame, output: Output
     with cached(replies.triage(ledger_replies).drop("text")) as triaged:
         report(replies.failures(triaged, "user_id"), output.report("failed_replies"), "unusable ledger replies")
         chosen = replies.latest_usable(triaged, "user_id").join(_users(personas), "user_id")
-        return _write_ledger_files(chosen.withColumn("keep_existing", F.lit(False)), output)
+        return _write_ledger_files(chosen, output)
 
 
 def resume_ledgers(
@@ -66,8 +67,10 @@ def resume_ledgers(
         ),
         "outcome",
     )
-    chosen = store.read().join(outcome.select("reply_id", "state"), "reply_id").dropDuplicates(["reply_id"])
-    _write_ledger_files(replies.triage(chosen).withColumn("keep_existing", F.col("state") == "kept"), output)
+    written = read_folder(personas.sparkSession, output.ledgers).select("file_name", F.lit("kept").alias("state"))
+    unwritten = outcome.withColumn("file_name", user_file_name()).join(written, written.columns, "left_anti")
+    chosen = store.read().join(unwritten, "reply_id", "left_semi").dropDuplicates(["reply_id"])
+    _write_ledger_files(replies.triage(chosen), output)
     return outcome
 
 
@@ -103,14 +106,7 @@ def _write_ledger_files(chosen: DataFrame, output: Output) -> DataFrame:
 
     A reply without any gets a file with just a header, so that an earlier ledger does not outlive it.
     """
-    bare, is_bare = chosen.where(replies.object_count() == 0).select("user_id", "keep_existing"), F.isnull("position")
-    rows = materialize(union_by_name([replies.parse_transactions(chosen, "keep_existing"), bare]), "transactions")
-    write_csv_files(
-        rows,
-        user_file_name(),
-        ["position"],
-        {output.ledgers: LEDGER_COLUMNS},
-        header_only=is_bare,
-        keep_existing=F.col("keep_existing"),
-    )
-    return rows.where(~is_bare).drop("keep_existing")
+    bare, is_bare = chosen.where(replies.object_count() == 0).select("user_id"), F.col("position").isNull()
+    rows = materialize(union_by_name([replies.parse_transactions(chosen), bare]), "transactions")
+    write_csv_files(rows, user_file_name(), ["position"], {output.ledgers: LEDGER_COLUMNS}, header_only=is_bare)
+    return rows.where(~is_bare)

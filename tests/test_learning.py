@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerloom.functions.dates import DEFAULT_PERIOD
 from ledgerloom.learning import outlook
 from ledgerloom.learning.merchants import MerchantReader
 from ledgerloom.learning.segments import SHARES
@@ -97,10 +96,10 @@ def test_payment_distress(spark, large, ledger, output):
     assert len(users) == ledger.user_id.nunique() and users.score.between(0, 1).all()
     assert area_under_roc(users.target[users.is_test], users.score[users.is_test]) >= 0.72
 
-    tables = Tables(spark, large)
-    reloaded = outlook.DistressModel.load(report(spark, output, "payment_distress").model_path)
-    features = outlook.distress_features(tables.read("ledger"), tables.read("opening_balances"), DEFAULT_PERIOD.last(2))
-    assert_reproduces(result, reloaded.score(features), "user_id", "score")
+    saved = report(spark, output, "payment_distress").model_path
+    rescored = learning.learn_payment_distress(spark, large, output.folder, model_dir=saved)
+    assert_reproduces(result, rescored, "user_id", "score")
+    assert report(spark, output, "payment_distress").model_path == saved
 
 
 def test_income_forecast(spark, large, ledger, output):
