@@ -23,6 +23,9 @@ from ledgerloom.session import materialize
 _BUCKETS = 1 << 14
 _STEM_LETTERS = 6
 
+# Finer detail adds no accuracy and varies with the order in which Spark adds up gradients.
+_WEIGHT_DECIMALS = 2
+
 
 class _StatementModel(RegressionModel):
     @classmethod
@@ -42,7 +45,8 @@ class _StatementModel(RegressionModel):
         MLlib stores a mostly empty weight matrix as a sparse one and then walks all of it for every row. Adding up
         the few weights that a row needs is several times as fast.
         """
-        weights, intercepts = self.regression.coefficientMatrix.toArray().T, self.regression.interceptVector.toArray()
+        weights = self.regression.coefficientMatrix.toArray().T.round(_WEIGHT_DECIMALS)
+        intercepts = self.regression.interceptVector.toArray().round(_WEIGHT_DECIMALS)
 
         @F.arrow_udf("array<double>")
         def chances(buckets: pa.Array) -> pa.Array:

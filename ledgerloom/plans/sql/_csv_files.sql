@@ -9,7 +9,8 @@ cells AS (
     SELECT *,
            list_transform(lines, lambda line: list_transform(
                regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1),
-               lambda cell: nullif(CASE WHEN starts_with(cell, '"') THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
+               lambda cell: nullif(CASE WHEN starts_with(cell, '"') THEN replace(cell[2:-2], '""', '"') ELSE cell END,
+                   '')
            )) AS grid
     FROM lines
 )

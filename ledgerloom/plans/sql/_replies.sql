@@ -17,7 +17,8 @@ triaged AS (
            CASE WHEN error IS NOT NULL THEN 'call_error'
                 WHEN text = '' THEN 'empty'
                 WHEN NOT json_valid(text) THEN 'bad_json'
-                WHEN regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf') THEN 'bad_json'
+                WHEN regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
+                    THEN 'bad_json'
                 WHEN NOT starts_with(text, '[') THEN 'not_array'
                 ELSE 'ok' END AS status
     FROM unfenced

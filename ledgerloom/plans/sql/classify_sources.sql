@@ -12,5 +12,6 @@ WITH verdicts AS (
     ] AS by_rule
     FROM (SELECT *, regexp_extract_all(text, '[A-Z]+') AS runs FROM (${_matched_rows}))
 )
-SELECT txn_id, by_rule[rule] AS source_type, ['salary', 'refund', 'counterparty', 'channel', 'default'][rule] AS decided_by
+SELECT txn_id, by_rule[rule] AS source_type,
+       ['salary', 'refund', 'counterparty', 'channel', 'default'][rule] AS decided_by
 FROM (SELECT *, list_position(list_transform(by_rule, lambda verdict: verdict IS NOT NULL), true) AS rule FROM verdicts)

@@ -3,7 +3,8 @@ SELECT user_id, payer, count(*) AS paid_months, sum(n)::BIGINT AS payments, sum(
 FROM (
     SELECT user_id, payer, month, count(*) AS n, sum(amount) AS paid, count(risk_flag) AS flags
     FROM (${_payer_rows})
-    WHERE amount > 0 AND currency = 'GBP' AND month IS NOT NULL AND payer IS NOT NULL AND source_type IN ('p2p', 'fraud_like')
+    WHERE amount > 0 AND currency = 'GBP' AND month IS NOT NULL AND payer IS NOT NULL
+        AND source_type IN ('p2p', 'fraud_like')
     GROUP BY ALL
 )
 GROUP BY user_id, payer

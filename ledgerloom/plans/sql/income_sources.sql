@@ -8,6 +8,7 @@ WITH sources AS (
     WHERE counts_as_income
     GROUP BY ALL
 )
-SELECT user_id, source_group, payer, payments, total, total::DOUBLE / (sum(total) OVER (PARTITION BY user_id))::DOUBLE AS share,
+SELECT user_id, source_group, payer, payments, total,
+       total::DOUBLE / (sum(total) OVER (PARTITION BY user_id))::DOUBLE AS share,
        first_day, last_day, last_amount
 FROM sources

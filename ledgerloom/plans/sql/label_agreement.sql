@@ -7,7 +7,8 @@ WITH pairs AS (
 SELECT *, txns / sum(txns) OVER (PARTITION BY label, given_value) AS share_of_given,
        txns / sum(txns) OVER (PARTITION BY label, derived_value) AS share_of_derived
 FROM (
-    SELECT label, coalesce(given, '(none)') AS given_value, coalesce(derived, '(none)') AS derived_value, count(*) AS txns
+    SELECT label, coalesce(given, '(none)') AS given_value, coalesce(derived, '(none)') AS derived_value,
+           count(*) AS txns
     FROM pairs
     GROUP BY ALL
 )

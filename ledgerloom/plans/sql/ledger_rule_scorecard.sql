@@ -7,6 +7,7 @@ FROM (
            user_id IN (SELECT user_id FROM (${income_alignment}) WHERE aligned) AS income_ok,
            user_id IN (SELECT user_id FROM (${spend_ratio}) WHERE band = 'within') AS spending_ok,
            user_id NOT IN (SELECT user_id FROM (${inflow_followups}) WHERE NOT as_required) AS followups_ok,
-           user_id NOT IN (SELECT user_id FROM ledger WHERE source_type = 'pos' AND (merchant_name IS NULL OR mcc IS NULL)) AS merchants_ok
+           user_id NOT IN (SELECT user_id
+               FROM ledger WHERE source_type = 'pos' AND (merchant_name IS NULL OR mcc IS NULL)) AS merchants_ok
     FROM (${volume_check})
 )

@@ -3,4 +3,5 @@ WITH usual AS (
     FROM (SELECT merchant_name, mcc, count(*) AS n FROM ledger WHERE mcc IS NOT NULL GROUP BY ALL)
     GROUP BY merchant_name
 )
-SELECT txn_id, merchant_name, mcc, usual_mcc, usual_share FROM ledger JOIN usual USING (merchant_name) WHERE mcc <> usual_mcc
+SELECT txn_id, merchant_name, mcc, usual_mcc, usual_share
+FROM ledger JOIN usual USING (merchant_name) WHERE mcc <> usual_mcc

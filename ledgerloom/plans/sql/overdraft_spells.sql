@@ -1,11 +1,13 @@
 WITH daily AS (
-    SELECT user_id, day, sum(amount) AS net, sum(-amount) FILTER (amount < 0 AND risk_flag IN ('overdraft_fee', 'bounced_dd')) AS fees
+    SELECT user_id, day, sum(amount) AS net,
+           sum(-amount) FILTER (amount < 0 AND risk_flag IN ('overdraft_fee', 'bounced_dd')) AS fees
     FROM (${_rows})
     WHERE currency = 'GBP' AND day IS NOT NULL
     GROUP BY ALL
 ),
 closes AS (
-    SELECT user_id, day, fees, coalesce(balance, 0) + coalesce(sum(net) OVER (PARTITION BY user_id ORDER BY day), 0) AS level
+    SELECT user_id, day, fees,
+           coalesce(balance, 0) + coalesce(sum(net) OVER (PARTITION BY user_id ORDER BY day), 0) AS level
     FROM (${_user_days}) FULL JOIN daily USING (user_id, day) LEFT JOIN opening_balances USING (user_id)
 ),
 overdrawn AS (

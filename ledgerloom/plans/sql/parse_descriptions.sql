@@ -1,8 +1,10 @@
 WITH steps AS (
     SELECT txn_id, text, regexp_replace(text, 'REF([:/][A-Z0-9]+|[0-9][A-Z0-9]*)', ' ', 'g') AS uncoded,
-           regexp_extract_all(regexp_replace(regexp_replace(uncoded, 'WK[0-9]{1,2}', ' ', 'g'), '^(POS|DD)', '\1 '), '[A-Z]+') AS words,
+           regexp_extract_all(regexp_replace(regexp_replace(uncoded, 'WK[0-9]{1,2}', ' ', 'g'), '^(POS|DD)', '\1 '),
+               '[A-Z]+') AS words,
            ['FPS', 'BACS', 'POS', 'DD', 'SO', 'ATM', 'CHQ', 'CASH'] AS channels,
-           ['Faster payment', 'Bank transfer', 'Card payment', 'Direct debit', 'Standing order', 'Cash machine', 'Cheque', 'Cash'] AS wordings
+           ['Faster payment', 'Bank transfer', 'Card payment', 'Direct debit', 'Standing order', 'Cash machine',
+               'Cheque', 'Cash'] AS wordings
     FROM (${_rows})
 ),
 parts AS (

@@ -9,9 +9,11 @@ links AS (
     SELECT user_id, user_id FROM ledger
 ),
 steps AS (
-    SELECT DISTINCT 0 AS step, user_id, 0 AS distance, user_id AS origin FROM ledger WHERE amount > 0 AND source_type = 'fraud_like'
+    SELECT DISTINCT 0 AS step, user_id, 0 AS distance, user_id AS origin
+    FROM ledger WHERE amount > 0 AND source_type = 'fraud_like'
     UNION ALL
-    SELECT step + 1, other, min(distance + (one <> other)::INT), first(origin ORDER BY distance + (one <> other)::INT, origin)
+    SELECT step + 1, other, min(distance + (one <> other)::INT),
+           first(origin ORDER BY distance + (one <> other)::INT, origin)
     FROM (SELECT * FROM steps QUALIFY max(distance) OVER () = step) JOIN links ON one = user_id
     GROUP BY step, other
 )

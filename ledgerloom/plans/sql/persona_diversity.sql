@@ -10,8 +10,10 @@ WITH memberships AS (
     UNION ALL
     SELECT persona_no, 'occupation', unnest(CASE WHEN len(occupations) > 0 THEN occupations ELSE [''] END) FROM personas
 )
-SELECT dimension, coalesce(nullif(trim(lower(text), ' '), ''), '(unknown)') AS value, count(DISTINCT persona_no) AS personas,
-       count(DISTINCT [trim(lower(full_name), ' '), age::VARCHAR, trim(lower(location), ' '), trim(lower(persona_summary), ' ')]) AS profiles,
+SELECT dimension, coalesce(nullif(trim(lower(text), ' '), ''), '(unknown)') AS value,
+       count(DISTINCT persona_no) AS personas,
+       count(DISTINCT [trim(lower(full_name), ' '), age::VARCHAR, trim(lower(location), ' '),
+           trim(lower(persona_summary), ' ')]) AS profiles,
        count(DISTINCT persona_no) / (SELECT count(*) FROM personas) AS share
 FROM memberships JOIN personas USING (persona_no)
 GROUP BY 1, 2

@@ -1,5 +1,6 @@
 WITH earlier AS (
-    SELECT user_id, count(*) AS txns, coalesce(sum(amount) FILTER (currency = 'GBP'), 0) AS net FROM ledger GROUP BY user_id
+    SELECT user_id, count(*) AS txns, coalesce(sum(amount) FILTER (currency = 'GBP'), 0) AS net
+    FROM ledger GROUP BY user_id
 ),
 regenerated AS (SELECT * FROM (${stream_ledger_replies}) WHERE ledger_rows > 0)
 SELECT user_id,

@@ -1,6 +1,7 @@
 WITH folded AS (
     SELECT user_id,
-           CASE WHEN source_type IS NULL THEN '(none)' WHEN list_contains((${_source_types}), source_type) THEN source_type
+           CASE WHEN source_type IS NULL THEN '(none)' WHEN list_contains((${_source_types}), source_type)
+               THEN source_type
                 ELSE '(other)' END AS source,
            CASE WHEN risk_flag IS NULL THEN '(none)' WHEN list_contains((${_risk_flags}), risk_flag) THEN risk_flag
                 ELSE '(other)' END AS flag

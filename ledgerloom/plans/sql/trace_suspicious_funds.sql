@@ -1,5 +1,6 @@
 WITH laid AS (
-    SELECT *, sum(abs(amount)) OVER (PARTITION BY user_id, amount > 0 ORDER BY booked, txn_id) AS high, high - abs(amount) AS low
+    SELECT *, sum(abs(amount)) OVER (PARTITION BY user_id, amount > 0 ORDER BY booked, txn_id) AS high,
+           high - abs(amount) AS low
     FROM (${_rows})
     WHERE currency = 'GBP' AND amount <> 0 AND booked IS NOT NULL
 )

@@ -8,6 +8,8 @@ WITH windows AS (
     WINDOW three AS (PARTITION BY user_id ORDER BY month ROWS 2 PRECEDING),
            six AS (PARTITION BY user_id ORDER BY month ROWS 5 PRECEDING)
 )
-SELECT user_id, month, income, recent AS income_true_last_3mo, least(recent, usual) AS income_lender_assess_6mo, income_regular,
-       CASE WHEN variation < 0.15 THEN 'high' WHEN variation < 0.35 THEN 'medium' WHEN variation >= 0.35 THEN 'low' END AS income_stability
+SELECT user_id, month, income, recent AS income_true_last_3mo, least(recent, usual) AS income_lender_assess_6mo,
+       income_regular,
+       CASE WHEN variation < 0.15 THEN 'high' WHEN variation < 0.35 THEN 'medium' WHEN variation >= 0.35
+           THEN 'low' END AS income_stability
 FROM windows

@@ -1,2 +1,3 @@
-SELECT stage, reply_id, status, length(text)::INT AS cleaned_length, len(items)::INT AS elements, objects::INT AS objects
+SELECT stage, reply_id, status, length(text)::INT AS cleaned_length, len(items)::INT AS elements,
+       objects::INT AS objects
 FROM (${_replies})

@@ -1,4 +1,6 @@
-WITH planned AS (SELECT DISTINCT unnest(range(batch_start, batch_start + batch_n)) AS number, true AS planned FROM persona_replies),
+WITH planned AS (
+    SELECT DISTINCT unnest(range(batch_start, batch_start + batch_n)) AS number, true AS planned FROM persona_replies
+),
 claimed AS (
     SELECT batch_start + position AS number, count(*) AS claims
     FROM (${_elements})

@@ -4,7 +4,8 @@ FROM (
         CASE WHEN "timestamp" IS NULL THEN 'timestamp' END,
         CASE WHEN amount IS NULL THEN 'amount' END,
         CASE WHEN coalesce(transaction_type, '') NOT IN ('CREDIT', 'DEBIT') THEN 'transaction_type' END,
-        CASE WHEN transaction_type = 'CREDIT' AND amount < 0 OR transaction_type = 'DEBIT' AND amount > 0 THEN 'sign' END,
+        CASE WHEN transaction_type = 'CREDIT' AND amount < 0 OR transaction_type = 'DEBIT' AND amount > 0
+            THEN 'sign' END,
         CASE WHEN coalesce(currency, '') NOT IN ('GBP', 'USD', 'EUR') THEN 'currency' END,
         CASE WHEN coalesce(description_raw, '') = '' THEN 'description_raw' END,
         CASE WHEN is_income IS NULL THEN 'is_income' END,

@@ -7,7 +7,8 @@ SELECT persona_no, 'missing:' || field AS rule, user_id
 FROM (SELECT *, unnest(json_keys(document)) AS field FROM documents)
 WHERE json_type(document, field) = 'NULL'
 UNION
-SELECT persona_no, 'income_band', user_id FROM personas WHERE income_streams.average_monthly_income_in_gbp NOT BETWEEN 2500 AND 6000
+SELECT persona_no, 'income_band', user_id
+FROM personas WHERE income_streams.average_monthly_income_in_gbp NOT BETWEEN 2500 AND 6000
 UNION
 SELECT persona_no, 'event_incomplete', user_id FROM listed_events
 WHERE e.date IS NULL OR e.amount IS NULL OR e.type IS NULL OR e.source IS NULL

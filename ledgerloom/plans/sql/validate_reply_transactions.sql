@@ -3,7 +3,8 @@ WITH checked AS (
         CASE WHEN "timestamp" IS NULL THEN 'timestamp' END,
         CASE WHEN number IS NULL THEN 'amount' END,
         CASE WHEN coalesce(transaction_type, '') NOT IN ('CREDIT', 'DEBIT') THEN 'transaction_type' END,
-        CASE WHEN transaction_type = 'CREDIT' AND number < 0 OR transaction_type = 'DEBIT' AND number > 0 THEN 'sign' END,
+        CASE WHEN transaction_type = 'CREDIT' AND number < 0 OR transaction_type = 'DEBIT' AND number > 0
+            THEN 'sign' END,
         CASE WHEN coalesce(currency, '') NOT IN ('GBP', 'USD', 'EUR') THEN 'currency' END,
         CASE WHEN coalesce(description_raw, '') = '' THEN 'description_raw' END,
         CASE WHEN is_income IS NULL THEN 'is_income' END,
@@ -12,7 +13,8 @@ WITH checked AS (
         CASE WHEN source_type = 'pos' AND coalesce(merchant_name, '') = '' THEN 'merchant_name' END
     ]) AS rule
     FROM (
-        SELECT *, CASE WHEN json_type(item, 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (item ->> 'amount')::DOUBLE END AS number
+        SELECT *, CASE WHEN json_type(item, 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                   THEN (item ->> 'amount')::DOUBLE END AS number
         FROM (${_reply_transactions})
     )
 )
