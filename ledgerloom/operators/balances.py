@@ -38,33 +38,37 @@ def running_balances(ledger: DataFrame, opening: DataFrame) -> DataFrame:
 
 
 def daily_closes(ledger: DataFrame, opening: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each user's `close` and bank `fees` on the period's first day and on every later `day` with a booking.
+    """Each ledger's `close` and bank `fees` on every `day` of the period on which its balance is set or moves.
 
-    A close holds up to and including `held_until`. Bookings before the period count toward its first day.
+    A close holds up to and including `held_until`. The opening balance and all bookings before the period count
+    toward its first day.
     """
     first_day = F.lit(period.first_day)
     counted = terms.moves_balance() & is_before(period.end)
     is_fee = counted & period.contains() & terms.is_debit() & terms.has_flag(*terms.DISTRESS_FLAGS)
-    booked = (
-        ledger.groupBy("user_id", F.greatest(F.when(counted, utc_day()), first_day).alias("day"))
-        .agg(total("amount", counted).alias("net"), total(terms.size(), is_fee).alias("fees"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("day", "net", "fees")).alias("days"))
+    bookings = ledger.select(
+        "user_id",
+        F.greatest(F.when(counted, utc_day()), first_day).alias("day"),
+        F.when(counted, F.col("amount")).alias("amount"),
+        F.when(is_fee, terms.size()).alias("fee"),
+        F.lit(True).alias("in_ledger"),
     )
-    start = F.struct(first_day.alias("day"), F.col("balance").alias("net"), F.lit(0).alias("fees"))
+    starts = opening.select("user_id", first_day.alias("day"), F.col("balance").alias("amount"))
     by_day = Window.partitionBy("user_id").orderBy("day")
     return (
-        booked.join(opening, "user_id", "left")
-        .select("user_id", F.inline(F.concat(F.array(start), "days")))
+        union_by_name([bookings, starts])
         .groupBy("user_id", "day")
-        .agg(total("net").alias("net"), total("fees").alias("fees"))
+        .agg(total("amount").alias("net"), total("fee").alias("fees"), F.max("in_ledger").alias("in_ledger"))
         .select(
             "user_id",
             "day",
             F.date_sub(F.coalesce(F.lead("day").over(by_day), F.lit(period.end)), 1).alias("held_until"),
             F.sum("net").over(by_day).cast(TOTAL).alias("close"),
             "fees",
+            F.max("in_ledger").over(Window.partitionBy("user_id")).alias("has_ledger"),
         )
+        .where("has_ledger")
+        .drop("has_ledger")
     )
 
 

@@ -195,17 +195,18 @@ def rapid_outflows(ledger: DataFrame, max_hours: int = 120) -> DataFrame:
     first instant whose level reaches the mark is then found by a sweep down the levels.
     """
     is_credit, level = F.col("txn_id").isNotNull(), F.col("level")
-    events = (
-        ledger.where(concerns_rapid_outflows())
-        .groupBy("user_id", "timestamp", F.when(terms.is_credit(), F.col("txn_id")).alias("txn_id"))
-        .agg(total(terms.size()).alias("amount"))
-    )
+
+    def one_outflow_per_instant(rows: DataFrame) -> DataFrame:
+        credit_id = F.when(terms.is_credit(), F.col("txn_id")).alias("txn_id")
+        return rows.groupBy("user_id", "timestamp", credit_id).agg(total(terms.size()).alias("amount"))
+
     # Marks are doubled to stay in whole pence. Outflows have no id, so they sort ahead of credits on every tie.
     doubled_mark = level * 2 + F.when(is_credit, F.col("amount")).otherwise(0)
     outflow = F.when(~is_credit, F.struct((-level).alias("lowest_first"), "level", "timestamp"))
     waited = F.unix_micros("reached.timestamp") - F.unix_micros("timestamp")
     return (
-        Groups.of(events, "user_id")
+        Groups.of(ledger.where(concerns_rapid_outflows()), "user_id")
+        .apply(one_outflow_per_instant)
         .running(terms.BOOKING_ORDER, sums={"level": F.when(is_credit, 0).otherwise(F.col("amount"))})
         .apply(lambda rows: rows.withColumn("level", level.cast(TOTAL)).withColumn("mark", doubled_mark))
         .running((F.desc("mark"), "txn_id"), maxima={"reached": outflow})

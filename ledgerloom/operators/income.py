@@ -181,7 +181,7 @@ def income_events(ledger: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
 
 def income_sources(events: DataFrame) -> DataFrame:
     """One row per user, group and payer of `income_events`, with its share of the user's income."""
-    sources = events.groupBy("user_id", "source_group", "payer").agg(
+    figures = (
         F.count("*").alias("payments"),
         total("amount").alias("total"),
         F.min("day").alias("first_day"),
@@ -189,7 +189,8 @@ def income_sources(events: DataFrame) -> DataFrame:
         F.max_by("amount", F.struct(*terms.BOOKING_ORDER)).alias("last_amount"),
     )
     return (
-        Groups.of(sources, "user_id")
+        Groups.of(events, "user_id")
+        .apply(lambda rows: rows.groupBy("user_id", "source_group", "payer").agg(*figures))
         .overall(income=F.sum("total"))
         .rows.withColumn("share", ratio("total", "income"))
         .select(

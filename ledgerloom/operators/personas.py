@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import all_labels, first_label, null_if_empty
 from ledgerloom.schemas import EXPENSE_BEHAVIOR, INCOME_EVENT, INCOME_EVENT_TYPES, INCOME_STREAMS, PERSONA
+from ledgerloom.session import materialize
 from ledgerloom.skew import Groups
 
 # The monthly income, in pounds, of the earners whom the data set is meant to portray.
@@ -86,8 +87,9 @@ def persona_violations(personas: DataFrame, income_band: tuple[int, int] = INCOM
 def repeated_profiles(personas: DataFrame) -> DataFrame:
     """Every persona whose profile occurs more than once, with the first persona that has it."""
     described = personas.where(F.col("full_name").isNotNull() | F.col("persona_summary").isNotNull())
+    digests = materialize(described.select("persona_no", "user_id", _profile_digest().alias("profile")), "profiles")
     return (
-        Groups.of(described.select("persona_no", "user_id", _profile_digest().alias("profile")), "profile")
+        Groups.of(digests, "profile")
         .overall(first=F.min(F.struct("persona_no", "user_id")), copies=F.count("*"))
         .rows.where(F.col("copies") > 1)
         .select(

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import json_values as json
+from ledgerloom.functions import variants
 from ledgerloom.functions.columns import compute_once, first_label
 from ledgerloom.schemas import PERSONA, REPLY, STAGES, TRANSACTION, sql_type
 
@@ -27,16 +27,16 @@ def triage(replies: DataFrame) -> DataFrame:
     A reply is usable when the call succeeded and the text is exactly one strict JSON array. Otherwise the status
     says what went wrong: `call_error`, `empty`, `bad_json` or `not_array`.
     """
-    json.allow_repeated_keys(replies.sparkSession)
+    variants.allow_repeated_keys(replies.sparkSession)
     text, enclosed, failed = F.col("text"), F.col("_enclosed"), F.col("error").isNotNull()
-    unfenced = compute_once(replies, text=json.strip_fences(F.col("content"))).drop("content")
+    unfenced = compute_once(replies, text=variants.strip_fences(F.col("content"))).drop("content")
     status = first_label(
-        {"call_error": failed, "empty": text == "", "bad_json": ~json.is_whole(enclosed, text)}, default="ok"
+        {"call_error": failed, "empty": text == "", "bad_json": ~variants.is_whole(enclosed, text)}, default="ok"
     )
     parsed = compute_once(
-        unfenced.withColumn("_enclosed", F.when(~failed, json.enclose(text))),
+        unfenced.withColumn("_enclosed", F.when(~failed, variants.enclose(text))),
         status=status,
-        elements=json.enclosed_value(enclosed, "array<variant>"),
+        elements=variants.enclosed_value(enclosed, "array<variant>"),
     )
     no_array = is_usable() & F.col("elements").isNull()
     return (
@@ -52,7 +52,7 @@ def is_usable() -> Column:
 
 def object_count() -> Column:
     """How many of a triaged reply's elements are JSON objects; null if the reply is not usable."""
-    return F.array_size(F.filter("elements", json.is_object))
+    return F.array_size(F.filter("elements", variants.is_object))
 
 
 def completion_order() -> Column:
@@ -77,7 +77,7 @@ def each_element(triaged: DataFrame, *keep: str) -> DataFrame:
 
 
 def each_object(triaged: DataFrame, *keep: str) -> DataFrame:
-    return each_element(triaged, *keep).where(json.is_object(F.col("item")))
+    return each_element(triaged, *keep).where(variants.is_object(F.col("item")))
 
 
 def members(keys: Iterable[str]) -> Column:
@@ -92,8 +92,8 @@ def user_id_for(index: Column) -> Column:
 def parse_transactions(triaged: DataFrame, *keep: str) -> DataFrame:
     """One typed row per object. It belongs to the reply's `user_id`, whatever owner the model wrote into it."""
     raw = F.col("_raw")
-    fields = {name: json.typed(raw[name], shape) for name, shape in TRANSACTION.items()}
-    fields["mcc"] = json.text_of(raw["mcc"], "STRING", "BIGINT")
+    fields = {name: variants.typed(raw[name], shape) for name, shape in TRANSACTION.items()}
+    fields["mcc"] = variants.text_of(raw["mcc"], "STRING", "BIGINT")
     objects = each_object(triaged, "user_id", *keep).withColumn("_raw", members(TRANSACTION))
     return objects.select("user_id", *keep, "position", *(value.alias(name) for name, value in fields.items()))
 
@@ -104,7 +104,7 @@ def batch_elements(triaged: DataFrame) -> DataFrame:
     Elements past the batch's size are rejected because their ids belong to the next batch.
     """
     rejection = first_label(
-        {"not_object": ~json.is_object(F.col("item")), "beyond_batch": F.col("position") >= F.col("batch_n")}
+        {"not_object": ~variants.is_object(F.col("item")), "beyond_batch": F.col("position") >= F.col("batch_n")}
     )
     return each_element(triaged, "batch_start", "batch_n", "reply_id").withColumns(
         {"user_id": user_id_for(F.col("batch_start") + F.col("position")), "rejection": rejection}
@@ -120,11 +120,11 @@ def parse_personas(triaged: DataFrame) -> DataFrame:
         "user_id",
         "reply_id",
         (F.col("batch_start") + F.col("position")).alias("user_index"),
-        *(json.typed(raw[name], shape).alias(name) for name, shape in PERSONA.items()),
+        *(variants.typed(raw[name], shape).alias(name) for name, shape in PERSONA.items()),
         declared_average(raw["income_streams"]).alias("average_income"),
     )
 
 
 def declared_average(income_streams: Column) -> Column:
     """The average monthly income in an untyped `income_streams` value, under either spelling."""
-    return json.member(income_streams, "average_monthly_income_in_gbp", "double")
+    return variants.member(income_streams, "average_monthly_income_in_gbp", "double")

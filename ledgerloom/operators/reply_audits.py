@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import json_values as json
-from ledgerloom.functions.columns import all_labels, first_label
+from ledgerloom.functions import variants
+from ledgerloom.functions.columns import all_labels, first_label, union_by_name
 from ledgerloom.operators.replies import each_element, each_object, is_usable, members, user_id_for
 from ledgerloom.schemas import CURRENCIES, RISK_FLAGS, SHORT_SPELLINGS, SOURCE_TYPES, TRANSACTION, TRANSACTION_TYPES
+from ledgerloom.session import materialize
 from ledgerloom.skew import fan_out
 
 STATISTICS = dict(zip(("average_income", "variance_percent", "deviation"), SHORT_SPELLINGS.items(), strict=True))
@@ -24,9 +25,9 @@ def income_statistics(triaged: DataFrame) -> DataFrame:
     spellings = [key for pair in SHORT_SPELLINGS.items() for key in pair]
     numbers = (
         each_object(triaged, "reply_id")
-        .withColumn("item", json.field(F.col("item"), "income_streams"))
+        .withColumn("item", variants.field(F.col("item"), "income_streams"))
         .withColumn("_raw", members(spellings))
-        .withColumns({key: json.number_of(F.col("_raw")[key], "double") for key in spellings})
+        .withColumns({key: variants.number_of(F.col("_raw")[key], "double") for key in spellings})
     )
     pairs = {name: (F.col(long), F.col(short)) for name, (long, short) in STATISTICS.items()}
     from_short = sum((long.isNull() & short.isNotNull()).cast("int") for long, short in pairs.values())
@@ -48,20 +49,20 @@ def transaction_violations(triaged: DataFrame) -> DataFrame:
         return raw[name].cast("string").isin(*allowed).eqNullSafe(True)
 
     def lacks_text(name: str) -> Column:
-        return F.coalesce(json.text_of(raw[name]), F.lit("")) == ""
+        return F.coalesce(variants.text_of(raw[name]), F.lit("")) == ""
 
-    amount = F.when(json.is_number(raw["amount"]), raw["amount"].try_cast("double"))
+    amount = F.when(variants.is_number(raw["amount"]), raw["amount"].try_cast("double"))
     contrary_type = F.when(amount < 0, "CREDIT").when(amount > 0, "DEBIT")
     broken = all_labels(
         {
-            "timestamp": json.typed(raw["timestamp"], "timestamp").isNull(),
+            "timestamp": variants.typed(raw["timestamp"], "timestamp").isNull(),
             "amount": amount.isNull(),
             "transaction_type": ~is_one_of("transaction_type", *TRANSACTION_TYPES),
             "sign": raw["transaction_type"].cast("string") == contrary_type,
             "currency": ~is_one_of("currency", *CURRENCIES),
             "description_raw": lacks_text("description_raw"),
-            "is_income": json.boolean_of(raw["is_income"]).isNull(),
-            "risk_flag": ~json.is_absent(raw["risk_flag"]) & ~is_one_of("risk_flag", *RISK_FLAGS),
+            "is_income": variants.boolean_of(raw["is_income"]).isNull(),
+            "risk_flag": ~variants.is_absent(raw["risk_flag"]) & ~is_one_of("risk_flag", *RISK_FLAGS),
             "source_type": ~is_one_of("source_type", *SOURCE_TYPES),
             "merchant_name": is_one_of("source_type", "pos") & lacks_text("merchant_name"),
         }
@@ -106,21 +107,20 @@ def unite_fields(objects: DataFrame, coverage: DataFrame) -> DataFrame:
 
 def numbering_problems(triaged: DataFrame) -> DataFrame:
     """The user ids that would go unused or be handed out twice if every object in a batch were accepted."""
-    positions = F.array_compact(F.transform("elements", lambda item, position: F.when(json.is_object(item), position)))
-    latest = F.max(F.when(is_usable(), F.struct("completed_at", "reply_id", positions.alias("positions"))))
-    batches = triaged.groupBy("batch_start").agg(F.max("batch_n").alias("batch_n"), latest["positions"].alias("taken"))
-
-    def span(offset: Column, length: Column, claimed: bool) -> Column:
-        return F.struct(offset.alias("offset"), length.alias("length"), F.lit(claimed).alias("claimed"))
-
-    claims = F.transform(F.coalesce("taken", F.array()), lambda position: span(position, F.lit(1), True))
-    spans = batches.select("batch_start", F.inline(F.array_append(claims, span(F.lit(0), F.col("batch_n"), False))))
-    count = F.col("claims")
-    problem = first_label({"collision": count > 1, "gap": count == 0, "unplanned": ~F.col("planned")})
+    is_object = F.transform("elements", variants.is_object).alias("is_object")
+    latest = F.max(F.when(is_usable(), F.struct("completed_at", "reply_id", is_object))).alias("latest")
+    batches = materialize(triaged.groupBy("batch_start").agg(F.max("batch_n").alias("batch_n"), latest), "batches")
+    planned = fan_out(batches.drop("latest"), F.col("batch_n"), "position").withColumn("is_planned", F.lit(True))
+    answered = batches.select("batch_start", F.posexplode("latest.is_object").alias("position", "is_object"))
+
+    claims, is_planned = F.col("claims"), F.col("plans") > 0
+    problem = first_label(
+        {"collision": claims > 1, "gap": is_planned & (claims == 0), "unplanned": ~is_planned & (claims == 1)}
+    )
     return (
-        fan_out(spans, F.col("length"), "step")
-        .groupBy((F.col("batch_start") + F.col("offset") + F.col("step")).alias("index"))
-        .agg(F.count_if("claimed").alias("claims"), F.bool_or(~F.col("claimed")).alias("planned"))
+        union_by_name([planned, answered])
+        .groupBy((F.col("batch_start") + F.col("position")).alias("index"))
+        .agg(F.count_if("is_object").alias("claims"), F.count_if("is_planned").alias("plans"))
         .select(user_id_for(F.col("index")).alias("user_id"), problem.alias("problem"), "claims")
         .where(F.col("problem").isNotNull())
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import union_by_name, whole_quotient
 from ledgerloom.functions.dates import MICROS_PER_SECOND
 from ledgerloom.schemas import PERSONA
+from ledgerloom.session import materialize
 from ledgerloom.skew import Groups, fan_out
 
 BATCH_SETTINGS = ("num_users", "batch_size")
@@ -73,7 +74,8 @@ def match_cached_replies(requests: DataFrame, replies: DataFrame, ttl_seconds: i
     Requests and replies with one fingerprint are laid on one timeline and the newest reply is carried forward, so
     a prompt repeated a million times costs a sort and not a million squared comparisons.
     """
-    asked = requests.select("request_id", "requested_at", request_fingerprint().alias("fingerprint"))
+    fingerprint = request_fingerprint().alias("fingerprint")
+    asked = materialize(requests.select("request_id", "requested_at", fingerprint), "fingerprints")
     answered = replies.where(F.col("error").isNull()).select("completed_at", "reply_id", "request_id").distinct()
     timeline = union_by_name(
         [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
-from ledgerloom.functions.json_values import strip_fences
+from ledgerloom.functions.variants import strip_fences
 from ledgerloom.operators import audits, costs, replies, reply_audits, requests
 from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, DigestClient
 from ledgerloom.schemas import STAGES

@@ -71,7 +71,7 @@ class Groups:
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Run a row-by-row step, such as a filter or a projection, that keeps the keys."""
+        """Run a step that never mixes groups: a filter, a projection, or an aggregation by the keys and more."""
         return self._route(step, step)
 
     def attach(self, table: DataFrame, how: str = "left") -> Groups:

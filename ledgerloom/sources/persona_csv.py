@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import json_values as json
+from ledgerloom.functions import variants
 from ledgerloom.functions.columns import all_labels
 from ledgerloom.operators.replies import declared_average
 from ledgerloom.schemas import PERSONA
@@ -26,37 +26,43 @@ def decode_personas(inspected: DataFrame, name: str, *, keep_empty_text: bool =
     A cell that cannot be decoded is null and is named in `undecodable`. `average_income` is the declared average
     as written, before it is rounded to pence.
     """
-    json.allow_repeated_keys(inspected.sparkSession)
-    records = read_records(inspected, name, PERSONA_COLUMNS, keep_empty_text=keep_empty_text)
-
-    # Most cells are decoded in the JVM. Only the rest are sent to Python, whose parser is far slower.
-    to_json = F.arrow_udf(_literals_as_json, "string")
-    decoded = (
-        records.withColumns({f"_text_{cell}": _requoted(F.col(cell)) for cell in _NESTED})
-        .withColumns({f"_enclosed_{cell}": json.enclose(F.col(f"_text_{cell}")) for cell in _NESTED})
-        .withColumns({f"_{cell}": _whole_value(F.col(f"_enclosed_{cell}"), F.col(f"_text_{cell}")) for cell in _NESTED})
-        .withColumns({f"_text_{cell}": to_json(F.when(F.isnull(f"_{cell}"), F.col(cell))) for cell in _NESTED})
-        .withColumns({f"_{cell}": F.coalesce(f"_{cell}", F.try_parse_json(f"_text_{cell}")) for cell in _NESTED})
-    )
-    typed = {cell: json.typed(F.col(f"_{cell}"), shape) for cell, shape in _NESTED.items()}
+    decoded = _with_nested_values(read_records(inspected, name, PERSONA_COLUMNS, keep_empty_text=keep_empty_text))
+    typed = {cell: variants.typed(_value(cell), shape) for cell, shape in _NESTED.items()}
     # A column of ages with a gap in it is written by pandas as 41.0.
     typed["age"] = F.regexp_extract("age", r"\A(-?\d+)(\.0+)?\z", 1).try_cast("int")
     return decoded.select(
         name,
         "record_no",
         *(typed.get(column, F.col(column)).alias(column) for column in PERSONA_COLUMNS),
-        declared_average(F.col("_income_streams")).alias("average_income"),
-        all_labels({cell: F.isnotnull(cell) & F.isnull(f"_{cell}") for cell in _NESTED}).alias("undecodable"),
+        declared_average(_value("income_streams")).alias("average_income"),
+        all_labels({cell: F.col(cell).isNotNull() & _value(cell).isNull() for cell in _NESTED}).alias("undecodable"),
     )
 
 
-def _requoted(cell: Column) -> Column:
-    """Swap single for double quotes where that cannot change the meaning."""
-    return F.when(cell.rlike(r'["\\]|null|true|false'), cell).otherwise(F.replace(cell, F.lit("'"), F.lit('"')))
+def _value(cell: str) -> Column:
+    return F.col(f"{cell}_value")
+
 
+def _with_nested_values(records: DataFrame) -> DataFrame:
+    """Add the `_value` of each nested cell. Only what the JVM cannot read goes to Python, which is far slower."""
+    variants.allow_repeated_keys(records.sparkSession)
+    text, enclosed = F.col("_text"), F.col("_enclosed")
+    whole_value = F.when(variants.is_whole(enclosed, text), variants.enclosed_value(enclosed))
+    for cell in _NESTED:
+        records = (
+            records.withColumn("_text", _requoted(F.col(cell)))
+            .withColumn("_enclosed", variants.enclose(text))
+            .withColumn(f"{cell}_value", whole_value)
+        )
 
-def _whole_value(enclosed: Column, text: Column) -> Column:
-    return F.when(json.is_whole(enclosed, text), json.enclosed_value(enclosed))
+    to_json = F.arrow_udf(_literals_as_json, "string")
+    leftovers = {cell: F.try_parse_json(to_json(F.when(_value(cell).isNull(), F.col(cell)))) for cell in _NESTED}
+    return records.withColumns({f"{cell}_value": F.coalesce(_value(cell), leftovers[cell]) for cell in _NESTED})
+
+
+def _requoted(cell: Column) -> Column:
+    """Swap single for double quotes where that cannot change the meaning, which makes most literals JSON."""
+    return F.when(cell.rlike(r'["\\]|null|true|false'), cell).otherwise(F.replace(cell, F.lit("'"), F.lit('"')))
 
 
 def _literals_as_json(cells: pa.Array) -> pa.Array:

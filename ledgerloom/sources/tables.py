@@ -39,6 +39,8 @@ class Tables:
 
     def stream(self, name: str, max_files_per_batch: int = 1_000) -> DataFrame:
         """Read a table as a feed to which files are added."""
+        if not exists(self.spark, f"{self.folder}/{name}.parquet"):
+            raise MissingInputError(f"There is no {name}.parquet in {self.folder} to follow.")
         reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD)
         # The stream source takes a plain path to be a folder; a pattern matches a single file as well.
         return reader.schema(table_schema(TABLES[name])).parquet(f"{self.folder}/{{{name}.parquet}}")

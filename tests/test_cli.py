@@ -1,5 +1,6 @@
 """The command line. The people and model replies here are made up for the test."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(jobs())
 
 
+def test_every_job_is_in_the_guide(pytestconfig):
+    guide = (pytestconfig.rootpath / "docs/jobs.md").read_text()
+    assert set(re.findall(r"(?m)^### (\w+)$", guide)) == jobs().keys()
+
+
 def test_a_job_takes_its_options_and_stores_its_result(spark, awkward_dir, output):
     cli.main(["run", "monthly_cashflow", "--tables", awkward_dir, "--period", "2024-12+2", "--out", output.folder])
     months = VersionedTable(spark, output.result("monthly_cashflow")).read().select("month").distinct()
