@@ -23,7 +23,10 @@ DEFAULT_STOP = datetime(2025, 7, 23, 12, tzinfo=UTC)
 
 
 def build_personas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the personas in the batch replies and write the persona CSV."""
+    """Number the personas in the batch replies and write the persona CSV.
+
+    Ids come from a persona's place in its batch, so a failed batch leaves a gap and never renumbers anyone else.
+    """
     output = Output.at(spark, out_dir)
     accepted = personas.accept_personas(Tables(spark, tables_dir).spread("persona_replies"), output)
     personas.write_personas(accepted, output)
@@ -33,13 +36,19 @@ def build_personas(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def build_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the transactions in each persona's reply and write one ledger CSV per user."""
+    """Type the transactions in each persona's reply and write one ledger CSV per user.
+
+    A value that does not convert becomes null and a failed reply is reported, so one bad answer never stops the run.
+    """
     tables = Tables(spark, tables_dir)
     return ledgers.build_ledgers(tables.read("personas"), tables.spread("ledger_replies"), Output.at(spark, out_dir))
 
 
 def build_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None, stage: str = "all") -> DataFrame:
-    """Write personas, ledgers and statements, or just one `stage` of them, and describe the files per user."""
+    """Write personas, ledgers and statements, or just one `stage` of them, and describe the files per user.
+
+    This is the whole run replayed from a reply log, which rebuilds a data set without paying for it again.
+    """
     tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
     asked_for = F.max(F.col("batch_start") + F.col("batch_n")).alias("num_users"), F.max("batch_n").alias("batch_size")
     settings = RunSettings(**tables.read("persona_replies").agg(*asked_for).first().asDict())
@@ -51,7 +60,10 @@ def build_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def resume_ledger_build(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, stopped_at: datetime = DEFAULT_STOP
 ) -> DataFrame:
-    """Restart the logged transaction stage as if it had stopped at `stopped_at`; the later replies answer its calls."""
+    """Restart the logged transaction stage as if it had stopped at `stopped_at`; the later replies answer its calls.
+
+    It shows which users were already paid for, which the restart recovers, and how many calls that takes.
+    """
     tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
     log, before_stop = tables.spread("ledger_replies"), F.col("completed_at") < F.lit(stopped_at)
     store = VersionedTable(spark, output.table("ledger_replies"), table_schema(TABLES["ledger_replies"]))
@@ -62,7 +74,10 @@ def resume_ledger_build(
 
 
 def replace_user_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert regenerated ledgers into a stored copy of the ledger, and say what became of each user."""
+    """Upsert regenerated ledgers into a stored copy of the ledger, and say what became of each user.
+
+    A ledger only makes sense whole, so a user's rows are either all replaced or all kept.
+    """
     tables = Tables(spark, tables_dir)
     stored = VersionedTable(spark, Output.at(spark, out_dir).table("ledger"), table_schema(TABLES["ledger"]))
     before = stored.current("user_id") if stored.exists() else stored.save(tables.read("ledger"))

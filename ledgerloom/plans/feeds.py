@@ -15,13 +15,19 @@ from ledgerloom.streaming.reply_feed import CallHealth, LatestLedgers
 
 
 def stream_ledger_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each user's stored ledger at their latest usable reply."""
+    """Keep each user's stored ledger at their latest usable reply.
+
+    Ledgers become available while a long run is still going, and unusable replies are quarantined.
+    """
     feed = Tables(spark, tables_dir).spread("ledger_replies", as_stream=True)
     return LatestLedgers(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_call_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track failed calls and token use over the last hour, every quarter of an hour."""
+    """Track failed calls and token use over the last hour, every quarter of an hour.
+
+    A run that has started to fail can then be stopped before it has spent its budget.
+    """
     tables = Tables(spark, tables_dir)
     feed = of_both_stages(*(tables.spread(name, as_stream=True) for name in ("persona_replies", "ledger_replies")))
     return CallHealth(spark, Output.at(spark, out_dir)).catch_up(feed)
@@ -30,38 +36,56 @@ def stream_call_health(spark: SparkSession, tables_dir: str, out_dir: str | None
 def stream_statement_files(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Publish the statement rows of each arriving ledger file once."""
+    """Publish the statement rows of each arriving ledger file once.
+
+    Files that cannot be read are listed in a table of their own.
+    """
     tables = Tables(spark, tables_dir)
     feed = watch_folder(spark, files_dir) if files_dir else tables.spread("ledger_files", as_stream=True)
     return StatementPublisher(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_drop_repeats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pass each booking on once, dropping its repeats."""
+    """Pass each booking on once, dropping its repeats.
+
+    Bank feeds deliver rows again under new ids, which would otherwise double amounts downstream.
+    """
     bookings = UniqueBookings(spark, Output.at(spark, out_dir)).catch_up(Tables(spark, tables_dir).stream("ledger"))
     return bookings.select(*BOOKING, "txn_id")
 
 
 def stream_weekly_cashflow(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each user's weekly money in and out, counting rows that came too late apart."""
+    """Keep each user's weekly money in and out, counting rows that came too late apart.
+
+    A week's figures stop changing ten days after it began, so they can be reported.
+    """
     feed = Tables(spark, tables_dir).stream("ledger")
     return WeeklyCashflow(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_rapid_outflow_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alert when half of a suspicious credit has left the account within five days."""
+    """Alert when half of a suspicious credit has left the account within five days.
+
+    That is the last moment at which much of the money can still be held.
+    """
     feed = Tables(spark, tables_dir).stream("ledger")
     return RapidOutflowAlerts(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_spending_bursts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Detect quick runs of card and cash payments, such as gambling sessions."""
+    """Detect quick runs of card and cash payments, such as gambling sessions.
+
+    A burst is three or more payments with at most half an hour between neighbours.
+    """
     feed = Tables(spark, tables_dir).stream("ledger")
     return SpendingBursts(spark, Output.at(spark, out_dir)).catch_up(feed)
 
 
 def stream_account_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each account's current and lowest balance, whatever order its rows arrive in."""
+    """Keep each account's current and lowest balance, whatever order its rows arrive in.
+
+    A late row changes every close after its day, and with them perhaps the lowest.
+    """
     tables = Tables(spark, tables_dir)
     job = AccountBalances(spark, Output.at(spark, out_dir), tables.read("opening_balances"))
     return job.catch_up(tables.stream("ledger"))

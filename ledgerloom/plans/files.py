@@ -24,14 +24,20 @@ from ledgerloom.stages.personas import load_persona_files
 
 
 def ledger_file_report(spark: SparkSession, tables_dir: str, files_dir: str | None = None) -> DataFrame:
-    """Say of each ledger file whether it can be read, and if not, why."""
+    """Say of each ledger file whether it can be read, and if not, why.
+
+    The other file jobs skip exactly the files that are not `ok` here.
+    """
     return csv_reader.file_report(inspect_ledger_files(_ledger_files(spark, tables_dir, files_dir)), "file_name")
 
 
 def read_persona_files(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Decode the persona files, and summarise each record with how many of its key cells were unreadable."""
+    """Decode the persona files, and summarise each record with how many of its key cells were unreadable.
+
+    Nested cells may be JSON or Python literals. The job stops if there is no record at all.
+    """
     files = _persona_files(spark, tables_dir, files_dir)
     return load_persona_files(files, "file_path", Output.at(spark, out_dir)).select(
         "file_path",
@@ -49,7 +55,11 @@ def read_persona_files(
 def load_ledger_files(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Load the ledger files into a table partitioned by month, and give every record's outcome."""
+    """Load the ledger files into a table partitioned by month, and give every record's outcome.
+
+    Many small files are slow to query and one table is not. Records without a user, time or amount are quarantined,
+    and files that were loaded before add nothing.
+    """
     loader = LedgerLoader(spark, Output.at(spark, out_dir))
     loader.load(_ledger_files(spark, tables_dir, files_dir))
     records = union_by_name([loader.ledger().withColumn("outcome", F.lit("loaded")), loader.quarantine()])
@@ -60,19 +70,28 @@ def load_ledger_files(
 def export_statements(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Write a label-free copy of each readable ledger file."""
+    """Write a label-free copy of each readable ledger file.
+
+    Statements are what a lender's system would see, so they are the test input and the ledgers the answer key.
+    """
     return statements.cut_statements(_ledger_files(spark, tables_dir, files_dir), Output.at(spark, out_dir))
 
 
 def export_statement_holders(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of each readable persona file that has only the account holders' basic details."""
+    """Write a copy of each readable persona file that has only the account holders' basic details.
+
+    Nothing about income remains, so the files do not give away what a statement is meant to be tested for.
+    """
     return statements.cut_holders(_persona_files(spark, tables_dir, files_dir), Output.at(spark, out_dir))
 
 
 def export_user_ledgers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a labelled ledger and a statement for every user, and read the statement folder back."""
+    """Write a labelled ledger and a statement for every user, and read the statement folder back.
+
+    Reading back shows what a recipient gets: every value of the ledger, with empty text as null.
+    """
     output = Output.at(spark, out_dir)
     statements.export_ledger(Tables(spark, tables_dir).read("ledger"), output)
     return statements.read_statements(spark, output.statements).select(
@@ -95,7 +114,10 @@ def import_dataset(
 
 
 def label_statement_files(spark: SparkSession, tables_dir: str, files_dir: str | None = None) -> DataFrame:
-    """Label the records of statement files by rule, as a lender would on receiving them."""
+    """Label the records of statement files by rule, as a lender would on receiving them.
+
+    The rules are those of `label_statements`.
+    """
     tables, key = Tables(spark, tables_dir), ("file_name", "record_no")
     received = statement_records(_ledger_files(spark, tables_dir, files_dir))
     records = materialize(with_fresh_ids(received, key), "records")

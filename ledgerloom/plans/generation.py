@@ -22,7 +22,10 @@ SEED = 42
 
 
 def generate_personas(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Generate and store the personas of every planned run."""
+    """Generate and store the personas of every planned run.
+
+    They cover eight kinds of earner and three edge cases, and no two in a run share name, age and town.
+    """
     generated = personas.generate_personas(Tables(spark, tables_dir).read("run_settings"), seed)
     return save(generated, Output.at(spark, out_dir).table("personas")).select(
         *("run_id", "user_id", "full_name", "age", "location", "archetype", "edge_case"),
@@ -35,7 +38,10 @@ def generate_personas(spark: SparkSession, tables_dir: str, out_dir: str | None
 def generate_ledgers(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Generate and store ordinary pay, bills and spending for every stored persona."""
+    """Generate and store ordinary pay, bills and spending for every stored persona.
+
+    Pay comes from the persona's own sources at their declared frequency; shops and billers come from the directory.
+    """
     tables = Tables(spark, tables_dir)
     generated = ledgers.generate_ledgers(tables.read("personas"), tables.read("counterparties"), seed, period)
     return save(generated, Output.at(spark, out_dir).table("ledger")).select(
@@ -44,14 +50,20 @@ def generate_ledgers(
 
 
 def inject_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store the ledger with refunds, fees, gambling and suspicious credits added, and return the added rows."""
+    """Store the ledger with refunds, fees, gambling and suspicious credits added, and return the added rows.
+
+    Each user gets each scenario with a chance of one in five, so that even rare cases occur often enough to test on.
+    """
     ledger = Tables(spark, tables_dir).read("ledger")
     added = _deliver(ledger, injections.event_rows(ledger, seed), ("user_id", "scenario"), out_dir)
     return added.select("user_id", "scenario", "timestamp", "amount", "description_raw", "source_type", "risk_flag")
 
 
 def inject_followups(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store the ledger with outflows added after each suspicious credit, and return the added rows."""
+    """Store the ledger with outflows added after each suspicious credit, and return the added rows.
+
+    Detection rules look at what happens to the money next, so a credit alone is not a realistic case.
+    """
     ledger = Tables(spark, tables_dir).read("ledger")
     added = _deliver(ledger, injections.followup_rows(ledger, seed), ("credit_txn_id", "seq"), out_dir)
     inherited = ("user_id", "currency", "risk_flag")
@@ -59,7 +71,10 @@ def inject_followups(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def inject_loops(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store the ledger with a round trip planted in a quarter of its accounts, and return the added rows."""
+    """Store the ledger with a round trip planted in a quarter of its accounts, and return the added rows.
+
+    The added rows are the answer key for a detector such as `round_trips`.
+    """
     ledger = Tables(spark, tables_dir).read("ledger")
     added = _deliver(ledger, injections.loop_rows(ledger, seed), ("user_id", "leg"), out_dir)
     return added.select("user_id", "leg", "timestamp", "amount", "currency", "source_type", "risk_flag", "is_income")
@@ -68,14 +83,20 @@ def inject_loops(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def calibrate_amounts(
     spark: SparkSession, tables_dir: str, seed: int = SEED, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Rescale each ledger's amounts to the income, volatility and spending that its persona calls for."""
+    """Rescale each ledger's amounts to the income, volatility and spending that its persona calls for.
+
+    Generators get patterns right more easily than totals, so the totals are put right afterwards.
+    """
     tables = Tables(spark, tables_dir)
     calibrated = calibrate(tables.read("ledger"), tables.read("personas"), seed, period)
     return calibrated.select("txn_id", "user_id", F.col("amount").alias("old_amount"), "new_amount")
 
 
 def noisy_descriptions(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Turn each merchant name into feed text that is cut, coded, reordered or glued at random."""
+    """Turn each merchant name into feed text that is cut, coded, reordered or glued at random.
+
+    The result has the clean name and the effects beside the text, which makes it a test set for parsers.
+    """
     named = Tables(spark, tables_dir).read("ledger").where(F.col("merchant_name").isNotNull())
     noisy = noise.add_noise(named, seed).where(F.col("name").isNotNull())
     return noisy.select("txn_id", "name", *noise.EFFECTS, "description")

@@ -14,41 +14,62 @@ from ledgerloom.stages.output import Output
 
 
 def monthly_cashflow(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Total income, other credits, spending and flagged outflows for every user and month."""
+    """Total income, other credits, spending and flagged outflows for every user and month.
+
+    Months without activity appear as zeros, since leaving them out would flatter every average.
+    """
     return income.monthly_cashflow(Tables(spark, tables_dir).read("ledger"), period)
 
 
 def income_profile(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Measure the level and the volatility of each user's monthly income."""
+    """Measure the level and the volatility of each user's monthly income.
+
+    Two users with the same average can be very different risks; silent months count as zero.
+    """
     return income.income_profile(income.monthly_income(Tables(spark, tables_dir).read("ledger"), period)).select(
         "user_id", "average_income", "deviation", "variance_percent", "lowest_total", "highest_total", "silent_months"
     )
 
 
 def trailing_income(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Assess each user's income, its regularity and its stability as of every month."""
+    """Assess each user's income, its regularity and its stability as of every month.
+
+    Each month uses only what was known by then, as a lending decision on that date would have.
+    """
     return income.trailing_income(income.monthly_income(Tables(spark, tables_dir).read("ledger"), period))
 
 
 def pay_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell whether each of a user's payers pays weekly, fortnightly, monthly or irregularly."""
+    """Tell whether each of a user's payers pays weekly, fortnightly, monthly or irregularly.
+
+    Income that keeps a rhythm is more likely to continue.
+    """
     return income.pay_cadence(Tables(spark, tables_dir).read("ledger"))
 
 
 def income_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find each user's three largest credits that are far above their usual one."""
+    """Find each user's three largest credits that are far above their usual one.
+
+    Such one-offs inflate an average. A spike is at least three times the user's median credit.
+    """
     return income.income_spikes(Tables(spark, tables_dir).read("ledger"))
 
 
 def income_silences(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Find stretches of five weeks or more without income."""
+    """Find stretches of five weeks or more without income.
+
+    They mark seasonal and short-term work, which monthly totals can hide.
+    """
     return income.income_silences(Tables(spark, tables_dir).read("ledger"), period)
 
 
 def income_sources(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Break each user's income down by payer, and store the dated payments and the lists of sources too."""
+    """Break each user's income down by payer, and store the dated payments and the lists of sources too.
+
+    It shows how far a user depends on one payer, and how much of their income is informal.
+    """
     output = Output.at(spark, out_dir)
     events = save(income.income_events(Tables(spark, tables_dir).read("ledger"), period), output.table("income_events"))
     sources = save(income.income_sources(events), output.table("income_sources"))
@@ -57,30 +78,45 @@ def income_sources(
 
 
 def spend_ratio(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Compare each user's spending with the plausible 70 to 90% of their income."""
+    """Compare each user's spending with the plausible 70 to 90% of their income.
+
+    A generated ledger outside that band does not look like a real household.
+    """
     return spending.spend_ratio(Tables(spark, tables_dir).read("ledger"), period)
 
 
 def expense_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List what each user spends on, whom they pay regularly and which signs of strain they show."""
+    """List what each user spends on, whom they pay regularly and which signs of strain they show.
+
+    These are the three lists of a persona's expense behaviour, as the ledger shows them.
+    """
     tables = Tables(spark, tables_dir)
     profile = spending.expense_profile(tables.spread("ledger"), tables.read("counterparties"))
     return profile.withColumns({name: F.array_join(name, "|") for name in EXPENSE_BEHAVIOR})
 
 
 def affordability_report(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Set each user's assessed income against their outgoings, beside the main risk signals."""
+    """Set each user's assessed income against their outgoings, beside the main risk signals.
+
+    `disposable` is what would be left each month for a new commitment.
+    """
     return spending.affordability(Tables(spark, tables_dir).read("ledger"), period)
 
 
 def overdraft_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the balance after every transaction, and mark those that open an overdraft."""
+    """Give the balance after every transaction, and mark those that open an overdraft.
+
+    Ledgers carry no balance, so it is rebuilt from the opening balance in booking order.
+    """
     tables = Tables(spark, tables_dir)
     return balances.running_balances(tables.read("ledger"), tables.read("opening_balances"))
 
 
 def overdraft_spells(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """List each run of days that an account ended overdrawn, with its depth and fees."""
+    """List each run of days that an account ended overdrawn, with its depth and fees.
+
+    Long or deep spells show strain that a dip within one day does not.
+    """
     tables = Tables(spark, tables_dir)
     closes = balances.daily_closes(tables.read("ledger"), tables.read("opening_balances"), period)
     return balances.overdraft_spells(closes)

@@ -14,45 +14,67 @@ from ledgerloom.stages.output import Output
 
 
 def parse_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split each feed text into channel, payer, payment code and week, and word it readably."""
+    """Split each feed text into channel, payer, payment code and week, and word it readably.
+
+    Banks pack all of these into one field, in any order and often without spaces.
+    """
     parsed = split_descriptions(Tables(spark, tables_dir).spread("ledger"))
     return parsed.select("txn_id", "channel", "payer_text", "reference", "week", "description_cleaned")
 
 
 def enrich_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name each row's counterparty from the directory, and fill in missing merchants and category codes."""
+    """Name each row's counterparty from the directory, and fill in missing merchants and category codes.
+
+    Values that the ledger already has are kept.
+    """
     tables = Tables(spark, tables_dir)
     enriched = fill_merchants(tables.spread("ledger"), tables.read("counterparties"))
     return enriched.select("txn_id", "counterparty", "category", "merchant_name", "mcc")
 
 
 def non_employer_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find credits that read like wages but name none of the user's employers."""
+    """Find credits that read like wages but name none of the user's employers.
+
+    Dressing a transfer up as payroll is a common way to fake income.
+    """
     tables = Tables(spark, tables_dir)
     statements = tables.read("ledger").select("txn_id", "user_id", "amount", "description_raw")
     return labels.non_employer_salaries(statements, tables.read("personas"))
 
 
 def classify_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each statement row a source type, and say which rule decided it."""
+    """Give each statement row a source type, and say which rule decided it.
+
+    Only the text and the sign are read, so it works on statements that have no labels.
+    """
     return labels.classify_sources(*_inputs(spark, tables_dir)).select("txn_id", "source_type", "decided_by")
 
 
 def flag_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each statement row a risk flag, or none."""
+    """Give each statement row a risk flag, or none.
+
+    Where several apply, a round trip comes first, then false payroll, a large unexplained transfer, a returned debit,
+    an overdraft fee and gambling.
+    """
     classified = labels.classify_sources(*_inputs(spark, tables_dir))
     return labels.flag_risks(classified, keep_text=False).select("txn_id", "user_id", "risk_flag")
 
 
 def label_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive all labels from the statement columns, and store the labelled ledger."""
+    """Derive all labels from the statement columns, and store the labelled ledger.
+
+    Only unflagged pay, benefits, cash and cheques count as income; refunds and peer transfers do not.
+    """
     labelled = labels.label_statements(*_inputs(spark, tables_dir))
     stored = save(labelled, Output.at(spark, out_dir).table("labelled_ledger"))
     return stored.select("txn_id", "user_id", "amount", "counterparty", *labels.LABELS)
 
 
 def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count how the ledger's own labels and the rule-derived ones agree and differ."""
+    """Count how the ledger's own labels and the rule-derived ones agree and differ.
+
+    Neither side is the truth. Large cells off the diagonal point at a gap in the rules or at careless labels.
+    """
     tables = Tables(spark, tables_dir)
     return labels.label_agreement(tables.spread("ledger"), tables.read("personas"), tables.read("counterparties"))
 

@@ -59,7 +59,10 @@ class _Run:
 def learn_income_detection(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn which credits are real income, and score every credit."""
+    """Learn which credits are real income, and score every credit.
+
+    It reads statement fields only, so the model can be used where there are no labels.
+    """
     run = _Run(spark, "income_detection", Output.at(spark, out_dir), model_dir)
     scored = _score_credits(run, Tables(spark, tables_dir).spread("ledger"), "is_income")
     return scored.select("txn_id", "is_test", "score", (F.col("score") >= 0.5).alias("predicted"))
@@ -68,7 +71,10 @@ def learn_income_detection(
 def learn_fraud_scores(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn which credits get flagged as suspicious, and score every credit."""
+    """Learn which credits get flagged as suspicious, and score every credit.
+
+    Unlike a rule, a score lets analysts choose how many alerts to look at.
+    """
     run = _Run(spark, "fraud_scores", Output.at(spark, out_dir), model_dir)
     ledger = Tables(spark, tables_dir).spread("ledger").withColumn("target", terms.has_flag(*terms.SUSPICIOUS_FLAGS))
     return _score_credits(run, ledger, "target").select("txn_id", "is_test", "target", "score")
@@ -77,7 +83,10 @@ def learn_fraud_scores(
 def learn_source_types(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn to categorise transactions, and give every row a source type."""
+    """Learn to categorise transactions, and give every row a source type.
+
+    It picks up names that are in no directory; low `confidence` marks the rows to check by hand.
+    """
     run = _Run(spark, "source_types", Output.at(spark, out_dir), model_dir)
     ledger = Tables(spark, tables_dir).spread("ledger")
     predicted = run.model(SourceCategoriser, ledger.where(~is_test())).predict(ledger)
@@ -89,7 +98,10 @@ def learn_source_types(
 def learn_merchants(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn merchant names and category codes from card text, and read them from every card row."""
+    """Learn merchant names and category codes from card text, and read them from every card row.
+
+    It fills in merchants where a feed gives only text, and abstains when no part of the text is known.
+    """
     run = _Run(spark, "merchants", Output.at(spark, out_dir), model_dir)
     purchases = Tables(spark, tables_dir).spread("ledger").where(terms.has_source("pos"))
     read = run.model(MerchantReader, purchases.where(~is_test())).predict(purchases).withColumn("is_test", is_test())
@@ -106,7 +118,10 @@ def learn_payment_distress(
     model_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Score each user's risk of a returned debit or an overdraft fee in the period's last two months."""
+    """Score each user's risk of a returned debit or an overdraft fee in the period's last two months.
+
+    Only earlier rows and the opening balance are used, so the score is a true early warning.
+    """
     run, tables = _Run(spark, "payment_distress", Output.at(spark, out_dir), model_dir), Tables(spark, tables_dir)
     features = outlook.distress_features(tables.read("ledger"), tables.read("opening_balances"), period.last(2))
     users = materialize(features, "distress-features")
@@ -118,7 +133,10 @@ def learn_payment_distress(
 def learn_income_forecast(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each user's income in June from the months before, against the guess that it equals May's."""
+    """Forecast each user's income in June from the months before, against the guess that it equals May's.
+
+    For irregular earners last month is a poor guide, and the report shows by how much the model beats it.
+    """
     run = _Run(spark, "income_forecast", Output.at(spark, out_dir), model_dir)
     features = outlook.forecast_features(Tables(spark, tables_dir).read("ledger"), DEFAULT_PERIOD.last(1).first_day)
     users = materialize(features, "forecast-features")
@@ -133,7 +151,10 @@ def learn_income_forecast(
 def learn_earner_segments(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Sort earners into up to eight kinds by where their income comes from, and report what each kind looks like."""
+    """Sort earners into up to eight kinds by where their income comes from, and report what each kind looks like.
+
+    The segments show which kinds of earner a data set really contains, whatever its personas claim.
+    """
     mix = materialize(segments.income_mix(Tables(spark, tables_dir).read("ledger"), period), "income-mix")
     assigned = segments.assign_segments(mix, seed)
     save(segments.describe_segments(assigned), Output.at(spark, out_dir).report("earner_segments"))
@@ -141,7 +162,10 @@ def learn_earner_segments(
 
 
 def score_unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank each user's transactions by how unlike that user's habits they are."""
+    """Rank each user's transactions by how unlike that user's habits they are.
+
+    It needs no labels, so it can surface what no rule or trained model was told to look for.
+    """
     return score_unusual(Tables(spark, tables_dir).spread("ledger"))
 
 

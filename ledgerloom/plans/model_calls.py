@@ -21,7 +21,10 @@ from ledgerloom.stages.settings import BRIEF_LEDGER_PROMPT, BRIEF_PERSONA_PROMPT
 
 
 def estimate_run_costs(spark: SparkSession, tables_dir: str, stage: str | None = None) -> DataFrame:
-    """Budget tokens, dollars and calls for every planned run, for one `stage` or both."""
+    """Budget tokens, dollars and calls for every planned run, for one `stage` or both.
+
+    Model calls are the cost of a data set, so this is the figure to approve before starting one.
+    """
     tables = Tables(spark, tables_dir)
     return costs.estimate_costs(tables.read("run_settings"), tables.read("model_prices"), [stage] if stage else STAGES)
 
@@ -29,7 +32,10 @@ def estimate_run_costs(spark: SparkSession, tables_dir: str, stage: str | None =
 def plan_persona_requests(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, template: str = BRIEF_PERSONA_PROMPT
 ) -> DataFrame:
-    """Build one chat request per persona batch of every run, and report the runs that cannot be planned."""
+    """Build one chat request per persona batch of every run, and report the runs that cannot be planned.
+
+    A model can return only so many personas at once. `template` may use `{n}` and `{batch}`.
+    """
     runs = Tables(spark, tables_dir).read("run_settings")
     report(requests.rejected_runs(runs), Output.at(spark, out_dir).report("rejected_runs"), "run settings are invalid")
     planned = requests.persona_requests(requests.persona_batches(runs), template)
@@ -39,7 +45,10 @@ def plan_persona_requests(
 def render_ledger_requests(
     spark: SparkSession, tables_dir: str, template: str = BRIEF_LEDGER_PROMPT, months: int = 6
 ) -> DataFrame:
-    """Build one chat request per persona that asks for their transactions."""
+    """Build one chat request per persona that asks for their transactions.
+
+    The model sees the whole profile, so that the ledger can match it. `template` may use `{months}` and `{persona}`.
+    """
     planned = requests.ledger_requests(Tables(spark, tables_dir).read("personas"), template, months)
     return _with_prompt(planned, "persona_no", "user_id")
 
@@ -47,7 +56,10 @@ def render_ledger_requests(
 def plan_regeneration_requests(
     spark: SparkSession, tables_dir: str, template: str = RETRY_PROMPT, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Build a new request for each persona whose ledger is missing or breaks a rule, saying what was wrong."""
+    """Build a new request for each persona whose ledger is missing or breaks a rule, saying what was wrong.
+
+    The replies can be applied with `replace_user_ledgers`, which repairs a data set at the cost of its bad part only.
+    """
     tables = Tables(spark, tables_dir)
     personas = tables.read("personas")
     failed = audits.personas_to_regenerate(audits.rule_scorecard(tables.read("ledger"), personas, period), personas)
@@ -57,7 +69,10 @@ def plan_regeneration_requests(
 
 
 def reuse_cached_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Say which requests a reply from the last hour can answer, and which still need a call."""
+    """Say which requests a reply from the last hour can answer, and which still need a call.
+
+    Only a request with exactly the same messages and model settings counts as a repeat.
+    """
     tables = Tables(spark, tables_dir)
     stored = replies.of_both_stages(tables.read("persona_replies"), tables.read("ledger_replies"))
     return requests.match_cached_replies(tables.read("model_requests"), stored)
@@ -70,7 +85,10 @@ def complete_requests(
     make_client: Callable[[], ChatClient] = DigestClient,
     max_in_flight: int = MAX_IN_FLIGHT,
 ) -> DataFrame:
-    """Send every request through a client, by default the offline one, and store the answers and failures."""
+    """Send every request through a client, by default the offline one, and store the answers and failures.
+
+    The result is read from the stored replies, so looking at it never repeats a call.
+    """
     store = VersionedTable(spark, Output.at(spark, out_dir).table("replies"))
     pending = Tables(spark, tables_dir).read("model_requests")
     answered = models.complete_requests(pending, make_client, store, max_in_flight=max_in_flight)
@@ -79,7 +97,10 @@ def complete_requests(
 
 
 def triage_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort replies into usable ones and kinds of failure, storing their unfenced text in a folder per status."""
+    """Sort replies into usable ones and kinds of failure, storing their unfenced text in a folder per status.
+
+    The mix of failures tells whether to retry, to raise the token limit or to change the prompt.
+    """
     sorted_out = _each_reply_once(Tables(spark, tables_dir)).select(
         "stage",
         "reply_id",
@@ -93,12 +114,18 @@ def triage_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def normalize_persona_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the three income statistics of every returned persona, whichever way the model spelled their keys."""
+    """Read the three income statistics of every returned persona, whichever way the model spelled their keys.
+
+    The long spelling wins; `conflict` marks personas that give both with different values.
+    """
     return reply_audits.income_statistics(replies.triage(_distinct(Tables(spark, tables_dir), "persona_replies")))
 
 
 def union_reply_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all returned objects under the union of their keys, and show how well each key is filled."""
+    """Store all returned objects under the union of their keys, and show how well each key is filled.
+
+    This reveals keys that the model dropped, renamed or invented, which a fixed schema would hide.
+    """
     with cached(reply_audits.object_fields(_each_reply_once(Tables(spark, tables_dir)))) as objects:
         coverage = materialize(reply_audits.field_coverage(objects), "coverage")
         save(reply_audits.unite_fields(objects, coverage), Output.at(spark, out_dir).table("united_objects"))
@@ -106,17 +133,26 @@ def union_reply_fields(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def validate_reply_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every field rule that a returned transaction breaks."""
+    """List every field rule that a returned transaction breaks.
+
+    It looks at the raw JSON, because after conversion a wrong value and a missing one are both just null.
+    """
     return reply_audits.transaction_violations(replies.triage(_distinct(Tables(spark, tables_dir), "ledger_replies")))
 
 
 def user_id_gaps_and_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the user ids that failed, short or overlong persona batches leave unused or claim twice."""
+    """Find the user ids that failed, short or overlong persona batches leave unused or claim twice.
+
+    A gap is a persona that was asked for and never came; a collision would give two people one ledger.
+    """
     return reply_audits.numbering_problems(replies.triage(Tables(spark, tables_dir).spread("persona_replies")))
 
 
 def model_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report calls, tokens, cost and waste by day, stage and model."""
+    """Report calls, tokens, cost and waste by day, stage and model.
+
+    It is the bill to hold against `estimate_run_costs`. Waste is what went on replies that could not be used.
+    """
     tables = Tables(spark, tables_dir)
     stored = replies.of_both_stages(tables.spread("persona_replies"), tables.spread("ledger_replies"))
     return costs.usage_by_day(replies.triage(stored), tables.read("model_requests"), tables.read("model_prices"))

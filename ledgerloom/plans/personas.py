@@ -9,20 +9,32 @@ from ledgerloom.sources.tables import Tables
 
 
 def validate_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List each missing field, faulty income event, out-of-band income and repeated id."""
+    """List each missing field, faulty income event, out-of-band income and repeated id.
+
+    A ledger is generated from its persona, so faults here carry into every transaction.
+    """
     return personas.persona_violations(Tables(spark, tables_dir).read("personas"))
 
 
 def repeated_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find profiles stored more than once, the sign of a cache answering identical batch prompts."""
+    """Find profiles stored more than once, the sign of a cache answering identical batch prompts.
+
+    Name, age, location and summary make a profile; case and outer spaces are ignored.
+    """
     return personas.repeated_profiles(Tables(spark, tables_dir).read("personas"))
 
 
 def persona_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count personas and distinct profiles overall and by age band, location and occupation."""
+    """Count personas and distinct profiles overall and by age band, location and occupation.
+
+    A data set in which most people are alike tests a lender's rules on only one kind of customer.
+    """
     return personas.diversity(Tables(spark, tables_dir).read("personas"))
 
 
 def declared_income_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the sample payments that personas declare."""
+    """List the sample payments that personas declare.
+
+    They are examples and not a full history, so they do not add up to the declared average.
+    """
     return personas.declared_events(Tables(spark, tables_dir).read("personas"))

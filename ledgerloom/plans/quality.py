@@ -10,93 +10,144 @@ from ledgerloom.sources.tables import Tables
 
 
 def volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that each ledger has 60 to 150 rows, and show how they spread over days."""
+    """Check that each ledger has 60 to 150 rows, and show how they spread over days.
+
+    Too few rows cannot show a pattern, and rows bunched on one day are not believable.
+    """
     return audits.volume_check(Tables(spark, tables_dir).read("ledger"))
 
 
 def same_day_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find rows that a user has more than once on one day."""
+    """Find rows that a user has more than once on one day.
+
+    `same_instant` tells a booking that was stored twice from a purchase that may really have been repeated.
+    """
     return audits.same_day_duplicates(Tables(spark, tables_dir).read("ledger"))
 
 
 def tuition_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mark a user's third and later tuition payments in a week."""
+    """Mark a user's third and later tuition payments in a week.
+
+    The generation rules allow two, to keep tutoring a side income.
+    """
     return audits.tuition_cap(Tables(spark, tables_dir).read("ledger"))
 
 
 def scenario_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count rows and users for every source type and risk flag, including those that never occur."""
+    """Count rows and users for every source type and risk flag, including those that never occur.
+
+    A scenario that is absent from the data set cannot be tested with it.
+    """
     return audits.scenario_coverage(Tables(spark, tables_dir).read("ledger"))
 
 
 def descriptor_variety(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check that a counterparty's feed text varies from row to row, as it does in real statements."""
+    """Check that a counterparty's feed text varies from row to row, as it does in real statements.
+
+    Text that is always the same would make a parser look better than it is.
+    """
     tables = Tables(spark, tables_dir)
     return audits.descriptor_variety(tables.spread("ledger"), tables.read("counterparties"))
 
 
 def merchant_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find rows whose category code is not their merchant's usual one."""
+    """Find rows whose category code is not their merchant's usual one.
+
+    Spending categories and gambling checks rest on these codes.
+    """
     return audits.merchant_code_conflicts(Tables(spark, tables_dir).read("ledger"))
 
 
 def validate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every field rule that a stored transaction breaks."""
+    """List every field rule that a stored transaction breaks.
+
+    It holds loaded and generated ledgers to the same rules as raw model replies.
+    """
     return audits.ledger_violations(Tables(spark, tables_dir).read("ledger"))
 
 
 def ledger_rule_scorecard(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Score each ledger on all the generation rules at once."""
+    """Score each ledger on all the generation rules at once.
+
+    `failed_rules` decides whose ledger is worth generating again.
+    """
     tables = Tables(spark, tables_dir)
     return audits.rule_scorecard(tables.read("ledger"), tables.read("personas"), period)
 
 
 def missing_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List personas without a ledger and ledgers without a persona."""
+    """List personas without a ledger and ledgers without a persona.
+
+    The first are failed generations; the second are left over from another run.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.missing_ledgers(tables.read("personas"), tables.read("ledger"))
 
 
 def income_alignment(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Check that each ledger's income is within 15% of what its persona declares."""
+    """Check that each ledger's income is within 15% of what its persona declares.
+
+    The persona is the ground truth for testing income estimates, which is only fair if the ledger bears it out.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.income_alignment(tables.read("ledger"), tables.read("personas"), period)
 
 
 def reconcile_declared_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Look up each payment that a persona declares in that user's ledger."""
+    """Look up each payment that a persona declares in that user's ledger.
+
+    A match has the same amount within three days of the declared date.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.find_declared_events(tables.read("personas"), tables.read("ledger"))
 
 
 def verify_employers(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Measure the share of each user's income that names a declared employer."""
+    """Measure the share of each user's income that names a declared employer.
+
+    A statement can look healthy and still have no income that a lender could confirm.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.verify_employers(tables.read("ledger"), tables.read("personas"), period)
 
 
 def spending_habit_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set the categories that each user spends on against those that their persona declares."""
+    """Set the categories that each user spends on against those that their persona declares.
+
+    A ledger should reflect its persona's habits and not a generic shopper's.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.spending_habits(tables.spread("ledger"), tables.read("personas"), tables.read("counterparties"))
 
 
 def payment_frequency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set the rhythms in which each user is paid against the payment frequency that their persona declares."""
+    """Set the rhythms in which each user is paid against the payment frequency that their persona declares.
+
+    A declared cadence without payers, or payers in an undeclared one, means that the ledger ignored its persona.
+    """
     tables = Tables(spark, tables_dir)
     return reconcile.payment_frequencies(tables.read("ledger"), tables.read("personas"))
 
 
 def approx_merchant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate each merchant's distinct users and feed texts, per month and overall."""
+    """Estimate each merchant's distinct users and feed texts, per month and overall.
+
+    It shows which merchants are over-used or always written alike.
+    """
     return profiles.merchant_reach(Tables(spark, tables_dir).read("ledger"))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the median and the upper quantiles of amounts for each source type."""
+    """Estimate the median and the upper quantiles of amounts for each source type.
+
+    They are quick to hold against what is known of real payments.
+    """
     return profiles.amount_quantiles(Tables(spark, tables_dir).read("ledger"))
 
 
 def approx_frequent_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the payers behind at least one credit in two hundred."""
+    """Find the payers behind at least one credit in two hundred.
+
+    A few payers behind most credits is a sign of too little variety.
+    """
     return profiles.frequent_payers(Tables(spark, tables_dir).read("ledger"))

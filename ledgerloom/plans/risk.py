@@ -9,40 +9,64 @@ from ledgerloom.sources.tables import Tables
 
 
 def round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair transfers that come in and leave again within two days at nearly the same size."""
+    """Pair transfers that come in and leave again within two days at nearly the same size.
+
+    Money sent in a circle makes an account look busier and richer than it is.
+    """
     return flows.round_trips(Tables(spark, tables_dir).read("ledger"))
 
 
 def inflow_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and total the outflows one to five days after each suspicious credit."""
+    """Count and total the outflows one to five days after each suspicious credit.
+
+    Suspicious money tends to move on quickly, and a generated ledger should show two or three such outflows.
+    """
     return flows.inflow_followups(Tables(spark, tables_dir).read("ledger"))
 
 
 def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the purchase behind each refund, or show that there is none."""
+    """Find the purchase behind each refund, or show that there is none.
+
+    A refund without a purchase in the 30 days before is either a generation error or disguised income.
+    """
     return flows.match_refunds(Tables(spark, tables_dir).read("ledger"))
 
 
 def trace_suspicious_funds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow each suspicious credit into the debits that spend it, oldest money first."""
+    """Follow each suspicious credit into the debits that spend it, oldest money first.
+
+    It tells an investigator whether the money went on rent, on cash or to another account.
+    """
     return flows.trace_funds(Tables(spark, tables_dir).read("ledger"))
 
 
 def disguised_peer_income(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find peers whose monthly transfers are steady enough to pass for a salary."""
+    """Find peers whose monthly transfers are steady enough to pass for a salary.
+
+    Steady means three or more months whose totals differ by at most a quarter.
+    """
     return income.disguised_peer_income(Tables(spark, tables_dir).read("ledger"))
 
 
 def payer_spelling_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the different spellings of one party within each ledger, and pick the commonest."""
+    """Group the different spellings of one party within each ledger, and pick the commonest.
+
+    It needs no directory, so it also works for small shops and private people.
+    """
     return networks.spelling_clusters(Tables(spark, tables_dir).spread("ledger"))
 
 
 def suspicious_payer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find groups of accounts that are fed suspicious money by shared payers."""
+    """Find groups of accounts that are fed suspicious money by shared payers.
+
+    One flagged credit may be chance; many accounts fed by the same few payers suggest organised fraud.
+    """
     return networks.payer_rings(Tables(spark, tables_dir).read("ledger"))
 
 
 def peer_risk_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the steps through shared peers from each account to one with false payroll."""
+    """Count the steps through shared peers from each account to one with false payroll.
+
+    Accounts close to known fraud deserve an earlier look.
+    """
     return networks.peer_risk_distance(Tables(spark, tables_dir).read("ledger"))
