@@ -82,7 +82,8 @@ def _nearest_opposite_legs(legs: DataFrame, max_hours: int, tolerance_percent: i
     targets = legs.withColumns(
         {"target": leg, "finds_credit": credit, "at": F.when(credit, micros).otherwise(-micros), "size": pence}
     )
-    return latest_in_band(probes, targets, ["user_id", "currency", "finds_credit"], max_hours * MICROS_PER_HOUR - 1)
+    keys = ["user_id", "currency", "finds_credit"]
+    return latest_in_band(probes, targets, keys, max_hours * MICROS_PER_HOUR - 1, classes_per_octave=2)
 
 
 def _scaled_down(pence: Column, numerator: int, denominator: int) -> Column:

@@ -26,7 +26,9 @@ _LEVEL_BITS = 2
 _BRANCHING = 1 << _LEVEL_BITS
 
 
-def latest_in_band(probes: DataFrame, targets: DataFrame, keys: Sequence[str], look_back: int) -> DataFrame:
+def latest_in_band(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], look_back: int, classes_per_octave: int = 0
+) -> DataFrame:
     """Rows of the keys, `probe` and `target`, one for each probe that finds any.
 
     Args:
@@ -34,13 +36,21 @@ def latest_in_band(probes: DataFrame, targets: DataFrame, keys: Sequence[str], l
         targets: the keys, `target`, and the whole numbers `at` and `size`, the last not negative.
             Of targets at the same time, the greatest `target` wins.
         look_back: a target qualifies from the probe's `at` minus this up to its `at`, both included.
+        classes_per_octave: also cut blocks by size, on a log scale. This pays off when ranges are narrow.
     """
     limit = int(probes.sparkSession.conf.get(MAX_COMPARISONS_SETTING, str(DEFAULT_MAX_COMPARISONS)))
-    block_keys = [*keys, "block"]
+    block_keys = [*keys, "block", "size_class"]
     block = whole_quotient(F.col("at") - F.pmod("at", look_back + 1), look_back + 1)
-    probes = probes.dropna(subset=keys).withColumn("block", F.explode(F.array(block - 1, block)))
+    of_low, of_high, of_size = (
+        F.floor(F.log2(F.greatest(name, F.lit(1))) * classes_per_octave) for name in ("low", "high", "size")
+    )
+    probes = (
+        probes.dropna(subset=keys)
+        .withColumn("block", F.explode(F.array(block - 1, block)))
+        .withColumn("size_class", F.explode(F.sequence(of_low, of_high)))
+    )
     targets = targets.dropna(subset=keys).select(
-        *keys, block.alias("block"), "size", F.struct("at", "target").alias("found")
+        *keys, block.alias("block"), of_size.alias("size_class"), "size", F.struct("at", "target").alias("found")
     )
 
     crowded = _crowded_blocks(probes, targets, block_keys, limit)
@@ -78,7 +88,8 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, block_keys: list[str]
 
 
 def _by_comparison(probes: DataFrame, targets: DataFrame, block_keys: list[str]) -> DataFrame:
-    pairs = probes.join(targets, block_keys).where(F.col("size").between(F.col("low"), F.col("high")))
+    # Both sides grow with the data, and their stored size says little about their size once expanded.
+    pairs = probes.join(targets.hint("merge"), block_keys).where(F.col("size").between(F.col("low"), F.col("high")))
     return pairs.select(*block_keys, "probe", "at", "found")
 
 

@@ -17,6 +17,7 @@ from ledgerloom.sources.locations import exists, open_location, qualified
 from ledgerloom.sources.tables import NEVER_TOO_OLD
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LARGE_FILE_BYTES = 4 << 20
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,9 @@ def _listing(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
 
 
 def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return _as_text(spark.read.format("binaryFile").load(paths))
+    # Among many small files, Spark would pack the few large ones into one task. Scanned apart, they are spread out.
+    files, is_large = spark.read.format("binaryFile").load(paths), F.col("_metadata.file_size") > _LARGE_FILE_BYTES
+    return _as_text(files.where(is_large)).unionByName(_as_text(files.where(~is_large)))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

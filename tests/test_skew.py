@@ -73,8 +73,8 @@ def test_fan_out_gives_each_index_once_and_skips_counts_that_are_not_positive(sp
     assert tuples(fan_out(counts, F.col("n"), "index")) == [(1, 0), *((2_501, i) for i in range(2_501))]
 
 
-@pytest.mark.parametrize("largest", [6, 300, 10**17])
-def test_latest_in_band_equals_comparing_all_pairs(spark, either_route, largest):
+@pytest.mark.parametrize(("largest", "classes"), [(6, 0), (300, 0), (300, 2), (10**17, 0)])
+def test_latest_in_band_equals_comparing_all_pairs(spark, either_route, largest, classes):
     draw = random.Random(largest)
     targets = [
         {"key": draw.randrange(2), "target": i, "at": draw.randrange(-40, 40), "size": draw.randrange(largest)}
@@ -90,7 +90,8 @@ def test_latest_in_band_equals_comparing_all_pairs(spark, either_route, largest)
         if p["key"] == t["key"] and p["at"] - 9 <= t["at"] <= p["at"] and p["low"] <= t["size"] <= p["high"]:
             expected[p["probe"]] = t["target"]
     frames = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (probes, targets))
-    assert dict(tuples(latest_in_band(*frames, ["key"], look_back=9), "probe", "target")) == expected
+    found = latest_in_band(*frames, ["key"], look_back=9, classes_per_octave=classes)
+    assert dict(tuples(found, "probe", "target")) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle_spread_over_many_tasks(spark):
