@@ -77,19 +77,25 @@ def scenario_coverage(ledger: DataFrame) -> DataFrame:
     return grid.drop("id").join(observed, list(known), "left").fillna(0, ["txns", "users"])
 
 
-def descriptor_variety(ledger: DataFrame, counterparties: DataFrame, min_rows: int = 3) -> DataFrame:
-    """How many ways each counterparty is written in a user's ledger. Changing only the digits is no variety."""
+def descriptor_variety(
+    ledger: DataFrame, counterparties: DataFrame, min_rows: int = 3, *, approximate: bool = False
+) -> DataFrame:
+    """How many ways each counterparty is written in a user's ledger. Changing only the digits is no variety.
+
+    With `approximate`, texts are counted by sketches, to about 5%, and never shuffled.
+    """
+    texts = match_counterparties(ledger, counterparties).where(F.col("party").isNotNull()).select(
+        "user_id", F.col("party.name").alias("counterparty"), "description_raw", F.lit(1).alias("txns")
+    )
+    pattern = F.regexp_replace("description_raw", "[0-9]+", "")
+    if approximate:
+        spellings, patterns = F.approx_count_distinct("description_raw"), F.approx_count_distinct(pattern)
+    else:
+        texts = texts.groupBy("user_id", "counterparty", "description_raw").agg(F.count("*").alias("txns"))
+        spellings, patterns = F.count("*"), F.count_distinct(pattern)
     return (
-        match_counterparties(ledger, counterparties)
-        .groupBy("user_id", F.col("party.name").alias("counterparty"), "description_raw")
-        .agg(F.count("party").alias("txns"))
-        .where(F.col("txns") > 0)
-        .groupBy("user_id", "counterparty")
-        .agg(
-            F.sum("txns").alias("txns"),
-            F.count("*").alias("spellings"),
-            F.count_distinct(F.regexp_replace("description_raw", "[0-9]+", "")).alias("patterns"),
-        )
+        texts.groupBy("user_id", "counterparty")
+        .agg(F.sum("txns").alias("txns"), spellings.alias("spellings"), patterns.alias("patterns"))
         .withColumn("too_uniform", (F.col("txns") >= min_rows) & (F.col("patterns") == 1))
     )
 

@@ -3,9 +3,11 @@
 import bisect
 from collections import defaultdict
 
+from ledgerloom.operators.audits import descriptor_variety
 from ledgerloom.operators.profiles import QUANTILES
 from ledgerloom.plans import quality
-from tests.support import read_table, rows_of
+from ledgerloom.sources.tables import Tables
+from tests.support import read_table, rows_of, tuples
 
 
 def test_merchant_reach_is_within_five_percent(spark, tables_dir):
@@ -39,3 +41,12 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, tables_dir):
             assert estimate[name] in sizes
             assert bisect.bisect_right(sizes, estimate[name]) >= (quantile - 0.005) * len(sizes)
             assert bisect.bisect_left(sizes, estimate[name]) <= (quantile + 0.005) * len(sizes)
+
+
+def test_sketched_descriptor_variety_is_within_three_standard_errors(spark, tables_dir):
+    inputs = [Tables(spark, tables_dir).read(name) for name in ("ledger", "counterparties")]
+    columns = ("user_id", "counterparty", "txns", "spellings", "patterns")
+    exact, sketched = (tuples(descriptor_variety(*inputs, approximate=choice), *columns) for choice in (False, True))
+    for truth, estimate in zip(exact, sketched, strict=True):
+        assert estimate[:3] == truth[:3]
+        assert all(abs(got - true) <= max(2, 0.15 * true) for got, true in zip(estimate[3:], truth[3:], strict=True))
