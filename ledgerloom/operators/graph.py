@@ -24,7 +24,7 @@ _BATCHES_PER_CHUNK = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for every `node` that is linked to another, from edges between the strings `a` and `b`.
+    """A `component` label for every `node` that is linked to another, from edges between the keys `a` and `b`.
 
     The label is one of the component's nodes. Nodes that sort near each other are handled by the same task, so
     give related nodes a common prefix.
@@ -47,6 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links to a forest held by one task, in which `root[i]` is the lowest index connected with `i`."""
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
@@ -65,7 +75,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         .orderBy("a", "b")
         .withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
     )
-    return materialize(arranged.mapInArrow(_contract_partition, "a string, b string"), "edges")
+    return materialize(arranged.mapInArrow(_contract_partition, arranged.select("a", "b").schema), "edges")
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +88,6 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         nodes = ends.dictionary.take(by_rank)
         left, right = np.split(np.argsort(by_rank)[ends.indices], 2)
 
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(nodes)), left, right)
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"a": nodes.take(root[leaves]), "b": nodes.take(leaves)})
