@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -52,6 +53,10 @@ def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int, seed:
     if len(sizes) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every {label}.")
     size_of = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col(label)] if sizes else F.lit(0)
+    # What the rare labels leave of their shares goes to the others.
+    counts = sorted(count for _, count in sizes)
+    taken = itertools.accumulate(counts, initial=0)
+    share = max(((max_rows - rare) / others for rare, others in zip(taken, range(len(counts), 0, -1))), default=0)
     # A row's expected rank among those with its label.
     turn = Draws(seed, key).uniform("sample") * size_of
-    return rows.where(turn < max_rows / max(len(sizes), 1)).orderBy(turn, key, label).limit(max_rows)
+    return rows.where(turn < share).orderBy(turn, key, label).limit(max_rows)
