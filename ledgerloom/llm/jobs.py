@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import mixing, packing, quality, simhash, substrings
+from ledgerloom.llm import (
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    quotations,
+    simhash,
+    substrings,
+    toxicity,
+)
 from ledgerloom.skew import Groups
 
 
@@ -15,6 +26,26 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def chat_threads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages of all conversations in reply order, without their quotes."""
+    return quotations.link_quotations(_table(spark, sf_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the `held_out` third."""
+    held_out = _fold(3) == 1
+    labels = _table(spark, sf_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(_table(spark, sf_dir, "documents"), labels)
+    scored = toxicity.score_toxicity(_documents(spark, sf_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "sentence")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses as repeats of earlier passages, and a digest of the words that stay."""
     parsed = substrings.remove_repeated_passages(_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -32,6 +63,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    scanned = licenses.scan_licenses(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return scanned.withColumn("n_detections", F.size("detections")).drop("text", "detections")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = packing.pack_documents(_table(spark, sf_dir, "documents"))
@@ -44,6 +81,14 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.assess_quality(_documents(spark, sf_dir).select("doc_id", "text")).drop("text")
 
 
+def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the `held_out` fifth."""
+    held_out = _fold(5) == 0
+    model = language.train_language_model(_table(spark, sf_dir, "documents").where(~held_out))
+    identified = language.identify_language(_documents(spark, sf_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
 def rotating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     """A `weight` of 1 to `cycle`, over and over, for the sources in code point order with null last."""
     sources = docs.select("source").distinct().withColumn("corpus", F.lit(0))
@@ -51,6 +96,10 @@ def rotating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     return numbered.select("source", ((F.col("number") - 1) % cycle + 1).alias("weight"))
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
