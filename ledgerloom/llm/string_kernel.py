@@ -37,10 +37,10 @@ class SubsequenceKernel:
     can be told from an insult that it closely resembles.
     """
 
-    length: int = 4
+    length: int = 5
     max_gaps: int = 2
-    decay: float = 0.7
-    whole_word: float = 0.2
+    decay: float = 0.95
+    whole_word: float = 0.1
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse unit vectors, as word index, feature and value, whose inner products are the kernel."""

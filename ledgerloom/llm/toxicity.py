@@ -36,10 +36,11 @@ _SPELLED_OUT = r" (?=\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L} )"
 _CUE_PURITY = 0.9
 _CUE_EVIDENCE = 7.0
 
+_MISSPELT_PLACES = 8
 _SENTENCES_AT_A_TIME = 250
 
-# The logit of a score per unit of margin: the machine's two margins score about 0.02 and 0.98.
-_STEEPNESS = 4.0
+# The logit of a score per unit of margin: the machine's two margins score about 0.05 and 0.95.
+_STEEPNESS = 3.0
 
 WordScores = Callable[[pa.Array], pa.Array]
 
@@ -53,8 +54,8 @@ class ToxicitySettings:
     landmarks: int = 512
     sentences_per_cue: int = 12
     sentence_words: int = 16
-    refits: int = 3
-    cost: float = 1.0
+    refits: int = 4
+    cost: float = 10.0
     seed: int = 0
 
 
@@ -90,8 +91,11 @@ def train_toxicity_model(
         cues = _cues(sample, settings.landmarks // 2)
         if not cues:
             return model
-        toxic = [*_sentences_with(cues, sample.where("toxic"), settings), *_misspellings(cues, settings.seed)]
-        model, clean, suspects = ToxicityModel(settings, cues, np.ones(len(cues)), 0.0), set(), Counter()
+        examples = _sentences_with(cues, sample.where("toxic"), settings)
+        toxic = sorted(set(_with_misspellings(examples, settings.seed)))
+        # The same sentences are clean without their cues, which stops the machine from blaming the words around them.
+        clean = {_respelt(sentence, dict.fromkeys(cues, "")) for found in examples.values() for sentence in found}
+        model, suspects = ToxicityModel(settings, cues, np.ones(len(cues)), 0.0), Counter()
         for _ in range(settings.refits):
             word_scores = model.word_scores()
             worst = _worst_sentence(sample, word_scores, settings.sentence_words)["sentence"]
@@ -144,14 +148,14 @@ def _first_uses(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), uses)
 
 
-def _sentences_with(cues: list[str], texts: DataFrame, settings: ToxicitySettings) -> list[str]:
+def _sentences_with(cues: list[str], texts: DataFrame, settings: ToxicitySettings) -> dict[str, list[str]]:
     piece = rf"(?:\S++(?<![.!?])\s++){{0,{settings.sentence_words - 1}}}\S++"
     sentences = texts.select(F.explode(F.regexp_extract_all("text", F.lit(piece), 0)).alias("sentence"))
     words = F.split(F.regexp_replace(F.lower("sentence"), r"[^\p{L}\s]+", ""), r"\s+")
     found = sentences.withColumn("cue", F.explode(F.filter(words, lambda word: word.isin(cues)))).distinct()
     turn = F.row_number().over(Window.partitionBy("cue").orderBy(F.xxhash64("sentence", F.lit(settings.seed))))
     picked = found.withColumn("turn", turn).where(F.col("turn") <= settings.sentences_per_cue)
-    return sorted({row.sentence for row in picked.collect()})
+    return dict(sorted(picked.groupBy("cue").agg(F.sort_array(F.collect_list("sentence"))).collect()))
 
 
 def _worst_sentence(docs: DataFrame, word_scores: WordScores, max_words: int) -> Column:
@@ -190,16 +194,24 @@ def _worst_words(sentences: list[str], word_scores: WordScores) -> list[str]:
     return letters(_worst_sentences(Words.of(pa.array(sentences)), word_scores, 1).field("sentence")).to_pylist()
 
 
-def _misspellings(cues: list[str], seed: int) -> Iterator[str]:
-    """Cues with one letter doubled, inserted or left out. They keep the boundary from hugging the exact spelling."""
+def _with_misspellings(examples: dict[str, list[str]], seed: int) -> Iterator[str]:
+    """Each cue's sentences, also with a letter of the cue doubled, inserted or left out.
+
+    The kernel keeps a misspelling near its original, and these examples keep the boundary from running between them.
+    """
     rng = random.Random(seed)
-    for cue in cues:
-        places = range(1, len(cue) - 1)
-        for place in rng.sample(places, min(len(places), 3)) if len(cue) > 3 else ():
-            yield cue[: place + 1] + cue[place:]
-            yield cue[:place] + rng.choice(string.ascii_lowercase) + cue[place:]
-            if len(cue) > 7:
-                yield cue[:place] + cue[place + 1 :]
+    for cue, sentences in examples.items():
+        yield from sentences
+        places = range(1, len(cue)) if len(cue) > 3 else ()
+        for place in rng.sample(places, min(len(places), _MISSPELT_PLACES)):
+            head, tail = cue[:place], cue[place:]
+            spellings = [head + tail[0] + tail, head + rng.choice(string.ascii_lowercase) + tail]
+            spellings += [head + tail[1:]] if len(cue) > 5 and len(tail) > 1 else []
+            yield from (_respelt(rng.choice(sentences), {cue: spelling}) for spelling in spellings)
+
+
+def _respelt(sentence: str, spellings: dict[str, str]) -> str:
+    return " ".join(spellings.get(word, word) for word in letters(pa.array(sentence.split())).to_pylist())
 
 
 def _fit(toxic: list[str], clean: list[str], words: list[str], settings: ToxicitySettings) -> ToxicityModel:
