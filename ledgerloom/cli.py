@@ -66,7 +66,8 @@ def _build(options: argparse.Namespace) -> None:
         estimate_costs(run_as_row(spark, settings), prices).show()
         return
     output = Output(options.out)
-    live = LiveModel(pkgutil.resolve_name(options.client), output.table("replies"), options.max_in_flight)
+    make_client = pkgutil.resolve_name(options.client)
+    live = LiveModel(make_client, output.table("replies"), options.max_in_flight, options.attempts, options.max_unsaved)
     build_dataset(settings, live, prices, output, options.stage)
 
 
@@ -104,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--temperature", type=float, default=ModelSettings.temperature)
     build.add_argument("--max-tokens", type=int, default=ModelSettings.max_tokens)
     build.add_argument("--max-in-flight", type=int, default=LiveModel.max_in_flight)
+    build.add_argument("--attempts", type=int, default=LiveModel.attempts)
+    build.add_argument("--max-unsaved", type=int, default=LiveModel.max_unsaved, help="most calls that a stop may lose")
     build.add_argument("--stage", choices=RUN_STAGES, default="all")
     build.add_argument("--tables", help="folder with a model_prices table, in place of the list prices")
     build.add_argument("--budget", type=float, help="most US dollars that a stage may be estimated to cost")

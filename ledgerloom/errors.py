@@ -1,4 +1,4 @@
-"""Reasons for which a job refuses to start."""
+"""Reasons for which a job refuses to start or to go on."""
 
 
 class MissingInputError(RuntimeError):
@@ -7,3 +7,7 @@ class MissingInputError(RuntimeError):
 
 class OverBudgetError(RuntimeError):
     """A stage could cost more than the run allows."""
+
+
+class RunStoppedError(RuntimeError):
+    """Raised by a model client to end the whole run, say because credit has run out, rather than fail one call."""

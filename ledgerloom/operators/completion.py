@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.errors import RunStoppedError
 from ledgerloom.session import task_count
 
 MAX_IN_FLIGHT = 64
@@ -29,6 +30,7 @@ _OUTCOME = pa.schema(
         "error": pa.string(),
         "prompt_tokens": pa.int32(),
         "completion_tokens": pa.int32(),
+        "attempts": pa.int32(),
     }
 )
 
@@ -38,11 +40,12 @@ _REPLIES_PER_BATCH = 500
 
 @dataclass(frozen=True)
 class Completion:
-    """A model's answer together with the usage that its provider reported."""
+    """A model's answer together with the usage and the id that its provider reported."""
 
     content: str | None
     prompt_tokens: int | None = None
     completion_tokens: int | None = None
+    reply_id: int | None = None
 
 
 class ChatClient(Protocol):
@@ -78,24 +81,26 @@ class DigestClient:
         return f'```json\n["{hashlib.sha256(prompt.encode()).hexdigest()}"]\n```'
 
 
-def call_model(requests: DataFrame, make_client: Callable[[], ChatClient], max_in_flight: int) -> DataFrame:
-    """Replace each request's `messages` with its reply. A call that fails becomes a row with an `error`.
+def call_model(
+    requests: DataFrame, make_client: Callable[[], ChatClient], max_in_flight: int, attempts: int = 1
+) -> DataFrame:
+    """Replace each request's `messages` with its reply. If all its `attempts` fail, the row has an `error`.
 
     Each task makes one client, and tasks times threads never exceeds `max_in_flight`. The requests must carry
     their model settings. Every evaluation of the result makes the calls again, so write it before reading it.
     """
-    if max_in_flight < 1:
-        raise ValueError("max_in_flight must be at least 1.")
+    if min(max_in_flight, attempts) < 1:
+        raise ValueError("max_in_flight and attempts must be at least 1.")
     tasks = min(max_in_flight, task_count(requests.sparkSession))
     schema = StructType([*requests.drop("messages").schema, *from_arrow_schema(_OUTCOME)])
-    answer = partial(_answer_partition, make_client, max_in_flight // tasks)
+    answer = partial(_answer_partition, make_client, max_in_flight // tasks, attempts)
     return requests.repartition(tasks, "request_id").mapInArrow(answer, schema)
 
 
 def _answer_partition(
-    make_client: Callable[[], ChatClient], threads: int, batches: Iterator[pa.RecordBatch]
+    make_client: Callable[[], ChatClient], threads: int, attempts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    answer = partial(_answer, make_client())
+    answer = partial(_answer, make_client(), attempts)
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
@@ -106,10 +111,17 @@ def _answer_partition(
                 yield pa.record_batch(kept.columns + outcomes.columns, kept.schema.names + _OUTCOME.names)
 
 
-def _answer(client: ChatClient, call: dict) -> dict:
-    try:
-        reply = client(call.pop("messages"), **call)
-        outcome = {"content": reply} if reply is None or isinstance(reply, str) else dict(vars(reply))
-    except Exception as failure:
-        outcome = {"error": str(failure) or type(failure).__name__}
-    return outcome | {"reply_id": uuid.uuid4().int >> 65, "completed_at": time.time_ns() // 1_000}
+def _answer(client: ChatClient, attempts: int, call: dict) -> dict:
+    messages = call.pop("messages")
+    for attempt in range(1, attempts + 1):
+        try:
+            reply = client(messages, **call)
+            outcome = {"content": reply} if reply is None or isinstance(reply, str) else dict(vars(reply))
+            break
+        except RunStoppedError:
+            raise
+        except Exception as failure:
+            outcome = {"error": str(failure) or type(failure).__name__}
+    if outcome.get("reply_id") is None:
+        outcome["reply_id"] = uuid.uuid4().int >> 65
+    return outcome | {"attempts": attempt, "completed_at": time.time_ns() // 1_000}

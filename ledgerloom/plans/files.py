@@ -19,7 +19,7 @@ from ledgerloom.sources.ledger_csv import inspect_ledger_files, statement_record
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages import statements
 from ledgerloom.stages.loading import LedgerLoader, import_ledger, import_personas
-from ledgerloom.stages.output import Output
+from ledgerloom.stages.output import PERSONA_FILE, Output
 from ledgerloom.stages.personas import load_persona_files
 
 
@@ -127,11 +127,11 @@ def label_statement_files(spark: SparkSession, tables_dir: str, files_dir: str |
 
 def _ledger_files(spark: SparkSession, tables_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir:
-        return csv_reader.scan_folder(spark, files_dir)
+        return csv_reader.read_folder(spark, files_dir)
     return Tables(spark, tables_dir).spread("ledger_files")
 
 
 def _persona_files(spark: SparkSession, tables_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir:
-        return csv_reader.read_tree(spark, files_dir, "personas{,.continued-*}.csv")
+        return csv_reader.read_tree(spark, files_dir, PERSONA_FILE)
     return Tables(spark, tables_dir).spread("persona_files")

@@ -84,14 +84,16 @@ def complete_requests(
     out_dir: str | None = None,
     make_client: Callable[[], ChatClient] = DigestClient,
     max_in_flight: int = MAX_IN_FLIGHT,
+    max_unsaved: int = models.MAX_UNSAVED,
 ) -> DataFrame:
     """Send every request through a client, by default the offline one, and store the answers and failures.
 
-    The result is read from the stored replies, so looking at it never repeats a call.
+    Replies are stored `max_unsaved` at a time, so a stopped run repeats at most that many calls. The result is read
+    from the stored replies, so looking at it never repeats one.
     """
     store = VersionedTable(spark, Output.at(spark, out_dir).table("replies"))
     pending = Tables(spark, tables_dir).read("model_requests")
-    answered = models.complete_requests(pending, make_client, store, max_in_flight=max_in_flight)
+    answered = models.complete_requests(pending, make_client, store, max_in_flight=max_in_flight, max_unsaved=max_unsaved)
     content = F.when(F.col("error").isNull(), strip_fences(F.col("content"))).alias("content")
     return answered.select("request_id", "model", "temperature", "max_tokens", content, "error")
 

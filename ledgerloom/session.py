@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,11 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A task is given about this much stored input where the session's task count would give it more.
+_BYTES_PER_TASK = 64 << 20
+
+_scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only; results are the same in any session."""
@@ -37,9 +43,16 @@ def prefer(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work cannot be told from its input's size, such as one that generates rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: DataFrame | None = None) -> int:
+    """Tasks for a stage that is heavy however small its input is, and more if `rows` are read from large files."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    if rows is None:
+        return least
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    # A source that cannot tell its size reports the largest possible one.
+    sizes = (size for scan in scans if (size := scan.relation().sizeInBytes()) < 2**63 - 1)
+    return max(least, sum(sizes) // _BYTES_PER_TASK)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -51,16 +64,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if (made := _scratch_made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block itself made, once it ends. Its results must be stored elsewhere."""
+    made: list[str] = []
+    outer = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from there.
 
     Parquet is used rather than `checkpoint()` because later steps then get column pruning and true size statistics.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,75 +2,43 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import csv_text
 from ledgerloom.functions.columns import compute_once, first_label, null_if_empty
-from ledgerloom.sources.csv_writer import CONTINUATION
-from ledgerloom.sources.locations import exists, open_location, qualified
+from ledgerloom.sources.csv_blocks import BLOCK_TYPE, list_files, read_blocks
 from ledgerloom.sources.tables import NEVER_TOO_OLD
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LARGE_FILE_BYTES = 4 << 20
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `file_name` and `content` per file directly in the folder; none if the folder does not exist.
-
-    As in all of Spark's file sources, files of no bytes and names that start with `.` or `_` are not listed.
-    """
-    return _load(spark, [folder] if exists(spark, folder) else [])
+    """The `file_name` and `content` of every file directly in the folder, in the blocks of `csv_blocks`."""
+    return read_blocks(list_files(spark, folder), folder)
 
 
 def read_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like `read_folder`, for one file and its continuations."""
-    names = (entry.base_name for entry in _listing(spark, folder))
-    return _load(spark, [f"{folder}/{found}" for found in names if re.sub(CONTINUATION, "", found) == name])
-
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, with the files of no bytes as well, for reports that must account for every file."""
-    names = [entry.base_name for entry in _listing(spark, folder) if entry.size == 0 and entry.base_name[0] not in "._"]
-    empty = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return read_folder(spark, folder).unionByName(empty.withColumn("content", F.lit("")))
+    """Like `read_folder`, for one file."""
+    return read_blocks(list_files(spark, folder).where(F.col("file_name") == name), folder)
 
 
-def read_tree(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files at any depth whose names match the pattern, with their `file_path` relative to the folder."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    relative = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
-    return found.select(relative.alias("file_path"), _text())
+def read_tree(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files of this name at any depth, with their `file_path` relative to the folder."""
+    found = list_files(spark, folder, recursive=True).where(F.substring_index("file_name", "/", -1) == name)
+    return read_blocks(found, folder).withColumnRenamed("file_name", "file_path")
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """`read_folder` as a stream that picks up each new file once, however old it is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_text(reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD).load(folder))
-
-
-def _listing(spark: SparkSession, folder: str) -> list[arrow_fs.FileInfo]:
-    filesystem, path = open_location(qualified(spark, folder))
-    return filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-
+    """`read_folder` as a stream that picks up each new file once, however old it is.
 
-def _load(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Among many small files, Spark would pack the few large ones into one task. Scanned apart, they are spread out.
-    files, is_large = spark.read.format("binaryFile").load(paths), F.col("_metadata.file_size") > _LARGE_FILE_BYTES
-    return _as_text(files.where(is_large)).unionByName(_as_text(files.where(~is_large)))
-
-
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), _text())
-
-
-def _text() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    As in every Spark file stream, a name that starts with `.` or `_` marks a file that is still being written.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    arrived = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD).load(folder)
+    return read_blocks(arrived.select(F.substring_index("path", "/", -1).alias("file_name"), "length"), folder)
 
 
 def inspect(files: DataFrame, required: Sequence[str] = (), suffix_of: str | None = None) -> DataFrame:
@@ -80,6 +48,8 @@ def inspect(files: DataFrame, required: Sequence[str] = (), suffix_of: str | Non
     `malformed` (an unclosed quote, or a record longer than the header), `missing_columns` and `ok`.
     """
     content, header = F.col("content"), F.col("header")
+    if "block" not in files.columns:
+        files = files.withColumn("block", F.lit(None).cast(BLOCK_TYPE))
     with_header = compute_once(
         files.withColumn("content", csv_text.without_byte_order_mark(content)),
         header=F.transform(csv_text.cells(csv_text.first_record(content)), csv_text.unquote),
@@ -88,8 +58,8 @@ def inspect(files: DataFrame, required: Sequence[str] = (), suffix_of: str | Non
     status = first_label(
         {
             "ignored": ~F.col(suffix_of).endswith(".csv") if suffix_of else F.lit(False),
-            "empty": header.isNull(),
-            "malformed": ~csv_text.is_well_formed(content, F.size(header)),
+            "empty": header.isNull() & ~F.col("block.malformed").eqNullSafe(True),
+            "malformed": F.coalesce("block.malformed", ~csv_text.is_well_formed(content, F.size(header))),
             "missing_columns": F.size(absent) > 0,
         },
         default="ok",
@@ -98,14 +68,20 @@ def inspect(files: DataFrame, required: Sequence[str] = (), suffix_of: str | Non
     return compute_once(with_header, status=status).withColumn("missing", missing)
 
 
+def one_per_file(inspected: DataFrame) -> DataFrame:
+    """The first block of each file, whose status is that of all."""
+    return inspected.where(F.coalesce("block.number", F.lit(0)) == 0)
+
+
 def file_report(inspected: DataFrame, name: str) -> DataFrame:
     """Each file's status, and the number of records in those that can be read."""
-    records = F.when(F.col("status") == "ok", F.size(csv_text.records(F.col("content"))) - 1)
-    return inspected.select(name, "status", "missing", records.cast("bigint").alias("records"))
+    counted = F.coalesce("block.file_records", F.size(csv_text.records(F.col("content"))) - 1)
+    records = F.when(F.col("status") == "ok", counted).alias("records")
+    return one_per_file(inspected).select(name, "status", "missing", records)
 
 
 def skipped_files(inspected: DataFrame, name: str) -> DataFrame:
-    return inspected.where(F.col("status") != "ok").select(name, "status", "missing")
+    return one_per_file(inspected).where(F.col("status") != "ok").select(name, "status", "missing")
 
 
 def read_records(
@@ -129,13 +105,13 @@ def read_records(
     each_record = F.posexplode_outer if keep_bare_files else F.posexplode
     split = (
         inspected.where(F.col("status") == "ok")
-        .select(name, positions.alias("_positions"), "content")
-        .select(name, "_positions", each_record(after_header).alias("_index", "_record"))
+        .select(name, positions.alias("_positions"), "block.records_before", "content")
+        .select(name, "_positions", "records_before", each_record(after_header).alias("_index", "_record"))
         .withColumn("_cells", csv_text.cells(F.col("_record")))
     )
     bound = split.select(
         name,
-        (F.col("_index").cast("bigint") + 1).alias("record_no"),
+        (F.coalesce("records_before", F.lit(0)) + F.col("_index") + 1).alias("record_no"),
         *(F.get("_cells", F.get("_positions", index)).alias(column) for index, column in enumerate(columns)),
     )
     values = bound.withColumns({column: csv_text.unquote(F.col(column)) for column in columns})

@@ -1,44 +1,43 @@
 """Writing CSV files under names that the data chooses, such as one `<user_id>.csv` per user.
 
-`partitionBy` would give a folder of part files per user and commit those folders one by one. Here Spark groups,
-sorts and renders the records, and each task streams them into their final files. A file appears by a rename once it
-is complete, so a retried task only writes the same bytes again, and files of other names are never touched.
-
-So that no task has to write an unbounded file, a name with more than `max_records` records continues in
-`<stem>.continued-2.csv` and so on, each with the header.
+`partitionBy` would give a folder of part files per user. Here Spark groups, sorts and renders the records, and each
+task streams them into their final files. The records of an oversized name are sorted and rendered by many tasks into
+part files in the shared folder, whose bytes are then joined. Either way there is one whole file per name, which
+appears by a rename once it is complete, and files of other names are never touched.
 """
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import union_by_name, whole_quotient
 from ledgerloom.functions.csv_text import render_record
-from ledgerloom.session import task_count
-from ledgerloom.skew import Groups, Order, max_group_rows
+from ledgerloom.session import scratch_folder, scratch_scope, task_count
+from ledgerloom.skew import Groups, Order
 from ledgerloom.sources.locations import open_location, qualified
 
-MAX_RECORDS = 250_000
-CONTINUATION = r"\.continued-(\d+)(?=\.csv$)"
+# The longest name that common file systems take.
+_MAX_NAME_BYTES = 255
+_COPY_BYTES = 8 << 20
+
+
+def is_writable(name: Column) -> Column:
+    """Whether a relative path stays inside its folder and can be stored. A slash makes a subfolder."""
 
-# Names that would be hidden from Spark, taken for patterns, or refused or misread by a file system.
-_UNSAFE_NAME = re.compile(r"\A[._]|\A\Z|[\x00-\x1f:/\\*?\[\]{}]")
-_MAX_NAME_BYTES = 200
+    def is_storable(segment: Column) -> Column:
+        return ~segment.isin("", ".", "..") & ~segment.contains("\0") & (F.octet_length(segment) <= _MAX_NAME_BYTES)
+
+    return F.forall(F.split(name, "/"), is_storable).eqNullSafe(True)
 
 
 def write_csv_files(
@@ -47,80 +46,52 @@ def write_csv_files(
     order: Order,
     layouts: Mapping[str, Sequence[str]],
     *,
-    max_records: int = MAX_RECORDS,
-    subfolders: bool = False,
     header_only: Column | bool = False,
 ) -> int:
     """Write each row to the file `name`, in `order`, and return the number of files written.
 
+    Names are never changed. One that fails `is_writable` stops the job, so callers that must go on filter first.
+
     Args:
         layouts: output folder -> columns. Several layouts of the same rows share one shuffle.
-        subfolders: whether a slash in a name makes a subfolder. Names can never lead out of the folder.
         header_only: marks a row that only stands for a file without records.
     """
-    spark, tasks = rows.sparkSession, task_count(rows.sparkSession)
-    limit = min(max_group_rows(rows), max(1, max_records // 2))
-    files = Groups.of(rows.withColumn("_name", name), "_name", limit=limit)
-
-    parts = [files.light.withColumns({"_piece": F.lit(1).cast("bigint"), "_last": F.lit(True)})]
-    if files.heavy is not None:
-        numbered = files.numbered(order, "_number").overall(_count=F.count("*")).heavy
-        piece, last = (whole_quotient(F.col(n) - 1, max_records) + 1 for n in ("_number", "_count"))
-        parts.append(numbered.withColumns({"_piece": piece, "_last": piece == last}))
-
+    spark = rows.sparkSession
+    headers = {qualified(spark, folder): ",".join(columns) + "\n" for folder, columns in layouts.items()}
     lines = [
-        F.when(~F.lit(header_only), F.concat(render_record(rows.schema[column] for column in columns), F.lit("\n")))
-        for columns in layouts.values()
+        F.when(~F.lit(header_only), render_record(rows.schema[column] for column in columns)).alias(f"_line{index}")
+        for index, columns in enumerate(layouts.values())
     ]
-    headers = {qualified(spark, folder): ",".join(columns) + "\n" for folder, columns in layouts.items()}
-    written = (
-        union_by_name(parts)
-        .repartition(tasks, "_name", "_piece")
-        .sortWithinPartitions("_name", "_piece", *order)
-        .select("_name", "_piece", "_last", *(line.alias(f"_line{index}") for index, line in enumerate(lines)))
-        .mapInArrow(partial(_write_partition, headers, subfolders), "files bigint")
-    )
-    return sum(task.files for task in written.collect())
-
-
-def overall_record_no(max_records: int = MAX_RECORDS) -> Column:
-    """A record's number across a file and its continuations, from `file_name` and `record_no` as read."""
-    piece = F.regexp_extract("file_name", CONTINUATION, 1).try_cast("bigint")
-    return (F.coalesce(piece, F.lit(1)) - 1) * max_records + F.col("record_no")
-
-
-def safe_name(name: str, subfolders: bool = False) -> str:
-    """The name itself if it is an ordinary one, else a digest of it followed by its harmless characters."""
-    return "/".join(_safe_segment(segment) for segment in (name.split("/") if subfolders else [name]))
-
-
-def _safe_segment(segment: str) -> str:
-    if len(segment.encode()) <= _MAX_NAME_BYTES and not _UNSAFE_NAME.search(segment):
-        return segment
-    return hashlib.sha256(segment.encode()).hexdigest()[:32] + "-" + re.sub("[^A-Za-z0-9._]", "", segment)[-40:]
-
-
-class _Piece(NamedTuple):
-    name: str
-    number: int
-    is_last: bool
+    files = Groups.of(rows.withColumn("_name", name), "_name")
+    arranged = files.light.repartition(task_count(spark, files.light), "_name").sortWithinPartitions("_name", *order)
+    written = arranged.select("_name", *lines).mapInArrow(partial(_write_partition, headers), "files bigint")
+
+    with scratch_scope(spark):
+        if files.heavy is not None:
+            keyed = files.heavy.withColumn("_file", F.xxhash64("_name"))
+            ranged = keyed.where(~F.lit(header_only)).repartitionByRange(task_count(spark, keyed), "_file", *order)
+            parts = [qualified(spark, scratch_folder(spark, "csv-parts")) for _ in lines]
+            for line, folder in zip(lines, parts, strict=True):
+                rendered = ranged.sortWithinPartitions("_file", *order).select("_file", line)
+                rendered.write.partitionBy("_file").option("maxRecordsPerFile", 0).text(folder, compression="none")
+            names = keyed.select("_name", "_file").distinct().repartition(task_count(spark), "_file")
+            written = written.unionByName(names.mapInArrow(partial(_join_parts, headers, parts), "files bigint"))
+        return sum(task.files for task in written.collect())
 
 
 class _Folder:
     """An output folder as one task sees it."""
 
-    def __init__(self, location: str, header: str, subfolders: bool) -> None:
+    def __init__(self, location: str, header: str) -> None:
         self._filesystem, self._root = open_location(location)
         self._header = header.encode()
-        self._subfolders = subfolders
         self._known_folder = None
 
-    def has(self, name: str, number: int) -> bool:
-        return self._filesystem.get_file_info(self._path(name, number)).type != arrow_fs.FileType.NotFound
-
     @contextmanager
-    def create(self, name: str, number: int) -> Iterator[pa.NativeFile]:
-        path = self._path(name, number)
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        if name is None or {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name a file inside the output folder.")
+        path = f"{self._root}/{name}"
         if (folder := posixpath.dirname(path)) != self._known_folder:
             self._filesystem.create_dir(folder)
             self._known_folder = folder
@@ -130,39 +101,38 @@ class _Folder:
             yield stream
         self._filesystem.move(draft, path)
 
-    def empty_after(self, name: str, number: int) -> None:
-        """Overwrite the continuations left by an earlier, longer version of the file with a bare header."""
-        for later in itertools.takewhile(partial(self.has, name), itertools.count(number + 1)):
-            with self.create(name, later):
-                pass
 
-    def _path(self, name: str, number: int) -> str:
-        stem, suffix = posixpath.splitext(f"{self._root}/{safe_name(name, self._subfolders)}")
-        return f"{stem}{suffix}" if number == 1 else f"{stem}.continued-{number}{suffix}"
-
-
-def _write_partition(
-    headers: Mapping[str, str], subfolders: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    folders = [_Folder(location, header, subfolders) for location, header in headers.items()]
+def _write_partition(headers: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = list(itertools.starmap(_Folder, headers.items()))
     written = 0
-    for piece, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
+    for name, runs in itertools.groupby(_runs(batches), key=lambda run: run["_name"][0].as_py()):
         with ExitStack() as stack:
-            streams = [stack.enter_context(folder.create(piece.name, piece.number)) for folder in folders]
-            for _, run in runs:
-                for index, stream in enumerate(streams):
-                    stream.write("".join(run[f"_line{index}"].drop_null().to_numpy(zero_copy_only=False)).encode())
-        if piece.is_last:
-            for folder in folders:
-                folder.empty_after(piece.name, piece.number)
+            streams = [stack.enter_context(folder.create(name)) for folder in folders]
+            for run in runs:
+                for stream, lines in zip(streams, run.columns[1:], strict=True):
+                    stream.write("\n".join([*lines.drop_null().to_numpy(zero_copy_only=False), ""]).encode())
         written += len(folders)
     yield pa.record_batch({"files": [written]})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, pa.RecordBatch]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches wherever the file changes."""
     for batch in batches:
-        changes = (pc.run_end_encode(batch[column]).run_ends.to_numpy() for column in ("_name", "_piece"))
-        for start, end in itertools.pairwise([0, *np.union1d(*changes).tolist()]):
-            piece = _Piece(*(batch[column][start].as_py() for column in ("_name", "_piece", "_last")))
-            yield piece, batch.slice(start, end - start)
+        for start, end in itertools.pairwise([0, *pc.run_end_encode(batch["_name"]).run_ends.to_pylist()]):
+            yield batch[start:end]
+
+
+def _join_parts(
+    headers: Mapping[str, str], parts: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        for layout, location in zip(headers.items(), parts, strict=True):
+            filesystem, path = open_location(f"{location}/_file={file['_file']}")
+            listed = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+            numbered = {int(part.base_name.split("-")[1]): part.path for part in listed if part.extension == "txt"}
+            with _Folder(*layout).create(file["_name"]) as stream:
+                for _, part in sorted(numbered.items()):
+                    with filesystem.open_input_stream(part) as source:
+                        while block := source.read(_COPY_BYTES):
+                            stream.write(block)
+        yield pa.record_batch({"files": [len(parts)]})

@@ -14,8 +14,11 @@ LEDGER_COLUMNS = (*TRANSACTION, "user_id")
 
 
 def user_file_name() -> Column:
-    """`<user_id>.csv`. Unusual characters are percent-encoded, and dots too, so that no id passes for a suffix."""
-    return F.concat(F.replace(F.url_encode("user_id"), F.lit("."), F.lit("%2E")), F.lit(".csv"))
+    """`<user_id>.csv`. A slash or null character cannot stand in a name, so these and `%` are percent-encoded."""
+    name = F.col("user_id")
+    for char in "%/\0":
+        name = F.replace(name, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.concat(name, F.lit(".csv"))
 
 
 def inspect_ledger_files(files: DataFrame) -> DataFrame:

@@ -35,13 +35,17 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._live_versions())
 
+    def next_number(self) -> int:
+        """The number that the next write gets. A caller that writes often can count on from it with `append_batch`."""
+        return self._last_number() + 1
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return the rows as stored."""
-        return self._write(rows, self._last_number() + 1, "full")
+        return self._write(rows, self.next_number(), "full")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add a delta, and return its rows as stored."""
-        return self._write(rows, self._last_number() + 1, "delta")
+        return self._write(rows, self.next_number(), "delta")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the delta of one streaming batch. If the batch is replayed, only one of its attempts is ever read.
@@ -61,6 +65,10 @@ class VersionedTable:
         """Every row added since the content was last replaced."""
         return self._load(self._live_versions()).drop("version")
 
+    def latest(self) -> DataFrame:
+        """The rows of the last write."""
+        return self._load(self._live_versions()[-1:]).drop("version")
+
     def current(self, *keys: str) -> DataFrame:
         """The table as upserted: for each key, all its rows in the newest version that has the key."""
         versions = self._live_versions()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from ledgerloom.functions import terms
 from ledgerloom.functions.money import total
 from ledgerloom.operators.costs import estimate_costs
 from ledgerloom.schemas import STAGES
+from ledgerloom.session import materialize, scratch_scope
 from ledgerloom.sources.csv_reader import read_folder
 from ledgerloom.sources.versioned import save
 from ledgerloom.stages import personas as persona_stage
 from ledgerloom.stages import statements
-from ledgerloom.stages.ledgers import build_ledgers
+from ledgerloom.stages.ledgers import build_ledgers, publish
 from ledgerloom.stages.models import Model, run_as_row
 from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import RunSettings
@@ -37,17 +39,18 @@ def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output
         raise ValueError(f"Unknown stage {stage!r}; expected all or one of {', '.join(RUN_STAGES)}.")
     spark = prices.sparkSession
 
-    if stage in ("all", "personas"):
-        _check_cost(settings, prices, "personas", output)
-        accepted = persona_stage.accept_personas(model.persona_replies(spark, settings), output)
-        persona_stage.write_personas(persona_stage.one_per_user(accepted), output)
-    if stage in ("all", "transactions"):
-        personas = persona_stage.read_personas(spark, output)
-        _check_cost(settings, prices, "transactions", output)
-        build_ledgers(personas, model.ledger_replies(personas, settings), output)
-    if stage in ("all", "statements"):
-        statements.cut_statements(read_folder(spark, output.ledgers), output)
-        statements.write_holders(persona_stage.read_holders(spark, output), output)
+    with scratch_scope(spark):
+        if stage in ("all", "personas"):
+            _check_cost(settings, prices, "personas", output)
+            accepted = persona_stage.accept_personas(model.persona_replies(spark, settings), output)
+            persona_stage.write_personas(persona_stage.one_per_user(accepted), output)
+        if stage in ("all", "transactions"):
+            personas = materialize(persona_stage.read_personas(spark, output), "personas")
+            _check_cost(settings, prices, "transactions", output)
+            build_ledgers(personas, model.ledger_replies(personas, settings, partial(publish, output=output)), output)
+        if stage in ("all", "statements"):
+            statements.cut_statements(read_folder(spark, output.ledgers), output)
+            statements.write_holders(persona_stage.read_holders(spark, output), output)
 
 
 def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:

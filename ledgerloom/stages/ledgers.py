@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import MissingInputError
 from ledgerloom.functions.columns import first_label, union_by_name
 from ledgerloom.operators import replies
+from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import TABLES
-from ledgerloom.session import cached, materialize
+from ledgerloom.session import cached, materialize, scratch_scope
 from ledgerloom.skew import lookup
-from ledgerloom.sources.csv_reader import read_folder
+from ledgerloom.sources.csv_blocks import list_files
 from ledgerloom.sources.csv_writer import write_csv_files
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, user_file_name
 from ledgerloom.sources.versioned import VersionedTable, report
+from ledgerloom.stages.models import MAX_UNSAVED, call_in_waves
 from ledgerloom.stages.output import Output
 
 
@@ -34,6 +37,46 @@ def build_ledgers(personas: DataFrame, ledger_replies: DataFrame, output: Output
         return _write_ledger_files(chosen, output)
 
 
+def publish(ledger_replies: DataFrame, output: Output) -> None:
+    """Write the ledger file of each usable reply. There must be at most one reply per user."""
+    with scratch_scope(ledger_replies.sparkSession):
+        _write_ledger_files(replies.triage(ledger_replies).where(replies.is_usable()), output)
+
+
+def request_ledgers(
+    requests: DataFrame,
+    make_client: Callable[[], ChatClient],
+    output: Output,
+    attempts: int = 3,
+    max_unsaved: int = MAX_UNSAVED,
+    max_in_flight: int = MAX_IN_FLIGHT,
+) -> DataFrame:
+    """Ask for each user's ledger, publish the answers as they arrive, and return every user's stored outcome.
+
+    `requests` has one row of `request_id`, `user_id` and `messages` per user. A call that fails is made again, up to
+    `attempts` times in all. Users who have a stored outcome are not asked for, so after a stop, calling this again
+    repeats the calls of at most `max_unsaved` users. Those left without a ledger are reported.
+    """
+    store = VersionedTable(requests.sparkSession, output.table("ledger_outcomes"))
+    pending = ModelSettings().fill(requests.join(store.read(), "user_id", "left_anti") if store.exists() else requests)
+    if store.exists():
+        # A stop may have come between storing a wave and writing its files.
+        publish(store.latest(), output)
+    call_in_waves(pending, make_client, store, max_in_flight, max_unsaved, attempts, partial(publish, output=output))
+
+    outcomes = replies.triage(store.read()).select(
+        *requests.drop("messages").columns,
+        "attempts",
+        F.when(F.col("error").isNull(), F.col("reply_id")).alias("reply_id"),
+        "status",
+        "error",
+        F.coalesce(replies.object_count(), F.lit(0)).cast("bigint").alias("ledger_rows"),
+    )
+    outcomes = materialize(outcomes, "outcomes")
+    report(outcomes.where(~replies.is_usable()), output.report("failed_users"), "users got no ledger")
+    return outcomes
+
+
 def resume_ledgers(
     personas: DataFrame, store: VersionedTable, ask: Callable[[DataFrame], DataFrame], output: Output
 ) -> DataFrame:
@@ -67,7 +110,7 @@ def resume_ledgers(
         ),
         "outcome",
     )
-    written = read_folder(personas.sparkSession, output.ledgers).select("file_name", F.lit("kept").alias("state"))
+    written = list_files(personas.sparkSession, output.ledgers).select("file_name", F.lit("kept").alias("state"))
     unwritten = outcome.withColumn("file_name", user_file_name()).join(written, written.columns, "left_anti")
     chosen = store.read().join(unwritten, "reply_id", "left_semi").dropDuplicates(["reply_id"])
     _write_ledger_files(replies.triage(chosen), output)

@@ -41,7 +41,8 @@ class LedgerLoader:
     def load(self, files: DataFrame) -> None:
         """Add the files that are new or have changed."""
         manifest = self._table("loaded_files")
-        fresh = files.withColumn("digest", F.sha2("content", 256))
+        digests = ["block.digest"] if "block" in files.columns else []
+        fresh = files.withColumn("digest", F.coalesce(*digests, F.sha2("content", 256)))
         if manifest.exists():
             fresh = fresh.join(manifest.current("file_name"), ["file_name", "digest"], "left_anti")
             if fresh.isEmpty():
@@ -58,7 +59,7 @@ class LedgerLoader:
                 loaded = records.where(F.col("outcome") == "loaded").withColumn("month", utc_month())
                 self._append("loaded_ledger", loaded.hint("rebalance", "month"))
                 self._append("quarantine", records.where(F.col("outcome") != "loaded"))
-            self._append("loaded_files", inspected.withColumn("load_id", load_id))
+            self._append("loaded_files", csv_reader.one_per_file(inspected).withColumn("load_id", load_id))
 
     def ledger(self) -> DataFrame:
         """The loaded records with all transaction fields. Filters on `month` prune folders."""

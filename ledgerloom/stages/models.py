@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -9,12 +10,45 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.operators import replies, requests
 from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings, call_model
+from ledgerloom.session import materialize
 from ledgerloom.skew import Groups
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.settings import RunSettings
 
+# The most requests whose replies may be paid for but not yet stored.
+MAX_UNSAVED = 200
+
+OnWave = Callable[[DataFrame], None]
+
+
+def call_in_waves(
+    pending: DataFrame,
+    make_client: Callable[[], ChatClient],
+    store: VersionedTable,
+    max_in_flight: int = MAX_IN_FLIGHT,
+    max_unsaved: int = MAX_UNSAVED,
+    attempts: int = 1,
+    on_wave: OnWave | None = None,
+) -> None:
+    """Answer the requests in order of id, `max_unsaved` at a time, and pass each wave's stored replies to `on_wave`.
+
+    A stop, however abrupt, loses at most the wave that was under way.
+    """
+    if max_unsaved < 1:
+        raise ValueError("max_unsaved must be at least 1.")
+    queue = Groups.of(pending.withColumn("_queue", F.lit(0)), "_queue").numbered(["request_id"], "_turn").rows
+    waves = queue.select(*pending.columns, whole_quotient(F.col("_turn") - 1, max_unsaved).alias("_wave"))
+    waves, first = materialize(waves, "waves", "_wave"), store.next_number()
+    # A new store gets a first wave even if that is empty, so that it can be read.
+    for wave in range(max(math.ceil(waves.count() / max_unsaved), first == 0)):
+        due = waves.where(F.col("_wave") == wave).drop("_wave")
+        stored = store.append_batch(call_model(due, make_client, max_in_flight, attempts), first + wave)
+        if on_wave:
+            on_wave(stored)
+
 
 def complete_requests(
     pending: DataFrame,
@@ -22,15 +56,17 @@ def complete_requests(
     store: VersionedTable,
     defaults: ModelSettings = ModelSettings(),
     max_in_flight: int = MAX_IN_FLIGHT,
+    max_unsaved: int = MAX_UNSAVED,
 ) -> DataFrame:
     """Answer the requests into `store`, and return its latest reply to each request.
 
     Reading the result makes no call, and a second run sends only the requests that have no answer yet. Calls are
-    made at least once: those of a task that is lost before it commits are made again.
+    made at least once: those of a task or wave that is lost before it commits are made again.
     """
+    pending = defaults.fill(pending)
     if store.exists():
         pending = pending.join(store.read().where(F.col("error").isNull()), "request_id", "left_anti")
-    store.append(call_model(defaults.fill(pending), make_client, max_in_flight))
+    call_in_waves(pending, make_client, store, max_in_flight, max_unsaved)
     return store.current("request_id")
 
 
@@ -45,7 +81,7 @@ class Model(Protocol):
 
     def persona_replies(self, spark: SparkSession, settings: RunSettings) -> DataFrame: ...
 
-    def ledger_replies(self, personas: DataFrame, settings: RunSettings) -> DataFrame: ...
+    def ledger_replies(self, personas: DataFrame, settings: RunSettings, on_wave: OnWave) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -58,7 +94,7 @@ class RecordedModel:
     def persona_replies(self, spark: SparkSession, settings: RunSettings) -> DataFrame:
         return self.persona_log
 
-    def ledger_replies(self, personas: DataFrame, settings: RunSettings) -> DataFrame:
+    def ledger_replies(self, personas: DataFrame, settings: RunSettings, on_wave: OnWave) -> DataFrame:
         return self.ledger_log
 
 
@@ -66,25 +102,28 @@ class RecordedModel:
 class LiveModel:
     """Calls a client, up to `attempts` times per request and run, until the reply is usable.
 
-    Replies are stored under `folder` before anything parses them. A request that has a usable reply there, from
-    this run or an earlier one, is not sent again.
+    Replies are stored under `folder` wave by wave, before anything parses them. A request that has a usable reply
+    there, from this run or an earlier one, is not sent again.
     """
 
     make_client: Callable[[], ChatClient]
     folder: str
     max_in_flight: int = MAX_IN_FLIGHT
     attempts: int = 3
+    max_unsaved: int = MAX_UNSAVED
 
     def persona_replies(self, spark: SparkSession, settings: RunSettings) -> DataFrame:
         batches = requests.persona_batches(run_as_row(spark, settings))
         planned = requests.persona_requests(batches, settings.persona_prompt)
         return self._ask(planned, ["batch_start", "batch_n"], settings, "persona_replies")
 
-    def ledger_replies(self, personas: DataFrame, settings: RunSettings) -> DataFrame:
+    def ledger_replies(self, personas: DataFrame, settings: RunSettings, on_wave: OnWave) -> DataFrame:
         planned = requests.ledger_requests(personas, settings.ledger_prompt, settings.months)
-        return self._ask(planned, ["user_id"], settings, "ledger_replies")
+        return self._ask(planned, ["user_id"], settings, "ledger_replies", on_wave)
 
-    def _ask(self, planned: DataFrame, subject: list[str], settings: RunSettings, table: str) -> DataFrame:
+    def _ask(
+        self, planned: DataFrame, subject: list[str], settings: RunSettings, table: str, on_wave: OnWave | None = None
+    ) -> DataFrame:
         store = VersionedTable(planned.sparkSession, f"{self.folder}/{table}")
         filled = settings.model.fill(planned.select(*subject, "messages"))
         wanted = filled.withColumn("request_id", F.xxhash64(requests.request_fingerprint()))
@@ -93,9 +132,9 @@ class LiveModel:
             pending = wanted
             if store.exists():
                 pending = wanted.join(replies.triage(store.read()).where(replies.is_usable()), key, "left_anti")
-            answers = store.append(call_model(pending, self.make_client, self.max_in_flight))
-            if replies.triage(answers).where(~replies.is_usable()).isEmpty():
-                break
+                if pending.isEmpty():
+                    break
+            call_in_waves(pending, self.make_client, store, self.max_in_flight, self.max_unsaved, on_wave=on_wave)
         return store.read().join(wanted, key, "left_semi")
 
 

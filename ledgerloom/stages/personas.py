@@ -12,14 +12,11 @@ from ledgerloom.schemas import HOLDER_COLUMNS, PERSONA
 from ledgerloom.session import cached, materialize
 from ledgerloom.skew import Order
 from ledgerloom.sources import csv_reader
-from ledgerloom.sources.csv_writer import overall_record_no, write_csv_files
+from ledgerloom.sources.csv_writer import write_csv_files
 from ledgerloom.sources.persona_csv import PERSONA_COLUMNS, decode_personas
 from ledgerloom.sources.versioned import report
 from ledgerloom.stages.output import PERSONA_FILE, Output
 
-# A persona takes about twenty-five times the space of a transaction.
-PERSONAS_PER_FILE = 10_000
-
 
 def accept_personas(batch_replies: DataFrame, output: Output) -> DataFrame:
     """The numbered personas in each batch's latest usable reply.
@@ -48,8 +45,7 @@ def one_per_user(personas: DataFrame) -> DataFrame:
 
 def write_personas(personas: DataFrame, output: Output, order: Order = ("batch_start", "user_index")) -> None:
     """Overwrite the persona CSV, with nested fields as JSON. Without personas, an existing file is left as it is."""
-    layouts = {output.folder: PERSONA_COLUMNS}
-    write_csv_files(personas, F.lit(PERSONA_FILE), order, layouts, max_records=PERSONAS_PER_FILE)
+    write_csv_files(personas, F.lit(PERSONA_FILE), order, {output.folder: PERSONA_COLUMNS})
 
 
 def load_persona_files(files: DataFrame, name: str, output: Output, *, keep_empty_text: bool = False) -> DataFrame:
@@ -68,11 +64,11 @@ def read_personas(spark: SparkSession, output: Output) -> DataFrame:
     """The persona CSV of an output folder, in the shape of the `personas` table. Stops if it is missing or empty."""
     files = csv_reader.read_file(spark, output.folder, PERSONA_FILE)
     personas = load_persona_files(files, "file_name", output, keep_empty_text=True)
-    return personas.select(overall_record_no(PERSONAS_PER_FILE).alias("persona_no"), "user_id", *PERSONA)
+    return personas.select(F.col("record_no").alias("persona_no"), "user_id", *PERSONA)
 
 
 def read_holders(spark: SparkSession, output: Output) -> DataFrame:
     """`persona_no` and the account holders' details from the persona CSV, as unchanged text."""
     inspected = csv_reader.inspect(csv_reader.read_file(spark, output.folder, PERSONA_FILE))
     records = csv_reader.read_records(inspected, "file_name", HOLDER_COLUMNS, keep_empty_text=True)
-    return records.select(overall_record_no(PERSONAS_PER_FILE).alias("persona_no"), *HOLDER_COLUMNS)
+    return records.select(F.col("record_no").alias("persona_no"), *HOLDER_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources import csv_reader
-from ledgerloom.sources.csv_writer import MAX_RECORDS, overall_record_no, write_csv_files
+from ledgerloom.sources.csv_writer import is_writable, write_csv_files
 from ledgerloom.sources.ledger_csv import LEDGER_COLUMNS, inspect_ledger_files, statement_records, user_file_name
 from ledgerloom.sources.versioned import report
 from ledgerloom.stages.output import HOLDER_FILE, Output
@@ -33,7 +33,7 @@ def write_holders(personas: DataFrame, output: Output) -> None:
     write_csv_files(personas, F.lit(HOLDER_FILE), ["persona_no"], {output.folder: HOLDER_COLUMNS})
 
 
-def export_ledger(ledger: DataFrame, output: Output, max_records: int = MAX_RECORDS) -> None:
+def export_ledger(ledger: DataFrame, output: Output) -> None:
     """Write a labelled file with every column, and a statement, for each user in the ledger, in booking order."""
     usual = [column for column in LEDGER_COLUMNS if column in ledger.columns]
     layouts = {
@@ -41,19 +41,20 @@ def export_ledger(ledger: DataFrame, output: Output, max_records: int = MAX_RECO
         output.statements: STATEMENT_COLUMNS,
     }
     undated_last = (F.asc_nulls_last("timestamp"), "txn_id")
-    write_csv_files(ledger, user_file_name(), undated_last, layouts, max_records=max_records)
+    write_csv_files(ledger, user_file_name(), undated_last, layouts)
 
 
-def read_statements(spark: SparkSession, folder: str, max_records: int = MAX_RECORDS) -> DataFrame:
+def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The typed statement columns of a folder of per-user files, with each record's `record_no` in its file."""
-    records = statement_records(csv_reader.read_folder(spark, folder))
-    return records.withColumn("record_no", overall_record_no(max_records)).drop("file_name")
+    return statement_records(csv_reader.read_folder(spark, folder)).drop("file_name")
 
 
 def _cut(inspected: DataFrame, name: str, columns: Sequence[str], folder: str, report_path: str) -> DataFrame:
+    refused = (F.col("status") == "ok") & ~is_writable(F.col(name))
+    inspected = inspected.withColumn("status", F.when(refused, "unwritable_name").otherwise(F.col("status")))
     with cached(inspected):
         report(csv_reader.skipped_files(inspected, name), report_path, "files were skipped")
         records = materialize(csv_reader.read_records(inspected, name, columns, keep_bare_files=True), "records")
     is_bare = F.col("record_no").isNull()
-    write_csv_files(records, F.col(name), ["record_no"], {folder: columns}, subfolders=True, header_only=is_bare)
+    write_csv_files(records, F.col(name), ["record_no"], {folder: columns}, header_only=is_bare)
     return records.where(~is_bare)

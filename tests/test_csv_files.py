@@ -12,24 +12,35 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import MissingInputError
+from ledgerloom.operators.personas import current_personas
 from ledgerloom.plans import files, quality
 from ledgerloom.schemas import HOLDER_COLUMNS, STATEMENT_COLUMNS
+from ledgerloom.skew import MAX_GROUP_ROWS_SETTING
 from ledgerloom.sources import csv_reader, csv_writer
+from ledgerloom.sources.csv_blocks import BLOCK_BYTES_SETTING
 from ledgerloom.sources.ledger_csv import inspect_ledger_files
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages import personas, statements
 from ledgerloom.stages.loading import LedgerLoader
 from ledgerloom.stages.output import Output
-from tests.support import assert_same_rows, frame, money, read_csv, read_table, rows_of, tuples, txn
+from tests.support import assert_same_rows, frame, money, read_csv, read_table, rows_of, tuples, txn, with_settings
 
 HEADER = ",".join(STATEMENT_COLUMNS)
 RECORD = "2025-01-05T10:00:00Z,-4.20,DEBIT,GBP,POS TEA,u1"
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def either_size(request, spark):
+    """Runs a test twice: as is, and with every file of more than a few bytes treated as a large one."""
+    with with_settings(spark, {} if request.param == "whole" else {BLOCK_BYTES_SETTING: "2"}):
+        yield
+
+
 @pytest.fixture
-def inbox(tmp_path):
+def inbox(tmp_path, either_size):
     contents = {
+        "_u1 [copy]: 2.csv": f"{HEADER}\n{RECORD}\n\n{RECORD}".replace("-4.20", ""),
         "plain 100%.csv": f"{HEADER}\n{RECORD}\n",
         "reordered.csv": "\N{BYTE ORDER MARK}"
         "user_id,x,currency,amount,timestamp,description_raw,transaction_type\r\n\r\n"
@@ -50,8 +61,9 @@ def inbox(tmp_path):
 
 
 def test_every_file_in_a_folder_gets_a_status(spark, inbox):
-    inspected = inspect_ledger_files(csv_reader.scan_folder(spark, str(inbox)))
+    inspected = inspect_ledger_files(csv_reader.read_folder(spark, str(inbox)))
     assert tuples(csv_reader.file_report(inspected, "file_name")) == [
+        ("_u1 [copy]: 2.csv", "ok", None, 2),
         ("bare.csv", "ok", None, 0),
         ("blank.csv", "empty", None, None),
         ("narrow.csv", "missing_columns", "amount,transaction_type,currency,description_raw", None),
@@ -65,7 +77,7 @@ def test_every_file_in_a_folder_gets_a_status(spark, inbox):
 
 
 def test_a_folder_that_does_not_exist_has_no_files(spark, tmp_path):
-    assert csv_reader.scan_folder(spark, str(tmp_path / "nowhere")).count() == 0
+    assert csv_reader.read_folder(spark, str(tmp_path / "nowhere")).count() == 0
 
 
 def test_a_quote_inside_a_cell_is_text_and_a_huge_cell_is_read_whole(spark):
@@ -79,20 +91,24 @@ def test_statements_are_written_under_the_names_of_their_ledgers(spark, inbox, o
     statements.cut_statements(csv_reader.read_folder(spark, str(inbox)), output)
     written = {path.name: read_csv(path) for path in Path(output.statements).iterdir()}
     assert written == {
+        "_u1 [copy]: 2.csv": [list(STATEMENT_COLUMNS), *[RECORD.replace("-4.20", "").split(",")] * 2],
         "plain 100%.csv": [list(STATEMENT_COLUMNS), RECORD.split(",")],
         "reordered.csv": [list(STATEMENT_COLUMNS), ["", "oops", "", "GBP", ' a "b",\r\nc ', "u2"]],
         "bare.csv": [list(STATEMENT_COLUMNS)],
     }
-    assert VersionedTable(spark, output.report("skipped_ledger_files")).read().count() == 5
+    assert VersionedTable(spark, output.report("skipped_ledger_files")).read().count() == 6
 
 
 def test_holder_files_keep_their_subfolders_and_cannot_leave_the_output(spark, output, tmp_path):
     content = ",".join(HOLDER_COLUMNS) + "\nAda Quill,41,Female,Hull,Other,u1\n"
-    paths = ["run_1/personas.csv", "../../escape.csv", "/absolute.csv", "_hidden.csv", "x" * 300]
-    statements.cut_holders(frame(spark, "persona_files", [{"file_path": p, "content": content} for p in paths]), output)
-    written = [path for path in Path(output.holders).rglob("*") if path.is_file()]
-    assert len(written) == len(paths) and all(path.read_text() == content for path in written)
-    assert Path(output.holders, "run_1/personas.csv") in written
+    kept = ["run_1/personas.csv", "_hidden.csv", "y" * 255]
+    refused = ["../../escape.csv", "/absolute.csv", "a\0b", "é" * 128]
+    given = [{"file_path": path, "content": content} for path in kept + refused]
+    statements.cut_holders(frame(spark, "persona_files", given), output)
+    written = {path: path.read_text() for path in Path(output.holders).rglob("*") if path.is_file()}
+    assert written == {Path(output.holders, path): content for path in kept}
+    skipped = VersionedTable(spark, output.report("skipped_persona_files")).read()
+    assert tuples(skipped, "file_path", "status") == [(path, "unwritable_name") for path in refused]
     assert [path.name for path in tmp_path.iterdir()] == ["out put"]
 
 
@@ -105,14 +121,40 @@ def test_an_export_replaces_its_users_and_leaves_the_others(spark, output):
     assert {"risk_flag", "txn_id", "user_id"} <= set(header) and first[0] == "2025-01-02T10:00:00.5+00:00"
 
 
-def test_an_oversized_ledger_continues_in_further_files_and_can_shrink_again(spark, output):
-    for rows in (11, 5):
-        ledger = frame(spark, "ledger", [txn(i, "01-01", i) for i in range(1, rows + 1)])
-        statements.export_ledger(ledger, output, max_records=4)
-        read = statements.read_statements(spark, output.statements, max_records=4)
-        assert tuples(read, "record_no", "amount") == [(i, i) for i in range(1, rows + 1)]
-    sizes = {path.name: len(read_csv(path)) - 1 for path in Path(output.statements).iterdir()}
-    assert sizes == {"u1.csv": 4, "u1.continued-2.csv": 1, "u1.continued-3.csv": 0}
+def test_an_oversized_ledger_is_one_whole_file_through_every_job_and_can_shrink_again(spark, output, tmp_path):
+    template = frame(spark, "ledger", [txn(0, "01-01", 0, description_raw='a "b",\nc')]).drop("txn_id", "amount")
+    copy = Output(str(tmp_path / "copy"))
+    for size in (250_010, 5):
+        ledger = template.withColumn("txn_id", F.explode(F.sequence(F.lit(size), F.lit(1))))
+        with with_settings(spark, {MAX_GROUP_ROWS_SETTING: "100000"}):
+            statements.export_ledger(ledger.withColumn("amount", F.col("txn_id")), output)
+            records = files.export_statements(spark, "unused", copy.folder, files_dir=output.ledgers)
+        assert records.where("record_no = amount").count() == size
+        for folder in (output.ledgers, output.statements, copy.statements):
+            assert [path.name for path in Path(folder).iterdir()] == ["u1.csv"]
+            assert [record[1] for record in read_csv(f"{folder}/u1.csv")[1:]] == [str(n + 1) for n in range(size)]
+
+
+def test_many_personas_stay_in_one_file_and_the_later_of_two_still_counts(spark, output, tmp_path):
+    blank = frame(spark, "personas", [{}]).withColumn("persona_no", F.explode(F.sequence(F.lit(0), F.lit(45_000))))
+    people = blank.withColumns(
+        {"user_id": F.format_string("u%d", F.col("persona_no") % 45_000), "age": F.col("persona_no").cast("int")}
+    )
+    for _ in range(2):
+        personas.write_personas(people, output, ["persona_no"])
+        files.export_statement_holders(spark, "unused", str(tmp_path / "cut"), files_dir=output.folder)
+    for path in (f"{output.folder}/personas.csv", tmp_path / "cut/holders/personas.csv"):
+        assert [record[1] for record in read_csv(path)[1:]] == [str(number) for number in range(45_001)]
+    files.import_dataset(spark, "unused", str(tmp_path / "imported"), files_dir=output.folder)
+    imported = Tables(spark, str(tmp_path / "imported/tables")).read("personas")
+    assert tuples(current_personas(imported, "age").where("user_id = 'u0'")) == [("u0", 45_000)]
+
+
+def test_broken_files_read_the_same_from_a_folder_as_from_a_table(spark, awkward_dir, tmp_path, either_size):
+    for file in read_table(awkward_dir, "ledger_files"):
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+    for job in (files.ledger_file_report, files.export_statements):
+        assert tuples(job(spark, "unused", files_dir=str(tmp_path))) == tuples(job(spark, awkward_dir))
 
 
 def test_a_task_that_dies_in_the_middle_of_a_file_leaves_no_trace_in_the_result(spark, output, monkeypatch):
@@ -132,6 +174,7 @@ def test_a_task_that_dies_in_the_middle_of_a_file_leaves_no_trace_in_the_result(
 
 def test_loading_again_adds_nothing_and_a_changed_file_replaces_its_rows(spark, inbox, output):
     loader = LedgerLoader(spark, output)
+    (inbox / "_u1 [copy]: 2.csv").write_text(HEADER)
     for _ in range(2):
         loader.load(csv_reader.read_folder(spark, str(inbox)))
         assert tuples(loader.ledger(), "user_id", "amount") == [("u1", money(-4.2))]

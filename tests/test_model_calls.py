@@ -5,13 +5,16 @@ import time
 import uuid
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from ledgerloom.errors import RunStoppedError
 from ledgerloom.operators import costs, requests
 from ledgerloom.operators.completion import Completion
 from ledgerloom.plans import model_calls, quality
 from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.stages.ledgers import request_ledgers
 from ledgerloom.stages.models import complete_requests
 from tests.support import at, frame, read_table, rows_of, tuples
 
@@ -104,6 +107,59 @@ def test_calls_are_limited_isolated_and_not_repeated(spark, tmp_path):
     assert len(list(calls.iterdir())) == 31
 
 
+def test_a_run_stopped_near_its_end_repeats_at_most_one_wave(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def client_until(last):
+        def client(messages, **settings):
+            if int(messages[0]["content"]) > last:
+                raise RunStoppedError("out of credit")
+            (calls / uuid.uuid4().hex).touch()
+            return messages[0]["content"]
+
+        return lambda: client
+
+    asked = frame(spark, "model_requests", [chat(i, str(i)) for i in range(400)])
+    store = VersionedTable(spark, str(tmp_path / "replies"))
+    with pytest.raises(Exception, match="out of credit"):
+        complete_requests(asked, client_until(380), store, max_unsaved=50)
+    assert store.read().count() == 350
+    before = len(list(calls.iterdir()))
+    answered = complete_requests(asked, client_until(400), store, max_unsaved=50)
+    assert tuples(answered, "request_id", "content") == [(i, str(i)) for i in range(400)]
+    assert 50 <= len(list(calls.iterdir())) - before < 100
+
+
+def test_ledgers_are_published_while_calls_go_on_and_failures_are_retried(spark, output, tmp_path):
+    def client(messages, **settings):
+        user = messages[0]["content"]
+        if user == "u5" and not (tmp_path / "topped up").exists():
+            raise RunStoppedError("out of credit")
+        if user == "u1" or (user == "u2" and not (tmp_path / user).exists()):
+            (tmp_path / user).touch()
+            raise TimeoutError
+        return "no" if user == "u3" else Completion('[{"amount": 1}, 7, {}]', reply_id=int(user[1]))
+
+    asked = frame(spark, "model_requests", [chat(i, f"u{i}") | {"user_id": f"u{i}"} for i in range(6)])
+    with pytest.raises(Exception, match="out of credit"):
+        request_ledgers(asked, lambda: client, output, max_unsaved=4)
+    assert {path.name for path in Path(output.ledgers).iterdir()} == {"u0.csv", "u2.csv"}
+
+    (tmp_path / "topped up").touch()
+    outcomes = request_ledgers(asked, lambda: client, output, max_unsaved=4)
+    assert tuples(outcomes, "user_id", "attempts", "status", "ledger_rows") == [
+        ("u0", 1, "ok", 2),
+        ("u1", 3, "call_error", 0),
+        ("u2", 2, "ok", 2),
+        ("u3", 1, "bad_json", 0),
+        ("u4", 1, "ok", 2),
+        ("u5", 1, "ok", 2),
+    ]
+    assert tuples(VersionedTable(spark, output.report("failed_users")).read(), "user_id") == [("u1",), ("u3",)]
+    assert len(list(Path(output.ledgers).iterdir())) == 4
+
+
 def test_only_users_with_a_missing_or_faulty_ledger_are_asked_for_again(spark, tables_dir):
     cards = {card["user_id"]: card for card in rows_of(quality.ledger_rule_scorecard(spark, tables_dir))}
     expected = {}
