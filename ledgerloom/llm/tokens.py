@@ -10,22 +10,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.words import WordCache, Words, as_bytes, bounds_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_WORDS_PER_CALL = 4_096
+_WORDS_PER_CALL = 512
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿА-я]+)(?P<marks>[.,;:!?]*)$"
 _SENTENCE_GAP = re.compile(r"""[.!?。！？]["')\]»”’]*(?=\s)""")
 _SPACING_PROBE = " It's  one,\ttwo.\r\n\n3 4\x0b\x0cfive "
+_FOLDING_PROBE = "Words. ÉTÉ, tall; Дом: really?! Etc..."
 
 
 class SentenceEncoder:
     """Encodes texts with the tokenizer in a `tokenizers` file, by default one in the folder `TOKENIZER_DIR`.
 
     A tokenizer that discards white space gives each word the same ids wherever it stands. Then only words not seen
-    before are encoded, which is several times faster.
+    before are encoded, which is several times faster. If it also ignores case and splits off punctuation, as a probe
+    shows, then "Word," and "word." count as the same word followed by different marks.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -35,6 +39,8 @@ class SentenceEncoder:
         encode = partial(_encode_each, self._tokenizer)
         by_word = encode(pa.array([_SPACING_PROBE])).flatten() == encode(pa.array(_SPACING_PROBE.split())).flatten()
         self._word_ids = WordCache(encode) if by_word else None
+        probe = pa.array(_FOLDING_PROBE.split())
+        self._folds = encode(probe).flatten() == encode(_letters_and_marks(probe)).flatten()
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids, and how many of them precede each end of a sentence. Null is empty."""
@@ -42,13 +48,20 @@ class SentenceEncoder:
 
     def _by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = Words.of(texts)
-        encoded = self._word_ids(words.vocabulary).take(words.ids)
+        encoded = self._vocabulary_ids(words.vocabulary).take(words.ids)
         ids, before = encoded.flatten().to_numpy(), bounds_of(encoded.value_lengths())
         closings = words.sentence_ends()
         sentences = np.split(before[closings], np.searchsorted(closings, words.bounds[1:-1], "right"))
         for (start, end), ends in zip(itertools.pairwise(before[words.bounds]), sentences, strict=True):
             yield ids[start:end], ends - start
 
+    def _vocabulary_ids(self, vocabulary: pa.Array) -> pa.Array:
+        if not self._folds:
+            return self._word_ids(vocabulary)
+        halves = _letters_and_marks(vocabulary).dictionary_encode()
+        encoded = self._word_ids(halves.dictionary).take(halves.indices)
+        return pa.ListArray.from_arrays(encoded.offsets[::2], encoded.values)
+
     def _whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for text in _decoded(texts):
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -56,6 +69,13 @@ class SentenceEncoder:
             yield np.array(encoding.ids, np.uint32), np.searchsorted([start for start, _ in encoding.offsets], gaps)
 
 
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: its lower-case letters and closing marks if it has nothing else, or itself and ''."""
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    halves = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")])
+    return halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
@@ -64,5 +84,5 @@ def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     # Spark already gives each task its own core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     calls = (_decoded(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
-    ids = [one.ids for call in calls for one in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.uint32()))
+    ids = ([one.ids for one in tokenizer.encode_batch_fast(call, add_special_tokens=False)] for call in calls)
+    return pa.chunked_array(ids, pa.list_(pa.uint32())).combine_chunks()
