@@ -15,7 +15,7 @@ from ledgerloom.functions.draws import Draws
 from ledgerloom.functions.money import from_pence, to_pence
 from ledgerloom.operators.personas import declared_income
 from ledgerloom.session import materialize
-from ledgerloom.skew import Groups, lookup
+from ledgerloom.skew import Groups
 
 # Spending is aimed well inside its band of 70 to 90% of income, to leave room for rounding.
 SPENDING_SHARE = (0.75, 0.85)
@@ -23,9 +23,6 @@ SPENDING_SHARE = (0.75, 0.85)
 # No month with income is pushed further than this below the mean of such months.
 _DEEPEST_DIP = 0.9
 
-# Rows are rounded one by one as long as a penny each cannot move their total, or its deviation, by more than this.
-_ROUNDING_TOLERANCE = 0.02
-
 # Income pools are numbered by the days from the start of the period to the start of their month.
 _SPENDING_POOL = -1
 
@@ -39,23 +36,15 @@ def calibrate(ledger: DataFrame, personas: DataFrame, seed: int, period: Period
     pool = F.when(terms.is_income(period), month).when(terms.is_spending(period), _SPENDING_POOL)
     pooled = ledger.withColumns({"pool": pool, "pence": to_pence(terms.size()).cast("double")})
     plans = materialize(_plans(pooled, personas, seed, period), "calibration")
-    planned = lookup(pooled, plans, "user_id").withColumn("plan", F.try_element_at("plans", "pool")).drop("plans")
-
-    def finished(rows: DataFrame, new_pence: Column) -> DataFrame:
-        scaled = from_pence((new_pence * F.signum("amount")).cast("bigint"))
-        new_amount = F.when(F.col("plan").isNull(), F.col("amount")).otherwise(scaled)
-        return rows.select(*ledger.columns, new_amount.alias("new_amount"))
-
-    one_by_one = F.greatest(F.rint(F.col("pence") * F.col("plan.factor")), F.lit(1))
-    if plans.where(F.exists(F.map_values("plans"), lambda plan: plan["crowded"])).isEmpty():
-        return finished(planned, one_by_one)
-    crowded = F.col("plan.crowded").eqNullSafe(True)
-    shared_out = finished(_share_out(planned.where(crowded)), F.col("new_pence"))
-    return finished(planned.where(~crowded), one_by_one).unionByName(shared_out)
+    pools = Groups.of(pooled.where(F.col("pool").isNotNull()), "user_id", "pool").attach(plans)
+    scaled = from_pence((F.col("new_pence") * F.signum("amount")).cast("bigint"))
+    new_amount = F.when(F.col("target").isNull(), F.col("amount")).otherwise(scaled)
+    untouched = ledger.where(pool.isNull()).withColumn("new_amount", F.col("amount"))
+    return untouched.unionByName(_share_out(pools).select(*ledger.columns, new_amount.alias("new_amount")))
 
 
 def _plans(pooled: DataFrame, personas: DataFrame, seed: int, period: Period) -> DataFrame:
-    """Per user, a map from each pool to its `target` in pence, `rows` and `factor`, and whether it is `crowded`."""
+    """The `target` in pence and the number of `rows` of each pool that is to be scaled."""
     average, deviation = (F.col(name).cast("double") * 100 for name in ("declared_average", "declared_deviation"))
     pools = (
         pooled.where(F.col("pool").isNotNull())
@@ -65,22 +54,14 @@ def _plans(pooled: DataFrame, personas: DataFrame, seed: int, period: Period) ->
         .join(declared_income(personas).where(F.col("declared_average") > 0), "user_id")
         .withColumns({"average": average, "deviation": deviation, "earned": F.col("pool") != _SPENDING_POOL})
     )
-    earned, target = F.col("earned"), F.col("target")
+    earned = F.col("earned")
     spending = F.col("average") * period.months * Draws(seed, "user_id").uniform("spending", *SPENDING_SHARE)
-    yardstick = F.least(target, F.when(earned & (F.col("deviation") > 0), F.col("deviation")))
-    plan = F.struct(
-        target,
-        "rows",
-        (target / F.col("pence")).alias("factor"),
-        (F.col("rows") > _ROUNDING_TOLERANCE * yardstick).alias("crowded"),
-    )
     return (
         _with_monthly_aims(pools, period.months)
         .withColumn("target", F.rint(F.when(earned, F.col("aim")).otherwise(spending)))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("pool", plan))).alias("plans"), F.max(earned).alias("earns"))
+        .withColumn("earns", F.max(earned).over(Window.partitionBy("user_id")))
         .where("earns")
-        .drop("earns")
+        .select("user_id", "pool", "target", "rows")
     )
 
 
@@ -109,18 +90,15 @@ def _with_monthly_aims(pools: DataFrame, months: int) -> DataFrame:
     return pools.withColumn("swing", pattern).withColumn("aim", aim)
 
 
-def _share_out(crowded: DataFrame) -> DataFrame:
-    """Add `new_pence` for pools of so many small rows that rounding each would miss the target.
+def _share_out(pools: Groups) -> DataFrame:
+    """Add `new_pence`. The running total is rounded rather than each row, so a pool of any size meets its target.
 
-    The running total is rounded instead. Rows that would fall under a penny keep one while the target can afford
-    it, so the factor is the least of those that would fit the largest rows into what the others leave.
+    Rows that would fall under a penny keep one while the target can afford it, so the factor is the least of those
+    that would fit the largest rows into what the others leave.
     """
-    target, pence, rows, so_far = F.col("plan.target"), F.col("pence"), F.col("plan.rows"), F.col("so_far")
+    target, pence, rows, so_far = F.col("target"), F.col("pence"), F.col("rows"), F.col("so_far")
     floor = (target >= rows).cast("int")
-    fitted = (
-        Groups.of(materialize(crowded, "crowded-pools"), "user_id", "pool")
-        .running((F.desc("pence"), "txn_id"), sums={"so_far": pence, "place": F.lit(1)})
-        .overall(fit=F.min((target - floor * (rows - F.col("place"))) / so_far))
-    )
+    largest_first = pools.running((F.desc("pence"), "txn_id"), sums={"so_far": pence, "place": F.lit(1)})
+    fitted = largest_first.overall(fit=F.min((target - floor * (rows - F.col("place"))) / so_far))
     with_row, without_row = (F.floor(F.col("fit") * total + 0.5) for total in (so_far, so_far - pence))
     return fitted.rows.withColumn("new_pence", F.greatest(with_row - without_row, floor))

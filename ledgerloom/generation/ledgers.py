@@ -59,8 +59,9 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
     share = F.col("weight") / F.sum(F.col("weight").cast("decimal(9,4)")).over(Window.partitionBy("persona_no", earned))
     swing = F.when(terms.has_source("dd", "govt"), 0.0).when(earned, 0.3).otherwise(0.8)
 
+    first_turn = of_series.integer("first turn", 0, F.col("turns") - F.col("payments"))
     first_day, step = F.lit(period.first_day), F.when(cadence == "weekly", 7).otherwise(14)
-    scattered = (turn + of_payment.uniform("day")) * period.days / F.col("payments")
+    scattered = (turn + of_payment.uniform("day")) * period.days / F.col("turns")
     day = (
         F.when(cadence == "monthly", F.date_add(F.add_months(first_day, turn), of_series.below("due", 28)))
         .when(cadence == "irregular", F.date_add(first_day, F.least(scattered.cast("int"), F.lit(period.days - 1))))
@@ -74,7 +75,7 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
     same_day = Window.partitionBy("persona_no", "day", "party").orderBy("pence", "series_no", "turn")
     return (
         series.withColumn("usual", budget * spent * share / F.col("payments"))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("payments") - 1)))
+        .withColumn("turn", F.explode(F.sequence(first_turn, first_turn + F.col("payments") - 1)))
         .withColumns({"day": day, "pence": F.floor(F.col("usual") * of_payment.uniform("size", 1 - swing, 1 + swing))})
         .withColumn("timestamp", instant_on("day", minute * 60))
         .withColumn("pence", F.col("pence") + F.row_number().over(same_day))

@@ -1,6 +1,7 @@
 """Turning a persona into a dozen or so series of payments: pay from each source, bills, shops and cash.
 
-A series has a `source_type`, a `party`, a `cadence`, a number of `payments` and a `weight` in the budget.
+A series has a `source_type`, a `party`, a `cadence`, a number of `payments` and a `weight` in the budget. Its
+payments take consecutive `turns` of those that its cadence has in the period.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.columns import first_label, literal_map, whole_quotient
+from ledgerloom.functions.columns import compute_once, first_label, literal_map, whole_quotient
 from ledgerloom.functions.dates import Period
 from ledgerloom.functions.draws import Draws
 from ledgerloom.generation.vocabulary import BILL_WEIGHTS, SHOPPING_WEIGHTS
+from ledgerloom.operators.audits import VOLUME_BAND
 from ledgerloom.operators.personas import INCOME_BAND, comparable, current_personas, declared_cadences
 from ledgerloom.session import task_count
 from ledgerloom.skew import Groups
@@ -22,6 +24,7 @@ from ledgerloom.skew import Groups
 # Rows per six months. The top of the band is left free for injected edge cases.
 ORDINARY_ROWS = (60, 110)
 
+# Everyone has at least this many bills and favourite shops, and more if they declare more.
 BILLS, SHOPS = 3, 7
 _MIN_VISITS = 2
 _CASH_WEIGHT = 6.0
@@ -43,9 +46,11 @@ def payment_series(
         _mentioned("expense_behavior.spend_categories", SHOPPING_WEIGHTS).alias("habits"),
     )
     owner = ("user_id", "persona_no", *keep, "average")
-    every_series = F.concat("income", _bill_series(period), _everyday_series(seed))
+    every_series = F.concat("income", "bills", _everyday_series(seed))
     series = (
         profiles.repartition(task_count(personas.sparkSession), "persona_no")
+        .withColumns({"bills": _bill_series(period), "shops": F.greatest(F.size("habits"), F.lit(SHOPS))})
+        .transform(_fit_income, seed, period)
         .withColumn("visits", _visits(seed, period))
         .select(*owner, F.posexplode(every_series).alias("series_no", "series"))
         .select(*owner, "series_no", "series.*")
@@ -65,6 +70,7 @@ def _series(
         F.lit(source_type).alias("source_type"),
         F.lit(cadence).alias("cadence"),
         F.lit(payments).cast("int").alias("payments"),
+        F.lit(payments).cast("int").alias("turns"),
         F.lit(weight).cast("double").alias("weight"),
         F.lit(party).cast("string").alias("party"),
         F.lit(category).cast("string").alias("category"),
@@ -78,7 +84,7 @@ def _mentioned(entries: str, categories: Mapping[str, float]) -> Column:
 
 
 def _income_series(period: Period) -> Column:
-    """Pay from the persona's leading sources. They take the cadences in `payment_frequency` in turn."""
+    """Pay from each of the persona's sources. They take the cadences in `payment_frequency` in turn."""
     cadences = declared_cadences()
     counts = {
         "weekly": period.days // 7,
@@ -87,13 +93,13 @@ def _income_series(period: Period) -> Column:
         "irregular": period.days // 20,
     }
 
-    def leading(field: str, how_many: int, kinds: Mapping[str, str], otherwise: str) -> Column:
+    def declared(field: str, kinds: Mapping[str, str], otherwise: str) -> Column:
         def source(name: Column) -> Column:
             kind = first_label({kind: F.lower(name).rlike(hint) for kind, hint in kinds.items()}, otherwise)
             return F.struct(name.alias("party"), kind.alias("kind"))
 
         listed = F.array_distinct(F.array_compact(F.coalesce(f"income_streams.{field}", F.array())))
-        return F.transform(F.slice(listed, 1, how_many), source)
+        return F.transform(listed, source)
 
     def paid(source: Column, place: Column) -> Column:
         own = F.coalesce(F.get(cadences, F.try_mod(place, F.size(cadences))), F.lit("irregular"))
@@ -103,17 +109,45 @@ def _income_series(period: Period) -> Column:
         return _series(source["kind"], cadence, literal_map(counts)[cadence], weight, party=source["party"])
 
     sources = F.concat(
-        leading("formal_sources", 2, {"agency": "staffing|recruit|temps|agency"}, "platform"),
-        leading("informal_sources", 1, {"tuition": "lesson|tuition|tutor", "cash_deposit": "cash"}, "cheque"),
-        leading("government_support", 1, {"govt": ""}, "govt"),
+        declared("formal_sources", {"agency": "staffing|recruit|temps|agency"}, "platform"),
+        declared("informal_sources", {"tuition": "lesson|tuition|tutor", "cash_deposit": "cash"}, "cheque"),
+        declared("government_support", {"govt": ""}, "govt"),
     )
     unknown = F.array(F.struct(F.lit("Unknown").alias("party"), F.lit("cash_deposit").alias("kind")))
     return F.transform(F.when(F.size(sources) > 0, sources).otherwise(unknown), paid)
 
 
+def _fit_income(profiles: DataFrame, seed: int, period: Period) -> DataFrame:
+    """Where all sources paying throughout would overfill a ledger, each pays for a shorter spell, but at least once.
+
+    Only a persona with more sources than a ledger has room for rows, about a hundred, has some drawn not to pay. So
+    that no week has too many lessons, all tutoring sources but the first pay in cash.
+    """
+    others = F.size("bills") * period.months + _MIN_VISITS * (F.col("shops") + 1)
+    profiles = compute_once(
+        profiles,
+        room=F.greatest(max(VOLUME_BAND) * period.months // 6 - others, F.lit(1)),
+        wanted=F.aggregate("income.payments", F.lit(0), lambda rows, more: rows + more),
+        first_tutor=F.array_position("income.source_type", "tuition") - 1,
+    )
+    room, wanted, sources = F.col("room"), F.col("wanted"), F.size("income")
+
+    def fitted(series: Column, place: Column) -> Column:
+        spare = F.greatest(room - sources, F.lit(0)) * (series["payments"] - 1)
+        payments = F.least(series["payments"], 1 + whole_quotient(spare, F.greatest(wanted - sources, F.lit(1))))
+        in_cash = (series["source_type"] == "tuition") & (place > F.col("first_tutor"))
+        source_type = F.when(in_cash, "cash_deposit").otherwise(series["source_type"])
+        return series.withField("payments", payments.cast("int")).withField("source_type", source_type)
+
+    first = Draws(seed, "user_id").below("first source", sources)
+    paying = F.filter(F.transform("income", fitted), lambda _, place: F.pmod(place - first, sources) < room)
+    return profiles.withColumn("income", paying)
+
+
 def _bill_series(period: Period) -> Column:
-    """Monthly direct debits: the declared obligations first, then the commonest ones."""
-    categories = F.slice(F.array_union("obligations", F.lit(list(BILL_WEIGHTS))), 1, BILLS)
+    """Monthly direct debits: all declared obligations and, if those are few, the commonest others."""
+    count = F.greatest(F.size("obligations"), F.lit(BILLS))
+    categories = F.slice(F.array_union("obligations", F.lit(list(BILL_WEIGHTS))), 1, count)
     weights = literal_map(BILL_WEIGHTS)
     return F.transform(categories, lambda kind: _series("dd", "monthly", period.months, weights[kind], category=kind))
 
@@ -121,15 +155,16 @@ def _bill_series(period: Period) -> Column:
 def _visits(seed: int, period: Period) -> Column:
     """How many card and cash rows bring the ledger to its drawn size."""
     size = Draws(seed, "user_id").integer("rows", *(rows * period.months // 6 for rows in ORDINARY_ROWS))
-    fixed = F.aggregate("income.payments", F.lit(BILLS * period.months), lambda rows, more: rows + more)
-    return F.greatest(size - fixed, F.lit(_MIN_VISITS * (SHOPS + 1)))
+    fixed = F.aggregate("income.payments", F.size("bills") * period.months, lambda rows, more: rows + more)
+    return F.greatest(size - fixed, _MIN_VISITS * (F.col("shops") + 1))
 
 
 def _everyday_series(seed: int) -> Column:
     """Favourite shops, in the declared categories first, and a cash machine. They share the visits evenly."""
+    count = F.col("shops")
 
     def visits(place: Column | int) -> Column:
-        return whole_quotient(F.col("visits") + SHOPS - place, SHOPS + 1)
+        return whole_quotient(F.col("visits") + count - place, count + 1)
 
     def category(place: Column) -> Column:
         return F.coalesce(F.get("habits", place), Draws(seed, "user_id", place).choice("shop", list(SHOPPING_WEIGHTS)))
@@ -137,8 +172,8 @@ def _everyday_series(seed: int) -> Column:
     def shop(kind: Column, place: Column) -> Column:
         return _series("pos", "irregular", visits(place), literal_map(SHOPPING_WEIGHTS)[kind], category=kind)
 
-    shops = F.transform(F.transform(F.sequence(F.lit(0), F.lit(SHOPS - 1)), category), shop)
-    return F.concat(shops, F.array(_series("atm", "irregular", visits(SHOPS), _CASH_WEIGHT)))
+    shops = F.transform(F.transform(F.sequence(F.lit(0), count - 1), category), shop)
+    return F.concat(shops, F.array(_series("atm", "irregular", visits(count), _CASH_WEIGHT)))
 
 
 def _with_listed_types(series: DataFrame, counterparties: DataFrame) -> DataFrame:

@@ -199,14 +199,10 @@ def income_sources(events: DataFrame) -> DataFrame:
     )
 
 
-def source_lists(sources: DataFrame, page_size: int = 1_000) -> DataFrame:
-    """Each user's payers by group as a sorted list. A longer list than `page_size` goes on in the next `page`."""
-    return (
-        Groups.of(sources.select("user_id", "source_group", "payer"), "user_id", "source_group")
-        .numbered(["payer"], "number")
-        .rows.groupBy("user_id", "source_group", (whole_quotient(F.col("number") - 1, page_size) + 1).alias("page"))
-        .agg(F.sort_array(F.collect_list("payer")).alias("payers"))
-    )
+def source_lists(sources: DataFrame) -> DataFrame:
+    """Each user's sorted list of payers by group, as one row per payer with its `rank` from 1."""
+    lists = Groups.of(sources.select("user_id", "source_group", "payer"), "user_id", "source_group")
+    return lists.numbered(["payer"], "rank").rows.select("user_id", "source_group", "rank", "payer")
 
 
 def disguised_peer_income(ledger: DataFrame, min_months: int = 3, max_spread_percent: int = 25) -> DataFrame:

@@ -17,8 +17,6 @@ from ledgerloom.skew import fan_out
 
 STATISTICS = dict(zip(("average_income", "variance_percent", "deviation"), SHORT_SPELLINGS.items(), strict=True))
 
-MAX_PADDED_FIELDS = 1_000
-
 
 def income_statistics(triaged: DataFrame) -> DataFrame:
     """Each persona's three income statistics, how many came from a short spelling, and whether spellings disagree."""
@@ -94,15 +92,10 @@ def field_coverage(objects: DataFrame) -> DataFrame:
 
 
 def unite_fields(objects: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Give each object every field seen in its stage, with null where it lacks one.
-
-    Beyond `MAX_PADDED_FIELDS` the maps stay as they are; looking up an absent key gives null all the same.
-    """
-    if coverage.count() > MAX_PADDED_FIELDS:
-        return objects
+    """Give each object every field seen in its stage, with null where it lacks one."""
     seen = coverage.groupBy("stage").agg(F.sort_array(F.collect_list("field")).alias("_seen"))
     padded = F.map_from_arrays("_seen", F.transform("_seen", lambda key: F.try_element_at("fields", key)))
-    return objects.join(F.broadcast(seen), "stage", "left").withColumn("fields", padded).drop("_seen")
+    return objects.join(seen, "stage", "left").withColumn("fields", padded).drop("_seen")
 
 
 def numbering_problems(triaged: DataFrame) -> DataFrame:

@@ -116,6 +116,13 @@ def test_united_objects_have_every_field_seen(spark):
     ]
 
 
+def test_objects_are_united_however_many_fields_there_are(spark):
+    batch = triaged(spark, [json.dumps([dict.fromkeys(range(1_000), 1), {"other": 1}])])
+    objects = reply_audits.object_fields(batch.withColumn("stage", F.lit("personas")))
+    united = reply_audits.unite_fields(objects, reply_audits.field_coverage(objects))
+    assert tuples(united, F.size("fields")) == [(1_001,)] * 2
+
+
 def test_triage_stores_usable_text_that_parses(spark, awkward_dir, output):
     summary = model_calls.triage_replies(spark, awkward_dir, output.folder)
     stored = rows_of(VersionedTable(spark, output.table("triaged_replies")).read())

@@ -55,11 +55,11 @@ def test_a_period_can_cross_a_year_end_but_must_be_whole_months():
         Period(date(2025, 1, 2), 6)
 
 
-def test_long_source_lists_continue_on_further_pages(spark, either_route):
+def test_source_lists_rank_every_payer(spark, either_route):
     rows = [txn(i, "01-01", 1, is_income=True, description_raw=f"FPS PAYER{end}") for i, end in enumerate("EDCBAA")]
     sources = income.income_sources(income.income_events(frame(spark, "ledger", rows)))
-    pages = tuples(income.source_lists(sources, page_size=3), "page", "payers")
-    assert pages == [(1, ["PAYERA", "PAYERB", "PAYERC"]), (2, ["PAYERD", "PAYERE"])]
+    ranked = tuples(income.source_lists(sources), "rank", "payer")
+    assert ranked == [(rank, f"PAYER{end}") for rank, end in enumerate("ABCDE", 1)]
 
 
 def test_followups_count_from_the_next_day_to_the_fifth(spark):
