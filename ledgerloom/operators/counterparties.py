@@ -28,8 +28,14 @@ def match_counterparties(
     counterparties: DataFrame,
     text: Column | str = "description_raw",
     max_compiled: int = MAX_COMPILED_ALIASES,
+    *,
+    upper_text: str | None = None,
 ) -> DataFrame:
-    """Add `party`: the `name`, `source_type`, `category` and `mcc` of the winning alias, or null without one."""
+    """Add `party`: the `name`, `source_type`, `category` and `mcc` of the winning alias, or null without one.
+
+    A caller that already has the text in upper case can name that column as `upper_text`.
+    """
+    capitals = F.col(upper_text) if upper_text else F.upper(text)
     directory = counterparties.where(F.col("alias").rlike(r"\A[A-Z]+\z"))
     aliases = directory.select("priority", "alias_id", "alias")
     parties = directory.select(
@@ -38,10 +44,10 @@ def match_counterparties(
     ranked = aliases.orderBy("priority", "alias_id").limit(max_compiled + 1).collect()
     if len(ranked) <= max_compiled:
         winner = _winner_by_pattern([row.alias for row in ranked], [row.alias_id for row in ranked])
-        identified = rows.withColumn("_text", F.upper(text)).withColumn("_alias_id", winner)
+        identified = rows.withColumn("_text", capitals).withColumn("_alias_id", winner)
         matched = identified.join(F.broadcast(parties), "_alias_id", "left")
     else:
-        worded = rows.withColumn("_words", spaced_words(F.upper(text)))
+        worded = rows.withColumn("_words", spaced_words(capitals))
         winners = lookup(_winners_by_join(worded, aliases), parties, "_alias_id")
         matched = lookup(worded, winners, "_words")
     return matched.select(*rows.columns, "party")

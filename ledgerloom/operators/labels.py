@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.columns import first_label, union_by_name
+from ledgerloom.functions.columns import compute_once, first_label, union_by_name
 from ledgerloom.functions.feed_text import SALARY_WORDS, contains_any, has_word
 from ledgerloom.operators.counterparties import match_counterparties
 from ledgerloom.operators.flows import round_trips
@@ -28,8 +28,17 @@ def non_employer_salaries(statements: DataFrame, personas: DataFrame) -> DataFra
 
 def classify_sources(statements: DataFrame, personas: DataFrame, counterparties: DataFrame) -> DataFrame:
     """Add the matched `party`, a `source_type` and the rule that it was `decided_by`."""
-    # Only the few salary-like rows need their user's persona. All others are classified without a shuffle.
-    checked = union_by_name([statements.where(~_is_salary_like()), _check_salaries(statements, personas)])
+    return _classify(_with_false_salaries(statements, personas), counterparties).drop("_text")
+
+
+def _with_false_salaries(statements: DataFrame, personas: DataFrame) -> DataFrame:
+    """Add the upper-cased `_text` and `false_salary`. Only the few salary-like rows are shuffled to their persona."""
+    worded = compute_once(statements, _text=_feed_text())
+    salaries = _check_salaries(statements, personas).withColumn("_text", _feed_text()).drop("has_persona")
+    return union_by_name([worded.where(~_is_salary_like(F.col("_text"))), salaries])
+
+
+def _classify(checked: DataFrame, counterparties: DataFrame) -> DataFrame:
     text = F.col("_text")
     rules = (
         ("salary", "fraud_like", F.col("false_salary")),
@@ -47,20 +56,34 @@ def classify_sources(statements: DataFrame, personas: DataFrame, counterparties:
         for rule, source, applies in rules
     )
     return (
-        match_counterparties(checked, counterparties)
-        .withColumn("_text", _feed_text())
-        .withColumn("_verdict", F.coalesce(*verdicts))
+        match_counterparties(checked, counterparties, upper_text="_text")
+        .transform(compute_once, _verdict=F.coalesce(*verdicts))
         .withColumns({name: F.col("_verdict")[name] for name in ("source_type", "decided_by")})
-        .drop("_text", "_verdict", "false_salary", "has_persona")
+        .drop("_verdict", "false_salary")
     )
 
 
-def flag_risks(classified: DataFrame, *, keep_text: bool = True) -> DataFrame:
-    """Add `risk_flag` to the output of `classify_sources`, and reduce `party` to the `counterparty` name.
+def flag_risks(statements: DataFrame, personas: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """Add `source_type`, `counterparty` and `risk_flag`.
 
-    Finding loops takes several passes over the transfers, so the rows are matched once and stored. Callers that
-    no longer need `description_raw` can halve that table by turning `keep_text` off.
+    Finding loops takes several passes over the transfers, so those alone are stored. All other rows flow through.
     """
+    checked, is_transfer = _with_false_salaries(statements, personas), terms.has_source(*terms.PEER_SOURCES)
+    candidates = checked
+    if counterparties.where(is_transfer).isEmpty():
+        # Then no card payment or direct debit can be a transfer, and most rows need not be matched twice.
+        is_routine = F.col("_text").startswith("POS") | F.col("_text").startswith("DD")
+        candidates = checked.where(F.col("false_salary") | ~is_routine)
+    transfers = materialize(_own_flags(_classify(candidates, counterparties)).where(is_transfer), "transfers")
+    looped = round_trips(transfers).select(
+        F.explode(F.array("credit_txn_id", "debit_txn_id")).alias("txn_id"), F.lit("synthetic_loop").alias("_loop")
+    )
+    flagged = transfers.join(looped, "txn_id", "left").withColumn("risk_flag", F.coalesce("_loop", "risk_flag"))
+    return _own_flags(_classify(checked, counterparties)).where(~is_transfer).unionByName(flagged.drop("_loop"))
+
+
+def _own_flags(classified: DataFrame) -> DataFrame:
+    """Add the `counterparty` and the `risk_flag` that a row earns without looking at any other."""
     text = F.col("_text")
     large_transfer = terms.has_source("p2p") & terms.in_home_currency() & (F.col("amount") >= LARGE_TRANSFER)
     own_flag = first_label(
@@ -72,20 +95,8 @@ def flag_risks(classified: DataFrame, *, keep_text: bool = True) -> DataFrame:
             "gambling": F.col("party.mcc") == GAMBLING_MCC,
         }
     )
-    flagged = materialize(
-        classified.withColumn("_text", _feed_text())
-        .withColumns({"counterparty": F.col("party.name"), "risk_flag": own_flag})
-        .drop("_text", "party", *([] if keep_text else ["description_raw"])),
-        "flagged",
-    )
-    looped = round_trips(flagged).select(
-        F.explode(F.array("credit_txn_id", "debit_txn_id")).alias("txn_id"), F.lit("synthetic_loop").alias("_loop")
-    )
-    is_transfer = terms.has_source(*terms.PEER_SOURCES)
-    transfers = flagged.where(is_transfer).join(looped, "txn_id", "left")
-    return flagged.where(~is_transfer).unionByName(
-        transfers.withColumn("risk_flag", F.coalesce("_loop", "risk_flag")).drop("_loop")
-    )
+    named = classified.withColumns({"counterparty": F.col("party.name"), "risk_flag": own_flag})
+    return named.drop("_text", "party", "decided_by")
 
 
 def label_income(flagged: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def label_income(flagged: DataFrame) -> DataFrame:
 
 def label_statements(statements: DataFrame, personas: DataFrame, counterparties: DataFrame) -> DataFrame:
     """Add `counterparty` and all three labels to rows that have a `txn_id` and the statement columns."""
-    return label_income(flag_risks(classify_sources(statements, personas, counterparties).drop("decided_by")))
+    return label_income(flag_risks(statements, personas, counterparties))
 
 
 def label_agreement(ledger: DataFrame, personas: DataFrame, counterparties: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def label_agreement(ledger: DataFrame, personas: DataFrame, counterparties: Data
         for label in LABELS
     )
     counts = materialize(
-        label_income(flag_risks(classify_sources(statements, personas, counterparties), keep_text=False))
+        label_income(flag_risks(statements, personas, counterparties))
         .select(F.inline(F.array(*pairs)))
         .groupBy("label", "given_value", "derived_value")
         .agg(F.count("*").alias("txns")),
@@ -135,13 +146,13 @@ def _feed_text() -> Column:
     return F.coalesce(F.upper("description_raw"), F.lit(""))
 
 
-def _is_salary_like() -> Column:
-    return F.col("amount").isNotNull() & terms.is_credit() & _feed_text().rlike("|".join(SALARY_WORDS))
+def _is_salary_like(text: Column) -> Column:
+    return F.col("amount").isNotNull() & terms.is_credit() & text.rlike("|".join(SALARY_WORDS))
 
 
 def _check_salaries(statements: DataFrame, personas: DataFrame) -> DataFrame:
     """The salary-like rows, with `has_persona` and whether each is a `false_salary`."""
-    salaries = materialize(statements.where(_is_salary_like()), "salaries")
+    salaries = materialize(statements.where(_is_salary_like(_feed_text())), "salaries")
     names_employer = F.exists("employer_words", lambda word: _feed_text().contains(word))
     return lookup(salaries, employer_words(personas), "user_id").select(
         *statements.columns,

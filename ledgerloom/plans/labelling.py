@@ -56,8 +56,7 @@ def flag_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
     Where several apply, a round trip comes first, then false payroll, a large unexplained transfer, a returned debit,
     an overdraft fee and gambling.
     """
-    classified = labels.classify_sources(*_inputs(spark, tables_dir))
-    return labels.flag_risks(classified, keep_text=False).select("txn_id", "user_id", "risk_flag")
+    return labels.flag_risks(*_inputs(spark, tables_dir)).select("txn_id", "user_id", "risk_flag")
 
 
 def label_statements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
