@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import terms
 from ledgerloom.functions.columns import union_by_name
 from ledgerloom.functions.money import total
+from ledgerloom.operators.distances import distances_from
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.income import with_payer
 from ledgerloom.schemas import TOTAL
-from ledgerloom.session import materialize, scratch_folder
+from ledgerloom.session import materialize
 from ledgerloom.skew import Groups
 
 # Shorter spellings are too easily one edit away from an unrelated name.
@@ -109,36 +110,14 @@ def peer_risk_distance(ledger: DataFrame, max_users_per_peer: int = 10) -> DataF
     contacts = materialize(
         with_payer(ledger.where(terms.has_source("p2p"))).select("payer", "user_id").distinct(), "contacts"
     )
-    circles = (
-        Groups.of(contacts, "payer")
-        .overall(users=F.count("*"))
-        .rows.where(F.col("users").between(2, max_users_per_peer))
-        .groupBy("payer")
-        .agg(F.collect_list("user_id").alias("circle"))
-        .select(F.explode("circle").alias("user_id"), "circle")
+    shared = Groups.of(contacts, "payer").overall(users=F.count("*")).rows
+    links = materialize(shared.where(F.col("users").between(2, max_users_per_peer)).drop("users"), "links")
+    is_origin = F.bool_or((terms.is_credit() & terms.has_source("fraud_like")).eqNullSafe(True))
+    users = materialize(ledger.groupBy("user_id").agg(is_origin.alias("is_origin")), "users")
+    reached = distances_from(users.where("is_origin").select("user_id"), links)
+    own = F.when(F.col("is_origin"), F.col("user_id"))
+    return users.join(reached, "user_id", "left").select(
+        "user_id",
+        F.when(F.col("is_origin"), 0).otherwise(F.col("distance")).alias("distance"),
+        F.coalesce(own, "nearest_origin").alias("nearest_origin"),
     )
-    origins = ledger.where(terms.is_credit() & terms.has_source("fraud_like")).select("user_id").distinct()
-    reached = _breadth_first(origins, materialize(circles, "circles"))
-    return ledger.select("user_id").distinct().join(reached, "user_id", "left")
-
-
-def _breadth_first(origins: DataFrame, circles: DataFrame) -> DataFrame:
-    """Spread out from all origins at once. Each level is written once and never carried through later steps."""
-    folder = scratch_folder(origins.sparkSession, "levels")
-    reader = origins.sparkSession.read.schema("user_id string, nearest_origin string")
-    frontier, behind = origins.withColumn("nearest_origin", F.col("user_id")), []
-    for distance in itertools.count():
-        frontier.write.parquet(f"{folder}/distance={distance}")
-        level = reader.parquet(f"{folder}/distance={distance}")
-        if level.isEmpty():
-            return reader.parquet(folder).select("user_id", F.col("distance").cast("int"), "nearest_origin")
-        # Links run both ways, so a neighbour that was reached before is in this level or the one behind it.
-        behind = [level.select("user_id"), *behind[:1]]
-        neighbours = circles.join(level, "user_id").select(F.explode("circle").alias("user_id"), "nearest_origin")
-        frontier = (
-            union_by_name([neighbours, *behind])
-            .groupBy("user_id")
-            .agg(F.min("nearest_origin").alias("nearest_origin"), F.bool_or(F.isnull("nearest_origin")).alias("seen"))
-            .where(~F.col("seen"))
-            .drop("seen")
-        )

@@ -11,8 +11,9 @@ from ledgerloom.functions.dates import instant_on, utc_week
 from ledgerloom.functions.money import total
 from ledgerloom.operators.flows import concerns_rapid_outflows, rapid_outflows
 from ledgerloom.schemas import MONEY, TABLES, TOTAL, table_schema
-from ledgerloom.session import materialize
+from ledgerloom.session import cached, materialize, scratch_scope
 from ledgerloom.skew import lookup
+from ledgerloom.sources.locations import exists
 from ledgerloom.stages.output import Output
 from ledgerloom.streaming.combine import distinct_in_task
 from ledgerloom.streaming.job import FeedJob
@@ -95,8 +96,8 @@ class RapidOutflowAlerts(FeedJob):
     """One alert per suspicious credit of which half has left the account within `max_hours`.
 
     An alert depends on single debits, of which an account may have too many for per-key state. They are kept in a
-    table partitioned by time instead. A batch re-examines only the credits that its rows can affect, and reads only
-    the partitions around them. Late debits can raise an alert or bring it forward, but never withdraw it.
+    table partitioned by time instead. A batch re-examines only the credits that its rows can affect, and lists and
+    reads only the partitions around them. Late debits can raise an alert or bring it forward, never withdraw it.
     """
 
     name = "rapid_outflow_alerts"
@@ -114,7 +115,7 @@ class RapidOutflowAlerts(FeedJob):
         super().__init__(spark, output)
         self.max_hours = max_hours
         movement = {name: TABLES["ledger"][name] for name in self._MOVEMENT}
-        self.movements = self.table("movements", movement | {"span": "bigint", "era": "bigint"}, "era")
+        self._movements, self._schema = output.table("movements"), table_schema(movement | {"span": "bigint"})
         self.alerts = self.table(self.name, self.columns)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -130,14 +131,16 @@ class RapidOutflowAlerts(FeedJob):
 
     def _examine(self, batch: DataFrame, batch_id: int) -> None:
         # A row affects the credits of its own span and the one before, and they need the debits of the one after too.
-        affected = materialize(
-            self.movements.append_batch(batch, batch_id)
-            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        affected = (
+            batch.withColumn("step", F.explode(F.lit([-1, 0, 1])))
             .groupBy("user_id", (F.col("span") + F.col("step")).alias("span"))
-            .agg((F.min("step") < 1).alias("with_credits")),
-            "affected",
+            .agg((F.min("step") < 1).alias("with_credits"))
         )
-        eras = affected.agg(F.collect_set(self._era())).first()[0]
-        nearby = lookup(self.movements.read().where(F.col("era").isin(eras)), affected, "user_id", "span", how="inner")
-        alerts = rapid_outflows(nearby.where(terms.is_debit() | F.col("with_credits")), self.max_hours)
-        self.alerts.append_batch(alerts, batch_id)
+        with scratch_scope(self.spark), cached(batch), cached(affected):
+            batch.hint("rebalance", "era").write.partitionBy("era").parquet(self._movements, mode="append")
+            eras = (f"{self._movements}/era={era}" for era in affected.agg(F.collect_set(self._era())).first()[0])
+            stored = self.spark.read.schema(self._schema).parquet(*(era for era in eras if exists(self.spark, era)))
+            nearby = lookup(stored, affected, "user_id", "span", how="inner")
+            # A batch that is replayed appends its rows a second time.
+            relevant = nearby.where(terms.is_debit() | F.col("with_credits")).distinct()
+            self.alerts.append_batch(rapid_outflows(materialize(relevant, "nearby"), self.max_hours), batch_id)

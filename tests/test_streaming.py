@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,6 +86,22 @@ def test_a_late_row_joins_two_bursts_into_one(spark, output, tmp_path):
     assert deliver("11:10") == [(at("01-01 10:00"), 7)]
 
 
+def test_an_alert_batch_opens_only_nearby_partitions_and_leaves_no_scratch(spark, output, tmp_path):
+    def deliver(number, day):
+        credit = txn(number, f"{day} 10:00", 100, risk_flag="fraud_like")
+        write_table(tmp_path, "ledger", [credit, txn(-number, f"{day} 11:00", -60, source_type="atm")], part=day)
+        return feeds.stream_rapid_outflow_alerts(spark, str(tmp_path), output.folder)
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    deliver(1, "01-10")
+    # Files that are corrupted for the test: a batch that read them would fail.
+    for path in Path(output.table("movements")).glob("era=*/*.parquet"):
+        path.write_text("not Parquet")
+    assert tuples(deliver(2, "06-10"), "txn_id", "outflow") == [(1, 60), (2, 60)]
+    assert set(scratch.iterdir()) == before
+
+
 def test_an_older_reply_never_replaces_a_newer_one_but_an_empty_newer_one_does(spark, output, tmp_path):
     job = LatestLedgers(spark, output)
 
