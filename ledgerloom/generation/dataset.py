@@ -1,19 +1,23 @@
-"""A whole synthetic ledger: ordinary activity, edge cases, calibrated amounts and messy text."""
+"""A whole synthetic ledger: ordinary activity, edge cases, calibrated amounts, messy text and a bank's say."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
 from ledgerloom.functions.columns import first_label, union_by_name
-from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_day
+from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, instant_on, second_of_day, utc_day
 from ledgerloom.functions.draws import Draws
-from ledgerloom.generation import injections
+from ledgerloom.functions.money import total
+from ledgerloom.generation import injections, variety
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.ledgers import feed_channel, generate_ledgers
 from ledgerloom.generation.noise import add_noise
 from ledgerloom.generation.personas import SAMPLE_EVENTS
+from ledgerloom.generation.settlement import Tariff, settle, settled_ledger
+from ledgerloom.operators.audits import VOLUME_BAND
+from ledgerloom.operators.flows import FOLLOWUP_DAYS
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.schemas import MONEY, TRANSACTION
 from ledgerloom.session import materialize
@@ -23,34 +27,107 @@ _ANONYMOUS_PAYER = "Settlement"
 
 _PAYMENT_METHODS = {"BACS": ("agency", "govt"), "CHQ": ("cheque",), "CASH": ("cash_deposit",)}
 
+# Fees are not planted, since settlement charges them where they are due.
+_EVENTS = tuple(one for one in injections.SCENARIOS if one.risk_flag not in terms.DISTRESS_FLAGS)
 
-def synthetic_ledger(
+BIG_SPENDER_CHANCE = 0.4
+HARD_UP_CHANCE = 0.35
+
+# The share of spending that may fail without taking a calibrated account out of its band.
+_MAX_FAILED_SHARE = 0.05
+
+
+def synthetic_accounts(
     personas: DataFrame, counterparties: DataFrame, seed: int, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """The finished ledger of generated personas. Calibration comes after injection, which changes the totals."""
-    activity = generate_ledgers(personas, counterparties, seed, period, keep=["edge_case"])
-    hidden = F.col("is_income") & (F.col("edge_case") == "unverifiable")
-    noisy = add_noise(activity, seed, F.when(hidden, _ANONYMOUS_PAYER).otherwise(F.col("party")), feed_channel())
-    worded = noisy.withColumn("description_raw", F.coalesce("description", "description_raw"))
-    ordinary = materialize(worded.select("txn_id", "user_id", *TRANSACTION, "party"), "ordinary")
+) -> tuple[DataFrame, DataFrame]:
+    """The finished ledger of generated personas, and their opening balances.
 
-    planters = (injections.event_rows, injections.loop_rows, injections.edge_case_rows)
-    events = union_by_name(plant(personas, seed, period) for plant in planters)
-    key = ("user_id", "timestamp", "amount", "description_raw")
-    planted = materialize(with_fresh_ids(events, key, taken=ordinary), "planted")
-    followups = with_fresh_ids(injections.followup_rows(planted, seed), ("credit_txn_id", "seq"), taken=planted)
+    A generated account has some 150 rows at most, so plain windows by user are safe throughout.
+    """
+    ordinary = _ordinary_activity(personas, counterparties, seed, period)
+    big_spenders = ordinary.where(Draws(seed, "user_id").chance("big spender", BIG_SPENDER_CHANCE))
+    events = [
+        injections.event_rows(personas, seed, period, scenarios=_EVENTS),
+        injections.loop_rows(personas, seed, period),
+        injections.edge_case_rows(personas, seed, period).withColumn("essential", F.lit(True)),
+        variety.big_purchase_rows(big_spenders, counterparties, seed, period),
+    ]
+    planted = with_fresh_ids(union_by_name(events), ("user_id", "timestamp", "amount", "description_raw"), ordinary)
+    whole = injections.extend(ordinary.withColumn("essential", F.lit(True)), materialize(planted, "planted"))
+    if period.months >= 3:
+        seasons = variety.with_off_seasons(whole, seed, period, personas.where(F.col("archetype") == "seasonal"))
+        whole = seasons.withColumn("timestamp", F.col("new_timestamp"))
+    spaced = materialize(_clear_followup_days(whole, period).select(ordinary.columns), "spaced")
 
-    whole = injections.extend(ordinary, union_by_name([planted, materialize(followups, "followups")]))
+    followups = with_fresh_ids(injections.followup_rows(spaced, seed), ("credit_txn_id", "seq"), taken=spaced)
     in_notes = F.least(F.round("new_amount", -1), F.lit(-10)).cast(MONEY)
     amount = F.when(terms.has_source("atm") & F.isnull("risk_flag"), in_notes).otherwise(F.col("new_amount"))
-    return calibrate(whole, personas, seed, period).withColumn("amount", amount).drop("new_amount")
+    # Calibration comes after everything that changes the totals, and before settlement, which needs the amounts.
+    calibrated = calibrate(injections.extend(spaced, materialize(followups, "followups")), personas, seed, period)
+    intended = materialize(calibrated.withColumn("amount", amount).drop("new_amount"), "intended")
+
+    opening = materialize(_opening_balances(intended, seed, period), "opening")
+    return settled_ledger(intended, materialize(settle(intended, opening), "settled")).select(intended.columns), opening
+
+
+def _ordinary_activity(personas: DataFrame, counterparties: DataFrame, seed: int, period: Period) -> DataFrame:
+    activity = materialize(generate_ledgers(personas, counterparties, seed, period, keep=["edge_case"]), "activity")
+    hidden = F.col("is_income") & F.col("edge_case").eqNullSafe("unverifiable")
+    noisy = add_noise(activity, seed, F.when(hidden, _ANONYMOUS_PAYER).otherwise(F.col("party")), feed_channel())
+    worded = noisy.withColumn("description_raw", F.coalesce("description", "description_raw"))
+    named_pay = activity.where(terms.has_source(*variety.PAYER_SOURCES) & ~hidden)
+    aliased = variety.with_alias_texts(worded, variety.alias_texts(named_pay, counterparties, personas, seed))
+    return materialize(aliased.select("txn_id", "user_id", *TRANSACTION, "party"), "ordinary")
 
 
-def opening_balances(personas: DataFrame, seed: int) -> DataFrame:
-    """Each account starts with between a small overdraft and a month's income."""
-    months_in_hand = Draws(seed, "user_id").uniform("opening", -0.1, 1.0)
-    balance = F.col("income_streams.average_monthly_income_in_gbp") * months_in_hand
-    return personas.select("user_id", balance.cast(MONEY).alias("balance"))
+def _clear_followup_days(ledger: DataFrame, period: Period) -> DataFrame:
+    """Leave the days after each suspicious credit to its own follow-ups.
+
+    An inessential credit too close to another is dropped, and so is a loop that would end in those days. Everyday
+    spending moves to the day of the credit or to the first day after them, whichever is nearer.
+    """
+    reach, day, is_suspicious = max(FOLLOWUP_DAYS), F.col("day"), terms.is_suspicious_credit()
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    rivals = F.count_if(is_suspicious).over(by_day.rangeBetween(-reach, reach)) - 1
+    credit_day = F.max(F.when(is_suspicious, day)).over(by_day.rangeBetween(-reach, -1))
+    is_loop, before, after = terms.has_flag("synthetic_loop"), F.col("credit_day"), F.col("credit_day") + reach + 1
+    fits_after = (after - day < day - before) & (after < F.unix_date(F.lit(period.end)))
+    moved = instant_on(F.date_from_unix_date(F.when(fits_after, after).otherwise(before)), second_of_day())
+    return (
+        ledger.withColumn("day", F.unix_date(utc_day()))
+        .withColumn("clashes", is_suspicious & F.isnull("essential") & (rivals > 0))
+        .where("NOT clashes")
+        .withColumn("credit_day", F.when(terms.is_cash_out(), credit_day))
+        .withColumn("clashes", is_loop & F.bool_or(is_loop & before.isNotNull()).over(Window.partitionBy("user_id")))
+        .where("NOT clashes")
+        .withColumn("timestamp", F.coalesce(moved, "timestamp"))
+    )
+
+
+def _opening_balances(intended: DataFrame, seed: int, period: Period) -> DataFrame:
+    """Most accounts start with enough never to be overdrawn. The hard-up ones run into their limit at the worst time.
+
+    A trial settlement shows where that would cost too much of the intended ledger, and those get the safe balance.
+    """
+    draws, net = Draws(seed, "user_id"), F.sum("amount").over(Window.partitionBy("user_id").orderBy(*terms.BOOKING_ORDER))
+    needed = -F.least(F.min("net"), F.lit(0))
+    shortfall = F.lit(Tariff.limit) * draws.uniform("shortfall", 0.6, 1.3)
+    choices = intended.withColumn("net", net).groupBy("user_id").agg(
+        (needed + draws.skewed("cushion", 20, 3_000)).cast(MONEY).alias("safe"),
+        F.when(draws.chance("hard up", HARD_UP_CHANCE), needed - shortfall).cast(MONEY).alias("balance"),
+    )
+    choices = materialize(choices, "choices")
+
+    at_risk = intended.where(draws.chance("hard up", HARD_UP_CHANCE))
+    failed, spending = F.col("outcome") != "booked", terms.is_spending(period)
+    is_bearable = (
+        (total(terms.size(), failed) <= total(terms.size(), spending) * _MAX_FAILED_SHARE)
+        & (F.count_if(failed & F.isnotnull("risk_flag")) == 0)
+        & (F.count("*") + F.count("fee_flag") <= max(VOLUME_BAND) * period.months / 6)
+    )
+    trial = at_risk.join(settle(at_risk, choices).drop("user_id"), "txn_id").groupBy("user_id")
+    chosen = F.when(F.col("bearable"), F.col("balance")).otherwise(F.col("safe")).alias("balance")
+    return choices.join(trial.agg(is_bearable.alias("bearable")), "user_id", "left").select("user_id", chosen)
 
 
 def citing_ledger(personas: DataFrame, ledger: DataFrame, seed: int) -> DataFrame:

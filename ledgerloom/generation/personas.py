@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import constant, literal_map, whole_quotient
@@ -17,37 +16,26 @@ from ledgerloom.generation import vocabulary as words
 from ledgerloom.operators.personas import INCOME_BAND
 from ledgerloom.operators.replies import user_id_for
 from ledgerloom.schemas import MONEY, PERSONA, TEXT_LIST
-from ledgerloom.skew import fan_out
+from ledgerloom.session import materialize
+from ledgerloom.skew import Groups, fan_out
 
 EDGE_CASE_CHANCE = 0.15
 SAMPLE_EVENTS = 3
 
+_PAYERS_PER_TYPE = max(max(kind.platforms, kind.agencies) for kind in words.ARCHETYPES)
+
 _ARCHETYPE_SCHEMA = """array<struct<
     name: string, occupations: array<string>, platforms: int, agencies: int, informal_sources: array<string>,
     benefit_chance: double, payment_frequency: string, variance: array<double>, challenge: string>>"""
 
 
-def payers_in(counterparties: DataFrame, per_type: int = 200) -> dict[str, Sequence[str]]:
-    """A vocabulary of the directory's leading payers, so that the labelling rules can recognise generated income."""
-    leading = Window.partitionBy("source_type").orderBy("priority", "name")
-    listed = (
-        counterparties.where(F.col("source_type").isin(*words.PAYERS))
-        .groupBy("source_type", "name")
-        .agg(F.min("priority").alias("priority"))
-        .withColumn("place", F.row_number().over(leading))
-        .where(F.col("place") <= per_type)
-        .groupBy("source_type")
-        .agg(F.sort_array(F.collect_list("name")))
-    )
-    return words.PAYERS | dict(listed.collect())
-
-
 def generate_personas(
-    runs: DataFrame, seed: int, period: Period = DEFAULT_PERIOD, payers: Mapping[str, Sequence[str]] = words.PAYERS
+    runs: DataFrame, seed: int, period: Period = DEFAULT_PERIOD, counterparties: DataFrame | None = None
 ) -> DataFrame:
     """`num_users` personas for each `run_id`, in the shape of the `personas` table plus `archetype` and `edge_case`.
 
-    A persona depends only on the seed, the run and its number, so a larger run extends a smaller one.
+    A persona depends only on the seed, the run and its number, so a larger run extends a smaller one. Payers are drawn
+    from the whole of `counterparties`, if given, so that the labelling rules can recognise generated income.
     """
     draws = Draws(seed, "run_id", "persona_no")
     people = _with_identity(fan_out(runs.select("run_id", "num_users"), F.col("num_users"), "persona_no"), seed)
@@ -58,7 +46,7 @@ def generate_personas(
         "notable_events": F.array(draws.choice("event", words.LIFE_EVENTS)),
         "ethnicity": draws.choice("ethnicity", words.ETHNICITIES),
     }
-    return _with_livelihood(people, draws, payers).select(
+    return _with_livelihood(_with_payers(people, draws, counterparties), draws).select(
         "run_id",
         "persona_no",
         user_id_for(F.col("persona_no")).alias("user_id"),
@@ -68,7 +56,24 @@ def generate_personas(
     )
 
 
-def _with_livelihood(people: DataFrame, draws: Draws, payers: Mapping[str, Sequence[str]]) -> DataFrame:
+def _with_payers(people: DataFrame, draws: Draws, counterparties: DataFrame | None) -> DataFrame:
+    """Add a column of candidate payers for each source type: neighbours in the directory, or built-in ones."""
+    listed = {}
+    if counterparties is not None:
+        names = counterparties.where(F.col("source_type").isin(*words.PAYERS)).select("source_type", "name").distinct()
+        numbered = materialize(Groups.of(names, "source_type").numbered(["name"], "place").rows, "payers")
+        listed = dict(numbered.groupBy("source_type").count().collect())
+    for kind, built_in in words.PAYERS.items():
+        people = people.withColumn(kind, draws.sample(kind, built_in, 0 if kind in listed else _PAYERS_PER_TYPE))
+        for step in range(min(_PAYERS_PER_TYPE, listed.get(kind, 0))):
+            place = (draws.below(kind, listed[kind]) + step) % listed[kind] + 1
+            own = numbered.where(F.col("source_type") == kind).select("place", "name")
+            drawn = people.withColumn("place", place).join(own, "place")
+            people = drawn.withColumn(kind, F.array_append(kind, F.col("name"))).drop("place", "name")
+    return people
+
+
+def _with_livelihood(people: DataFrame, draws: Draws) -> DataFrame:
     """Add the `kind` of earner, and the work, payers and income that go with it."""
     archetypes = constant([asdict(kind) for kind in words.ARCHETYPES], _ARCHETYPE_SCHEMA)
     low, high = INCOME_BAND
@@ -81,12 +86,9 @@ def _with_livelihood(people: DataFrame, draws: Draws, payers: Mapping[str, Seque
     details = {
         "variance": draws.uniform("variance", kind["variance"][0], kind["variance"][1]).cast("decimal(4,1)"),
         "occupations": draws.sample("occupations", kind["occupations"], draws.integer("jobs", 1, 2)),
-        "employers": F.concat(
-            draws.sample("platforms", payers["platform"], kind["platforms"]),
-            draws.sample("agencies", payers["agency"], kind["agencies"]),
-        ),
+        "employers": F.concat(F.slice("platform", 1, kind["platforms"]), F.slice("agency", 1, kind["agencies"])),
         "side_work": draws.sample("side work", kind["informal_sources"], 1),
-        "benefits": draws.sample("benefits", payers["govt"], draws.chance("claims", kind["benefit_chance"])),
+        "benefits": F.slice("govt", 1, draws.chance("claims", kind["benefit_chance"]).cast("int")),
         "income_estimation_challenges": F.array_compact(F.array(kind["challenge"], caveat)),
     }
     return people.withColumns(basics).withColumns(details)

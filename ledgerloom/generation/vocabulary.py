@@ -84,7 +84,7 @@ ARCHETYPES = (
     ),
     Archetype(
         "seasonal", ("Festival Steward", "Fruit Packer", "Relief Nurse"), 0, 2, (), 0.3,
-        "fortnightly, with irregular extra shifts", (32, 40), "Busy months are followed by lean ones",
+        "fortnightly, with irregular extra shifts", (60, 90), "Busy months are followed by ones without pay",
     ),
     Archetype(
         "commission", ("Lettings Negotiator", "Kitchen Salesperson", "Recruiter"), 0, 2, (), 0.0,

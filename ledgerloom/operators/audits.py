@@ -21,6 +21,8 @@ from ledgerloom.skew import Groups, lookup
 VOLUME_BAND = (60, 150)
 TUITION_PER_WEEK = 2
 
+NONE, OTHER, EVERY = "(none)", "(other)", "(all)"
+
 
 def volume_check(ledger: DataFrame, band: tuple[int, int] = VOLUME_BAND) -> DataFrame:
     """Each ledger's size against the band, with its active days and its busiest day."""
@@ -56,24 +58,26 @@ def tuition_cap(ledger: DataFrame, per_week: int = TUITION_PER_WEEK) -> DataFram
     return ranked.drop("timestamp").withColumn("over_cap", F.col("week_rank") > per_week)
 
 
+def known_or_other(name: str, values: tuple[str, ...]) -> Column:
+    """The column with null shown as `NONE` and any unlisted value as `OTHER`."""
+    value = F.col(name)
+    return F.when(value.isNull(), NONE).when(value.isin(*values), value).otherwise(OTHER).alias(name)
+
+
 def scenario_coverage(ledger: DataFrame) -> DataFrame:
     """Rows and users for every source type and risk flag, with subtotals, and zeros for what never occurs."""
     known = {"source_type": SOURCE_TYPES, "risk_flag": RISK_FLAGS}
-    none, other, every = "(none)", "(other)", "(all)"
-    folded = (
-        F.when(F.col(name).isNull(), none).when(F.col(name).isin(*values), F.col(name)).otherwise(other).alias(name)
-        for name, values in known.items()
-    )
+    folded = (known_or_other(name, values) for name, values in known.items())
     observed = (
         ledger.groupBy("user_id", *folded)
         .agg(F.count("*").alias("txns"))
         .cube(*known)
         .agg(F.sum("txns").alias("txns"), F.count_distinct("user_id").alias("users"))
-        .fillna(every, list(known))
+        .fillna(EVERY, list(known))
     )
     grid = ledger.sparkSession.range(1, numPartitions=1)
     for name, values in known.items():
-        grid = grid.withColumn(name, F.explode(F.lit([*values, none, other, every])))
+        grid = grid.withColumn(name, F.explode(F.lit([*values, NONE, OTHER, EVERY])))
     return grid.drop("id").join(observed, list(known), "left").fillna(0, ["txns", "users"])
 
 

@@ -15,17 +15,9 @@ from ledgerloom.skew import Groups
 
 def running_balances(ledger: DataFrame, opening: DataFrame) -> DataFrame:
     """The balance after every transaction, and whether that transaction was the one to take it below zero."""
-    # The opening balance enters as an undated booking, which sorts first and saves a join.
-    bookings = union_by_name(
-        [
-            ledger.where(terms.moves_balance()).select("txn_id", "user_id", "timestamp", "amount"),
-            opening.select("user_id", F.col("balance").alias("amount")),
-        ]
-    )
     balance = F.col("balance")
     return (
-        Groups.of(bookings, "user_id")
-        .running(terms.BOOKING_ORDER, sums={"balance": F.col("amount")})
+        _accounts(ledger.select("txn_id", "user_id", "timestamp", "amount", "currency"), opening)
         .rows.where(terms.is_dated())
         .select(
             "txn_id",
@@ -37,6 +29,25 @@ def running_balances(ledger: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
+def unbacked_fees(ledger: DataFrame, opening: DataFrame) -> DataFrame:
+    """The overdraft fees before which the account had never been below zero, with its balance and lowest balance."""
+    is_fee = terms.is_debit() & terms.has_flag("overdraft_fee")
+    rows = ledger.select("txn_id", "user_id", "timestamp", "amount", "currency", is_fee.alias("is_fee"))
+    before = F.when(terms.is_dated(), F.col("balance") - F.col("amount")).cast(TOTAL)
+    deepest = _accounts(rows, opening).running(terms.BOOKING_ORDER, maxima={"deepest": -before}).rows
+    return deepest.where("is_fee AND deepest <= 0").select(
+        *rows.columns[:4], before.alias("balance_before"), (-F.col("deepest")).alias("lowest_before")
+    )
+
+
+def _accounts(ledger: DataFrame, opening: DataFrame) -> Groups:
+    """The rows that move a balance, by user, with the `balance` after each."""
+    # The opening balance enters as an undated booking, which sorts first and saves a join.
+    starts = opening.select("user_id", F.col("balance").alias("amount"))
+    bookings = union_by_name([ledger.where(terms.moves_balance()).drop("currency"), starts])
+    return Groups.of(bookings, "user_id").running(terms.BOOKING_ORDER, sums={"balance": F.col("amount")})
+
+
 def daily_closes(ledger: DataFrame, opening: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each ledger's `close` and bank `fees` on every `day` of the period on which its balance is set or moves.
 

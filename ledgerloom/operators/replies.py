@@ -98,7 +98,7 @@ def parse_transactions(triaged: DataFrame, *keep: str) -> DataFrame:
     return objects.select("user_id", *keep, "position", *(value.alias(name) for name, value in fields.items()))
 
 
-def batch_elements(triaged: DataFrame) -> DataFrame:
+def batch_elements(triaged: DataFrame, *keep: str) -> DataFrame:
     """The elements of persona batches, each with its `user_id` and the reason for its `rejection`, if any.
 
     Elements past the batch's size are rejected because their ids belong to the next batch.
@@ -106,19 +106,23 @@ def batch_elements(triaged: DataFrame) -> DataFrame:
     rejection = first_label(
         {"not_object": ~variants.is_object(F.col("item")), "beyond_batch": F.col("position") >= F.col("batch_n")}
     )
-    return each_element(triaged, "batch_start", "batch_n", "reply_id").withColumns(
+    return each_element(triaged, "batch_start", "batch_n", "reply_id", *keep).withColumns(
         {"user_id": user_id_for(F.col("batch_start") + F.col("position")), "rejection": rejection}
     )
 
 
-def parse_personas(triaged: DataFrame) -> DataFrame:
-    """One nested, typed persona per accepted element. `average_income` is the declared average, unrounded."""
-    raw = F.col("_raw")
-    accepted = batch_elements(triaged).where(F.col("rejection").isNull())
-    return accepted.withColumn("_raw", members(PERSONA)).select(
+def parse_personas(triaged: DataFrame, *keep: str, beyond_batch: bool = False) -> DataFrame:
+    """One nested, typed persona per accepted element. `average_income` is the declared average, unrounded.
+
+    With `beyond_batch`, objects past the batch's size are kept too, without a `user_id`.
+    """
+    raw, is_accepted = F.col("_raw"), F.col("rejection").isNull()
+    wanted = batch_elements(triaged, *keep).where(variants.is_object(F.col("item")) if beyond_batch else is_accepted)
+    return wanted.withColumn("_raw", members(PERSONA)).select(
         "batch_start",
-        "user_id",
+        F.when(is_accepted, F.col("user_id")).alias("user_id"),
         "reply_id",
+        *keep,
         (F.col("batch_start") + F.col("position")).alias("user_index"),
         *(variants.typed(raw[name], shape).alias(name) for name, shape in PERSONA.items()),
         declared_average(raw["income_streams"]).alias("average_income"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import terms
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
-from ledgerloom.generation import injections, ledgers, noise, personas
+from ledgerloom.generation import injections, ledgers, noise, personas, settlement, variety
 from ledgerloom.generation.calibration import calibrate
-from ledgerloom.generation.dataset import citing_ledger, opening_balances, synthetic_ledger
+from ledgerloom.generation.dataset import citing_ledger, synthetic_accounts
 from ledgerloom.operators.ids import with_fresh_ids
 from ledgerloom.operators.spending import spend_ratio
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, scratch_scope
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import save
 from ledgerloom.stages.output import Output
@@ -80,6 +81,65 @@ def inject_loops(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return added.select("user_id", "leg", "timestamp", "amount", "currency", "source_type", "risk_flag", "is_income")
 
 
+def inject_big_purchases(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Store the ledger with one to three big card purchases added for every spender, and return the added rows.
+
+    They fall in one month, which then clearly stands out, as a holiday or a new laptop would.
+    """
+    tables = Tables(spark, tables_dir)
+    purchases = variety.big_purchase_rows(tables.read("ledger"), tables.read("counterparties"), seed, period)
+    added = _deliver(tables.read("ledger"), purchases, ("user_id", "seq"), out_dir)
+    return added.select("user_id", "seq", "spending_before", "timestamp", "amount", "merchant_name", "mcc")
+
+
+def vary_payer_aliases(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Store the ledger with each payer's pay spread over its aliases, and return the new texts.
+
+    Real feeds name one payer in several ways, and agencies add the branch's town, which a matcher has to cope with.
+    """
+    tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
+    texts = variety.alias_texts(tables.read("ledger"), tables.read("counterparties"), tables.read("personas"), seed)
+    texts = save(texts, output.table("alias_texts"))
+    save(variety.with_alias_texts(tables.read("ledger"), texts), output.table("ledger"))
+    return texts
+
+
+def plant_off_seasons(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    period: Period = DEFAULT_PERIOD,
+    seasonal_users: DataFrame | None = None,
+) -> DataFrame:
+    """Store the ledger with a silent season in some users' income, and return every payment's old and new time.
+
+    The income moves rather than vanishes, so totals stay the same while a short look-back becomes misleading.
+    """
+    ledger = Tables(spark, tables_dir).read("ledger")
+    seasons = variety.with_off_seasons(ledger, seed, period, seasonal_users)
+    retimed = seasons.withColumn("timestamp", F.col("new_timestamp")).select(ledger.columns)
+    save(retimed, Output.at(spark, out_dir).table("ledger"))
+    times = F.col("timestamp").alias("old_timestamp"), "new_timestamp", "off_start", "off_end"
+    return seasons.where(terms.is_income(period)).select("txn_id", "user_id", "amount", *times)
+
+
+def settle_payments(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tariff: settlement.Tariff = settlement.Tariff()
+) -> DataFrame:
+    """Replay every account against an overdraft limit, store the settled ledger and return each payment's outcome.
+
+    Payments fail when money runs out, and every bank fee follows the payment that caused it.
+    """
+    tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
+    ledger = tables.read("ledger")
+    outcomes = save(settlement.settle(ledger, tables.read("opening_balances"), tariff), output.table("outcomes"))
+    save(settlement.settled_ledger(ledger, outcomes, tariff), output.table("ledger"))
+    return outcomes
+
+
 def calibrate_amounts(
     spark: SparkSession, tables_dir: str, seed: int = SEED, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -119,11 +179,12 @@ def generate_dataset(
         num_users = tables.read("personas").select("user_id").distinct().count()
     run = spark.range(1, numPartitions=1).toDF("run_id").withColumn("num_users", F.lit(num_users))
     directory = tables.read("counterparties")
-    generated = personas.generate_personas(run, seed, period, personas.payers_in(directory))
-    drafts = materialize(generated.drop("run_id"), "personas")
-    ledger = save(synthetic_ledger(drafts, directory, seed, period), output.table("ledger"))
-    people = save(citing_ledger(drafts, ledger, seed), output.table("personas"))
-    save(opening_balances(people, seed), output.table("opening_balances"))
+    with scratch_scope(spark):
+        drafts = materialize(personas.generate_personas(run, seed, period, directory).drop("run_id"), "personas")
+        settled, opening = synthetic_accounts(drafts, directory, seed, period)
+        ledger = save(settled, output.table("ledger"))
+        people = save(citing_ledger(drafts, ledger, seed), output.table("personas"))
+        save(opening, output.table("opening_balances"))
     save(directory, output.table("counterparties"))
     write_personas(people, output, ["persona_no"])
     write_holders(people, output)

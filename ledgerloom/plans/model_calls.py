@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import union_by_name
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
-from ledgerloom.functions.variants import strip_fences
+from ledgerloom.functions.variants import member, strip_fences
 from ledgerloom.operators import audits, costs, replies, reply_audits, requests
 from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, DigestClient
-from ledgerloom.schemas import STAGES
+from ledgerloom.operators.salvage import salvage
+from ledgerloom.schemas import MONEY, STAGES
 from ledgerloom.session import cached, materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable, report, save
@@ -115,12 +117,38 @@ def triage_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return save(sorted_out, Output.at(spark, out_dir).table("triaged_replies"), "status").drop("text")
 
 
+def salvage_replies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the complete personas and transactions found inside unusable replies, and list them.
+
+    A reply that is cut off, wrapped or surrounded by prose was paid for, and most of it is usually sound.
+    """
+    tables, output = Tables(spark, tables_dir), Output.at(spark, out_dir)
+    batches, ledgers = (
+        materialize(salvage(tables.spread(name)).withColumn("stage", F.lit(stage)), "salvaged")
+        for stage, name in zip(STAGES, ("persona_replies", "ledger_replies"), strict=True)
+    )
+    save(replies.parse_personas(batches, "unfinished", beyond_batch=True), output.table("salvaged_personas"))
+    save(replies.parse_transactions(ledgers, "reply_id", "unfinished"), output.table("salvaged_transactions"))
+    both = union_by_name([batches, ledgers])
+    barren = both.where(replies.object_count() == 0).select("stage", "reply_id", "status")
+    report(barren, output.report("unsalvaged_replies"), "replies gave nothing")
+
+    item = F.col("item")
+    return replies.each_object(both, "stage", "reply_id").select(
+        *("stage", "reply_id", "position"),
+        F.size(item.cast("map<string, variant>")).alias("fields"),
+        *(member(item, name, "string").alias(name) for name in ("full_name", "description_raw")),
+        member(item, "amount", MONEY).alias("amount"),
+    )
+
+
 def normalize_persona_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the three income statistics of every returned persona, whichever way the model spelled their keys.
 
     The long spelling wins; `conflict` marks personas that give both with different values.
     """
-    return reply_audits.income_statistics(replies.triage(_distinct(Tables(spark, tables_dir), "persona_replies")))
+    triaged = replies.triage(Tables(spark, tables_dir).spread("persona_replies"))
+    return reply_audits.income_statistics(triaged).distinct()
 
 
 def union_reply_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,7 +167,8 @@ def validate_reply_transactions(spark: SparkSession, tables_dir: str) -> DataFra
 
     It looks at the raw JSON, because after conversion a wrong value and a missing one are both just null.
     """
-    return reply_audits.transaction_violations(replies.triage(_distinct(Tables(spark, tables_dir), "ledger_replies")))
+    triaged = replies.triage(Tables(spark, tables_dir).spread("ledger_replies"))
+    return reply_audits.transaction_violations(triaged).distinct()
 
 
 def user_id_gaps_and_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
-from ledgerloom.operators import audits, profiles, reconcile
+from ledgerloom.operators import audits, balances, distributions, obligations, profiles, reconcile, repair
+from ledgerloom.operators.descriptions import split_descriptions
+from ledgerloom.schemas import TRANSACTION
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.versioned import save
+from ledgerloom.stages.output import Output
 
 
 def volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +135,49 @@ def payment_frequency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.payment_frequencies(tables.read("ledger"), tables.read("personas"))
 
 
+def declared_obligation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the regular bills and signs of strain that each persona declares with those in their ledger.
+
+    A bill counts as observed once it is paid in three months, and a sign of strain once it occurs at all.
+    """
+    tables = Tables(spark, tables_dir)
+    return obligations.check_obligations(tables.spread("ledger"), tables.read("personas"), tables.read("counterparties"))
+
+
+def unbacked_overdraft_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find overdraft fees on accounts that had never been below zero.
+
+    No bank charges such a fee, so it shows that the ledger was written without keeping a balance.
+    """
+    tables = Tables(spark, tables_dir)
+    return balances.unbacked_fees(tables.read("ledger"), tables.read("opening_balances"))
+
+
+def compare_ledger_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how far the seeded ledger is from the model's, by source type: 0 is alike and 1 is no overlap.
+
+    It shows where data made without a model could not stand in for the model's.
+    """
+    tables = Tables(spark, tables_dir)
+    compared = distributions.compare_distributions(tables.read("ledger"), tables.read("seeded_ledger"))
+    return compared.withColumnsRenamed({"first_txns": "model_txns", "second_txns": "seeded_txns"})
+
+
+def repair_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a clean ledger with mended labels and no repeats, and return what became of each row.
+
+    Rows that cannot be mended go to a quarantine table as they were given, so nothing is lost.
+    """
+    ledger, output = Tables(spark, tables_dir).read("ledger"), Output.at(spark, out_dir)
+    repaired, is_kept = materialize(repair.repair(ledger), "repaired"), F.col("outcome") == repair.KEPT
+    mended = repair.with_mended_labels(repaired)
+    clean = split_descriptions(mended.where(is_kept)).select("txn_id", "user_id", *TRANSACTION, "received_at")
+    save(clean, output.table("ledger"))
+    save(repaired.where(~is_kept).select(*ledger.columns, "outcome"), output.table("quarantined_rows"))
+    save(repair.repair_summary(repaired), output.report("repairs"))
+    return mended.select("txn_id", *repair.MENDED_COLUMNS, F.size("changed").alias("changes"), "outcome")
+
+
 def approx_merchant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate each merchant's distinct users and feed texts, per month and overall.
 

@@ -94,6 +94,11 @@ def table_schema(columns: dict[str, Shape]) -> str:
     return ", ".join(f"{name} {sql_type(shape)}" for name, shape in columns.items())
 
 
+_STORED_TRANSACTION = {
+    "txn_id": "bigint",
+    "user_id": "string",
+    **{name: kind for name, kind in TRANSACTION.items() if name != "description_cleaned"},
+}
 _MODEL_SETTINGS = {"model": "string", "temperature": "double", "max_tokens": "int"}
 _BATCH = {"batch_start": "bigint", "batch_n": "int"}
 REPLY = {
@@ -106,12 +111,8 @@ REPLY = {
 
 # The first column of each table identifies its rows. Replies may be delivered twice, as exact copies.
 TABLES = {
-    "ledger": {
-        "txn_id": "bigint",
-        "user_id": "string",
-        **{name: kind for name, kind in TRANSACTION.items() if name != "description_cleaned"},
-        "received_at": "timestamp",
-    },
+    "ledger": {**_STORED_TRANSACTION, "received_at": "timestamp"},
+    "seeded_ledger": _STORED_TRANSACTION,
     "personas": {"persona_no": "bigint", "user_id": "string", **PERSONA},
     "model_requests": {
         "request_id": "bigint",

@@ -58,6 +58,7 @@ def awkward_tables(seed):
         "persona_files": [
             {"file_path": f"run_{number}/personas.csv", **_file(draw, PERSONA, _raw_persona)} for number in range(40)
         ],
+        "seeded_ledger": _ledger(random.Random(seed + 1))[:300],
     }
 
 

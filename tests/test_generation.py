@@ -5,7 +5,7 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
 from ledgerloom.functions.dates import Period
-from ledgerloom.generation import injections, vocabulary
+from ledgerloom.generation import injections, variety, vocabulary
 from ledgerloom.generation.calibration import calibrate
 from ledgerloom.generation.ledgers import generate_ledgers
 from ledgerloom.generation.noise import EFFECTS, add_noise
 from ledgerloom.generation.personas import generate_personas
 from ledgerloom.operators import audits, flows, income, reconcile
+from ledgerloom.operators.counterparties import match_counterparties
 from ledgerloom.operators.personas import persona_violations
-from ledgerloom.plans import generation
-from ledgerloom.plans.income import overdraft_breaches
+from ledgerloom.plans import generation, quality
+from ledgerloom.plans.income import income_silences, overdraft_breaches
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.personas import read_personas
-from tests.support import at, frame, money, read_table, rows_of, tuples, txn
+from tests.support import at, frame, money, read_table, rows_of, tuples, txn, write_table
 
 
 def grouped(rows, *keys):
@@ -117,6 +118,30 @@ def test_credits_come_at_the_declared_frequency(spark, awkward_dir, period):
     assert ledger.where(period.contains()).select("txn_id").distinct().count() == ledger.count()
 
 
+@pytest.mark.parametrize("extra_sources", [0, 70])
+def test_every_declared_source_obligation_and_habit_occurs(spark, data_dir, extra_sources):
+    streams = {
+        "formal_sources": [f"Firm {number}" for number in range(3 + extra_sources)],
+        "informal_sources": ["Piano lessons", "Maths tutoring", "Chess lessons"],
+        "government_support": ["Child Benefit", "Housing Benefit"],
+    }
+    payers = set(itertools.chain(*streams.values()))
+    bills, habits = list(vocabulary.BILL_WEIGHTS), list(vocabulary.SHOPPING_WEIGHTS)
+    persona = {
+        "persona_no": 1,
+        "user_id": "u1",
+        "income_streams": streams | {"payment_frequency": "weekly"},
+        "expense_behavior": {"regular_obligations": bills, "spend_categories": habits},
+    }
+    directory = Tables(spark, str(data_dir / "sf0.001")).read("counterparties")
+    ledger = generate_ledgers(frame(spark, "personas", [persona]), directory, seed=1)
+    rows = rows_of(ledger)
+    assert 60 <= len(rows) <= 150 and all(map(in_period, rows))
+    assert {row["party"] for row in rows if row["amount"] > 0} == payers
+    assert {*bills, *habits} <= set(itertools.chain(*tuples(ledger.join(directory, F.expr("party = name")), "category")))
+    assert audits.tuition_cap(ledger).where("over_cap").count() == 0
+
+
 def test_ledgers_need_a_directory_with_shops_and_billers(spark, awkward_dir):
     with pytest.raises(ValueError, match="at least one"):
         generate_ledgers(Tables(spark, awkward_dir).read("personas"), frame(spark, "counterparties", []), seed=1)
@@ -246,6 +271,92 @@ def test_noisy_text_is_built_from_the_effects_that_it_reports(spark, tables_dir)
     assert all(len(grouped(same, *EFFECTS)) >= 3 for same in grouped(rows, "name").values() if len(same) >= 50)
 
 
+def test_pay_goes_through_all_aliases_and_nothing_else_changes(spark, tables_dir, output):
+    tables, texts = Tables(spark, tables_dir), rows_of(generation.vary_payer_aliases(spark, tables_dir, output.folder))
+    matched = match_counterparties(tables.read("ledger").where("amount > 0"), tables.read("counterparties"))
+    kinds = dict(tuples(matched.where(F.col("party.source_type").isin(*variety.PAYER_SOURCES)), "txn_id", "party"))
+    towns = {p["user_id"]: p["location"] or "" for p in rows_of(tables.read("personas").orderBy("persona_no"))}
+    listed = grouped(read_table(tables_dir, "counterparties"), "name")
+    assert sorted(row["txn_id"] for row in texts) == sorted(kinds)
+    for (user, name), rows in grouped(texts, "user_id", "counterparty").items():
+        aliases, shown = {entry["alias"] for entry in listed[name]}, {row["alias"] for row in rows}
+        assert shown <= aliases and len(shown) == min(len(rows), len(aliases))
+        assert len(rows) < 3 or len({re.sub(r"\d", "", row["description"]) for row in rows}) > 1
+        for row in rows:
+            town = re.sub("[^A-Z]", "", towns.get(user, "").upper())[:3] * (kinds[row["txn_id"]]["source_type"] == "agency")
+            assert row["locale"] == (town or None) and re.search("FPS|BACS", row["description"])
+            assert row["alias"] in row["description"] and town in row["description"]
+    new = {row["txn_id"]: {"description_raw": row["description"]} for row in texts}
+    expected = [row | new.get(row["txn_id"], {}) for row in rows_of(tables.read("ledger").orderBy("txn_id"))]
+    assert rows_of(stored(spark, output, "ledger").orderBy("txn_id")) == expected
+
+
+def test_income_leaves_the_off_season_on_its_own_weekday(spark, tmp_path, output):
+    days = [at("01-01 13:14:15.5") + timedelta(day) for day in range(181)]
+    ledger = [txn(0, None, 1, is_income=True, user_id=f"u{n}", timestamp=day) for n in range(120) for day in days]
+    write_table(tmp_path, "ledger", [*ledger, *(txn(0, None, -1, timestamp=day) for day in days)])
+    drawn = generation.plant_off_seasons(spark, str(tmp_path)).where("off_start IS NOT NULL")
+    assert 5 <= drawn.select("user_id").distinct().count() <= 30
+
+    chosen = frame(spark, "personas", [{"user_id": f"u{n}"} for n in range(110)] * 2)
+    planted, silent = rows_of(generation.plant_off_seasons(spark, str(tmp_path), output.folder, seasonal_users=chosen)), set()
+    for (user, start, end), rows in grouped(planted, "user_id", "off_start", "off_end").items():
+        moved = [row for row in rows if row["new_timestamp"] != row["old_timestamp"]]
+        off = [day for day in days if int(user[1:]) < 110 and start <= day.date() <= end]
+        assert len(rows) == 181 and sorted(row["old_timestamp"] for row in moved) == off
+        if off:
+            whole_months = {day.month for day in off} - {day.month for day in set(days) - set(off)}
+            assert whole_months and 35 <= len(off) == (end - start).days + 1 <= 84
+            assert len({row["new_timestamp"] for row in moved} & set(days) - set(off)) == len(moved)
+            assert all((row["new_timestamp"] - row["old_timestamp"]).days % 7 == 0 for row in moved)
+            silent |= whole_months
+    assert len(silent) == 6
+    times = sorted([*(row["new_timestamp"] for row in planted), *days])
+    assert [time for (time,) in tuples(stored(spark, output, "ledger"), "timestamp")] == times
+
+
+def test_big_purchases_lift_one_month_within_their_bounds(spark, tables_dir, tmp_path):
+    pennies = [txn(-1_000 - n, "03-03", -n / 100, user_id=f"thrifty{n}", risk_flag=None) for n in range(1, 130)]
+    ledger, directory = [*read_table(tables_dir, "ledger"), *pennies], read_table(tables_dir, "counterparties")
+    write_table(tmp_path, "ledger", ledger)
+    write_table(tmp_path, "counterparties", directory)
+    counted = (row for row in ledger if in_period(row) and row["currency"] == "GBP" and (row["amount"] or 0) < 0)
+    spending = grouped((row for row in counted if row["risk_flag"] not in terms.SUSPICIOUS_FLAGS), "user_id")
+    shops = {(e["name"], e["mcc"]) for e in directory if e["category"] in variety.BIG_PURCHASE_CATEGORIES}
+
+    added, seen = grouped(rows_of(generation.inject_big_purchases(spark, str(tmp_path))), "user_id"), set()
+    assert added.keys() == spending.keys()
+    for user, rows in added.items():
+        before, extra = (-sum(row["amount"] for row in some) for some in (spending[user], rows))
+        (month,) = {row["timestamp"].month for row in rows}
+        in_month = extra - sum(row["amount"] for row in spending[user] if row["timestamp"].month == month)
+        assert extra * 100 <= math.ceil(before * 100 / 3) and 24 * in_month >= 5 * (before + extra)
+        assert [row["seq"] for row in sorted(rows, key=lambda row: row["timestamp"])] == [1, 2, 3][: len(rows)]
+        for row in rows:
+            assert in_period(row) and row["spending_before"] == before and -30 * row["amount"] >= before
+            assert (row["merchant_name"], row["mcc"]) in (shops or {(None, None)})
+        seen.add((len(rows), month))
+    assert [len(set(values)) for values in zip(*seen, strict=True)] == [3, 6]
+
+
+def test_settlement_equals_a_replay_row_by_row(spark, awkward_dir, either_route):
+    balances = defaultdict(int, {row["user_id"]: row["balance"] or 0 for row in read_table(awkward_dir, "opening_balances")})
+    rows = [row for row in read_table(awkward_dir, "ledger") if row["timestamp"] and row["amount"] is not None]
+    expected = []
+    for row in sorted(rows, key=lambda row: (row["timestamp"], row["txn_id"])):
+        if row["currency"] != "GBP" or row["risk_flag"] in terms.DISTRESS_FLAGS:
+            continue
+        user, amount = row["user_id"], row["amount"]
+        if amount < 0 and balances[user] + amount < -500:
+            outcome, fee = ("returned", "bounced_dd") if row["source_type"] == "dd" else ("declined", None)
+        else:
+            outcome, fee = "booked", "overdraft_fee" if 0 <= balances[user] < -amount else None
+            balances[user] += amount
+        balances[user] -= 15 * bool(fee)
+        expected.append((row["txn_id"], user, outcome, fee, balances[user]))
+    assert tuples(generation.settle_payments(spark, awkward_dir)) == sorted(expected)
+
+
 GENERATORS = {
     "personas": lambda read, seed: generate_personas(read("run_settings").where("num_users < 100"), seed),
     "ledgers": lambda read, seed: generate_ledgers(read("personas"), read("counterparties"), seed),
@@ -253,6 +364,9 @@ GENERATORS = {
     "followups": lambda read, seed: injections.followup_rows(read("ledger"), seed),
     "loops": lambda read, seed: injections.loop_rows(read("ledger"), seed),
     "calibration": lambda read, seed: calibrate(read("ledger"), read("personas"), seed),
+    "aliases": lambda read, seed: variety.alias_texts(read("ledger"), read("counterparties"), read("personas"), seed),
+    "seasons": lambda read, seed: variety.with_off_seasons(read("ledger"), seed),
+    "purchases": lambda read, seed: variety.big_purchase_rows(read("ledger"), read("counterparties"), seed),
     "noise": lambda read, seed: add_noise(read("ledger"), seed),
 }
 
@@ -279,10 +393,14 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
     assert set(tuples(reconcile.find_declared_events(personas, ledger), "status")) == {("found",)}
     assert overdraft_breaches(spark, f"{output.folder}/tables").count() == ledger.count()
 
-    # The follow-up rule also counts the everyday spending that happens to come after a suspicious credit.
-    scorecard = audits.rule_scorecard(ledger, personas).drop("user_id", "followups_ok", "failed_rules")
-    assert tuples(scorecard.distinct()) == [(True,) * 6]
-    assert flows.inflow_followups(ledger).agg(F.min("followups")).first()[0] >= 2
+    assert tuples(audits.rule_scorecard(ledger, personas).drop("user_id").distinct()) == [(*[True] * 7, 0)]
+    assert quality.unbacked_overdraft_fees(spark, f"{output.folder}/tables").count() == 0
+    seasonal = {(row["user_id"],) for row in summary if row["archetype"] == "seasonal"}
+    assert seasonal and seasonal <= set(tuples(income_silences(spark, f"{output.folder}/tables"), "user_id"))
+    assert ledger.where("amount = 0 AND description_raw RLIKE '^(DECLINED|UNPAID) '").count() > 0
+    assert ledger.where("source_type = 'pos' AND risk_flag IS NULL AND party IS NULL AND amount < -500").count() > 50
+    spellings = F.count_distinct(F.regexp_replace("description_raw", "FPS|BACS|CREDIT|REF|WK|[^A-Z]", "")).alias("names")
+    assert ledger.where("source_type = 'platform'").groupBy("user_id", "party").agg(spellings).where("names > 1").count()
     subtotals = [row for row in tuples(audits.scenario_coverage(ledger)) if "(all)" in row]
     never_seen = {row[:2] for row in subtotals if not row[2]}
     assert never_seen == {("(all)", "(other)"), ("(none)", "(all)"), ("(other)", "(all)")}

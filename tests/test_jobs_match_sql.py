@@ -13,6 +13,8 @@ STATED = sorted(jobs().keys() & sql.names())
 # These have a second route for oversized groups, which the case `split` forces on the awkward tables.
 SPLITTING = (
     "build_personas",
+    "compare_ledger_distributions",
+    "export_statements",
     "export_user_ledgers",
     "flag_risks",
     "income_sources",
@@ -24,6 +26,7 @@ SPLITTING = (
     "overdraft_breaches",
     "payer_spelling_clusters",
     "peer_risk_distance",
+    "repair_ledger",
     "repeated_personas",
     "replace_user_ledgers",
     "resume_ledger_build",
@@ -33,6 +36,7 @@ SPLITTING = (
     "suspicious_payer_rings",
     "trace_suspicious_funds",
     "tuition_cap",
+    "unbacked_overdraft_fees",
     "validate_personas",
     "verify_employers",
 )
