@@ -109,7 +109,8 @@ def _opening_balances(intended: DataFrame, seed: int, period: Period) -> DataFra
 
     A trial settlement shows where that would cost too much of the intended ledger, and those get the safe balance.
     """
-    draws, net = Draws(seed, "user_id"), F.sum("amount").over(Window.partitionBy("user_id").orderBy(*terms.BOOKING_ORDER))
+    draws = Draws(seed, "user_id")
+    net = F.sum("amount").over(Window.partitionBy("user_id").orderBy(*terms.BOOKING_ORDER))
     needed = -F.least(F.min("net"), F.lit(0))
     shortfall = F.lit(Tariff.limit) * draws.uniform("shortfall", 0.6, 1.3)
     choices = intended.withColumn("net", net).groupBy("user_id").agg(

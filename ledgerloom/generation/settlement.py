@@ -55,7 +55,8 @@ def settle(ledger: DataFrame, opening: DataFrame, tariff: Tariff = Tariff()) ->
         ordered = blocks.sortWithinPartitions("user_id", "block", *terms.BOOKING_ORDER).drop("timestamp")
         return ordered.mapInArrow(partial(_replay_rows, tariff), _REPLAYED)
 
-    parts = [replayed(accounts.light.repartition("user_id").join(starts, "user_id", "left").withColumn("block", F.lit(0)))]
+    whole = accounts.light.repartition("user_id").join(starts, "user_id", "left")
+    parts = [replayed(whole.withColumn("block", F.lit(0)))]
     if accounts.heavy is not None:
         numbered = accounts.numbered(terms.BOOKING_ORDER, "turn").heavy
         blocks = numbered.withColumn("block", whole_quotient(F.col("turn"), max_group_rows(rows)))
@@ -76,11 +77,11 @@ def settled_ledger(ledger: DataFrame, outcomes: DataFrame, tariff: Tariff = Tari
     a microsecond after its `cause_txn_id`. Rows that cannot move a balance pass through unchanged.
     """
     failed = F.col("outcome") != "booked"
-    notice = F.when(F.col("outcome") == "returned", "UNPAID").otherwise("DECLINED")
+    notice = F.concat_ws(" ", F.when(F.col("outcome") == "returned", "UNPAID").otherwise("DECLINED"), "description_raw")
     shown = {
         "attempted_amount": F.when(failed, F.col("amount")),
         "amount": F.when(failed, 0).otherwise(F.col("amount")),
-        "description_raw": F.when(failed, F.concat_ws(" ", notice, "description_raw")).otherwise(F.col("description_raw")),
+        "description_raw": F.when(failed, notice).otherwise(F.col("description_raw")),
     }
     payments = ledger.join(outcomes.select("txn_id", "outcome"), "txn_id").withColumns(shown)
 

@@ -40,7 +40,7 @@ def alias_texts(ledger: DataFrame, counterparties: DataFrame, personas: DataFram
     """
     credits = ledger.where(terms.is_credit()).select("user_id", *terms.BOOKING_ORDER, "description_raw")
     matched = match_counterparties(credits, counterparties).where(F.col("party.source_type").isin(*PAYER_SOURCES))
-    pay = matched.select("user_id", *terms.BOOKING_ORDER, F.col("party.name").alias("counterparty"), "party.source_type")
+    pay = matched.selectExpr("user_id", *terms.BOOKING_ORDER, "party.name AS counterparty", "party.source_type")
     aliases = counterparties.select(F.col("name").alias("counterparty"), "alias").distinct()
     numbered = materialize(Groups.of(aliases, "counterparty").numbered(["alias"], "choice").rows, "aliases")
     town = F.left(F.regexp_replace(F.upper("location"), "[^A-Z]+", ""), F.lit(3))
@@ -51,7 +51,8 @@ def alias_texts(ledger: DataFrame, counterparties: DataFrame, personas: DataFram
     chosen = (
         turns.join(towns, "user_id", "left")
         .join(numbered.groupBy("counterparty").agg(F.count("*").alias("choices")), "counterparty")
-        .withColumns({"choice": turn % F.col("choices") + 1, "locale": F.when(terms.has_source("agency"), F.col("town"))})
+        .withColumn("choice", turn % F.col("choices") + 1)
+        .withColumn("locale", F.when(terms.has_source("agency"), F.col("town")))
         .join(numbered, ["counterparty", "choice"])
     )
 
@@ -67,7 +68,7 @@ def alias_texts(ledger: DataFrame, counterparties: DataFrame, personas: DataFram
 def with_alias_texts(ledger: DataFrame, texts: DataFrame) -> DataFrame:
     """The ledger with the descriptions from `alias_texts`. Only its credits are shuffled."""
     is_credit = terms.is_credit().eqNullSafe(True)
-    credits = ledger.where(is_credit).join(texts.select("txn_id", F.col("description").alias("_text")), "txn_id", "left")
+    credits = ledger.where(is_credit).join(texts.selectExpr("txn_id", "description AS _text"), "txn_id", "left")
     reworded = credits.withColumn("description_raw", F.coalesce("_text", "description_raw")).drop("_text")
     return ledger.where(~is_credit).unionByName(reworded)
 
@@ -128,7 +129,8 @@ def big_purchase_rows(
 
     def spare_up_to(seq: Column) -> Column:
         share = (seq + Draws(seed, "user_id", seq).uniform("big share", -0.4, 0.4)) / F.col("count")
-        return F.when(seq == 0, 0).when(seq == F.col("count"), F.col("spare")).otherwise(F.floor(F.col("spare") * share))
+        spare = F.col("spare")
+        return F.when(seq == 0, 0).when(seq == F.col("count"), spare).otherwise(F.floor(spare * share))
 
     seq, days = F.col("seq"), whole_quotient(F.dayofmonth(F.last_day(month)), F.col("count")).cast("int")
     day = F.date_add(month, (seq - 1) * days + of_purchase.below("big day", days))

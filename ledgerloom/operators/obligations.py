@@ -31,7 +31,7 @@ _HEAD = 3
 
 
 def check_obligations(ledger: DataFrame, personas: DataFrame, counterparties: DataFrame) -> DataFrame:
-    """Per user, `kind` and `item`: whether it is `declared`, the `months` with evidence and whether it is `observed`."""
+    """Per user, `kind` and `item`: whether it is `declared` and `observed`, and the `months` with evidence."""
     billed = counterparties.where(terms.has_source("dd") & F.col("category").isNotNull()).select("category").distinct()
     keywords = _keywords(counterparties.join(billed, "category"))
     key = ["user_id", "kind", "item"]
@@ -76,7 +76,8 @@ def _declared(personas: DataFrame, keywords: DataFrame) -> DataFrame:
         .agg(F.collect_set("item").alias("items"))
     )
     item = F.explode(F.coalesce("items", F.lit([UNLISTED]))).alias("item")
-    return lookup(entries, items, "kind", "entry").select("user_id", "kind", item, F.lit(True).alias("declared")).distinct()
+    matched = lookup(entries, items, "kind", "entry")
+    return matched.select("user_id", "kind", item, F.lit(True).alias("declared")).distinct()
 
 
 def _evidence(ledger: DataFrame, counterparties: DataFrame, billed: DataFrame) -> DataFrame:

@@ -55,4 +55,5 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
 
 def _known(text: Column, values: tuple[str, ...], spellings: dict[str, str]) -> Column:
     text = F.trim(text)
-    return F.coalesce(F.when(text.isin(*values), text), *(F.when(text == odd, usual) for odd, usual in spellings.items()))
+    respelt = (F.when(text == odd, usual) for odd, usual in spellings.items())
+    return F.coalesce(F.when(text.isin(*values), text), *respelt)

@@ -11,7 +11,7 @@ from ledgerloom.functions.columns import union_by_name
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period
 from ledgerloom.functions.variants import member, strip_fences
 from ledgerloom.operators import audits, costs, replies, reply_audits, requests
-from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, DigestClient
+from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, DigestClient, ModelSettings
 from ledgerloom.operators.salvage import salvage
 from ledgerloom.schemas import MONEY, STAGES
 from ledgerloom.session import cached, materialize
@@ -95,7 +95,7 @@ def complete_requests(
     """
     store = VersionedTable(spark, Output.at(spark, out_dir).table("replies"))
     pending = Tables(spark, tables_dir).read("model_requests")
-    answered = models.complete_requests(pending, make_client, store, max_in_flight=max_in_flight, max_unsaved=max_unsaved)
+    answered = models.complete_requests(pending, make_client, store, ModelSettings(), max_in_flight, max_unsaved)
     content = F.when(F.col("error").isNull(), strip_fences(F.col("content"))).alias("content")
     return answered.select("request_id", "model", "temperature", "max_tokens", content, "error")
 

@@ -141,7 +141,8 @@ def declared_obligation_check(spark: SparkSession, tables_dir: str) -> DataFrame
     A bill counts as observed once it is paid in three months, and a sign of strain once it occurs at all.
     """
     tables = Tables(spark, tables_dir)
-    return obligations.check_obligations(tables.spread("ledger"), tables.read("personas"), tables.read("counterparties"))
+    ledger, personas = tables.spread("ledger"), tables.read("personas")
+    return obligations.check_obligations(ledger, personas, tables.read("counterparties"))
 
 
 def unbacked_overdraft_fees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,7 +138,8 @@ def test_every_declared_source_obligation_and_habit_occurs(spark, data_dir, extr
     rows = rows_of(ledger)
     assert 60 <= len(rows) <= 150 and all(map(in_period, rows))
     assert {row["party"] for row in rows if row["amount"] > 0} == payers
-    assert {*bills, *habits} <= set(itertools.chain(*tuples(ledger.join(directory, F.expr("party = name")), "category")))
+    paid = directory.join(ledger, F.expr("party = name"), "left_semi")
+    assert {*bills, *habits} <= {row["category"] for row in rows_of(paid)}
     assert audits.tuition_cap(ledger).where("over_cap").count() == 0
 
 
@@ -283,7 +284,8 @@ def test_pay_goes_through_all_aliases_and_nothing_else_changes(spark, tables_dir
         assert shown <= aliases and len(shown) == min(len(rows), len(aliases))
         assert len(rows) < 3 or len({re.sub(r"\d", "", row["description"]) for row in rows}) > 1
         for row in rows:
-            town = re.sub("[^A-Z]", "", towns.get(user, "").upper())[:3] * (kinds[row["txn_id"]]["source_type"] == "agency")
+            is_agency = kinds[row["txn_id"]]["source_type"] == "agency"
+            town = re.sub("[^A-Z]", "", towns.get(user, "").upper())[:3] if is_agency else ""
             assert row["locale"] == (town or None) and re.search("FPS|BACS", row["description"])
             assert row["alias"] in row["description"] and town in row["description"]
     new = {row["txn_id"]: {"description_raw": row["description"]} for row in texts}
@@ -299,7 +301,8 @@ def test_income_leaves_the_off_season_on_its_own_weekday(spark, tmp_path, output
     assert 5 <= drawn.select("user_id").distinct().count() <= 30
 
     chosen = frame(spark, "personas", [{"user_id": f"u{n}"} for n in range(110)] * 2)
-    planted, silent = rows_of(generation.plant_off_seasons(spark, str(tmp_path), output.folder, seasonal_users=chosen)), set()
+    planted = rows_of(generation.plant_off_seasons(spark, str(tmp_path), output.folder, seasonal_users=chosen))
+    silent = set()
     for (user, start, end), rows in grouped(planted, "user_id", "off_start", "off_end").items():
         moved = [row for row in rows if row["new_timestamp"] != row["old_timestamp"]]
         off = [day for day in days if int(user[1:]) < 110 and start <= day.date() <= end]
@@ -340,7 +343,8 @@ def test_big_purchases_lift_one_month_within_their_bounds(spark, tables_dir, tmp
 
 
 def test_settlement_equals_a_replay_row_by_row(spark, awkward_dir, either_route):
-    balances = defaultdict(int, {row["user_id"]: row["balance"] or 0 for row in read_table(awkward_dir, "opening_balances")})
+    opening = read_table(awkward_dir, "opening_balances")
+    balances = defaultdict(int, {row["user_id"]: row["balance"] or 0 for row in opening})
     rows = [row for row in read_table(awkward_dir, "ledger") if row["timestamp"] and row["amount"] is not None]
     expected = []
     for row in sorted(rows, key=lambda row: (row["timestamp"], row["txn_id"])):
@@ -399,8 +403,10 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
     assert seasonal and seasonal <= set(tuples(income_silences(spark, f"{output.folder}/tables"), "user_id"))
     assert ledger.where("amount = 0 AND description_raw RLIKE '^(DECLINED|UNPAID) '").count() > 0
     assert ledger.where("source_type = 'pos' AND risk_flag IS NULL AND party IS NULL AND amount < -500").count() > 50
-    spellings = F.count_distinct(F.regexp_replace("description_raw", "FPS|BACS|CREDIT|REF|WK|[^A-Z]", "")).alias("names")
-    assert ledger.where("source_type = 'platform'").groupBy("user_id", "party").agg(spellings).where("names > 1").count()
+    alias = F.regexp_replace("description_raw", "FPS|BACS|CREDIT|REF|WK|[^A-Z]", "")
+    listed = ledger.withColumn("alias", alias).join(stored(spark, output, "counterparties"), "alias", "left_semi")
+    shown = listed.where("source_type = 'platform'").select("user_id", "party", "alias").distinct()
+    assert shown.count() > 1.5 * shown.drop("alias").distinct().count()
     subtotals = [row for row in tuples(audits.scenario_coverage(ledger)) if "(all)" in row]
     never_seen = {row[:2] for row in subtotals if not row[2]}
     assert never_seen == {("(all)", "(other)"), ("(none)", "(all)"), ("(other)", "(all)")}

@@ -256,7 +256,8 @@ def test_an_obligation_needs_three_months(run):
     ledger = [said(n, day, -1, "DD RENT WELL") for n, day in enumerate(["2024-01-05", "01-05", "02-05"])]
     ledger += [said(n, day, -1, "DD EE") for n, day in enumerate(["01-01", "01-31", "02-01", None], 10)]
     ledger += [said(20, None, 5, "CORNERSHOP", risk_flag="gambling"), said(21, None, -1, "FEE", user_id="u2")]
-    assert run("expense_profile", ledger=ledger) == [("u1", "phone|rent", "Homely Lets", "gambling"), ("u2", "", "", "")]
+    expected = [("u1", "phone|rent", "Homely Lets", "gambling"), ("u2", "", "", "")]
+    assert run("expense_profile", ledger=ledger) == expected
 
 
 def test_affordability_takes_the_lower_income(run):
