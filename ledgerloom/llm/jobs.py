@@ -51,9 +51,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     parsed = substrings.remove_repeated_passages(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
-    return parsed.select(
-        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), F.size("factors").alias("n_factors")
-    )
+    return parsed.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

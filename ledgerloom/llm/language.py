@@ -79,7 +79,8 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     usable = docs.where(F.col("text").rlike(r"\p{L}")).select(F.xxhash64("text").alias("key"), "lang", "text")
     chosen = balanced_sample(usable, "lang", "key", settings.max_texts, settings.seed)
     sample = usable.join(F.broadcast(chosen), ["key", "lang"]).dropDuplicates(["key", "lang"])
-    start = Draws(settings.seed, "key").below("excerpt", F.greatest(F.length("text") - settings.excerpt_chars, F.lit(1)))
+    starts = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(1))
+    start = Draws(settings.seed, "key").below("excerpt", starts)
     examples = sample.select(
         "lang", "key", F.posexplode(F.array("text", F.substring("text", start + 1, settings.excerpt_chars)))
     )

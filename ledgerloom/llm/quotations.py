@@ -36,8 +36,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 3) -> DataFrame:
     own at position 0, and its `parent_id` says where it branches off. `thread_id` is the opening `message_id`.
 
     Repeated rows count once. Null `conv_id`s form one conversation, null turns come last, and different messages with
-    the same turn are ordered by a hash. A null text is empty, and a message that only quotes is kept with an empty text.
-    Fenced code is never taken for a quote. Other columns are unused.
+    the same turn are ordered by a hash. A null text is empty, and a message that only quotes is kept with an empty
+    text. Fenced code is never taken for a quote. Other columns are unused.
     """
     lines = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
     order = F.isnull("turn").alias("no_turn"), "turn", F.xxhash64("role", F.lit(0), "text").alias("digest")
@@ -86,9 +86,9 @@ def _own_text(text: str) -> Column:
 def _passages(text: Column, min_chars: int) -> Column:
     """The hash and length of each line and each sentence. Sentences still match after a quote was wrapped anew."""
     pieces = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_GAP))
-    normal = F.array_distinct(F.transform(pieces, lambda piece: F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", "")))
+    normal = F.transform(pieces, lambda piece: F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", ""))
     return F.transform(
-        F.filter(normal, lambda piece: F.length(piece) >= min_chars),
+        F.filter(F.array_distinct(normal), lambda piece: F.length(piece) >= min_chars),
         lambda piece: F.struct(F.xxhash64(piece).alias("passage"), F.length(piece).alias("chars")),
     )
 
@@ -96,9 +96,9 @@ def _passages(text: Column, min_chars: int) -> Column:
 def _quotes(text: str, min_chars: int) -> Column:
     """Each run of lines at one nesting level, as its `depth` and `passages`."""
     plain = F.regexp_replace(text, f"{_FLAGS}{_CODE_FENCE}|{_ATTRIBUTION}", "")
-    runs = F.regexp_extract_all(F.regexp_replace(plain, _FLAGS + _QUOTE_MARK, ">"), F.lit(_FLAGS + _LINES_OF_ONE_LEVEL), 0)
+    tight = F.regexp_replace(plain, _FLAGS + _QUOTE_MARK, ">")
     return F.transform(
-        runs,
+        F.regexp_extract_all(tight, F.lit(_FLAGS + _LINES_OF_ONE_LEVEL), 0),
         lambda run: F.struct(
             F.length(F.regexp_extract(run, "^>+", 0)).alias("depth"),
             _passages(F.regexp_replace(run, f"{_FLAGS}^>+", ""), min_chars).alias("passages"),

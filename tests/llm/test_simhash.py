@@ -83,7 +83,8 @@ def test_classes_equal_brute_force_on_odd_rows(spark, either_route):
 
 def test_one_row_of_each_class_stays(spark):
     first, second, third = (prose(seed, 300) for seed in (1, 2, 3))
-    rows = [(5, first, "fr"), (5, first, "de"), (9, first), (None, first), (5, second), (None, third), (7, ""), (8, None)]
+    rows = [(5, first, "fr"), (5, first, "de"), (9, first), (None, first), (5, second), (None, third)]
+    rows += [(7, ""), (8, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -1,12 +1,19 @@
 import hashlib
 import random
 
+import duckdb
 import pytest
 
-from ledgerloom.llm import jobs
+from ledgerloom.llm import jobs, sql
 from ledgerloom.llm.substrings import drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, read_table, rows_of, tuples
+from tests.support import assert_same_rows, read_table, rows_of, tuples, with_settings
+
+# So that equal passages meet in the shared buckets as well as within one batch.
+MANY_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "11",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def brute_force(rows, width):
@@ -43,7 +50,8 @@ def mosaic(seed, alphabet):
 @pytest.mark.parametrize(("width", "block", "alphabet"), [(20, 64, "abcdefgh"), (7, 3, "ab"), (1, 5, "abcdefghijkl")])
 def test_removal_equals_brute_force_and_factors_rebuild_the_texts(spark, width, block, alphabet):
     rows = [*mosaic(width, alphabet), (900, "z " * 300), (901, "p q r " * 50)]
-    parsed = rows_of(remove_repeated_passages(documents(spark, rows), width, block))
+    with with_settings(spark, MANY_BATCHES):
+        parsed = rows_of(remove_repeated_passages(documents(spark, rows), width, block))
     assert_same_rows(summary(parsed), list(brute_force(rows, width)))
 
     rebuilt = {}
@@ -81,9 +89,8 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
 
 def test_dropping_keeps_spacing_and_columns(spark):
     shared = prose(1, 25)
-    docs = with_clashing_columns(
-        documents(spark, [(1, shared), (2, f"Top\n\n{shared}  end\tline\n"), (3, shared), (4, None), (5, f"a {shared}")])
-    )
+    rows = [(1, shared), (2, f"Top\n\n{shared}  end\tline\n"), (3, shared), (4, None), (5, f"a {shared}")]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "text", "n_chars", "n_words") == [
@@ -98,7 +105,11 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_the_job_equals_brute_force_on_the_sample(spark, data_dir):
+def test_the_job_equals_brute_force_and_its_statement_on_the_sample(spark, data_dir):
+    found = tuples(jobs.repeated_passages(spark, str(data_dir / "sf0.01")))
     rows = [(doc["doc_id"], doc["text"]) for doc in read_table(data_dir / "sf0.01", "documents")]
     expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in brute_force(rows, 20)]
-    assert_same_rows(tuples(jobs.repeated_passages(spark, str(data_dir / "sf0.01")).drop("n_factors")), expected)
+    assert_same_rows(found, expected)
+    connection = duckdb.connect()
+    table = connection.read_parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    assert_same_rows(found, table.query("documents", sql.REPEATED_PASSAGES).fetchall())
