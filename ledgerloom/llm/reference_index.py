@@ -1,11 +1,13 @@
 """The distributed index of a corpus's reference blocks: which blocks must a document be parsed against?
 
-Indexing every window would shuffle several times the size of the text. So the index is built in two steps. Equal
-windows have the same anchor, the smallest hash among their half-length runs of words, and neighbouring windows
-mostly share theirs. The first step indexes anchors. The second indexes only windows whose anchor occurs twice.
+Indexing every window would shuffle several times the size of the text, so the index is built in two steps. Equal
+windows have the same anchor, the smallest hash among their half-length stretches of words, and neighbouring windows
+mostly share theirs. The first step indexes such runs of windows by anchor. A run that repeats an earlier one whole is
+settled there. The second step indexes single windows, but only of runs that share an anchor with a different run.
 
 Entries travel in packed arrays, grouped into buckets of bounded size. A key that a task sees many times is settled
-among that task's own entries and sent to its bucket once, so a passage in a third of all documents makes no hot spot.
+among that task's own entries and sent to its bucket at most twice, so a passage in a third of all documents makes no
+hot spot.
 """
 
 from __future__ import annotations
@@ -20,17 +22,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import Words, bounds_of, chunks, occurs_twice, slide, window_hashes
+from ledgerloom.llm.words import Words, bounds_of, chunks, occurs_twice, ranges, scramble, slide, window_hashes
 from ledgerloom.session import task_count
 
-_ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4")])
+# An entry stands for `windows` consecutive windows. `key` is the part of a hash that its bucket does not already tell,
+# and `content` is a hash of all its words.
+_RUN = np.dtype([("key", "<u4"), ("content", "<u8"), ("windows", "<u2"), ("start", "<i4"), ("doc", "<i8")])
+_PLACES = "doc bigint, start int"
+_BLOCKS = "doc bigint, source bigint, block int"
 
 # A bucket gets the entries of this much text.
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 
+# The hashes by which entries are dealt into buckets, and the entries.
+_Hashed = tuple[np.ndarray, np.ndarray]
+
 
 def matching_blocks(corpus: DataFrame, text_bytes: int, width: int, block_windows: int) -> DataFrame:
-    """Rows (`doc`, `source`, `block`), with repeats, for a corpus of `doc` and `text` that holds `text_bytes`.
+    """Distinct rows (`doc`, `source`, `block`) for a corpus of `doc` and `text` that holds `text_bytes`.
 
     Whenever a window of `width` words also starts earlier, a block listed for its document holds an earlier start.
     Block `b` of a source holds the windows that start from word `b * block_windows`.
@@ -38,88 +47,116 @@ def matching_blocks(corpus: DataFrame, text_bytes: int, width: int, block_window
     buckets = max(4 * task_count(corpus.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
 
     def earlier_blocks(packets: pa.Table) -> pa.Table:
-        entries, firsts = _repeated_entries(packets)
-        later = np.flatnonzero(firsts != np.arange(len(entries)))
-        sources = entries[firsts[later]]
-        columns = entries["doc"][later], sources["doc"], sources["start"] // block_windows
-        return pa.table(list(columns), ["doc", "source", "block"])
-
-    anchors = _in_buckets(corpus, partial(_anchor_entries, width), buckets)
-    shared = anchors.applyInArrow(_shared_places, "doc bigint, start int")
-    suspects = corpus.join(shared.groupBy("doc").agg(F.collect_set("start").alias("shared")), "doc")
-    windows = _in_buckets(suspects, partial(_window_entries, width), buckets)
-    return windows.applyInArrow(earlier_blocks, "doc bigint, source bigint, block int")
+        entries = _contested(_unpacked(packets))
+        is_first = _is_first_of_kind(entries)
+        sources = entries[is_first][np.cumsum(is_first)[~is_first] - 1]
+        firsts = sources["start"] // block_windows
+        counts = (sources["start"] + sources["windows"] - 1) // block_windows - firsts + 1
+        pairs = {"doc": entries["doc"][~is_first].repeat(counts), "source": sources["doc"].repeat(counts)}
+        return pa.table(pairs | {"block": ranges(firsts, counts).astype(np.int32)})
+
+    runs = _in_buckets(corpus, partial(_run_entries, width), buckets)
+    shared = runs.applyInArrow(_shared_places, _PLACES).groupBy("doc").agg(F.collect_set("start").alias("shared"))
+    windows = _in_buckets(corpus.join(shared, "doc"), partial(_window_entries, width), buckets)
+    found = runs.applyInArrow(earlier_blocks, _BLOCKS).union(windows.applyInArrow(earlier_blocks, _BLOCKS))
+    # Nothing is optimised across a generator, so all users of the result share the shuffle below it.
+    return found.distinct().select(F.inline(F.array(F.struct("*"))))
 
 
 def _anchor_runs(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every window its position, its anchor, and whether that lies elsewhere than the previous window's."""
+    """The position, number of windows and anchor of each run of windows whose anchor lies at the same place."""
     anchor_words = (width + 1) // 2
     candidates = window_hashes(hashes, anchor_words)
     positions = words.window_starts(width)
     anchors = slide(candidates, width - anchor_words + 1, np.minimum)[positions]
     moved = np.ones(len(positions), bool)
     moved[1:] = (np.diff(anchors) != 0) | (np.diff(positions) != 1) | (candidates[positions] == anchors)[:-1]
-    return positions, anchors, moved
+    return positions[moved], np.diff(np.flatnonzero(moved), append=len(moved)), anchors[moved]
 
 
-def _anchor_entries(width: int, docs: pa.RecordBatch) -> np.ndarray:
+def _run_entries(width: int, docs: pa.RecordBatch) -> _Hashed:
     words = Words.of(docs["text"])
-    positions, anchors, moved = _anchor_runs(words, words.hashes(), width)
-    return _entries(anchors[moved], positions[moved], words, docs)
+    hashes = words.hashes()
+    positions, counts, anchors = _anchor_runs(words, hashes, width)
+    # A run is shorter than a window, so its first and last window cover all its words.
+    of_window = window_hashes(hashes, width)
+    contents = scramble(of_window[positions] + counts.astype(np.uint64)) + of_window[positions + counts - 1]
+    return scramble(anchors), _entries(contents, positions, counts, words, docs)
 
 
-def _window_entries(width: int, docs: pa.RecordBatch) -> np.ndarray:
+def _window_entries(width: int, docs: pa.RecordBatch) -> _Hashed:
     words = Words.of(docs["text"])
     hashes = words.hashes()
-    positions, _, moved = _anchor_runs(words, hashes, width)
+    positions, counts, _ = _anchor_runs(words, hashes, width)
     shared = np.repeat(words.bounds[:-1], docs["shared"].value_lengths()) + docs["shared"].flatten().to_numpy()
-    chosen = positions[np.isin(positions[moved], shared)[np.cumsum(moved) - 1]]
-    return _entries(window_hashes(hashes, width)[chosen], chosen, words, docs)
+    chosen = ranges(positions, counts * np.isin(positions, shared))
+    contents = window_hashes(hashes, width)[chosen]
+    return contents, _entries(contents, chosen, 1, words, docs)
 
 
-def _entries(keys: np.ndarray, positions: np.ndarray, words: Words, docs: pa.RecordBatch) -> np.ndarray:
-    rows = words.rows()[positions]
-    entries = np.empty(len(keys), _ENTRY)
-    entries["key"], entries["doc"] = keys, docs["doc"].to_numpy()[rows]
-    entries["start"] = positions - words.bounds[rows]
+def _entries(
+    contents: np.ndarray, positions: np.ndarray, windows: np.ndarray | int, words: Words, docs: pa.RecordBatch
+) -> np.ndarray:
+    rows, entries = words.rows()[positions], np.zeros(len(positions), _RUN)
+    entries["content"], entries["windows"] = contents, windows
+    entries["doc"], entries["start"] = docs["doc"].to_numpy()[rows], positions - words.bounds[rows]
     return entries
 
 
-def _in_buckets(docs: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> GroupedData:
+def _in_buckets(docs: DataFrame, entries_of: Callable[[pa.RecordBatch], _Hashed], buckets: int) -> GroupedData:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_buckets = itertools.count(buckets + (TaskContext.get().partitionId() << 32))
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                yield _packets(entries_of(batch[chunk]), buckets, next(own_buckets))
+                yield _packets(*entries_of(batch[chunk]), buckets, next(own_buckets))
 
     # What is settled locally depends on which rows meet, so a task that runs again must see them in the same order.
     return docs.sortWithinPartitions("doc", "text").mapInArrow(deal, "bucket bigint, entries binary").groupBy("bucket")
 
 
-def _packets(entries: np.ndarray, buckets: int, own_bucket: int) -> pa.RecordBatch:
-    """The first entry of each key goes to the key's bucket, and all entries of repeated keys go to `own_bucket`."""
-    is_repeated = occurs_twice(entries["key"])
-    repeated, firsts = _by_key(entries[is_repeated])
-    sent = np.concatenate([entries[~is_repeated], repeated[firsts == np.arange(len(repeated))]])
-    homes = (sent["key"] % np.uint64(buckets)).astype(np.int64)
+def _packets(hashes: np.ndarray, entries: np.ndarray, buckets: int, own_bucket: int) -> pa.RecordBatch:
+    """All entries of a repeated hash go to `own_bucket`. The firsts of up to two kinds go to the hash's bucket.
+
+    Two are enough to tell that bucket that the hash has different kinds.
+    """
+    entries["key"] = hashes >> np.uint64(32)
+    is_repeated = occurs_twice(hashes)
+    repeated = np.flatnonzero(is_repeated)
+    repeated = repeated[_sort_order(entries[repeated], hashes[repeated])]
+    kinds = repeated[_is_first_of_kind(entries[repeated])]
+    leading = kinds[np.arange(len(kinds)) - np.searchsorted(hashes[kinds], hashes[kinds]) < 2]
+    sent = np.concatenate([np.flatnonzero(~is_repeated), leading])
+
+    homes = (hashes[sent] % np.uint64(buckets)).astype(np.int64)
     names, sizes = np.unique(homes, return_counts=True)
-    ordered = np.concatenate([sent[np.argsort(homes, kind="stable")], repeated])
-    buffers = bounds_of(np.append(sizes, len(repeated))) * _ENTRY.itemsize, ordered.view(np.uint8)
+    ordered = entries[np.concatenate([sent[np.argsort(homes, kind="stable")], repeated])]
+    buffers = bounds_of(np.append(sizes, len(repeated))) * _RUN.itemsize, ordered.view(np.uint8)
     packed = pa.Array.from_buffers(pa.large_binary(), len(names) + 1, [None, *map(pa.py_buffer, buffers)])
     return pa.record_batch({"bucket": np.append(names, own_bucket), "entries": packed.cast(pa.binary())})
 
 
-def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries sorted by key and place, and for each the index of the first with its key."""
-    entries = entries[np.lexsort((entries["start"], entries["doc"], entries["key"]))]
-    return entries, np.searchsorted(entries["key"], entries["key"])
+def _unpacked(packets: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(packets["entries"].to_numpy()), _RUN)
+
+
+def _sort_order(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.lexsort((entries["start"], entries["doc"], entries["content"], keys))
+
+
+def _contested(entries: np.ndarray) -> np.ndarray:
+    """The entries whose key occurs twice or more, sorted by key, content and place."""
+    entries = entries[occurs_twice(entries["key"])]
+    return entries[_sort_order(entries, entries["key"])]
 
 
-def _repeated_entries(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    entries = np.frombuffer(b"".join(packets["entries"].to_numpy()), _ENTRY)
-    return _by_key(entries[occurs_twice(entries["key"])])
+def _is_first_of_kind(entries: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(entries), bool)
+    is_first[1:] = (np.diff(entries["key"]) != 0) | (np.diff(entries["content"]) != 0)
+    return is_first
 
 
 def _shared_places(packets: pa.Table) -> pa.Table:
-    entries, _ = _repeated_entries(packets)
-    return pa.table({"doc": entries["doc"], "start": entries["start"]})
+    entries = _contested(_unpacked(packets))
+    kinds = entries[_is_first_of_kind(entries)]
+    rivals = kinds[occurs_twice(kinds["key"])]
+    return pa.table({"doc": rivals["doc"], "start": rivals["start"]})

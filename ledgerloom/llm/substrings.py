@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, block_
     # Every pass takes all of these columns, so that they share one shuffle of the texts.
     corpus = docs.select(doc.alias("doc"), "text", F.struct("*").dropFields("text").alias("rest")).repartition("doc")
 
-    wanted = matching_blocks(corpus, text_bytes, min_words, block_windows).distinct()
+    wanted = matching_blocks(corpus, text_bytes, min_words, block_windows)
     sources = wanted.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("blocks"))
     blocks = corpus.join(sources, "doc").mapInArrow(
         partial(_cut_blocks, min_words, block_windows), "source bigint, block int, start bigint, words binary"
