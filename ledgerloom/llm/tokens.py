@@ -19,6 +19,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _WORDS_PER_CALL = 512
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿА-я]+)(?P<marks>[.,;:!?]*)$"
+_LOWER_CASE_WORD = r"^[a-zß-öø-ÿа-я]+$"
 _SENTENCE_GAP = re.compile(r"""[.!?。！？]["')\]»”’]*(?=\s)""")
 _SPACING_PROBE = " It's  one,\ttwo.\r\n\n3 4\x0b\x0cfive "
 _FOLDING_PROBE = "Words. ÉTÉ, tall; Дом: really?! Etc..."
@@ -38,7 +39,8 @@ class SentenceEncoder:
         self._tokenizer.no_padding()
         encode = partial(_encode_each, self._tokenizer)
         by_word = encode(pa.array([_SPACING_PROBE])).flatten() == encode(pa.array(_SPACING_PROBE.split())).flatten()
-        self._word_ids = WordCache(encode) if by_word else None
+        encode_words = partial(_encode_words, self._tokenizer, _for_lower_case(self._tokenizer))
+        self._word_ids = WordCache(encode_words) if by_word else None
         probe = pa.array(_FOLDING_PROBE.split())
         self._folds = encode(probe).flatten() == encode(_letters_and_marks(probe)).flatten()
 
@@ -80,6 +82,22 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
+def _for_lower_case(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer without its normalizer, which takes a quarter of its time, if that spares lower-case words."""
+    letters = "".join(char for char in map(chr, range(0x500)) if re.fullmatch(_LOWER_CASE_WORD, char))
+    if tokenizer.normalizer is None or tokenizer.normalizer.normalize_str(letters) != letters:
+        return tokenizer
+    lean = Tokenizer.from_str(tokenizer.to_str())
+    lean.normalizer = None
+    return lean
+
+
+def _encode_words(tokenizer: Tokenizer, for_lower_case: Tokenizer, words: pa.Array) -> pa.Array:
+    is_lower = pc.match_substring_regex(words, _LOWER_CASE_WORD).to_numpy(zero_copy_only=False)
+    parts = _encode_each(tokenizer, words.filter(~is_lower)), _encode_each(for_lower_case, words.filter(is_lower))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_lower, kind="stable")))
+
+
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     # Spark already gives each task its own core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
