@@ -77,44 +77,70 @@ def unpack_signs(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
 
 
-def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, settings: CodeSettings = CodeSettings()
-) -> DataFrame:
-    """Each query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
+@dataclass(frozen=True)
+class CodeIndex:
+    """`size` vectors as `rows` of `vec_id`, `embedding`, `code`, `scale` and `error`, fit to be stored and reused."""
+
+    quantizer: Quantizer
+    rows: DataFrame
+    size: int
 
-    Both inputs have `vec_id` and `embedding`; other columns are unused. A query never finds its own id, and ties go to
-    the smaller id. Rows take no part if the id is null, or if the vector is null, zero, has a null or non-finite
-    component, or is not of the most common length. Repeated rows count once, and if an id has several vectors, the
-    best of them counts. Without queries or vectors the result is empty.
+
+def build_index(vectors: DataFrame, settings: CodeSettings = CodeSettings()) -> CodeIndex:
+    """Encode every usable row of `vec_id` and `embedding`. Other columns are unused, and repeated rows count once.
+
+    A row is unusable if its id is null, or if its vector is null, zero, has a null or non-finite component, or is not
+    of the most common length.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
+    vectors = _usable(vectors)
     commonest = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions, vector_count = commonest or (1, 0)
-    queries, vectors = (rows.where(F.size("embedding") == dimensions) for rows in (queries, vectors))
-    quantizer = Quantizer.around(_centre(vectors, vector_count, dimensions, settings), settings)
-
-    shard_rows = settings.shard_rows or max(_SHARD_VALUES // quantizer.bits, k)
-    shards = max(math.ceil(vector_count / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / (settings.block_rows or max(_BLOCK_VALUES // dimensions, 1))), 1)
-    blocks = max(blocks, vectors.sparkSession.sparkContext.defaultParallelism // shards)
+    dimensions, size = commonest or (1, 0)
+    vectors = vectors.where(F.size("embedding") == dimensions)
+    quantizer = Quantizer.around(_centre(vectors, size, dimensions, settings), settings)
 
     def encode(embeddings: pa.Array) -> pa.Array:
-        codes, scale, error = quantizer.encode(_matrix(embeddings, dimensions))
+        step = max(_SHARD_VALUES // quantizer.bits, 1)
+        parts = (_matrix(embeddings[start : start + step], dimensions) for start in range(0, len(embeddings), step))
+        codes, scale, error = map(np.concatenate, zip(*map(quantizer.encode, parts)))
         return record(code=pa.array(map(bytes, codes), pa.binary()), scale=scale, error=error)
 
+    encoded = F.arrow_udf(encode, "code binary, scale double, error double")("embedding")
+    return CodeIndex(quantizer, with_fields(vectors.distinct(), encoded), size)
+
+
+def search_index(
+    index: CodeIndex, queries: DataFrame, k: int = 20, settings: CodeSettings = CodeSettings()
+) -> DataFrame:
+    """Each usable query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
+
+    A query never finds its own id, and ties go to the smaller id. If an id has several vectors, the best of them
+    counts. Without queries or vectors the result is empty.
+    """
+    quantizer, dimensions = index.quantizer, len(index.quantizer.centre)
+    queries = _usable(queries).where(F.size("embedding") == dimensions)
+    shards = max(math.ceil(index.size / (settings.shard_rows or max(_SHARD_VALUES // quantizer.bits, k))), 1)
+    blocks = math.ceil(queries.count() / (settings.block_rows or max(_BLOCK_VALUES // dimensions, 1)))
+    blocks = max(blocks, queries.sparkSession.sparkContext.defaultParallelism // shards, 1)
+
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, quantizer, k, settings.confidence)
 
-    index = with_fields(vectors.distinct(), F.arrow_udf(encode, "code binary, scale double, error double")("embedding"))
-    index = index.withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
+    coded = index.rows.withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
     asked = queries.distinct().withColumn("block", _one_of(blocks)).withColumn("shard", _all_of(shards))
-    tiles = asked.groupBy("block", "shard").cogroup(index.groupBy("block", "shard"))
+    tiles = asked.groupBy("block", "shard").cogroup(coded.groupBy("block", "shard"))
     found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double").repartition("query_id")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int = 20, settings: CodeSettings = CodeSettings()
+) -> DataFrame:
+    """`search_index` over an index that is built for this one search."""
+    return search_index(build_index(vectors, settings), queries, k, settings)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), "embedding").where(F.col("vec_id").isNotNull())
     # NaN sorts above every number, infinity included.
