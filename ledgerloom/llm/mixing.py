@@ -115,7 +115,8 @@ def _reduce_level(undecided: DataFrame, bits: int, seed: int) -> DataFrame:
     prefix = F.shiftrightunsigned("document.place", 64 - bits) if bits else F.lit(0)
     draw = Draws(seed, "document").uniform(f"level {bits}")
     placed = undecided.withColumns({"node": F.xxhash64("source", prefix), "draw": draw})
-    ordered = placed.repartition("node").sortWithinPartitions("node", "document")
+    # Large documents go first, so that the one left undecided tends to be small.
+    ordered = placed.repartition("node").sortWithinPartitions("node", F.desc("words"), "document")
     return ordered.mapInArrow(partial(_pivot_nodes, undecided.columns), undecided.schema)
 
 
