@@ -84,7 +84,7 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
     examples = sample.select(
         "lang", "key", F.posexplode(F.array("text", F.substring("text", start + 1, settings.excerpt_chars)))
     )
-    packed = per_text(partial(_packed_profiles, settings.feature_bits), "col", "binary")
+    packed = per_text(partial(_packed_profiles, settings.feature_bits), F.make_valid_utf8("col"), "binary")
     rows = sorted(examples.select("lang", "key", "pos", packed.alias("profile")).collect())
 
     languages, classes = np.unique([row.lang for row in rows], return_inverse=True)
@@ -107,7 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     is judged alone. Other columns pass through, except that those named like an added one are replaced.
     """
     returns = "lang_pred string, score double, runner_up string, ambiguous boolean"
-    return with_fields(docs, per_text(partial(_decode, model, min_lead), "text", returns))
+    return with_fields(docs, per_text(partial(_decode, model, min_lead), F.make_valid_utf8("text"), returns))
 
 
 def _profile(text: bytes, feature_bits: int) -> np.ndarray:

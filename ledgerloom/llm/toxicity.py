@@ -34,7 +34,7 @@ _SPELLED_OUT = r" (?=\p{L}(?!\p{L}))(?<=(?<!\p{L})\p{L} )"
 
 # A cue's counts fit a toxic share of _CUE_PURITY better than they fit chance, by this log likelihood ratio.
 _CUE_PURITY = 0.9
-_CUE_EVIDENCE = 7.0
+_CUE_EVIDENCE = 8.0
 
 _MISSPELT_PLACES = 8
 _SENTENCES_AT_A_TIME = 250
