@@ -99,6 +99,8 @@ def test_an_alert_batch_opens_only_nearby_partitions_and_leaves_no_scratch(spark
     for path in Path(output.table("movements")).glob("era=*/*.parquet"):
         path.write_text("not Parquet")
     assert tuples(deliver(2, "06-10"), "txn_id", "outflow") == [(1, 60), (2, 60)]
+    write_table(tmp_path, "ledger", [txn(3, None, 1)], part="irrelevant")
+    assert feeds.stream_rapid_outflow_alerts(spark, str(tmp_path), output.folder).count() == 2
     assert set(scratch.iterdir()) == before
 
 
