@@ -56,6 +56,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _stretch(items: Column, start: Column, end: Column) -> Column:
+    """The items from `start` up to `end`, within bounds. Inside a lambda, `slice` would copy the whole array."""
+    indexes = F.sequence(F.greatest(start, F.lit(0)), F.least(end, F.size(items)) - 1)
+    return F.transform(indexes, lambda index: items[index])
+
+
 def _hits(words: Column, keywords: set[str]) -> Column:
     """The prefilter: each keyword's `start`, and the `snippet` of words from there."""
     starts = F.array_compact(F.transform(words, lambda word, start: F.when(word.isin(sorted(keywords)), start)))
@@ -64,7 +70,7 @@ def _hits(words: Column, keywords: set[str]) -> Column:
         lambda start: F.struct(
             start.alias("start"),
             words[start].alias("keyword"),
-            F.concat(F.array_join(F.slice(words, start + 1, MAX_RULE_WORDS), " "), F.lit(" ")).alias("snippet"),
+            F.concat(F.array_join(_stretch(words, start, start + MAX_RULE_WORDS), " "), F.lit(" ")).alias("snippet"),
         ),
     )
 
@@ -110,7 +116,7 @@ def _without(matches: Column, is_beaten_by: Callable[[Column, Column], Column])
     """Matches have distinct, ascending starts and a bounded length, so only close neighbours can overlap."""
 
     def survives(match: Column, index: Column) -> Column:
-        neighbours = F.slice(matches, F.greatest(index - MAX_RULE_WORDS, F.lit(0)) + 1, 2 * MAX_RULE_WORDS + 1)
+        neighbours = _stretch(matches, index - MAX_RULE_WORDS, index + MAX_RULE_WORDS)
         return ~F.exists(neighbours, lambda other: is_beaten_by(match, other))
 
     return F.filter(matches, survives)
