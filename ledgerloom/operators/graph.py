@@ -3,13 +3,15 @@
 Every node merges into the lowest-ranked node of its neighbourhood, under a ranking that is drawn afresh for each
 pass. The graph shrinks by a constant factor per pass in expectation, so even a long chain takes a logarithmic number
 of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Before each pass, every task
-replaces the edges it holds with stars that connect the same nodes, which settles small components at once.
+replaces the edges it holds with stars that connect the same nodes, which settles small components at once. When no
+more edges are left than one task may take, that step finishes the job.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
-from ledgerloom.skew import lookup
+from ledgerloom.skew import lookup, max_group_rows
 
 # How many Arrow batches a task contracts at a time, which bounds its memory.
 _BATCHES_PER_CHUNK = 50
@@ -31,16 +33,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in itertools.count():
-        edges = _local_stars(edges, seed)
-        if edges.isEmpty():
+        edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"), "edges")
+        if edges.count() <= max_group_rows(edges):
             break
+        edges = materialize(_local_stars(edges.distinct().orderBy("a", "b"), seed, _BATCHES_PER_CHUNK), "stars")
         merges.append(materialize(_lowest_neighbours(edges, seed), "merges"))
         # Both sides come straight from storage, so adaptive execution can split the join on a hub.
         for end in ("a", "b"):
             edges = edges.join(merges[-1].withColumnRenamed("node", end), end)
             edges = edges.withColumn(end, F.col("component")).drop("component")
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    stars = _local_stars(edges.coalesce(1), seed, None)
+    ends = stars.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("component"))
+    labels = materialize(ends.distinct(), "components")
     for merge in reversed(merges):
         merged = lookup(merge, labels.toDF("component", "final"), "component")
         labels = materialize(merged.select("node", F.coalesce("final", "component").alias("component")), "components")
@@ -67,20 +72,14 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    arranged = (
-        edges.where(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .distinct()
-        .orderBy("a", "b")
-        .withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
-    )
-    return materialize(arranged.mapInArrow(_contract_partition, arranged.select("a", "b").schema), "edges")
+def _local_stars(edges: DataFrame, seed: int, batches_per_chunk: int | None) -> DataFrame:
+    ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInArrow(partial(_contract_partition, batches_per_chunk), edges.schema)
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_partition(batches_per_chunk: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node of a chunk of edges straight to the lowest-ranked node that the chunk connects it with."""
-    while chunk := list(itertools.islice(batches, _BATCHES_PER_CHUNK)):
+    while chunk := list(itertools.islice(batches, batches_per_chunk)):
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = np.concatenate([batch[rank] for rank in ("rank_a", "rank_b") for batch in chunk])
