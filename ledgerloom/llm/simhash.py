@@ -20,7 +20,7 @@ from ledgerloom.llm.gray_index import spanning_links
 from ledgerloom.llm.words import as_bytes
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import materialize
-from ledgerloom.skew import Groups, lookup
+from ledgerloom.skew import lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -46,7 +46,8 @@ def near_duplicate_classes(
     """
     printed = _with_fingerprints(docs, shingle_words)
     names = _keepers(printed, max_distance).select("fingerprint", F.col("keeper.doc_id").alias("component_id"))
-    return lookup(printed, names, "fingerprint").select("document.doc_id", "fingerprint", "component_id")
+    named = lookup(printed, materialize(names, "classes"), "fingerprint")
+    return named.select("document.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -77,8 +78,8 @@ def _keepers(printed: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("document").alias("document")), "fingerprints")
     links = spanning_links(distinct.select(F.col("fingerprint").alias("code")), max_distance)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    classes = Groups.of(linked, "component").apply(lambda rows: rows.join(distinct, "fingerprint"))
-    keepers = classes.overall(keeper=F.min("document")).rows.select("fingerprint", "keeper")
+    firsts = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("document").alias("keeper"))
+    keepers = lookup(linked, materialize(firsts, "keepers"), "component").drop("component")
     return distinct.join(keepers, "fingerprint", "left").withColumn("keeper", F.coalesce("keeper", "document"))
 
 
