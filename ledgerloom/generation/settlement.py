@@ -25,7 +25,7 @@ from ledgerloom.schemas import TOTAL
 from ledgerloom.session import materialize
 from ledgerloom.skew import Groups, max_group_rows
 
-_FEE_TEXT = {"bounced_dd": "RETURNED DD FEE", "overdraft_fee": "OVERDRAFT FEE"}
+_FEE_TEXT = {"bounced_dd": "RETURNED DD FEE REF:", "overdraft_fee": "OVERDRAFT FEE REF:"}
 _REPLAYED = "txn_id bigint, user_id string, outcome string, fee_flag string, balance decimal(28,0)"
 
 
@@ -92,7 +92,7 @@ def settled_ledger(ledger: DataFrame, outcomes: DataFrame, tariff: Tariff = Tari
         F.timestamp_micros(F.unix_micros("timestamp") + 1).alias("timestamp"),
         from_pence(-literal_map(tariff.fees)[F.col("fee_flag")]).alias("amount"),
         F.lit(terms.HOME_CURRENCY).alias("currency"),
-        literal_map(_FEE_TEXT)[F.col("fee_flag")].alias("description_raw"),
+        F.concat(literal_map(_FEE_TEXT)[F.col("fee_flag")], F.col("txn_id").cast("string")).alias("description_raw"),
         F.col("fee_flag").alias("risk_flag"),
         F.lit("dd").alias("source_type"),
         F.lit(False).alias("is_income"),

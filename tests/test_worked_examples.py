@@ -378,8 +378,8 @@ def test_payments_fail_at_the_limit_and_fees_follow_their_cause(spark, run, outp
     settled = stored(spark, output.table("ledger"), "timestamp", "txn_id", "amount", "description_raw")
     assert len({row[1] for row in settled} - {7}) == 9
     assert [row[2:] for row in settled] == [
-        *[(-30, None), (-100, None), (-10, None), (-475, None), (-15, "OVERDRAFT FEE")],
-        *[(0, "DECLINED POS TEA"), (0, "UNPAID DD EE"), (-15, "RETURNED DD FEE"), (5, None)],
+        *[(-30, None), (-100, None), (-10, None), (-475, None), (-15, "OVERDRAFT FEE REF:2")],
+        *[(0, "DECLINED POS TEA"), (0, "UNPAID DD EE"), (-15, "RETURNED DD FEE REF:5"), (5, None)],
     ]
 
 
