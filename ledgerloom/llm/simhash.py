@@ -59,8 +59,10 @@ def drop_near_duplicates(
     """
     keepers = _keepers(_with_fingerprints(docs, shingle_words), max_distance).where("document = keeper")
     details = F.to_json(F.struct("*").dropFields("text"))
-    distinct = docs.groupBy(_document()).agg(F.min_by(F.struct("*"), details).alias("row"))
-    return distinct.join(keepers, "document", "left_semi").select("row.*")
+    # With exactly the stored key type, the join reuses the aggregation's shuffle of the texts.
+    document = _document().cast(keepers.schema["document"].dataType).alias("document")
+    distinct = docs.groupBy(document).agg(F.min_by(F.struct("*"), details).alias("row"))
+    return distinct.join(keepers, "document").select("row.*")
 
 
 def _document() -> Column:
