@@ -107,7 +107,7 @@ def _quotes(text: str, min_chars: int) -> Column:
 
 
 def _links(hashed: DataFrame) -> DataFrame:
-    """For each `message` its `parent`, the kind of `link` and its deepest level of quotes."""
+    """For each `message` its `parent`, the kind of `link`, its `quote_depth` and whether it `follows` at once."""
     key = F.struct("message.conv_id", "passage").alias("key")
     written = hashed.select("message", F.explode("written").alias("passage"))
     authors = written.groupBy(key).agg(F.min("message").alias("original"))
@@ -134,18 +134,26 @@ def _links(hashed: DataFrame) -> DataFrame:
     kinds = ("quoted", "nested", "sequence")
     link = first_label({kind: F.col(kind).isNotNull() for kind in kinds})
     joined = in_sequence.join(direct, "message", "left").join(nested, "message", "left")
-    return joined.select("message", F.coalesce(*kinds).alias("parent"), link.alias("link"), "quote_depth")
+    linked = joined.withColumns({"parent": F.coalesce(*kinds), "link": link})
+    follows = (F.col("parent") == F.col("sequence")).eqNullSafe(True).alias("follows")
+    return linked.select("message", "parent", "link", "quote_depth", follows)
 
 
 def _thread_positions(links: DataFrame) -> DataFrame:
-    """The `opening` of each message's thread and its `position` there, by pointer jumping: each pass doubles a step."""
+    """The `opening` of each message's thread and its `position` there.
+
+    A run of messages that each answer the one before is crossed in one step. From there on, each pass of pointer
+    jumping doubles the number of runs crossed.
+    """
     heirs = links.where(F.col("parent").isNotNull()).groupBy("parent").agg(F.min("message").alias("message"))
-    continues = F.col("parent").isNotNull()
-    reached = links.select("message").join(heirs, "message", "left").select(
+    marked = links.select("message", "message.conv_id", "follows").join(heirs, "message", "left")
+    starts_run = F.when(~F.col("follows"), F.struct("number", "message", "parent"))
+    numbered = Groups.of(marked, "conv_id").numbered(["message"], "number")
+    reached = numbered.running(["message"], maxima={"run": starts_run}).rows.selectExpr(
         "message",
-        F.coalesce("parent", "message").alias("opening"),
-        continues.cast("bigint").alias("position"),
-        (~continues).alias("done"),
+        "coalesce(run.parent, run.message) AS opening",
+        "number - run.number + int(run.parent IS NOT NULL) AS position",
+        "run.parent IS NULL AS done",
     )
 
     finished = []
