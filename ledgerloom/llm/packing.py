@@ -18,13 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import union_by_name
 from ledgerloom.functions.draws import Draws
 from ledgerloom.llm.tokens import SentenceEncoder
 from ledgerloom.llm.words import bounds_of, chunks, ranges
 from ledgerloom.session import materialize, task_count
+from ledgerloom.skew import Groups
 
 # Bounds the broadcast list of shard starts. Shards grow instead once a corpus would need more.
 MAX_SHARDS = 1_000_000
@@ -69,17 +71,18 @@ def pack_documents(
     shards. A null or empty text is just the end id, and a long one runs over as many sequences as it needs.
 
     Rows that repeat an id are all packed. They are numbered by `copy`, from 0, and later copies follow the rest of
-    their shard, so that a document is not next to itself. A row without an id is placed by a hash of its text. Columns
-    other than `doc_id` and `text` are unused.
+    their shard, so that a document is not next to itself. If an id has more rows than one task may take, its later
+    copies fill extra shards after all others. A row without an id is placed by a hash of its text. Columns other than
+    `doc_id` and `text` are unused.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(SentenceEncoder(tokenizer_path))
     doc_id = F.col("doc_id").cast("bigint")
     placed = docs.select(doc_id, "text", F.coalesce(doc_id, F.xxhash64("text")).alias("place"))
     copy = F.row_number().over(Window.partitionBy("shard", "place").orderBy("doc_id", "text")) - 1
     ordered = (
-        placed.withColumn("shard", _shard(placed, rules.shard_bytes))
-        .repartition(task_count(docs.sparkSession), "shard")
-        .withColumn("copy", copy)
+        _in_shards(placed, rules.shard_bytes)
+        .repartition(task_count(docs.sparkSession, docs), "shard")
+        .withColumn("copy", F.coalesce("copy", copy))
         .sortWithinPartitions("shard", "copy", "place")
     )
 
@@ -133,8 +136,8 @@ def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: in
     return cuts[::-1]
 
 
-def _shard(placed: DataFrame, shard_bytes: int) -> Column:
-    """A document starts a shard with a chance in proportion to its size."""
+def _in_shards(placed: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add `shard`, and `copy` for oversized ids. A document starts a shard with a chance in proportion to its size."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     sizes = materialize(placed.select("place", size.alias("size")), "sizes")
     shard_bytes = max(shard_bytes, 2 * (sizes.agg(F.sum("size")).first()[0] or 0) // MAX_SHARDS)
@@ -145,7 +148,21 @@ def _shard(placed: DataFrame, shard_bytes: int) -> Column:
     def shard_of(places: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(shared.value, places.to_numpy(), "right"))
 
-    return F.arrow_udf(shard_of, "bigint")("place")
+    own_shard, ids = F.arrow_udf(shard_of, "bigint")("place"), Groups.of(sizes, "place")
+    if ids.heavy is None:
+        return placed.withColumns({"shard": own_shard, "copy": F.lit(None).cast("int")})
+
+    extra_shards = ids.heavy.agg(F.sum("size")).first()[0] // shard_bytes + 1
+    extra_shard = len(starts) + 1 + F.pmod(F.xxhash64("place", "copy"), extra_shards)
+    rows = union_by_name([placed.where(~ids.is_hot), _numbered_copies(placed.where(ids.is_hot))])
+    return rows.withColumn("shard", F.when(F.col("copy") > 0, extra_shard).otherwise(own_shard))
+
+
+def _numbered_copies(placed: DataFrame) -> DataFrame:
+    """Add `copy` without gathering an id. Equal rows are told apart by a stored number, which a retry cannot change."""
+    stored = materialize(placed.withColumn("tie", F.monotonically_increasing_id()), "copies")
+    numbered = Groups.of(stored, "place").numbered(["doc_id", F.xxhash64("text"), "tie"], "copy").rows
+    return numbered.withColumn("copy", (F.col("copy") - 1).cast("int")).drop("tie")
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: SentenceEncoder) -> Iterator[_Encoded]:

@@ -99,6 +99,21 @@ def test_sequences_are_their_pieces_in_order_and_copies_are_kept_apart(spark):
     assert (sequence["offsets"], sequence["padding"]) == ([0, 2, 4, 6], 0)
 
 
+def test_an_id_that_holds_most_rows_is_spread_over_shards(spark, everything_is_hot):
+    rows = [*((n, f"Line {n}.") for n in range(60)), *[(7, "The same line again.")] * 500, (7, None), (None, "No id.")]
+    docs, rules = documents(spark, rows), PackingRules(window=32, shard_bytes=1_000)
+    pieces = in_order(rows_of(pack_documents(docs, rules=rules)))
+    assert_gapless(pieces, 32)
+    doc_ids, texts = zip(*rows)
+    assert unpacked(pieces) == Counter(zip(doc_ids, encode(texts, vocabulary())))
+
+    openings = [piece for piece in pieces if piece["start"] == 0 and piece["doc_id"] is not None]
+    assert [piece["doc_id"] for piece in openings if piece["copy"] == 0] == list(range(60))
+    assert sorted(piece["copy"] for piece in openings if piece["doc_id"] == 7) == list(range(502))
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in openings).values()) < 100
+    assert in_order(rows_of(pack_documents(docs.repartition(5), rules=rules))) == pieces
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).count() == 0
     assert tuples(pack_documents(documents(spark, [(1, None)])), "length", "doc_tokens") == [(1, 1)]
