@@ -11,7 +11,7 @@ Hashes only propose matches. Every factor is confirmed word by word, so nothing
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,12 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import union_by_name
 from ledgerloom.llm.reference_index import matching_blocks
 from ledgerloom.llm.words import WORD, as_bytes, bounds_of, chunks, ranges, window_hashes
+from ledgerloom.session import materialize
+from ledgerloom.skew import Groups, lookup
 
 MIN_WORDS = 20
 
+# A row without an id gets one of the last 2 ** _SPARE_ID_BITS.
 _LAST_ID = 2**63 - 1
+_SPARE_ID_BITS = 48
+
+_ADDED = ("n_words", "n_removed", "factors")
 _WORD = re.compile(WORD.encode())
 
 
@@ -53,28 +60,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, block_
     What is left keeps its spacing. `n_words`, `n_removed` and the removed `factors` are added, in place of any columns
     of those names. Which earlier copy a factor names can depend on partitioning; the removed words do not.
 
-    Every row is returned, with its other columns unchanged. Null, empty and short texts stay as they are. A null id
-    counts as the largest. Equal rows are not earlier than each other, so they get equal results.
+    Every row is returned, with its other columns unchanged. Null, empty and short texts stay as they are. Rows without
+    an id come last, ordered by a hash of their texts. Equal rows are not earlier than each other, so they get equal
+    results.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    # Every pass takes all of these columns, so that they share one shuffle of the texts.
-    corpus = docs.select(doc.alias("doc"), "text", F.struct("*").dropFields("text").alias("rest")).repartition("doc")
-
-    wanted = matching_blocks(corpus, text_bytes, min_words, block_windows)
-    sources = wanted.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("blocks"))
-    blocks = corpus.join(sources, "doc").mapInArrow(
-        partial(_cut_blocks, min_words, block_windows), "source bigint, block int, start bigint, words binary"
-    )
-    gathered = F.sort_array(F.collect_list(F.struct("source", "start", "words"))).alias("blocks")
-    references = wanted.join(blocks, ["source", "block"]).groupBy("doc").agg(gathered)
-
-    factors = "array<struct<{}>>".format(", ".join(f"{name} bigint" for name in Factor._fields))
-    added = {"n_words": "bigint", "n_removed": "bigint", "factors": factors}
-    shape = corpus.select("rest", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items()))
-    parsed = corpus.join(references, "doc", "left").mapInArrow(partial(_parse_documents, min_words), shape.schema)
-    own = (name if name == "text" else F.col("rest")[name].alias(name) for name in docs.drop(*added).columns)
-    return parsed.select(*own, *added)
+    spare_id = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 64 - _SPARE_ID_BITS)
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), spare_id)
+    ids = Groups.of(docs.select(doc.alias("doc"), "text", F.struct("*").dropFields("text").alias("rest")), "doc")
+    parse = partial(_parse_corpus, min_words, block_windows)
+    parsed = parse(ids.light) if ids.heavy is None else _parse_equal_rows_once(ids, parse)
+    own = (name if name == "text" else F.col("rest")[name].alias(name) for name in docs.drop(*_ADDED).columns)
+    return parsed.select(*own, *_ADDED)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -91,6 +87,36 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     return parsed.select(row.alias("row")).select("row.*")
 
 
+def _parse_equal_rows_once(ids: Groups, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row stands for all of an oversized id that have its text, and they look up its result."""
+    heavy = ids.heavy.withColumn("key", F.concat_ws(":", F.col("doc").cast("string"), F.sha2("text", 256)))
+    rows = union_by_name([ids.light, heavy.dropDuplicates(["key"])])
+    parsed = materialize(parse(rows.select("doc", "text", F.struct("key", "rest").alias("rest"))), "parsed")
+    parsed, is_shared = parsed.select("rest.*", "text", *_ADDED), F.col("key").isNotNull()
+    repeats = lookup(heavy.select("key", "rest"), parsed.where(is_shared).drop("rest"), "key")
+    return union_by_name([parsed.where(~is_shared), repeats])
+
+
+def _parse_corpus(min_words: int, block_windows: int, rows: DataFrame) -> DataFrame:
+    """For rows of `doc`, `text` and `rest`: the same `rest`, what is left of the `text`, and the added columns."""
+    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Every pass takes all of the columns, so that they share one shuffle of the texts.
+    corpus = rows.repartition("doc")
+
+    wanted = matching_blocks(corpus, text_bytes, min_words, block_windows)
+    sources = wanted.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("blocks"))
+    blocks = corpus.join(sources, "doc").mapInArrow(
+        partial(_cut_blocks, min_words, block_windows), "source bigint, block int, start bigint, words binary"
+    )
+    gathered = F.sort_array(F.collect_list(F.struct("source", "start", "words"))).alias("blocks")
+    references = wanted.join(blocks, ["source", "block"]).groupBy("doc").agg(gathered)
+
+    factors = "array<struct<{}>>".format(", ".join(f"{name} bigint" for name in Factor._fields))
+    added = dict(zip(_ADDED, ("bigint", "bigint", factors), strict=True))
+    shape = corpus.select("rest", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items()))
+    return corpus.join(references, "doc", "left").mapInArrow(partial(_parse_documents, min_words), shape.schema)
+
+
 def _cut_blocks(width: int, block_windows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"source": pa.int64(), "block": pa.int32(), "start": pa.int64(), "words": pa.binary()})
     for docs in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):

@@ -3,6 +3,7 @@ import random
 
 import duckdb
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm import jobs, sql
 from ledgerloom.llm.substrings import drop_repeated_passages, remove_repeated_passages
@@ -16,9 +17,13 @@ MANY_BATCHES = {
 }
 
 
+def order_of(doc_id, text):
+    return 2**63 - 1 - (xxh64_intdigest((text or "").encode(), 42) >> 16) if doc_id is None else doc_id
+
+
 def brute_force(rows, width):
     """For each row: its id, word count, removed words and the kept words."""
-    split = [(doc_id, 2**63 - 1 if doc_id is None else doc_id, words_of(text)) for doc_id, text in rows]
+    split = [(doc_id, order_of(doc_id, text), words_of(text)) for doc_id, text in rows]
     first = {}
     for _, order, words in split:
         for start in range(len(words) - width + 1):
@@ -87,6 +92,20 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
     assert {(row["doc_id"], row["text"]) for row in parsed if not row["n_removed"]} <= set(rows)
 
 
+def test_rows_without_ids_are_separate_documents(spark):
+    common = prose(1, 40)
+    rows = [(None, f"{common} ending{n}") for n in range(30)]
+    assert tuples(remove_repeated_passages(documents(spark, rows)), "n_removed") == [(0,), *[(40,)] * 29]
+
+
+def test_an_id_that_holds_most_rows_gets_the_same_results(spark, everything_is_hot):
+    common, own = prose(1, 40), prose(2, 30)
+    rows = [(1, common), *[(2, f"{own} {common}")] * 400, *[(2, None)] * 3, (2, ""), (3, f"{own} end"), (None, own)]
+    parsed = rows_of(remove_repeated_passages(with_clashing_columns(documents(spark, rows))))
+    assert_same_rows(summary(parsed), list(brute_force(rows, 20)))
+    assert {row["rest"] for row in parsed} == {"mine"} and sum(row["text"] is None for row in parsed) == 3
+
+
 def test_dropping_keeps_spacing_and_columns(spark):
     shared = prose(1, 25)
     rows = [(1, shared), (2, f"Top\n\n{shared}  end\tline\n"), (3, shared), (4, None), (5, f"a {shared}")]
