@@ -3,18 +3,23 @@
 Prose compresses to a fairly steady share of its size. Text that compresses much further is repetitive, and text that
 hardly compresses is noise or encoded data. The share falls as texts grow, so the limits depend on length. Fixed
 chunks are judged as well, because a repetitive half and a random half average out to a normal whole.
+
+The usual share differs between corpora by more than junk differs from prose, so the limits are measured on the corpus
+itself: for each class of length, they lie a margin below and above the median of its documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import first_label
@@ -23,6 +28,7 @@ from ledgerloom.llm.words import Words, as_bytes, bounds_of, occurs_twice, scram
 
 # Length in bytes, then the lowest and highest accepted ratio of compressed to raw size at that length. Limits are
 # interpolated on a log scale of length. Very short texts grow when compressed, because of the frame header.
+# These are the outer limits, which any prose keeps. Measured limits can only narrow them.
 PROSE_BANDS = (
     (16, 0.80, 2.00),
     (64, 0.55, 1.30),
@@ -35,6 +41,13 @@ PROSE_BANDS = (
 
 SYMBOLS = b"#*$%&|<>"
 
+_CLASSES_PER_DOUBLING = 2
+
+# How many standard deviations lie between the median of a normal distribution and a quartile.
+_QUARTILE_DEVIATIONS = 0.6745
+
+_PROFILE = "n_words bigint, n_repeat_words bigint, length_class bigint, family bigint, ratio double, chunk_ratio double"
+
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     ratio double, min_ratio double, max_ratio double,
@@ -42,9 +55,22 @@ _MEASURES = """
 """
 
 
+@dataclass(frozen=True)
+class MeasuredBands:
+    """Length class, lowest and highest accepted ratio, in order of class: of `whole` texts and of their `chunks`."""
+
+    whole: tuple[tuple[int, float, float], ...] = ()
+    chunks: tuple[tuple[int, float, float], ...] = ()
+
+
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep."""
+    """The limits that a document must keep.
+
+    A length class is measured if it has `min_class_texts` unrelated texts. Its limits lie `deviations` robust standard
+    deviations from the median, and at least the margins, which are shares of the median. The margin above is wide
+    because a few names, numbers or keys make good prose much less compressible.
+    """
 
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     level: int = 3
@@ -53,27 +79,82 @@ class QualityRules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
+    min_class_texts: int = 30
+    deviations: float = 4.0
+    margin_below: float = 0.07
+    chunk_margin_below: float = 0.04
+    margin_above: float = 0.30
+    measured: MeasuredBands | None = None
 
     def band(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest accepted ratio for texts of these lengths in bytes."""
+        """The outer limits of the ratio for texts of these lengths in bytes."""
         anchors, lowest, highest = zip(*self.bands, strict=True)
         scale = np.log(np.maximum(lengths, 1))
         return np.interp(scale, np.log(anchors), lowest), np.interp(scale, np.log(anchors), highest)
 
+    def whole_limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and highest accepted ratio for texts of these lengths.
+
+        Ratios fall with length, so a class that was not measured can safely take its lower limit from the next
+        longer one that was, and its upper limit from the next shorter one.
+        """
+        (lowest, highest), classes = self.band(lengths), _length_classes(lengths)
+        known, lows, highs = np.array([(-1, 0, np.inf), *self.measured.whole, (np.inf, 0, np.inf)]).T
+        longer, shorter = np.searchsorted(known, classes), np.searchsorted(known, classes, "right") - 1
+        return np.maximum(lowest, lows[longer]), np.minimum(highest, highs[shorter])
+
+    def chunk_limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for their chunks. These are all of one size, so both limits carry over from a shorter class."""
+        lowest, highest = self.band(self.chunk_bytes)
+        known, lows, highs = np.array([(-1, 0, np.inf), *self.measured.chunks]).T
+        shorter = np.searchsorted(known, _length_classes(lengths), "right") - 1
+        return np.maximum(lowest, lows[shorter]), np.minimum(highest, highs[shorter])
+
+
+def measure_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The `rules` with limits measured on all `docs` that pass the base rules and lie within the outer limits.
+
+    Copies and near copies of a text count once, so they cannot make it the norm. Only a few numbers per document are
+    shuffled, and one row per length class is collected. The result does not depend on order or partitioning.
+    """
+    profiles = docs.select(F.inline(F.array(per_text(partial(_profile, rules), "text", _PROFILE))))
+    too_short, repeats = _base_rules(rules)
+    # Rounding bounds the number of distinct values that an exact percentile has to hold.
+    votes = (
+        profiles.where(~too_short & ~repeats & F.col("ratio").isNotNull())
+        .groupBy("length_class", "family")
+        .agg(F.round(F.min("ratio"), 3).alias("whole"), F.round(F.min("chunk_ratio"), 3).alias("chunks"))
+    )
+    quartiles = (F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in ("whole", "chunks"))
+    summary = votes.groupBy("length_class").agg(F.count("*").alias("texts"), *quartiles)
+    classes = sorted(summary.where(F.col("texts") >= rules.min_class_texts).collect())
+
+    def limits(low: float, middle: float, high: float, margin_below: float) -> tuple[float, float]:
+        reach = rules.deviations / _QUARTILE_DEVIATIONS
+        below = max(reach * (middle - low), margin_below * middle)
+        above = max(reach * (high - middle), rules.margin_above * middle)
+        return middle - below, middle + above
+
+    whole = tuple((row.length_class, *limits(*row.whole, rules.margin_below)) for row in classes)
+    chunks = tuple((row.length_class, *limits(*row.chunks, rules.chunk_margin_below)) for row in classes if row.chunks)
+    return replace(rules, measured=MeasuredBands(whole, chunks))
+
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure every whole `text` and say whether it is `kept`, and if not for what `reason`. Nothing is shuffled.
+    """Measure every whole `text` and say whether it is `kept`, and if not for what `reason`. No text is shuffled.
 
     Besides the compression figures, the added columns are `n_words`, `word_chars` (code points in words), `n_symbols`,
     `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in windows that the text
     has twice or more) and `base_failed` (too few words, or too many of them repeated).
 
-    Each row is judged alone, so repeated rows get equal results and other columns may hold anything; those named
-    like an added column are replaced. A null text is empty: it has a ratio of 1, no chunks and too few words.
+    Unless the `rules` come from `measure_bands`, the `docs` are first read once to measure the limits. Repeated rows
+    get equal results and other columns may hold anything; those named like an added column are replaced. A null text
+    is empty: it has a ratio of 1, no chunks and too few words.
     """
+    if rules.measured is None:
+        rules = measure_bands(docs, rules)
     measured = with_fields(docs, per_text(partial(_measure, rules), "text", _MEASURES))
-    too_short = F.col("n_words") < rules.min_words
-    repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    too_short, repeats = _base_rules(rules)
     odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = first_label(
         {
@@ -93,16 +174,43 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return assessed.where("kept").select("row.*")
 
 
-def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
-    words, raw = Words.of(texts), as_bytes(texts)
-    compress = zstandard.ZstdCompressor(rules.level, write_content_size=False).compress
+def _base_rules(rules: QualityRules) -> tuple[Column, Column]:
+    """Whether a text has too few words, and whether too many of them are repeated."""
+    too_short = F.col("n_words") < rules.min_words
+    return too_short, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+
 
-    def ratio(text: bytes) -> float:
-        return len(compress(text)) / len(text) if text else 1.0
+def _length_classes(lengths: np.ndarray) -> np.ndarray:
+    return (_CLASSES_PER_DOUBLING * np.log2(np.maximum(lengths, 1))).astype(np.int64)
 
+
+def _compression_ratio(level: int) -> Callable[[bytes], float]:
+    compress = zstandard.ZstdCompressor(level, write_content_size=False).compress
+    return lambda text: len(compress(text)) / len(text) if text else 1.0
+
+
+def _profile(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
+    """What each text adds to the measured limits. Its `ratio` is null if it lies outside the outer limits."""
+    words, raw, ratio = Words.of(texts), as_bytes(texts), _compression_ratio(rules.level)
+    lengths, ratios = np.array([len(text) for text in raw]), np.array([ratio(text) for text in raw])
     chunk_ratios = [[ratio(chunk) for chunk in _fixed_chunks(text, rules.chunk_bytes)] for text in raw]
-    chunk_low, chunk_high = map(float, rules.band(rules.chunk_bytes))
-    lowest, highest = rules.band(np.array([len(text) for text in raw]))
+    lowest, highest = rules.band(lengths)
+    return record(
+        n_words=words.counts,
+        n_repeat_words=_sum_by_text(words, _in_repeated_window(words, rules.repeat_window)),
+        length_class=_length_classes(lengths),
+        family=_smallest_window_hashes(words, rules.repeat_window),
+        ratio=pa.array(ratios, mask=(ratios < lowest) | (ratios > highest)),
+        chunk_ratio=pa.array([median(values) if values else None for values in chunk_ratios], pa.float64()),
+    )
+
+
+def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
+    words, raw, ratio = Words.of(texts), as_bytes(texts), _compression_ratio(rules.level)
+    lengths = np.array([len(text) for text in raw])
+    chunk_ratios = [[ratio(chunk) for chunk in _fixed_chunks(text, rules.chunk_bytes)] for text in raw]
+    chunk_lows, chunk_highs = (limits.tolist() for limits in rules.chunk_limits(lengths))
+    lowest, highest = rules.whole_limits(lengths)
     return record(
         n_words=words.counts,
         word_chars=_sum_by_text(words, pc.utf8_length(words.vocabulary).to_numpy()[words.ids]),
@@ -113,8 +221,8 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.StructArray:
         min_ratio=lowest,
         max_ratio=highest,
         n_chunks=[len(ratios) for ratios in chunk_ratios],
-        n_repetitive_chunks=[sum(value < chunk_low for value in ratios) for ratios in chunk_ratios],
-        n_incompressible_chunks=[sum(value > chunk_high for value in ratios) for ratios in chunk_ratios],
+        n_repetitive_chunks=[sum(value < low for value in found) for found, low in zip(chunk_ratios, chunk_lows)],
+        n_incompressible_chunks=[sum(value > top for value in found) for found, top in zip(chunk_ratios, chunk_highs)],
     )
 
 
@@ -139,5 +247,13 @@ def _in_repeated_window(words: Words, width: int) -> np.ndarray:
     return covered
 
 
+def _smallest_window_hashes(words: Words, width: int) -> np.ndarray:
+    """A number per text that its copies share, and its near copies mostly do."""
+    starts = words.window_starts(width)
+    smallest = np.full(len(words.counts), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, words.rows()[starts], window_hashes(words.hashes(), width)[starts].view(np.int64))
+    return smallest
+
+
 def _sum_by_text(words: Words, values: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[words.bounds])

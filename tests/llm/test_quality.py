@@ -6,7 +6,7 @@ import pytest
 import zstandard
 
 from ledgerloom.llm import jobs
-from ledgerloom.llm.quality import QualityRules, assess_quality, drop_low_quality
+from ledgerloom.llm.quality import QualityRules, assess_quality, drop_low_quality, measure_bands
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import read_table, rows_of, tuples
 
@@ -29,6 +29,15 @@ def noise(seed, lines):
     return "\n".join(base64.b85encode(rng.randbytes(60)).decode() for _ in range(lines))
 
 
+def ordinary_texts():
+    return [prose(100 * size + n, size) for size in (45, 700) for n in range(80)]
+
+
+def table_bars(seed, count):
+    # Junk made up for the test: prose with a bar after every word.
+    return prose(seed, count).replace(" ", " | ")
+
+
 def test_base_figures_equal_a_direct_count(spark):
     rows = [*odd_rows(), (1, "a b\n \n \na b\na b\r\n#<é>|"), (2, "x " * 6), (3, "a b c"), (4, "d e a b c d e")]
     assessed = rows_of(assess_quality(with_clashing_columns(documents(spark, rows))))
@@ -63,6 +72,30 @@ def test_ratios_cover_the_whole_text_and_limits_fall_with_length(spark):
     assert QualityRules().band(1_024) == pytest.approx((0.28, 0.76))
 
 
+def test_measured_limits_reject_mild_junk_and_short_noise(spark):
+    # Noise made up for the test, in enough words to pass the base rules.
+    short_noise = " ".join(base64.b85encode(random.Random(n).randbytes(16)).decode() for n in range(14))
+    clean = [*ordinary_texts(), prose(1, 15), prose(2, 200), prose(3, 20_000)]
+    junk = {table_bars(4, 520): "repetitive", short_noise: "incompressible", table_bars(5, 20_000): "odd_chunks"}
+    docs = documents(spark, enumerate([*junk, *clean]))
+    assert tuples(assess_quality(docs).where("NOT kept"), "doc_id", "reason") == list(enumerate(junk.values()))
+    assert sorted(row["text"] for row in rows_of(drop_low_quality(docs))) == sorted(clean)
+
+
+def test_copies_of_junk_do_not_become_the_norm(spark):
+    junk, clean = table_bars(4, 520), ordinary_texts()
+    docs = documents(spark, enumerate([*clean, *[junk] * 200, *(f"{junk} {n}" for n in range(200))]))
+    assert tuples(drop_low_quality(docs), "doc_id") == [(n,) for n in range(len(clean))]
+
+
+def test_measured_limits_ignore_partitioning_and_apply_to_other_tables(spark):
+    docs = documents(spark, enumerate(ordinary_texts()))
+    rules = measure_bands(docs.coalesce(1))
+    assert rules == measure_bands(docs.repartition(7))
+    others = documents(spark, enumerate([prose(1, 700), table_bars(4, 520)]))
+    assert tuples(assess_quality(others, rules), "doc_id", "reason") == [(0, None), (1, "repetitive")]
+
+
 def test_the_repeat_limit_is_inclusive(spark):
     unique = [f"w{number}" for number in range(40)]
     rows = [(1, " ".join([*"abcde", *unique, *"abcde"])), (2, " ".join([*"abcde", *unique[1:], *"abcde"]))]
@@ -82,3 +115,14 @@ def test_the_report_keeps_good_sample_documents(spark, data_dir):
         assert tuple(report[doc["doc_id"]][name] for name in BASE) == base_figures(doc["text"])
     good = [report[label["doc_id"]] for label in read_table(folder, "labels") if label["quality"]]
     assert all(row["kept"] for row in good if not row["base_failed"])
+
+
+def test_the_report_rejects_labelled_junk_that_passes_the_base_rules(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    report = {row["doc_id"]: row for row in rows_of(jobs.quality_report(spark, str(folder)).where("NOT base_failed"))}
+    labels = [label for label in read_table(folder, "labels") if label["doc_id"] in report]
+    good, bad = ([report[label["doc_id"]] for label in labels if label["quality"] == value] for value in (1, 0))
+    assert all(row["kept"] for row in good)
+    assert sum(row["kept"] for row in bad) < 0.5 * len(bad)
+    long_bad = [row for row in bad if row["n_chunks"] > 4]
+    assert sum(row["kept"] for row in long_bad) < 0.05 * len(long_bad)
