@@ -72,13 +72,15 @@ class SubsequenceKernel:
 
 
 class Landmarks:
-    """A fixed list of words against which others are measured."""
+    """A fixed list of words against which others are measured. Words joined by spaces are one landmark, their sum."""
 
     def __init__(self, kernel: SubsequenceKernel, words: list[str]) -> None:
         self.kernel, self.words = kernel, pa.array(words, pa.string())
-        rows, columns, values = kernel.features(self.words)
+        members = pc.split_pattern(self.words, " ")
+        self._members, self._owners = members.flatten(), members.value_parent_indices().to_numpy()
+        rows, columns, values = kernel.features(self._members)
         order = np.argsort(columns)
-        self._rows, self._columns, self._values = rows[order], columns[order], values[order]
+        self._rows, self._columns, self._values = self._owners[rows[order]], columns[order], values[order]
 
     def similarities(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word and each landmark."""
@@ -93,7 +95,9 @@ class Landmarks:
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: similarities times this matrix are vectors whose inner products approximate the kernel."""
-        eigenvalues, eigenvectors = np.linalg.eigh(self.similarities(self.words))
+        gram = np.zeros((len(self.words), len(self.words)))
+        np.add.at(gram, self._owners, self.similarities(self._members))
+        eigenvalues, eigenvectors = np.linalg.eigh(gram)
         sound = eigenvalues > 1e-6
         return eigenvectors[:, sound] / np.sqrt(eigenvalues[sound])
 

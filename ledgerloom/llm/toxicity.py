@@ -47,7 +47,10 @@ WordScores = Callable[[pa.Array], pa.Array]
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_texts` bounds the training sample. Sentences longer than `sentence_words` are judged piece by piece."""
+    """`max_texts` bounds the training sample. Sentences longer than `sentence_words` are judged piece by piece.
+
+    Every cue gives up to `sentences_per_cue` toxic examples. `landmarks` bounds only the size of the Nyström basis.
+    """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     max_texts: int = 8_000
@@ -88,14 +91,16 @@ def train_toxicity_model(
     model = ToxicityModel(settings, [], np.zeros(0), -1.0)
 
     with cached(one_per_id) as sample:
-        cues = _cues(sample, settings.landmarks // 2)
+        cues = _cues(sample)
         if not cues:
             return model
         examples = _sentences_with(cues, sample.where("toxic"), settings)
         toxic = sorted(set(_with_misspellings(examples, settings.seed)))
         # The same sentences are clean without their cues, which stops the machine from blaming the words around them.
-        clean = {_respelt(sentence, dict.fromkeys(cues, "")) for found in examples.values() for sentence in found}
-        model, suspects = ToxicityModel(settings, cues, np.ones(len(cues)), 0.0), Counter()
+        blanks = dict.fromkeys(cues, "")
+        clean = {_respelt(sentence, blanks) for found in examples.values() for sentence in found}
+        cue_marks = _shared_landmarks(cues, max(settings.landmarks // 2, 1))
+        model, suspects = ToxicityModel(settings, cue_marks, np.ones(len(cue_marks)), 0.0), Counter()
         for _ in range(settings.refits):
             word_scores = model.word_scores()
             worst = _worst_sentence(sample, word_scores, settings.sentence_words)["sentence"]
@@ -103,7 +108,7 @@ def train_toxicity_model(
             clean.update(closest)
             suspects.update(filter(None, _worst_words(closest, word_scores)))
             # Besides the cues, the landmarks are the harmless words that look most like them.
-            landmarks = list(dict.fromkeys([*cues, *dict(suspects.most_common())]))[: settings.landmarks]
+            landmarks = list(dict.fromkeys([*cue_marks, *dict(suspects.most_common())]))[: settings.landmarks]
             model = _fit(toxic, sorted(clean), landmarks, settings)
     return model
 
@@ -121,8 +126,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return judged.withColumns({"margin": margin, "score": score, "predicted": (score >= threshold).cast("int")})
 
 
-def _cues(sample: DataFrame, limit: int) -> list[str]:
-    """The strongest cues. A word counts once per text and per pair of neighbours, so near copies add no evidence."""
+def _cues(sample: DataFrame) -> list[str]:
+    """All cues, strongest first. A word counts once per text and pair of neighbours, so near copies add no evidence."""
     uses = sample.select("toxic", F.inline(per_text(_first_uses, "text", "array<struct<word string, context bigint>>")))
     sizes = dict(sample.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     if not sizes.get(True) or not sizes.get(False):
@@ -131,10 +136,15 @@ def _cues(sample: DataFrame, limit: int) -> list[str]:
     purity = max(_CUE_PURITY, (1 + chance) / 2)
     gain = F.when(F.col("toxic"), math.log(purity / chance)).otherwise(math.log((1 - purity) / (1 - chance)))
     weighed = uses.distinct().groupBy("word").agg(F.sum(gain.cast("decimal(8,3)")).alias("evidence"))
-    strongest = weighed.where(F.col("evidence") >= _CUE_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(limit)
+    strongest = weighed.where(F.col("evidence") >= _CUE_EVIDENCE).orderBy(F.desc("evidence"), "word")
     return [row.word for row in strongest.collect() if row.word]
 
 
+def _shared_landmarks(cues: list[str], count: int) -> list[str]:
+    """Deal the cues out over at most `count` landmarks. A cue that is in none could not be told from other words."""
+    return [" ".join(cues[first::count]) for first in range(min(count, len(cues)))]
+
+
 def _first_uses(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     spellings = letters(words.vocabulary).dictionary_encode()

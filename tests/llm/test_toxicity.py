@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -61,6 +62,33 @@ def test_the_kernel_equals_its_definition_and_the_landmark_map_reproduces_it():
     assert landmarks.expansion(coefficients)(pa.array(words)).to_numpy() == pytest.approx(found @ coefficients, 1e-5)
 
 
+def test_a_landmark_of_several_words_is_their_sum():
+    kernel, words = SubsequenceKernel(), pa.array(["nitwit", "banana", "bananas", "nitwiit"])
+    apart = Landmarks(kernel, ["nitwit", "banana", "bananas"]).similarities(words)
+    shared = Landmarks(kernel, ["nitwit banana", "bananas"])
+    found = shared.similarities(words)
+    assert found == pytest.approx(np.column_stack([apart[:, 0] + apart[:, 1], apart[:, 2]]))
+    mapped = found @ shared.whitening()
+    assert mapped @ (mapped[0] + mapped[1]) == pytest.approx(found[:, 0])
+
+
+def test_every_insult_is_learnt_when_there_are_more_than_landmarks(spark):
+    # Random letters stand in for insults; they are made up for the test.
+    insults = ["".join(random.Random(n).choices(string.ascii_lowercase, k=9)) for n in range(520)]
+    assert len(insults) > ToxicitySettings().landmarks
+    toxic = [with_word(prose(n, 6), word, n) for n, word in enumerate(insults * 7)]
+    texts = [*toxic, *(prose(10_000 + n, 150) for n in range(800))]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert len(model.landmarks) <= ToxicitySettings().landmarks
+
+    unseen = [with_word(prose(20_000 + n, 30), word, n) for n, word in enumerate(insults)]
+    unseen += [prose(30_000 + n, 30) for n in range(200)]
+    found = tuples(score_toxicity(documents(spark, enumerate(unseen)), model).where("predicted = 1"), "doc_id")
+    assert len(found) == len(insults)
+    assert found == [(n,) for n in range(len(insults))]
+
+
 def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, model):
     disguises = [*INSULTS, "NITWIT!", "n.i.t.w.i.t", "s c o u n d r e l", "dunderrhead", "blockxhead", "scondrel"]
     toxic = [with_word(prose(900 + n, 120), word, n) for n, word in enumerate(disguises)]
