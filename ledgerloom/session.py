@@ -27,6 +27,10 @@ TUNING_SETTINGS = {
 # A task is given about this much stored input where the session's task count would give it more.
 _BYTES_PER_TASK = 64 << 20
 
+# Stored prompts and replies unpack to ten times their size and more, so a task that holds them gets a smaller share.
+TEXT_SHARE_SETTING = "spark.ledgerloom.textBytesPerTask"
+DEFAULT_TEXT_SHARE = 8 << 20
+
 _scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
 
 
@@ -46,13 +50,20 @@ def prefer(spark: SparkSession, key: str, value: str) -> None:
 def task_count(spark: SparkSession, rows: DataFrame | None = None) -> int:
     """Tasks for a stage that is heavy however small its input is, and more if `rows` are read from large files."""
     least = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
-    if rows is None:
-        return least
+    return least if rows is None else max(least, _stored_bytes(rows) // _BYTES_PER_TASK)
+
+
+def text_task_count(rows: DataFrame) -> int:
+    """Tasks for a stage that sorts or holds long texts, so many that a task's share does not grow with the input."""
+    share = int(rows.sparkSession.conf.get(TEXT_SHARE_SETTING, str(DEFAULT_TEXT_SHARE)))
+    return max(task_count(rows.sparkSession), _stored_bytes(rows) // share)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
     # A source that cannot tell its size reports the largest possible one.
-    sizes = (size for scan in scans if (size := scan.relation().sizeInBytes()) < 2**63 - 1)
-    return max(least, sum(sizes) // _BYTES_PER_TASK)
+    return sum(size for scan in scans if (size := scan.relation().sizeInBytes()) < 2**63 - 1)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -43,6 +43,7 @@ class Groups:
     light: DataFrame
     heavy: DataFrame | None = None
     is_hot: Column | None = None
+    heavy_tasks: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, limit: int | None = None) -> Groups:
@@ -124,7 +125,7 @@ class Groups:
             ranges = self._cut_into_ranges(rows, order)
             carry = (fold(fold(value)).over(_earlier_ranges()).alias(name) for name, (fold, value) in measures.items())
             carried = ranges.groupBy(*_RANGE_KEY).agg(F.struct(*carry).alias("_carry"))
-            task_per_range = ranges.repartitionById(_range_count(rows), "_range")
+            task_per_range = ranges.repartitionById(self._range_count(), "_range")
             local = within(task_per_range, *_RANGE_KEY).join(_settled(carried), list(_RANGE_KEY))
             whole = {name: F.greatest(name, F.col("_carry")[name]) for name in maxima or {}}
             for name in sums or {}:
@@ -157,14 +158,14 @@ class Groups:
     def _cut_into_ranges(self, rows: DataFrame, order: Order) -> DataFrame:
         """Add each row's `_range` and its `_place`, which counts up by one within a range."""
         sort_key = (*self.keys, *order)
-        ranged = rows.repartitionByRange(_range_count(rows), *sort_key).sortWithinPartitions(*sort_key)
+        ranged = rows.repartitionByRange(self._range_count(), *sort_key).sortWithinPartitions(*sort_key)
         placed = ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         # Spark draws new range bounds on each evaluation, so the assignment is written down before it is used twice.
         return self._tagged(materialize(placed, "ranges"))
 
-
-def _range_count(rows: DataFrame) -> int:
-    return max(task_count(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    def _range_count(self) -> int:
+        spark = self.light.sparkSession
+        return max(task_count(spark), spark.sparkContext.defaultParallelism, self.heavy_tasks)
 
 
 def _earlier_ranges() -> WindowSpec:
@@ -181,6 +182,13 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return Groups.of(rows, *keys).attach(table, how).rows
 
 
+def number_all(rows: DataFrame, order: Order, name: str, tasks: int) -> DataFrame:
+    """Number all rows from 1, sorting them in at least `tasks` ranges. Even a few rows may be too wide for one task."""
+    whole = rows.withColumn("_all", F.lit(0))
+    one_group = Groups(("_all",), light=whole.limit(0), heavy=whole, is_hot=F.lit(True), heavy_tasks=tasks)
+    return one_group.numbered(order, name).heavy.drop("_all")
+
+
 def fan_out(rows: DataFrame, count: Column, name: str, block: int = 1_000) -> DataFrame:
     """Repeat each row `count` times, with an index from 0. A huge count is shared between tasks in blocks."""
     total, start, step = F.col("_total"), F.col("_start"), F.col("_step")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.operators import replies, requests
 from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings, call_model
-from ledgerloom.session import materialize
-from ledgerloom.skew import Groups
+from ledgerloom.session import materialize, text_task_count
+from ledgerloom.skew import Groups, number_all
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.settings import RunSettings
 
@@ -39,7 +39,7 @@ def call_in_waves(
     """
     if max_unsaved < 1:
         raise ValueError("max_unsaved must be at least 1.")
-    queue = Groups.of(pending.withColumn("_queue", F.lit(0)), "_queue").numbered(["request_id"], "_turn").rows
+    queue = number_all(pending, ["request_id"], "_turn", text_task_count(pending))
     waves = queue.select(*pending.columns, whole_quotient(F.col("_turn") - 1, max_unsaved).alias("_wave"))
     waves, first = materialize(waves, "waves", "_wave"), store.next_number()
     # A new store gets a first wave even if that is empty, so that it can be read.

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -83,6 +84,31 @@ def with_settings(spark, settings):
             spark.conf.unset(key)
 
 
+@contextmanager
+def finished_tasks(spark):
+    """Once the block has ended, the list holds the metrics of each task that it ran."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        listed = history.taskList(stage, 0, 2**31 - 1)
+        metrics = (listed.apply(index).taskMetrics() for index in range(listed.size()))
+        tasks.extend(one.get() for one in metrics if one.isDefined())
+
+
+def most_rows_received(tasks):
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def most_bytes_read(tasks):
+    return max(task.inputMetrics().bytesRead() + task.shuffleReadMetrics().localBytesRead() for task in tasks)
+
+
 def database(folder):
     """An in-memory DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
