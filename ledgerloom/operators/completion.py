@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,13 +13,16 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.errors import RunStoppedError
+from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.session import task_count
+from ledgerloom.sources.journal import Journal
 
 MAX_IN_FLIGHT = 64
 
@@ -81,20 +85,40 @@ class DigestClient:
         return f'```json\n["{hashlib.sha256(prompt.encode()).hexdigest()}"]\n```'
 
 
+def reply_schema(requests: DataFrame) -> StructType:
+    """The columns that `call_model` returns for these requests."""
+    return StructType([*requests.drop("messages", "_turn").schema, *from_arrow_schema(_OUTCOME)])
+
+
 def call_model(
-    requests: DataFrame, make_client: Callable[[], ChatClient], max_in_flight: int, attempts: int = 1
+    requests: DataFrame,
+    make_client: Callable[[], ChatClient],
+    max_in_flight: int,
+    attempts: int = 1,
+    journal: Journal | None = None,
+    max_unsaved: int = 1,
 ) -> DataFrame:
     """Replace each request's `messages` with its reply. If all its `attempts` fail, the row has an `error`.
 
     Each task makes one client, and tasks times threads never exceeds `max_in_flight`. The requests must carry
     their model settings. Every evaluation of the result makes the calls again, so write it before reading it.
+
+    With a `journal`, the requests must be numbered from 1 in `_turn`. They form waves of `max_unsaved`, and each task
+    stores its share of a wave before it starts on the next. A `RunStoppedError` is then noted in the journal rather
+    than raised, and the result holds the replies that were stored.
     """
     if min(max_in_flight, attempts) < 1:
         raise ValueError("max_in_flight and attempts must be at least 1.")
     tasks = min(max_in_flight, task_count(requests.sparkSession))
-    schema = StructType([*requests.drop("messages").schema, *from_arrow_schema(_OUTCOME)])
-    answer = partial(_answer_partition, make_client, max_in_flight // tasks, attempts)
-    return requests.repartition(tasks, "request_id").mapInArrow(answer, schema)
+    if journal is None:
+        answer = partial(_answer_partition, make_client, max_in_flight // tasks, attempts)
+        return requests.drop("_turn").repartition(tasks, "request_id").mapInArrow(answer, reply_schema(requests))
+
+    lanes, place = min(tasks, max_unsaved, requests.sparkSession.sparkContext.defaultParallelism), F.col("_turn") - 1
+    shares = {"_wave": whole_quotient(place, max_unsaved), "_lane": (place % max_unsaved % lanes).cast("int")}
+    dealt = requests.withColumns(shares).repartitionById(lanes, "_lane").sortWithinPartitions("_wave", "_lane")
+    answer = partial(_answer_lane, make_client, max_in_flight // lanes, attempts, journal)
+    return dealt.drop("_turn").mapInArrow(answer, reply_schema(requests))
 
 
 def _answer_partition(
@@ -102,13 +126,49 @@ def _answer_partition(
 ) -> Iterator[pa.RecordBatch]:
     answer = partial(_answer, make_client(), attempts)
     with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
-                requests = batch.slice(start, _REPLIES_PER_BATCH)
-                calls = requests.select(["messages", "model", "temperature", "max_tokens"]).to_pylist()
-                outcomes = pa.RecordBatch.from_pylist(list(pool.map(answer, calls)), _OUTCOME)
-                kept = requests.drop_columns("messages")
-                yield pa.record_batch(kept.columns + outcomes.columns, kept.schema.names + _OUTCOME.names)
+        yield from _answer_batches(pool, answer, batches)
+
+
+def _answer_lane(
+    make_client: Callable[[], ChatClient],
+    threads: int,
+    attempts: int,
+    journal: Journal,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    answer = partial(_answer, make_client(), attempts)
+    with ThreadPoolExecutor(threads) as pool:
+        for (wave, lane), pieces in itertools.groupby(_by_wave(batches), key=lambda piece: piece[0]):
+            if not (answered := journal.stored(wave, lane)):
+                if (stop := journal.stopped()) and wave >= stop["wave"]:
+                    continue
+                try:
+                    answered = list(_answer_batches(pool, answer, (requests for _, requests in pieces)))
+                except RunStoppedError as reason:
+                    journal.stop(wave, str(reason))
+                    return
+                journal.store(wave, lane, answered)
+            yield from answered
+
+
+def _by_wave(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Cut a lane's sorted requests wherever the wave changes, and give each piece with its wave and lane."""
+    for batch in batches:
+        requests = batch.drop_columns(["_wave", "_lane"])
+        for start, end in itertools.pairwise([0, *pc.run_end_encode(batch["_wave"]).run_ends.to_pylist()]):
+            yield (batch["_wave"][start].as_py(), batch["_lane"][start].as_py()), requests[start:end]
+
+
+def _answer_batches(
+    pool: ThreadPoolExecutor, answer: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
+            requests = batch.slice(start, _REPLIES_PER_BATCH)
+            calls = requests.select(["messages", "model", "temperature", "max_tokens"]).to_pylist()
+            outcomes = pa.RecordBatch.from_pylist(list(pool.map(answer, calls)), _OUTCOME)
+            kept = requests.drop_columns("messages")
+            yield pa.record_batch(kept.columns + outcomes.columns, kept.schema.names + _OUTCOME.names)
 
 
 def _answer(client: ChatClient, attempts: int, call: dict) -> dict:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.skew import lookup
-from ledgerloom.sources.locations import matching
+from ledgerloom.sources.journal import Journal
+from ledgerloom.sources.locations import matching, open_location, qualified
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,8 @@ class VersionedTable:
 
     Nothing is changed in place or deleted. A write counts once Spark has marked its folder with `_SUCCESS`, so
     readers never see half of one, and an upsert costs only as much as the rows it changes. The table's content is
-    its newest full version and the deltas after it. It supports one writer at a time.
+    its newest full version and the deltas after it. It supports one writer at a time. The one exception is a
+    `journal`, which grows file by file and gives way to the delta that it stands in for.
     """
 
     spark: SparkSession
@@ -54,6 +57,19 @@ class VersionedTable:
         """
         return self._write(rows, batch_id, "delta")
 
+    @contextmanager
+    def journal(self, batch_id: int, schema: StructType) -> Iterator[Journal]:
+        """A place where tasks store rows of a batch before its job ends. The block must `append_batch` that batch.
+
+        Until it has, and for good if it fails, the journal's rows are read as the batch. Afterwards it is removed.
+        """
+        version = self._new_version(self.spark.createDataFrame([], schema).limit(0), batch_id, "begun")
+        location = qualified(self.spark, f"{self.path}/version={version}")
+        yield Journal(location)
+        if version not in self._live_versions():
+            filesystem, folder = open_location(location)
+            filesystem.delete_dir(folder)
+
     def compact(self, rows: DataFrame) -> None:
         """Store `rows`, as resolved from this table, as a full version that readers can start from.
 
@@ -80,10 +96,13 @@ class VersionedTable:
         return rows.drop("version")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
+        return self._load([self._new_version(rows, number, kind)], rows.schema).select(rows.columns)
+
+    def _new_version(self, rows: DataFrame, number: int, kind: str) -> str:
         version = f"{number:010d}.{kind}.{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/version={version}")
-        return self._load([version], rows.schema).select(rows.columns)
+        return version
 
     def _load(self, versions: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -102,7 +121,7 @@ class VersionedTable:
     def _live_versions(self) -> list[str]:
         markers = matching(self.spark, self.path, "version=*/_SUCCESS")
         attempts = sorted(marker.split("/")[-2].removeprefix("version=") for marker in markers)
-        # One attempt counts per number: a compaction if there is one, as "full" sorts after "delta".
+        # One attempt counts per number: "full" sorts after "delta" and so wins, and "delta" after "begun".
         complete = list({attempt.partition(".")[0]: attempt for attempt in attempts}.values())
         start = max((index for index, version in enumerate(complete) if ".full." in version), default=0)
         return complete[start:]

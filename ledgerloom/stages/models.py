@@ -10,9 +10,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.errors import RunStoppedError
 from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.operators import replies, requests
-from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings, call_model
+from ledgerloom.operators.completion import MAX_IN_FLIGHT, ChatClient, ModelSettings, call_model, reply_schema
 from ledgerloom.session import materialize, text_task_count
 from ledgerloom.skew import Groups, number_all
 from ledgerloom.sources.versioned import VersionedTable
@@ -21,6 +22,9 @@ from ledgerloom.stages.settings import RunSettings
 # The most requests whose replies may be paid for but not yet stored.
 MAX_UNSAVED = 200
 
+# One Spark job takes whole waves up to this many requests, which bounds the small files in its journal.
+_REQUESTS_PER_JOB = 100_000
+
 OnWave = Callable[[DataFrame], None]
 
 
@@ -35,19 +39,28 @@ def call_in_waves(
 ) -> None:
     """Answer the requests in order of id, `max_unsaved` at a time, and pass each wave's stored replies to `on_wave`.
 
-    A stop, however abrupt, loses at most the wave that was under way.
+    A stop, however abrupt, loses at most `max_unsaved` replies. Unless `on_wave` has to run between them, many waves
+    share one Spark job, whose tasks store the replies in a journal as they go.
     """
     if max_unsaved < 1:
         raise ValueError("max_unsaved must be at least 1.")
     queue = number_all(pending, ["request_id"], "_turn", text_task_count(pending))
-    waves = queue.select(*pending.columns, whole_quotient(F.col("_turn") - 1, max_unsaved).alias("_wave"))
-    waves, first = materialize(waves, "waves", "_wave"), store.next_number()
+    per_job = max_unsaved * (1 if on_wave else max(_REQUESTS_PER_JOB // max_unsaved, 1))
+    jobs = queue.select(*pending.columns, "_turn", whole_quotient(F.col("_turn") - 1, per_job).alias("_job"))
+    jobs, first = materialize(jobs, "waves", "_job"), store.next_number()
     # A new store gets a first wave even if that is empty, so that it can be read.
-    for wave in range(max(math.ceil(waves.count() / max_unsaved), first == 0)):
-        due = waves.where(F.col("_wave") == wave).drop("_wave")
-        stored = store.append_batch(call_model(due, make_client, max_in_flight, attempts), first + wave)
-        if on_wave:
-            on_wave(stored)
+    for job in range(max(math.ceil(jobs.count() / per_job), first == 0)):
+        due = jobs.where(F.col("_job") == job).drop("_job")
+        if per_job == max_unsaved:
+            stored = store.append_batch(call_model(due, make_client, max_in_flight, attempts), first + job)
+            if on_wave:
+                on_wave(stored)
+            continue
+        with store.journal(first + job, reply_schema(due)) as journal:
+            store.append_batch(call_model(due, make_client, max_in_flight, attempts, journal, max_unsaved), first + job)
+            stop = journal.stopped()
+        if stop:
+            raise RunStoppedError(stop["reason"])
 
 
 def complete_requests(

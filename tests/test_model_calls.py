@@ -131,6 +131,55 @@ def test_a_run_stopped_near_its_end_repeats_at_most_one_wave(spark, tmp_path):
     assert 50 <= len(list(calls.iterdir())) - before < 100
 
 
+def test_small_waves_share_one_job_and_leave_no_small_files(spark, tmp_path):
+    asked = frame(spark, "model_requests", [chat(i, str(i)) for i in range(120)])
+    store = VersionedTable(spark, str(tmp_path))
+    answered = complete_requests(asked, lambda: lambda messages, **_: messages[0]["content"], store, max_unsaved=6)
+    assert tuples(answered, "request_id", "content") == [(i, str(i)) for i in range(120)]
+    assert len(list(tmp_path.iterdir())) == 1 and len(list(tmp_path.glob("*/*.parquet"))) <= 4
+
+
+def test_a_crash_in_mid_job_keeps_the_stored_replies_and_never_repeats_their_calls(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def client(messages, **settings):
+        prompt = messages[0]["content"]
+        if prompt == "33" and not (tmp_path / "mended").exists():
+            raise SystemExit("power cut")
+        (calls / f"{prompt}.{uuid.uuid4().hex}").touch()
+        return prompt
+
+    asked = frame(spark, "model_requests", [chat(i, str(i)) for i in range(40)])
+    store = VersionedTable(spark, str(tmp_path / "re plies"))
+    with pytest.raises(Exception, match="power cut"):
+        complete_requests(asked, lambda: client, store, max_in_flight=1, max_unsaved=5)
+    assert tuples(store.read(), "request_id", "content") == [(i, str(i)) for i in range(30)]
+
+    (tmp_path / "mended").touch()
+    answered = complete_requests(asked, lambda: client, store, max_unsaved=5)
+    assert tuples(answered, "request_id", "content", "requested_at") == [(i, str(i), at("07-01")) for i in range(40)]
+    assert sorted(int(call.stem) for call in calls.iterdir() if int(call.stem) < 30) == list(range(30))
+
+
+def test_a_retried_task_goes_on_from_its_stored_replies(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def client(messages, **settings):
+        prompt = messages[0]["content"]
+        if prompt == "33" and not (tmp_path / "lost once").exists():
+            (tmp_path / "lost once").touch()
+            raise SystemExit("worker lost")
+        (calls / uuid.uuid4().hex).touch()
+        return prompt
+
+    asked = frame(spark, "model_requests", [chat(i, str(i)) for i in range(60)])
+    answered = complete_requests(asked, lambda: client, VersionedTable(spark, str(tmp_path / "replies")), max_unsaved=8)
+    assert tuples(answered, "request_id", "content") == [(i, str(i)) for i in range(60)]
+    assert len(list(calls.iterdir())) <= 61
+
+
 def test_ledgers_are_published_while_calls_go_on_and_failures_are_retried(spark, output, tmp_path):
     def client(messages, **settings):
         user = messages[0]["content"]
