@@ -28,11 +28,15 @@ _DAY = ("day", "last_micros", "txns", "pence")
 _ACCOUNT = ("txns", "pence", "last_micros", "lowest_pence", "lowest_day")
 _RUN = ("first_micros", "last_micros", "txns", "pence", "gambling_txns")
 
+# A Python worker keeps two pandas frames for every account until it has a whole Arrow batch of results to send.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 
 class AccountBalances(FeedJob):
     """Each account's balance and its lowest end-of-day balance. A late row counts on the day it was booked."""
 
     name = "account_balances"
+    settings = _SMALL_BATCHES
     columns = {
         "user_id": "string",
         "txns": "bigint",
@@ -79,6 +83,7 @@ class SpendingBursts(FeedJob):
     """Runs of at least `min_txns` card or cash payments, each at most `gap_minutes` after the one before."""
 
     name = "spending_bursts"
+    settings = _SMALL_BATCHES
     columns = {
         "user_id": "string",
         "started_at": "timestamp",

@@ -6,13 +6,16 @@ task. After these stateless steps, a key arrives at most once per chunk of input
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+# Grouping takes several times the memory of its input, whereas picking first rows takes little more than a copy.
+_COMBINED_BYTES = 4 << 20
+_DISTINCT_BYTES = 16 << 20
+
 
 def combine_in_task(feed: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Partial aggregates by key, given as column -> `sum`, `min` or `max`."""
@@ -22,7 +25,7 @@ def combine_in_task(feed: DataFrame, keys: Sequence[str], aggregates: Mapping[st
         totals = chunk.group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
         return totals.select(results).rename_columns([*keys, *aggregates])
 
-    return _by_chunk(feed.select(*keys, *aggregates), combine, batches_per_chunk=100)
+    return _by_chunk(feed.select(*keys, *aggregates), combine, _COMBINED_BYTES)
 
 
 def distinct_in_task(feed: DataFrame, key: str) -> DataFrame:
@@ -31,12 +34,20 @@ def distinct_in_task(feed: DataFrame, key: str) -> DataFrame:
     def firsts(chunk: pa.Table) -> pa.Table:
         return chunk.take(pc.index_in(chunk[key].unique(), chunk[key]))
 
-    return _by_chunk(feed, firsts, batches_per_chunk=20)
+    return _by_chunk(feed, firsts, _DISTINCT_BYTES)
 
 
-def _by_chunk(rows: DataFrame, shrink: Callable[[pa.Table], pa.Table], batches_per_chunk: int) -> DataFrame:
+def _by_chunk(rows: DataFrame, shrink: Callable[[pa.Table], pa.Table], chunk_bytes: int) -> DataFrame:
     def shrink_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, batches_per_chunk)):
+        while chunk := _next_chunk(batches, chunk_bytes):
             yield from shrink(pa.Table.from_batches(chunk)).to_batches()
 
     return rows.mapInArrow(shrink_partition, rows.schema.toNullable())
+
+
+def _next_chunk(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> list[pa.RecordBatch]:
+    chunk, size = [], 0
+    while size < chunk_bytes and (batch := next(batches, None)) is not None:
+        chunk.append(batch)
+        size += batch.nbytes
+    return chunk

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ class FeedJob(ABC):
     """
 
     name: str
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
         self.spark = spark
@@ -44,7 +45,7 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writer = self.writer(feed).option("checkpointLocation", f"{self.output.folder}/checkpoints/{self.name}")
-        with _STARTING, _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ class FeedJob(ABC):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, of_job: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, just long enough for a starting stream to copy them.
 
     State that is never evicted belongs on disk rather than on the heap, and its partitions cannot be coalesced later.
@@ -67,6 +68,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(task_count(spark)),
+        **of_job,
     }
     left_open = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in left_open:

@@ -6,7 +6,9 @@ from ledgerloom.operators.completion import DigestClient
 from ledgerloom.session import TEXT_SHARE_SETTING
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages.ledgers import request_ledgers
-from tests.support import finished_tasks, with_settings, write_table
+from ledgerloom.streaming.account_state import AccountBalances
+from ledgerloom.streaming.combine import combine_in_task
+from tests.support import finished_tasks, frame, tuples, txn, with_settings, write_table
 
 
 def long_text(seed):
@@ -21,3 +23,23 @@ def test_no_task_holds_the_whole_queue_of_prompts(spark, output, tmp_path):
     with with_settings(spark, {TEXT_SHARE_SETTING: "400000"}), finished_tasks(spark) as tasks:
         assert request_ledgers(asked, DigestClient, output, max_unsaved=100).count() == 200
     assert max(task.shuffleReadMetrics().localBytesRead() for task in tasks) < 900_000
+
+
+def test_a_long_partition_is_combined_a_few_megabytes_at_a_time(spark):
+    rows = spark.range(300_000, numPartitions=1).selectExpr("repeat('u', 100) AS user_id", "1L AS txns")
+    counts = [row.txns for row in combine_in_task(rows, ["user_id"], {"txns": "sum"}).collect()]
+    assert sum(counts) == 300_000 and max(counts) <= 50_000
+
+
+def test_balances_pass_through_python_in_small_batches_without_changing_the_session(spark, output, tmp_path):
+    def small_only(batches):
+        for batch in batches:
+            if batch.num_rows > 1_000:
+                raise ValueError(f"{batch.num_rows} rows at once")
+            yield batch
+
+    write_table(tmp_path, "ledger", [txn(i, "01-01", 1) for i in range(3_000)])
+    feed = Tables(spark, str(tmp_path)).stream("ledger")
+    job = AccountBalances(spark, output, frame(spark, "opening_balances", [{"user_id": "u1"}]))
+    assert tuples(job.catch_up(feed.mapInArrow(small_only, feed.schema)), "txns", "balance") == [(3_000, 3_000)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None
