@@ -6,6 +6,7 @@ import ast
 import json
 import re
 import warnings
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import compute_once
 from ledgerloom.operators import replies
+from ledgerloom.session import text_task_count
 
 _SPACE = "[ \t\n\r]*"
 _ARRAY_OF_OBJECTS = re.compile(rf"\[{_SPACE}(?=\{{)")
@@ -21,6 +23,9 @@ _CLOSING = re.compile(rf"{_SPACE}\]")
 
 _FOUND = pa.struct({"texts": pa.list_(pa.string()), "unfinished": pa.bool_()})
 
+# Replies run to tens of kilobytes and are copied several times over while they are read, so few are read at once.
+_REPLIES_PER_BATCH = 50
+
 
 def salvage(raw_replies: DataFrame) -> DataFrame:
     """The replies that are bad JSON or no array, once each, with the `elements` that can be recovered from them.
@@ -31,13 +36,17 @@ def salvage(raw_replies: DataFrame) -> DataFrame:
     triaged = replies.triage(raw_replies.withColumn("_content", F.col("content")))
     broken = triaged.where(F.col("status").isin("bad_json", "not_array")).drop("text", "elements")
     recover = F.arrow_udf(_recover_all, "texts array<string>, unfinished boolean")
-    found = compute_once(broken.dropDuplicates(["reply_id"]), _found=recover("_content"))
+    distinct = broken.repartition(text_task_count(broken), "reply_id").dropDuplicates(["reply_id"])
+    found = compute_once(distinct, _found=recover("_content"))
     elements = F.transform("_found.texts", lambda text: F.try_parse_json(text))
     return compute_once(found, elements=elements, unfinished=F.col("_found.unfinished")).drop("_content", "_found")
 
 
-def _recover_all(contents: pa.Array) -> pa.Array:
-    return pa.array([_from_json(text) or _from_literal(text) for text in contents.to_pylist()], _FOUND)
+def _recover_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), _REPLIES_PER_BATCH):
+            contents = batch.slice(start, _REPLIES_PER_BATCH).to_pylist()
+            yield pa.array([_from_json(text) or _from_literal(text) for text in contents], _FOUND)
 
 
 def _from_json(content: str) -> dict | None:

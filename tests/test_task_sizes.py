@@ -3,12 +3,13 @@
 import random
 
 from ledgerloom.operators.completion import DigestClient
+from ledgerloom.operators.salvage import salvage
 from ledgerloom.session import TEXT_SHARE_SETTING
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages.ledgers import request_ledgers
 from ledgerloom.streaming.account_state import AccountBalances
 from ledgerloom.streaming.combine import combine_in_task
-from tests.support import finished_tasks, frame, tuples, txn, with_settings, write_table
+from tests.support import finished_tasks, frame, most_rows_received, tuples, txn, with_settings, write_table
 
 
 def long_text(seed):
@@ -43,3 +44,13 @@ def test_balances_pass_through_python_in_small_batches_without_changing_the_sess
     job = AccountBalances(spark, output, frame(spark, "opening_balances", [{"user_id": "u1"}]))
     assert tuples(job.catch_up(feed.mapInArrow(small_only, feed.schema)), "txns", "balance") == [(3_000, 3_000)]
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None
+
+
+def test_broken_replies_are_shared_between_tasks_by_their_size(spark, tmp_path):
+    cut_off = [{"reply_id": i, "content": f'[{{"amount": {i}}}, {{"note": "{long_text(i)}'} for i in range(600)]
+    write_table(tmp_path, "ledger_replies", cut_off)
+    with with_settings(spark, {TEXT_SHARE_SETTING: "1200000"}), finished_tasks(spark) as tasks:
+        found = salvage(Tables(spark, str(tmp_path)).read("ledger_replies"))
+        recovered = tuples(found.selectExpr("reply_id", "to_json(elements)", "unfinished"))
+    assert recovered == [(i, f'[{{"amount":{i}}}]', True) for i in range(600)]
+    assert most_rows_received(tasks) < 100
