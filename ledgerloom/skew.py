@@ -19,10 +19,14 @@ from ledgerloom.session import materialize, task_count
 MAX_GROUP_ROWS_SETTING = "spark.ledgerloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Adaptive execution sizes tasks by compressed bytes, but a chain of windows holds several unpacked copies of each row.
+ROWS_PER_TASK_SETTING = "spark.ledgerloom.windowRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 # Bounds every broadcast in this module. A key outside the largest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
-# Sizes are estimated from about this many rows of a group at the limit. The estimate only chooses the route.
+# Sizes are estimated from about this many rows of a group at the limit. The estimate never changes a result.
 _PROBES_PER_GROUP = 100
 
 _RANGE_KEY = ("_group", "_range")
@@ -37,12 +41,16 @@ def max_group_rows(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by `keys`: `light` holds the ordinary groups and `heavy` the oversized ones, if there are any."""
+    """Rows grouped by `keys`: `light` holds the ordinary groups and `heavy` the oversized ones, if there are any.
+
+    `light_tasks` and `heavy_tasks` are the tasks that windows over them need for their number of rows.
+    """
 
     keys: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None = None
     is_hot: Column | None = None
+    light_tasks: int = 0
     heavy_tasks: int = 0
 
     @classmethod
@@ -51,20 +59,25 @@ class Groups:
         limit = limit or max_group_rows(rows)
         fraction = min(1.0, _PROBES_PER_GROUP / limit)
         digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-        hot = (
+        sizes = (
             rows.selectExpr(f"{digest} AS digest")
             .sample(fraction, seed=0)
-            .groupBy("digest")
+            .rollup("digest")
             .count()
             .where(F.col("count") > limit * fraction)
             .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            .limit(MAX_HOT_KEYS + 1)
             .collect()
         )
+        # The row without a digest counts all groups together.
+        hot = [row for row in sizes if row.digest is not None]
+        in_all, in_hot = max((row["count"] for row in sizes), default=0), sum(row["count"] for row in hot)
+        per_task = fraction * int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        light_tasks, heavy_tasks = int((in_all - in_hot) / per_task), int(in_hot / per_task)
         if not hot:
-            return cls(keys, rows)
+            return cls(keys, rows, light_tasks=light_tasks)
         is_hot = F.expr("{} IN ({})".format(digest, ", ".join(f"{row.digest}L" for row in hot)))
-        return cls(keys, rows.where(~is_hot), rows.where(is_hot), is_hot)
+        return cls(keys, rows.where(~is_hot), rows.where(is_hot), is_hot, light_tasks, heavy_tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -73,7 +86,7 @@ class Groups:
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
         """Run a step that never mixes groups: a filter, a projection, or an aggregation by the keys and more."""
-        return self._route(step, step)
+        return replace(self._route(step, step), light_tasks=self.light_tasks)
 
     def attach(self, table: DataFrame, how: str = "left") -> Groups:
         """Join a table that has at most one row per key. Only the rows of the hot keys are broadcast."""
@@ -99,7 +112,7 @@ class Groups:
         def by_parts(rows: DataFrame) -> DataFrame:
             return materialize(Groups.of(materialize(rows, "hot-rows"), *keys).overall(**aggregates).rows, "hot-rows")
 
-        return self._route(by_window, by_parts if subkeys else by_broadcast)
+        return self._spread()._route(by_window, by_parts if subkeys else by_broadcast)
 
     def running(
         self,
@@ -133,7 +146,7 @@ class Groups:
                 whole[name] = F.coalesce(own + before, own, before).cast(local.schema[name].dataType)
             return local.withColumns(whole).drop(*_RANGE_KEY, "_place", "_carry")
 
-        return self._route(lambda rows: within(rows, *self.keys), by_ranges)
+        return self._spread()._route(lambda rows: within(rows, *self.keys), by_ranges)
 
     def numbered(self, order: Order, name: str) -> Groups:
         """Number the rows of each group from 1."""
@@ -146,10 +159,19 @@ class Groups:
             shifted = ranges.join(_settled(shifts), list(_RANGE_KEY))
             return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*_RANGE_KEY, "_place", "_shift")
 
+        # Not spread first, since Spark could then no longer apply a filter on the number ahead of the shuffle.
         return self._route(lambda rows: rows.withColumn(name, number), by_ranges)
 
+    def _spread(self) -> Groups:
+        """Deal the ordinary groups out by their number of rows, if that takes more tasks than there are cores."""
+        if self.light_tasks <= self.light.sparkSession.sparkContext.defaultParallelism:
+            return self
+        return replace(self, light=self.light.repartition(self.light_tasks, *self.keys))
+
     def _route(self, light: Callable[[DataFrame], DataFrame], heavy: Callable[[DataFrame], DataFrame]) -> Groups:
-        return replace(self, light=light(self.light), heavy=None if self.heavy is None else heavy(self.heavy))
+        """Take a step by both routes. Later steps reuse its partitions, so the rows are not dealt out again."""
+        oversized = None if self.heavy is None else heavy(self.heavy)
+        return replace(self, light=light(self.light), heavy=oversized, light_tasks=0)
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         """The keys as one struct, on which a join treats null as a value like any other."""

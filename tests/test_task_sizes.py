@@ -2,15 +2,19 @@
 
 import random
 
+from ledgerloom.learning.unusual import score_unusual
 from ledgerloom.operators.completion import DigestClient
 from ledgerloom.operators.salvage import salvage
 from ledgerloom.session import TEXT_SHARE_SETTING
+from ledgerloom.skew import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from ledgerloom.sources.tables import Tables
 from ledgerloom.stages.ledgers import request_ledgers
 from ledgerloom.streaming.account_state import AccountBalances
 from ledgerloom.streaming.combine import combine_in_task
 from tests.support import finished_tasks, frame, most_rows_received, tuples, txn, with_settings, write_table
 
+SMALL_TASKS = {MAX_GROUP_ROWS_SETTING: "1000", ROWS_PER_TASK_SETTING: "400"}
+
 
 def long_text(seed):
     """20 kB that hardly compress."""
@@ -54,3 +58,12 @@ def test_broken_replies_are_shared_between_tasks_by_their_size(spark, tmp_path):
         recovered = tuples(found.selectExpr("reply_id", "to_json(elements)", "unfinished"))
     assert recovered == [(i, f'[{{"amount":{i}}}]', True) for i in range(600)]
     assert most_rows_received(tasks) < 100
+
+
+def test_scoring_takes_more_tasks_for_more_rows(spark):
+    rows = [txn(i, f"01-01 {i % 24:02}:00", i % 7 + 1, user_id=f"u{i % 500}") for i in range(4_000)]
+    ledger = frame(spark, "ledger", rows)
+    with with_settings(spark, SMALL_TASKS), finished_tasks(spark) as tasks:
+        scores = tuples(score_unusual(ledger))
+    assert scores == tuples(score_unusual(ledger))
+    assert most_rows_received(tasks) < 1_000
