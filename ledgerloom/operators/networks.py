@@ -21,6 +21,9 @@ MIN_LINKED_LETTERS = 7
 _HEAD_LETTERS = 3
 _DIGEST_LENGTH = 64
 
+# A shared tail is expanded into this many patterns, and a shared head into more.
+_PATTERNS_PER_END = 2 * _HEAD_LETTERS
+
 
 def spelling_clusters(ledger: DataFrame) -> DataFrame:
     """Group each user's spellings of a party that differ by a cut, by glued-on letters or by one typing error."""
@@ -62,7 +65,7 @@ def _links(spellings: DataFrame) -> DataFrame:
     patterns = F.when(F.col("shared") == head, keeping_head).otherwise(edits(1, F.lit(_HEAD_LETTERS)))
     ends_of_words = spellings.where(length >= MIN_LINKED_LETTERS).withColumn("shared", F.explode(F.array(head, tail)))
     return (
-        Groups.of(ends_of_words, "user_id", "shared")
+        Groups.of(ends_of_words, "user_id", "shared", weight=_PATTERNS_PER_END)
         .overall(sharers=F.count("*"))
         .apply(lambda rows: rows.where(F.col("sharers") > 1).select("user_id", "shared", "node", F.inline(patterns)))
         .overall("pattern", a=F.min(F.when(F.col("owned"), F.col("node"))))

@@ -54,8 +54,11 @@ class Groups:
     heavy_tasks: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, limit: int | None = None) -> Groups:
-        """Size up the groups of `rows`. This runs one job, which reads only the key columns."""
+    def of(cls, rows: DataFrame, *keys: str, limit: int | None = None, weight: int = 1) -> Groups:
+        """Size up the groups of `rows`. This runs one job, which reads only the key columns.
+
+        A row that will be expanded between windows can count as `weight` rows toward a task's share.
+        """
         limit = limit or max_group_rows(rows)
         fraction = min(1.0, _PROBES_PER_GROUP / limit)
         digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
@@ -73,7 +76,7 @@ class Groups:
         hot = [row for row in sizes if row.digest is not None]
         in_all, in_hot = max((row["count"] for row in sizes), default=0), sum(row["count"] for row in hot)
         per_task = fraction * int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        light_tasks, heavy_tasks = int((in_all - in_hot) / per_task), int(in_hot / per_task)
+        light_tasks, heavy_tasks = int((in_all - in_hot) * weight / per_task), int(in_hot * weight / per_task)
         if not hot:
             return cls(keys, rows, light_tasks=light_tasks)
         is_hot = F.expr("{} IN ({})".format(digest, ", ".join(f"{row.digest}L" for row in hot)))

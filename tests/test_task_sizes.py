@@ -4,6 +4,7 @@ import random
 
 from ledgerloom.learning.unusual import score_unusual
 from ledgerloom.operators.completion import DigestClient
+from ledgerloom.operators.networks import spelling_clusters
 from ledgerloom.operators.salvage import salvage
 from ledgerloom.session import TEXT_SHARE_SETTING
 from ledgerloom.skew import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
@@ -67,3 +68,13 @@ def test_scoring_takes_more_tasks_for_more_rows(spark):
         scores = tuples(score_unusual(ledger))
     assert scores == tuples(score_unusual(ledger))
     assert most_rows_received(tasks) < 1_000
+
+
+def test_spellings_are_expanded_and_linked_in_small_shares(spark):
+    names = ("CORNERSHOP", "CORNERSHIP")
+    rows = [txn(i, "01-01", -1, user_id=f"u{i // 2}", description_raw=names[i % 2]) for i in range(900)]
+    with with_settings(spark, SMALL_TASKS), finished_tasks(spark) as tasks:
+        clusters = spelling_clusters(frame(spark, "ledger", rows))
+    assert tuples(clusters, "canonical", "cluster_size") == [("CORNERSHIP", 2)] * 900
+    # Counting the spellings fits one task, but linking their 1,800 heads and tails must not be left to one.
+    assert most_rows_received(tasks) <= 900
