@@ -10,7 +10,7 @@ from ledgerloom.functions import terms
 from ledgerloom.functions.money import total
 from ledgerloom.operators import replies
 from ledgerloom.schemas import TRANSACTION
-from ledgerloom.session import cached
+from ledgerloom.session import materialize, scratch_scope, text_task_count
 from ledgerloom.stages.output import Output
 from ledgerloom.streaming.job import FeedJob
 
@@ -55,11 +55,17 @@ class LatestLedgers(FeedJob):
         return self.accepted.read().groupBy("user_id").agg(latest).select("user_id", "latest.*")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unusable = batch.where(~replies.is_usable()).select("user_id", "reply_id", "status", "error", "text")
+        # Each reply is parsed once. The best are then chosen by their keys, so no parsed reply is sorted or cached.
+        marks = {"text": F.when(~replies.is_usable(), F.col("text")), "_row": F.monotonically_increasing_id()}
+        with scratch_scope(batch.sparkSession):
+            parsed = materialize(batch.withColumns(marks), "replies")
+            unusable = parsed.where(~replies.is_usable()).select("user_id", "reply_id", "status", "error", "text")
             self.rejected.append_batch(unusable.dropDuplicates(["reply_id"]), batch_id)
-            best = replies.latest_usable(batch, "user_id").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self.rows.append_batch(replies.parse_transactions(best, "batch_id"), batch_id)
+            parsed = parsed.where(replies.is_usable()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            best = replies.latest_usable(parsed.drop("elements"), "user_id")
+            dealt = parsed.repartition(text_task_count(parsed), "_row")
+            chosen = dealt.join(best.select("_row").hint("shuffle_hash"), "_row", "left_semi")
+            self.rows.append_batch(replies.parse_transactions(chosen, "batch_id"), batch_id)
             self.accepted.append_batch(best.select("user_id", "batch_id", "completed_at", "reply_id"), batch_id)
 
 

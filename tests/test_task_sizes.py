@@ -1,10 +1,12 @@
 """What one task holds does not grow with the input. Every prompt, reply and client here is made up for the test."""
 
+import json
 import random
 
 from ledgerloom.learning.unusual import score_unusual
 from ledgerloom.operators.completion import DigestClient
 from ledgerloom.operators.networks import spelling_clusters
+from ledgerloom.operators.replies import triage
 from ledgerloom.operators.salvage import salvage
 from ledgerloom.session import TEXT_SHARE_SETTING
 from ledgerloom.skew import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
@@ -12,7 +14,17 @@ from ledgerloom.sources.tables import Tables
 from ledgerloom.stages.ledgers import request_ledgers
 from ledgerloom.streaming.account_state import AccountBalances
 from ledgerloom.streaming.combine import combine_in_task
-from tests.support import finished_tasks, frame, most_rows_received, tuples, txn, with_settings, write_table
+from ledgerloom.streaming.reply_feed import LatestLedgers
+from tests.support import (
+    finished_tasks,
+    frame,
+    most_bytes_read,
+    most_rows_received,
+    tuples,
+    txn,
+    with_settings,
+    write_table,
+)
 
 SMALL_TASKS = {MAX_GROUP_ROWS_SETTING: "1000", ROWS_PER_TASK_SETTING: "400"}
 
@@ -78,3 +90,14 @@ def test_spellings_are_expanded_and_linked_in_small_shares(spark):
     assert tuples(clusters, "canonical", "cluster_size") == [("CORNERSHIP", 2)] * 900
     # Counting the spellings fits one task, but linking their 1,800 heads and tails must not be left to one.
     assert most_rows_received(tasks) <= 900
+
+
+def test_no_task_reads_a_batch_of_replies_back_unpacked(spark, output, tmp_path):
+    content = json.dumps([{"amount": 1, "currency": "GBP", "description_raw": "POS CORNER SHOP " * 20}] * 50)
+    answers = [{"reply_id": i, "user_id": f"u{i % 100:02}", "content": content} for i in range(200)]
+    write_table(tmp_path, "ledger_replies", answers * 2)
+    job = LatestLedgers(spark, output)
+    with finished_tasks(spark) as tasks:
+        job._store(triage(Tables(spark, str(tmp_path)).read("ledger_replies")), 0)
+    assert tuples(job.result()) == [(f"u{i:02}", 100 + i, 50, 50) for i in range(100)]
+    assert most_bytes_read(tasks) < 100 * len(content)
