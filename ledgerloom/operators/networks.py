@@ -13,7 +13,7 @@ from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.income import with_payer
 from ledgerloom.schemas import TOTAL
 from ledgerloom.session import materialize
-from ledgerloom.skew import Groups
+from ledgerloom.skew import Groups, materialize_in_shares, rows_per_task
 
 # Shorter spellings are too easily one edit away from an unrelated name.
 MIN_LINKED_LETTERS = 7
@@ -27,14 +27,16 @@ _PATTERNS_PER_END = 2 * _HEAD_LETTERS
 
 def spelling_clusters(ledger: DataFrame) -> DataFrame:
     """Group each user's spellings of a party that differ by a cut, by glued-on letters or by one typing error."""
-    spellings = materialize(
+    spellings = materialize_in_shares(
         with_payer(ledger).groupBy("user_id", F.col("payer").alias("spelling")).agg(F.count("*").alias("txns")),
         "spellings",
     ).withColumn("node", F.concat_ws(" ", "user_id", "spelling"))
-    components = connected_components(_links(spellings))
-    clustered = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tasks = max(ledger.sparkSession.sparkContext.defaultParallelism, spellings.count() // rows_per_task(spellings))
+    components = connected_components(_links(spellings)).repartition(tasks, "node")
+    labelled = spellings.repartition(tasks, "node").join(components, "node", "left")
+    clustered = labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
     return (
-        Groups.of(clustered, "component")
+        Groups.of(materialize_in_shares(clustered, "clustered"), "component")
         .overall(commonest=F.min(F.struct(-F.col("txns"), "spelling")), cluster_size=F.count("*"))
         .rows.select("user_id", "spelling", "txns", F.col("commonest.spelling").alias("canonical"), "cluster_size")
     )

@@ -95,13 +95,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str, rows_per_file: int | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and go on from there.
 
     Parquet is used rather than `checkpoint()` because later steps then get column pruning and true size statistics.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

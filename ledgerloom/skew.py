@@ -23,6 +23,9 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 ROWS_PER_TASK_SETTING = "spark.ledgerloom.windowRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+# By default, Spark gives one task at most 32 files however small they are, and so at most two shares of rows.
+_FILES_PER_SHARE = 16
+
 # Bounds every broadcast in this module. A key outside the largest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -39,6 +42,19 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """The share of rows that one task should sort, as set for the session."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def materialize_in_shares(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, for rows that pack so tightly that a split of the usual size would hold many millions.
+
+    A task that feeds a shuffle of over 200 partitions keeps all its rows in memory, unpacked, until it ends.
+    """
+    return materialize(rows, label, rows_per_file=max(1, rows_per_task(rows) // _FILES_PER_SHARE))
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by `keys`: `light` holds the ordinary groups and `heavy` the oversized ones, if there are any.
@@ -75,7 +91,7 @@ class Groups:
         # The row without a digest counts all groups together.
         hot = [row for row in sizes if row.digest is not None]
         in_all, in_hot = max((row["count"] for row in sizes), default=0), sum(row["count"] for row in hot)
-        per_task = fraction * int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        per_task = fraction * rows_per_task(rows)
         light_tasks, heavy_tasks = int((in_all - in_hot) * weight / per_task), int(in_hot * weight / per_task)
         if not hot:
             return cls(keys, rows, light_tasks=light_tasks)

@@ -92,6 +92,18 @@ def test_spellings_are_expanded_and_linked_in_small_shares(spark):
     assert most_rows_received(tasks) <= 900
 
 
+def test_no_task_reads_all_spellings_however_tightly_they_are_stored(spark):
+    users = {f"u{i:03}": ("CORNERSHOP", "HARBOURCAFE" if i % 10 else "CORNERSHIP") for i in range(1_000)}
+    pairs = [(user, name) for user, names in users.items() for name in names]
+    rows = [txn(i, "01-01", -1, user_id=user, description_raw=name) for i, (user, name) in enumerate(pairs)]
+    full_splits = {"spark.sql.files.minPartitionNum": "1"}
+    with with_settings(spark, SMALL_TASKS | full_splits), finished_tasks(spark) as tasks:
+        clusters = tuples(spelling_clusters(frame(spark, "ledger", rows)))
+    expected = [(user, name, 1, *(("CORNERSHIP", 2) if user.endswith("0") else (name, 1))) for user, name in pairs]
+    assert clusters == sorted(expected)
+    assert max(task.inputMetrics().recordsRead() for task in tasks) <= 800
+
+
 def test_no_task_reads_a_batch_of_replies_back_unpacked(spark, output, tmp_path):
     content = json.dumps([{"amount": 1, "currency": "GBP", "description_raw": "POS CORNER SHOP " * 20}] * 50)
     answers = [{"reply_id": i, "user_id": f"u{i % 100:02}", "content": content} for i in range(200)]
