@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType, TimestampType
 
 from ledgerloom.functions.dates import iso_text
+from ledgerloom.functions.feed_text import contains_any
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
@@ -71,4 +72,4 @@ def _render_cell(field: StructField) -> Column:
 
 def _quote(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text)
+    return F.when((text == "") | contains_any(text, '"', ",", "\r", "\n"), quoted).otherwise(text)

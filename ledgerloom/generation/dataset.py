@@ -42,9 +42,10 @@ def synthetic_accounts(
 ) -> tuple[DataFrame, DataFrame]:
     """The finished ledger of generated personas, and their opening balances.
 
-    A generated account has some 150 rows at most, so plain windows by user are safe throughout.
+    A generated account has some 150 rows at most, so plain windows by user are safe throughout. Pay, spending and
+    planted events stay apart until calibration, so that each step shuffles and stores only the rows it can change.
     """
-    ordinary = _ordinary_activity(personas, counterparties, seed, period)
+    ordinary, named_pay = _ordinary_activity(personas, counterparties, seed, period)
     big_spenders = ordinary.where(Draws(seed, "user_id").chance("big spender", BIG_SPENDER_CHANCE))
     events = [
         injections.event_rows(personas, seed, period, scenarios=_EVENTS),
@@ -52,54 +53,87 @@ def synthetic_accounts(
         injections.edge_case_rows(personas, seed, period).withColumn("essential", F.lit(True)),
         variety.big_purchase_rows(big_spenders, counterparties, seed, period),
     ]
-    planted = with_fresh_ids(union_by_name(events), ("user_id", "timestamp", "amount", "description_raw"), ordinary)
-    whole = injections.extend(ordinary.withColumn("essential", F.lit(True)), materialize(planted, "planted"))
-    if period.months >= 3:
-        seasons = variety.with_off_seasons(whole, seed, period, personas.where(F.col("archetype") == "seasonal"))
-        whole = seasons.withColumn("timestamp", F.col("new_timestamp"))
-    spaced = materialize(_clear_followup_days(whole, period).select(ordinary.columns), "spaced")
-
-    followups = with_fresh_ids(injections.followup_rows(spaced, seed), ("credit_txn_id", "seq"), taken=spaced)
+    added = with_fresh_ids(union_by_name(events), ("user_id", "timestamp", "amount", "description_raw"), ordinary)
+    planted = injections.extend(ordinary.withColumn("essential", F.lit(True)).limit(0), materialize(added, "planted"))
+    spaced = _without_clashes(_in_season(planted, personas, seed, period)).select(ordinary.columns)
+    spaced = materialize(spaced, "spaced")
+
+    is_credit = terms.is_credit().eqNullSafe(True)
+    texts = variety.alias_texts(named_pay, counterparties, personas, seed)
+    pay = variety.with_alias_texts(_in_season(ordinary.where(is_credit), personas, seed, period), texts)
+    whole = union_by_name([ordinary.where(~is_credit), materialize(pay, "earnings"), spaced])
+
+    followups = with_fresh_ids(injections.followup_rows(spaced, seed), ("credit_txn_id", "seq"), taken=whole)
     in_notes = F.least(F.round("new_amount", -1), F.lit(-10)).cast(MONEY)
     amount = F.when(terms.has_source("atm") & F.isnull("risk_flag"), in_notes).otherwise(F.col("new_amount"))
     # Calibration comes after everything that changes the totals, and before settlement, which needs the amounts.
-    calibrated = calibrate(injections.extend(spaced, materialize(followups, "followups")), personas, seed, period)
-    intended = materialize(calibrated.withColumn("amount", amount).drop("new_amount"), "intended")
+    calibrated = calibrate(injections.extend(whole, materialize(followups, "followups")), personas, seed, period)
+    cleared = _clear_followup_days(calibrated, spaced, period)
+    intended = materialize(cleared.withColumn("amount", amount).select(ordinary.columns), "intended")
 
     opening = materialize(_opening_balances(intended, seed, period), "opening")
-    return settled_ledger(intended, materialize(settle(intended, opening), "settled")).select(intended.columns), opening
+    return settled_ledger(intended, settle(intended, opening)).select(intended.columns), opening
 
 
-def _ordinary_activity(personas: DataFrame, counterparties: DataFrame, seed: int, period: Period) -> DataFrame:
-    activity = materialize(generate_ledgers(personas, counterparties, seed, period, keep=["edge_case"]), "activity")
+def _ordinary_activity(
+    personas: DataFrame, counterparties: DataFrame, seed: int, period: Period
+) -> tuple[DataFrame, DataFrame]:
+    """All ordinary rows with messy text, and the pay from named payers with the tidy text that identifies them."""
+    activity = generate_ledgers(personas, counterparties, seed, period, keep=["edge_case"])
     hidden = F.col("is_income") & F.col("edge_case").eqNullSafe("unverifiable")
     noisy = add_noise(activity, seed, F.when(hidden, _ANONYMOUS_PAYER).otherwise(F.col("party")), feed_channel())
-    worded = noisy.withColumn("description_raw", F.coalesce("description", "description_raw"))
-    named_pay = activity.where(terms.has_source(*variety.PAYER_SOURCES) & ~hidden)
-    aliased = variety.with_alias_texts(worded, variety.alias_texts(named_pay, counterparties, personas, seed))
-    return materialize(aliased.select("txn_id", "user_id", *TRANSACTION, "party"), "ordinary")
+    texts = {
+        "description_raw": F.coalesce("description", "description_raw"),
+        "tidy": F.when(terms.has_source(*variety.PAYER_SOURCES) & ~hidden, F.col("description_raw")),
+    }
+    worded = noisy.withColumns(texts).select("txn_id", "user_id", *TRANSACTION, "party", "tidy")
+    stored = materialize(worded, "ordinary")
+    return stored.drop("tidy"), stored.where(F.isnotnull("tidy")).withColumn("description_raw", F.col("tidy"))
 
 
-def _clear_followup_days(ledger: DataFrame, period: Period) -> DataFrame:
-    """Leave the days after each suspicious credit to its own follow-ups.
+def _in_season(rows: DataFrame, personas: DataFrame, seed: int, period: Period) -> DataFrame:
+    """Move the income of seasonal earners out of their off-season, if the period is long enough to have one."""
+    if period.months < 3:
+        return rows
+    seasons = variety.with_off_seasons(rows, seed, period, personas.where(F.col("archetype") == "seasonal"))
+    return seasons.withColumn("timestamp", F.col("new_timestamp")).select(rows.columns)
 
-    An inessential credit too close to another is dropped, and so is a loop that would end in those days. Everyday
-    spending moves to the day of the credit or to the first day after them, whichever is nearer.
-    """
+
+def _without_clashes(events: DataFrame) -> DataFrame:
+    """Drop an inessential suspicious credit too close to another, and a loop that would end in follow-up days."""
     reach, day, is_suspicious = max(FOLLOWUP_DAYS), F.col("day"), terms.is_suspicious_credit()
     by_day = Window.partitionBy("user_id").orderBy("day")
     rivals = F.count_if(is_suspicious).over(by_day.rangeBetween(-reach, reach)) - 1
     credit_day = F.max(F.when(is_suspicious, day)).over(by_day.rangeBetween(-reach, -1))
-    is_loop, before, after = terms.has_flag("synthetic_loop"), F.col("credit_day"), F.col("credit_day") + reach + 1
-    fits_after = (after - day < day - before) & (after < F.unix_date(F.lit(period.end)))
-    moved = instant_on(F.date_from_unix_date(F.when(fits_after, after).otherwise(before)), second_of_day())
+    is_loop, before = terms.has_flag("synthetic_loop"), F.col("credit_day")
     return (
-        ledger.withColumn("day", F.unix_date(utc_day()))
+        events.withColumn("day", F.unix_date(utc_day()))
         .withColumn("clashes", is_suspicious & F.isnull("essential") & (rivals > 0))
         .where("NOT clashes")
         .withColumn("credit_day", F.when(terms.is_cash_out(), credit_day))
         .withColumn("clashes", is_loop & F.bool_or(is_loop & before.isNotNull()).over(Window.partitionBy("user_id")))
         .where("NOT clashes")
+    )
+
+
+def _clear_followup_days(ledger: DataFrame, events: DataFrame, period: Period) -> DataFrame:
+    """Leave the days after each suspicious credit among `events` to its own follow-ups.
+
+    Everyday spending moves to the day of the credit or to the first day after them, whichever is nearer. It stays
+    within the period, so its calibrated total holds.
+    """
+    reach, day = max(FOLLOWUP_DAYS), F.col("day")
+    credits = events.where(terms.is_suspicious_credit()).groupBy("user_id")
+    days = materialize(credits.agg(F.collect_set(F.unix_date(utc_day())).alias("credit_days")), "credit-days")
+    latest = F.coalesce(*(F.when(F.array_contains("credit_days", day - gap), day - gap) for gap in range(1, reach + 1)))
+    is_everyday = terms.is_cash_out() & ~terms.has_flag(*terms.SUSPICIOUS_FLAGS)
+    before, after = F.col("credit_day"), F.col("credit_day") + reach + 1
+    fits_after = (after - day < day - before) & (after < F.unix_date(F.lit(period.end)))
+    moved = instant_on(F.date_from_unix_date(F.when(fits_after, after).otherwise(before)), second_of_day())
+    return (
+        ledger.join(days, "user_id", "left")
+        .withColumn("day", F.unix_date(utc_day()))
+        .withColumn("credit_day", F.when(F.isnotnull("credit_days") & is_everyday, latest))
         .withColumn("timestamp", F.coalesce(moved, "timestamp"))
     )
 
@@ -139,9 +173,14 @@ def citing_ledger(personas: DataFrame, ledger: DataFrame, seed: int) -> DataFram
     method = first_label({name: terms.has_source(*sources) for name, sources in _PAYMENT_METHODS.items()}, "FPS")
     event = F.struct(utc_day().alias("date"), "amount", method.alias("type"), F.col("party").alias("source"))
     shuffled = F.struct(Draws(seed, "txn_id").bits("cited"), event.alias("event"))
-    cited = ledger.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("is_income") & F.isnotnull("party"), shuffled))).alias("earnings"),
-        F.sort_array(F.collect_set(F.when(terms.has_flag(*terms.STRESS_FLAGS), F.col("risk_flag")))).alias("signals"),
+    is_earning, is_signal = F.col("is_income") & F.isnotnull("party"), terms.has_flag(*terms.STRESS_FLAGS)
+    evidence = ledger.where(is_earning | is_signal).select(
+        "user_id", F.when(is_earning, shuffled).alias("earning"), F.when(is_signal, F.col("risk_flag")).alias("signal")
+    )
+    # Collecting lists sorts its input, so one empty row stands for all of a user's other rows.
+    cited = union_by_name([evidence, ledger.select("user_id").distinct()]).groupBy("user_id").agg(
+        F.sort_array(F.collect_list("earning")).alias("earnings"),
+        F.sort_array(F.collect_set("signal")).alias("signals"),
     )
     sample = F.sort_array(F.slice("earnings.event", 1, SAMPLE_EVENTS))
     updates = {

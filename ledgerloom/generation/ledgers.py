@@ -50,7 +50,7 @@ def generate_ledgers(
 
 
 def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
-    """One row per payment, with its `day`, its `timestamp` and its size in `pence`."""
+    """One row per payment, with its `day`, its `timestamp`, its size in `pence` and the feed's `party_words`."""
     of_series, of_payment = Draws(seed, "user_id", "series_no"), Draws(seed, "user_id", "series_no", "turn")
     earned, cadence, turn = terms.has_source(*terms.EARNED_SOURCES), F.col("cadence"), F.col("turn")
 
@@ -75,6 +75,7 @@ def _payments(series: DataFrame, seed: int, period: Period) -> DataFrame:
     same_day = Window.partitionBy("persona_no", "day", "party").orderBy("pence", "series_no", "turn")
     return (
         series.withColumn("usual", budget * spent * share / F.col("payments"))
+        .withColumn("party_words", spaced_words(F.upper("party")))
         .withColumn("turn", F.explode(F.sequence(first_turn, first_turn + F.col("payments") - 1)))
         .withColumns({"day": day, "pence": F.floor(F.col("usual") * of_payment.uniform("size", 1 - swing, 1 + swing))})
         .withColumn("timestamp", instant_on("day", minute * 60))
@@ -90,7 +91,7 @@ def _as_transactions(payments: DataFrame, seed: int, period: Period) -> DataFram
         "amount": from_pence(F.when(earned, F.col("pence")).otherwise(-F.col("pence"))),
         "transaction_type": F.when(earned, "CREDIT").otherwise("DEBIT"),
         "currency": F.lit(terms.HOME_CURRENCY),
-        "description_raw": F.concat_ws(" ", feed_channel(), spaced_words(F.upper("party")), F.when(~by_card, code)),
+        "description_raw": F.concat_ws(" ", feed_channel(), "party_words", F.when(~by_card, code)),
         "description_cleaned": F.coalesce(
             F.concat(F.when(earned, "Payment from ").otherwise("Payment to "), "party"), F.lit("Cash withdrawal")
         ),
@@ -98,10 +99,11 @@ def _as_transactions(payments: DataFrame, seed: int, period: Period) -> DataFram
         "mcc": F.when(by_card, F.coalesce("mcc", F.lit(GENERAL_RETAIL_MCC))),
         "is_income": earned,
         "risk_flag": F.when(by_card & (F.col("mcc") == GAMBLING_MCC), "gambling"),
-        "seq": F.row_number().over(Window.partitionBy("persona_no").orderBy("timestamp", "series_no", "turn")),
     }
+    seq = F.row_number().over(Window.partitionBy("persona_no").orderBy("timestamp", "series_no", "turn"))
     first_id = F.col("persona_no") * (_IDS_PER_MONTH * period.months)
-    return payments.withColumns(fields).withColumn("txn_id", first_id + F.col("seq"))
+    # Rows are numbered first, so that their texts need not pass through the sort.
+    return payments.withColumn("seq", seq).withColumns(fields).withColumn("txn_id", first_id + F.col("seq"))
 
 
 def feed_channel() -> Column:

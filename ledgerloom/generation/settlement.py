@@ -7,12 +7,15 @@ sorting the rows and replaying the blocks is spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,9 +86,16 @@ def settled_ledger(ledger: DataFrame, outcomes: DataFrame, tariff: Tariff = Tari
         "amount": F.when(failed, 0).otherwise(F.col("amount")),
         "description_raw": F.when(failed, notice).otherwise(F.col("description_raw")),
     }
-    payments = ledger.join(outcomes.select("txn_id", "outcome"), "txn_id").withColumns(shown)
+    # Most payments are simply booked. While the others are few, the ledger need not be shuffled to meet them.
+    notable = materialize(outcomes.where(failed | F.isnotnull("fee_flag")).drop("balance"), "notable-outcomes")
+    payments = (
+        ledger.where(_is_replayed())
+        .join(notable.select("txn_id", "outcome"), "txn_id", "left")
+        .withColumn("outcome", F.coalesce("outcome", F.lit("booked")))
+        .withColumns(shown)
+    )
 
-    charged = outcomes.where(F.col("fee_flag").isNotNull()).join(ledger.select("txn_id", "timestamp"), "txn_id")
+    charged = notable.where(F.col("fee_flag").isNotNull()).join(ledger.select("txn_id", "timestamp"), "txn_id")
     fees = charged.select(
         "user_id",
         F.col("txn_id").alias("cause_txn_id"),
@@ -126,22 +136,40 @@ class _Account:
         self.balance -= self._fees.get(fee, 0)
         return outcome, fee
 
+    def pay_all(self, payments: np.ndarray) -> tuple[Sequence[str], Sequence[str | None], Sequence[int]]:
+        """Try payments in turn, and return their outcomes, the flags of their fees and the balance after each."""
+        balances = list(itertools.accumulate((payments >> 1).tolist(), initial=self.balance))
+        if min(balances) < 0:
+            return tuple(zip(*((*self.pay(payment), self.balance) for payment in payments.tolist()), strict=True))
+        # Nothing fails or draws a fee while the account stays in credit.
+        self.balance = balances[-1]
+        return ["booked"] * len(payments), [None] * len(payments), balances[1:]
+
 
 def _replay_rows(tariff: Tariff, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = account = None
     for batch in batches:
-        results = []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("user_id", "block", "payment"))
-        for row, (*block, payment) in enumerate(zip(*columns, strict=True)):
-            if block != current:
-                current, account = block, _Account(tariff, batch["start"][row].as_py())
-            results.append((*account.pay(payment), account.balance))
-        outcomes, fees, balances = zip(*results, strict=True)
-        found = pa.array(outcomes), pa.array(fees, pa.string()), pa.array(balances, pa.decimal128(28))
+        keys, starts, payments = (batch["user_id"], batch["block"]), batch["start"], batch["payment"].to_numpy()
+        cuts = {0}.union(*(pc.run_end_encode(key).run_ends.to_pylist() for key in keys))
+        outcomes, fees, balances = results = [], [], []
+        for first, end in itertools.pairwise(sorted(cuts)):
+            if (block := [key[first].as_py() for key in keys]) != current:
+                current, account = block, _Account(tariff, starts[first].as_py())
+            for column, values in zip(results, account.pay_all(payments[first:end]), strict=True):
+                column.extend(values)
+        found = pa.array(outcomes, pa.string()), pa.array(fees, pa.string()), _as_decimals(balances)
         names = ["txn_id", "user_id", "outcome", "fee_flag", "balance"]
         yield pa.record_batch([batch["txn_id"], batch["user_id"], *found], names)
 
 
+def _as_decimals(pence: Sequence[int]) -> pa.Array:
+    """Arrow converts 64-bit integers far faster than Python's own, which only a huge balance needs."""
+    try:
+        return pa.array(pence, pa.int64()).cast(pa.decimal128(28))
+    except OverflowError:
+        return pa.array(pence, pa.decimal128(28))
+
+
 def _carry_balances(tariff: Tariff, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = account = None
     for batch in batches:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.columns import null_if_empty, whole_quotient
+from ledgerloom.functions.columns import compute_once, null_if_empty, whole_quotient
 from ledgerloom.functions.dates import (
     DEFAULT_PERIOD,
     MICROS_PER_SECOND,
@@ -38,9 +38,12 @@ def alias_texts(ledger: DataFrame, counterparties: DataFrame, personas: DataFram
 
     A user's payments from one payer go through its aliases, and through three layouts of the text, in turn.
     """
-    credits = ledger.where(terms.is_credit()).select("user_id", *terms.BOOKING_ORDER, "description_raw")
-    matched = match_counterparties(credits, counterparties).where(F.col("party.source_type").isin(*PAYER_SOURCES))
-    pay = matched.selectExpr("user_id", *terms.BOOKING_ORDER, "party.name AS counterparty", "party.source_type")
+    credits = compute_once(ledger.where(terms.is_credit()), words=spaced_words(F.upper("description_raw")))
+    # Only its words decide whom a text names, so texts that differ in their codes alone are matched once.
+    matched = match_counterparties(credits.select("words").distinct(), counterparties, upper_text="words")
+    payers = compute_once(matched, counterparty=F.col("party.name"), source_type=F.col("party.source_type"))
+    listed = materialize(payers.where(terms.has_source(*PAYER_SOURCES)).drop("party"), "listed-payers")
+    pay = credits.select("user_id", *terms.BOOKING_ORDER, "words").join(listed, "words").drop("words")
     aliases = counterparties.select(F.col("name").alias("counterparty"), "alias").distinct()
     numbered = materialize(Groups.of(aliases, "counterparty").numbered(["alias"], "choice").rows, "aliases")
     town = F.left(F.regexp_replace(F.upper("location"), "[^A-Z]+", ""), F.lit(3))

@@ -105,21 +105,26 @@ class _Folder:
 def _write_partition(headers: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folders = list(itertools.starmap(_Folder, headers.items()))
     written = 0
-    for name, runs in itertools.groupby(_runs(batches), key=lambda run: run["_name"][0].as_py()):
+    for name, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
         with ExitStack() as stack:
             streams = [stack.enter_context(folder.create(name)) for folder in folders]
-            for run in runs:
-                for stream, lines in zip(streams, run.columns[1:], strict=True):
-                    stream.write("\n".join([*lines.drop_null().to_numpy(zero_copy_only=False), ""]).encode())
+            for _, *texts in runs:
+                for stream, text in zip(streams, texts, strict=True):
+                    stream.write(text)
         written += len(folders)
     yield pa.record_batch({"files": [written]})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches wherever the file changes."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut sorted batches wherever the file changes. A run is the file's name, then its bytes in each layout."""
+    nothing, line_end = (pa.scalar(text, pa.large_binary()) for text in (b"", b"\n"))
     for batch in batches:
-        for start, end in itertools.pairwise([0, *pc.run_end_encode(batch["_name"]).run_ends.to_pylist()]):
-            yield batch[start:end]
+        names = pc.run_end_encode(batch["_name"])
+        cuts, texts = [0, *names.run_ends.to_pylist()], []
+        for lines in batch.columns[1:]:
+            ended = pc.binary_join_element_wise(lines.cast(pa.large_binary()), nothing, line_end).fill_null(nothing)
+            texts.append(pc.binary_join(pa.LargeListArray.from_arrays(cuts, ended), nothing).to_pylist())
+        yield from zip(names.values.to_pylist(), *texts, strict=True)
 
 
 def _join_parts(

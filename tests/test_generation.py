@@ -16,18 +16,21 @@ from ledgerloom.functions import terms
 from ledgerloom.functions.dates import Period
 from ledgerloom.generation import injections, variety, vocabulary
 from ledgerloom.generation.calibration import calibrate
+from ledgerloom.generation.dataset import synthetic_accounts
 from ledgerloom.generation.ledgers import generate_ledgers
 from ledgerloom.generation.noise import EFFECTS, add_noise
 from ledgerloom.generation.personas import generate_personas
+from ledgerloom.generation.settlement import settle
 from ledgerloom.operators import audits, flows, income, reconcile
 from ledgerloom.operators.counterparties import match_counterparties
 from ledgerloom.operators.personas import persona_violations
 from ledgerloom.plans import generation, quality
 from ledgerloom.plans.income import income_silences, overdraft_breaches
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.stages.personas import read_personas
-from tests.support import at, frame, money, read_table, rows_of, tuples, txn, write_table
+from tests.support import at, finished_tasks, frame, money, read_table, rows_of, tuples, txn, with_settings, write_table
 
 
 def grouped(rows, *keys):
@@ -410,3 +413,24 @@ def test_a_generated_data_set_passes_the_audits(spark, data_dir, output):
     subtotals = [row for row in tuples(audits.scenario_coverage(ledger)) if "(all)" in row]
     never_seen = {row[:2] for row in subtotals if not row[2]}
     assert never_seen == {("(all)", "(other)"), ("(none)", "(all)"), ("(other)", "(all)")}
+
+
+def test_a_synthetic_ledger_is_not_stored_again_after_every_step(spark, data_dir):
+    directory = Tables(spark, str(data_dir / "sf0.001")).read("counterparties")
+    run = spark.sql("SELECT 0L AS run_id, 50 AS num_users")
+    personas = materialize(generate_personas(run, 1).drop("run_id"), "personas")
+    with finished_tasks(spark) as tasks:
+        ledger, _ = synthetic_accounts(personas, directory, 1)
+    assert sum(task.outputMetrics().recordsWritten() for task in tasks) < 3.5 * ledger.count()
+
+
+def test_a_balance_in_credit_is_carried_into_the_batch_that_overdraws_it(spark):
+    amounts = [100, -40, -60, -1, -600, 700, -84, 1]
+    ledger = frame(spark, "ledger", [txn(i, f"01-{i + 1:02}", amount) for i, amount in enumerate(amounts)])
+    with with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "100"}):
+        settled = tuples(settle(ledger, frame(spark, "opening_balances", [{"user_id": "u1"}])).drop("user_id"))
+    assert [row[3] for row in settled] == [100, 60, 0, -16, -16, 684, 600, 601]
+    assert [row[:3] for row in settled if row[1:3] != ("booked", None)] == [
+        (3, "booked", "overdraft_fee"),
+        (4, "declined", None),
+    ]
