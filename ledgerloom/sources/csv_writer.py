@@ -47,6 +47,7 @@ def write_csv_files(
     layouts: Mapping[str, Sequence[str]],
     *,
     header_only: Column | bool = False,
+    arranged: bool = False,
 ) -> int:
     """Write each row to the file `name`, in `order`, and return the number of files written.
 
@@ -55,6 +56,8 @@ def write_csv_files(
     Args:
         layouts: output folder -> columns. Several layouts of the same rows share one shuffle.
         header_only: marks a row that only stands for a file without records.
+        arranged: each file's rows already follow one another in one partition, in `order`, as they do when they have
+            just been unpacked from a single row. They are then written where they are, and computed only once.
     """
     spark = rows.sparkSession
     headers = {qualified(spark, folder): ",".join(columns) + "\n" for folder, columns in layouts.items()}
@@ -62,13 +65,16 @@ def write_csv_files(
         F.when(~F.lit(header_only), render_record(rows.schema[column] for column in columns)).alias(f"_line{index}")
         for index, columns in enumerate(layouts.values())
     ]
-    files = Groups.of(rows.withColumn("_name", name), "_name")
-    arranged = files.light.repartition(task_count(spark, files.light), "_name").sortWithinPartitions("_name", *order)
-    written = arranged.select("_name", *lines).mapInArrow(partial(_write_partition, headers), "files bigint")
+    light, heavy = rows.withColumn("_name", name), None
+    if not arranged:
+        files = Groups.of(light, "_name")
+        light = files.light.repartition(task_count(spark, files.light), "_name").sortWithinPartitions("_name", *order)
+        heavy = files.heavy
+    written = light.select("_name", *lines).mapInArrow(partial(_write_partition, headers), "files bigint")
 
     with scratch_scope(spark):
-        if files.heavy is not None:
-            keyed = files.heavy.withColumn("_file", F.xxhash64("_name"))
+        if heavy is not None:
+            keyed = heavy.withColumn("_file", F.xxhash64("_name"))
             ranged = keyed.where(~F.lit(header_only)).repartitionByRange(task_count(spark, keyed), "_file", *order)
             parts = [qualified(spark, scratch_folder(spark, "csv-parts")) for _ in lines]
             for line, folder in zip(lines, parts, strict=True):

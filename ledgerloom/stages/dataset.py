@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import OverBudgetError
 from ledgerloom.functions import terms
+from ledgerloom.functions.columns import union_by_name
 from ledgerloom.functions.money import total
 from ledgerloom.operators.costs import estimate_costs
 from ledgerloom.schemas import STAGES
@@ -47,10 +48,11 @@ def build_dataset(settings: RunSettings, model: Model, prices: DataFrame, output
         if stage in ("all", "transactions"):
             personas = materialize(persona_stage.read_personas(spark, output), "personas")
             _check_cost(settings, prices, "transactions", output)
-            build_ledgers(personas, model.ledger_replies(personas, settings, partial(publish, output=output)), output)
+            ledger_replies = model.ledger_replies(personas, settings, partial(publish, output=output))
+            build_ledgers(personas, ledger_replies, output, direct=True)
         if stage in ("all", "statements"):
-            statements.cut_statements(read_folder(spark, output.ledgers), output)
-            statements.write_holders(persona_stage.read_holders(spark, output), output)
+            statements.cut_statements(read_folder(spark, output.ledgers), output, direct=True)
+            statements.write_holders(materialize(persona_stage.read_holders(spark, output), "holders"), output)
 
 
 def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:
@@ -61,11 +63,13 @@ def describe_dataset(spark: SparkSession, output: Output) -> DataFrame:
     published = statements.read_statements(spark, output.statements).groupBy("user_id").agg(
         F.count("*").alias("statement_rows")
     )
+    # A join would push its test for null ids down to the records, and split each into cells several more times.
+    has_user, per_user = F.col("user_id").isNotNull(), Window.partitionBy("user_id")
     figures = ("ledger_rows", "statement_rows", "net_amount")
     return (
-        persona_stage.read_holders(spark, output)
-        .join(ledgers, "user_id", "left")
-        .join(published, "user_id", "left")
+        union_by_name([persona_stage.read_holders(spark, output), ledgers, published])
+        .withColumns({name: F.max(F.when(has_user, F.col(name))).over(per_user) for name in figures})
+        .where(F.col("persona_no").isNotNull())
         .select("user_id", "full_name", *(F.coalesce(name, F.lit(0)).alias(name) for name in figures))
     )
 

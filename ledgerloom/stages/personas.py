@@ -25,6 +25,8 @@ def accept_personas(batch_replies: DataFrame, output: Output) -> DataFrame:
     """
     with cached(replies.triage(batch_replies).drop("text")) as triaged:
         chosen = replies.latest_usable(triaged, "batch_start")
+        # This comes first because the report's three parts start together, and each would fill the cache by itself.
+        accepted = materialize(replies.parse_personas(chosen), "personas")
         unanswered = triaged.groupBy("batch_start").agg(F.bool_or(replies.is_usable()).alias("answered"))
         problems = [
             replies.failures(triaged, "batch_start"),
@@ -34,7 +36,7 @@ def accept_personas(batch_replies: DataFrame, output: Output) -> DataFrame:
             .select("batch_start", "reply_id", "position", F.col("rejection").alias("status")),
         ]
         report(union_by_name(problems), output.report("persona_problems"), "problems in persona replies")
-        return materialize(replies.parse_personas(chosen), "personas")
+        return accepted
 
 
 def one_per_user(personas: DataFrame) -> DataFrame:

@@ -16,10 +16,14 @@ from ledgerloom.sources.versioned import report
 from ledgerloom.stages.output import HOLDER_FILE, Output
 
 
-def cut_statements(ledger_files: DataFrame, output: Output) -> DataFrame:
-    """Copy the statement columns of each readable ledger file to a file of the same name, and return the records."""
-    inspected = inspect_ledger_files(ledger_files)
-    return _cut(inspected, "file_name", STATEMENT_COLUMNS, output.statements, output.report("skipped_ledger_files"))
+def cut_statements(ledger_files: DataFrame, output: Output, *, direct: bool = False) -> DataFrame:
+    """Copy the statement columns of each readable ledger file to a file of the same name, and return the records.
+
+    `direct` is for callers that want only the copies of a folder's files, in which no name comes twice: the records
+    are not stored on the way, so reading the result parses the files again.
+    """
+    inspected, report_path = inspect_ledger_files(ledger_files), output.report("skipped_ledger_files")
+    return _cut(inspected, "file_name", STATEMENT_COLUMNS, output.statements, report_path, direct=direct)
 
 
 def cut_holders(persona_files: DataFrame, output: Output) -> DataFrame:
@@ -49,12 +53,27 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     return statement_records(csv_reader.read_folder(spark, folder)).drop("file_name")
 
 
-def _cut(inspected: DataFrame, name: str, columns: Sequence[str], folder: str, report_path: str) -> DataFrame:
+def _cut(
+    inspected: DataFrame, name: str, columns: Sequence[str], folder: str, report_path: str, *, direct: bool = False
+) -> DataFrame:
+    is_bare, is_whole = F.col("record_no").isNull(), F.col("block").isNull()
+
+    def records_of(files: DataFrame) -> DataFrame:
+        return csv_reader.read_records(files, name, columns, keep_bare_files=True)
+
+    def write(records: DataFrame, *, arranged: bool = False) -> None:
+        write_csv_files(records, F.col(name), ["record_no"], {folder: columns}, header_only=is_bare, arranged=arranged)
+
     refused = (F.col("status") == "ok") & ~is_writable(F.col(name))
     inspected = inspected.withColumn("status", F.when(refused, "unwritable_name").otherwise(F.col("status")))
     with cached(inspected):
         report(csv_reader.skipped_files(inspected, name), report_path, "files were skipped")
-        records = materialize(csv_reader.read_records(inspected, name, columns, keep_bare_files=True), "records")
-    is_bare = F.col("record_no").isNull()
-    write_csv_files(records, F.col(name), ["record_no"], {folder: columns}, header_only=is_bare)
+        if direct:
+            write(records_of(inspected.where(is_whole)), arranged=True)
+            # The blocks of a large file lie in many tasks, so its records must still be brought together.
+            if (blocks := inspected.where(~is_whole)).count():
+                write(materialize(records_of(blocks), "records"))
+            return records_of(inspected).where(~is_bare)
+        records = materialize(records_of(inspected), "records")
+    write(records)
     return records.where(~is_bare)

@@ -11,6 +11,7 @@ from ledgerloom.operators.counterparties import fill_merchants
 from ledgerloom.operators.descriptions import split_descriptions
 from ledgerloom.session import materialize, scratch_folder
 from ledgerloom.sources.tables import Tables
+from ledgerloom.stages.dataset import describe_dataset
 
 REPORTS = [
     "affordability_report", "approx_frequent_payers", "calibrate_amounts", "classify_sources", "descriptor_variety",
@@ -63,6 +64,11 @@ def test_replies_are_parsed_once_and_reduced_before_the_shuffle(tables, plan_of)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_describing_a_data_set_splits_no_record_just_to_filter_it(spark, output, plan_of):
+    plan = plan_of(describe_dataset(spark, output))
+    assert "split(_record" in plan and not re.search(r"Filter .*split\(_record", plan)
+
+
 def test_generated_rows_are_not_shuffled(tables, plan_of):
     plan = plan_of(generate_ledgers(tables.read("personas"), tables.read("counterparties"), seed=1))
     assert plan.index("Generate posexplode") < plan.index("Exchange")

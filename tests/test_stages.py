@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.errors import MissingInputError
 from ledgerloom.plans import builds
+from ledgerloom.schemas import STATEMENT_COLUMNS
+from ledgerloom.sources.csv_blocks import BLOCK_BYTES_SETTING
+from ledgerloom.sources.csv_reader import read_folder
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.versioned import VersionedTable
-from ledgerloom.stages import ledgers, personas
+from ledgerloom.stages import ledgers, personas, statements
 from ledgerloom.stages.dataset import RUN_STAGES, build_dataset, describe_dataset
 from ledgerloom.stages.models import LiveModel, RecordedModel
 from ledgerloom.stages.output import Output
 from ledgerloom.stages.settings import RunSettings
-from tests.support import at, frame, money, read_csv, tuples
+from tests.support import at, finished_tasks, frame, money, read_csv, tuples, with_settings
+
+# So small that the records of one file reach the writer in several batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
 
 
 def csv_files(output):
@@ -93,6 +99,72 @@ def test_a_newer_reply_without_transactions_empties_the_ledger_file(spark, outpu
         assert built.count() == len(read_csv(f"{output.ledgers}/u1.csv")) - 1 == records
 
 
+def test_a_run_neither_stores_nor_shuffles_single_transactions(spark, prices, output):
+    users, each = ["user_00000", "user_00001"], 500
+    batch = frame(spark, "persona_replies", [reply(1, "[{}, {}]", batch_start=0, batch_n=2)])
+    content = json.dumps([{"amount": amount} for amount in range(each)])
+    log = frame(spark, "ledger_replies", [reply(index, content, user_id=user) for index, user in enumerate(users)])
+    with finished_tasks(spark) as tasks:
+        build_dataset(RunSettings(num_users=2), RecordedModel(batch, log), prices, output)
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) < each
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < each
+    for path in (f"{folder}/{user}.csv" for folder in (output.ledgers, output.statements) for user in users):
+        assert [record[1] for record in read_csv(path)[1:]] == [f"{amount}.00" for amount in range(each)]
+
+
+def test_ledgers_written_directly_are_the_same_for_odd_replies(spark, output, tmp_path):
+    mixed = json.dumps([{"amount": 3}, 7, {"description_raw": 'a,"b"\nc'}, None, {}, {"currency": ""}, {"amount": 1}])
+    texts = [("u1", mixed), ("u2", "[{}]"), ("u2", "[]"), ("u3", None), (None, "[{}]"), ("a/b", "[7]"), ("x", "[{}]")]
+    log = [reply(index, text, user_id=user) for index, (user, text) in enumerate(texts)]
+    people = [{"user_id": user} for user in ("u1", "u1", "u2", "u3", "u4", "a/b", None)]
+    given = frame(spark, "personas", people), frame(spark, "ledger_replies", log * 2)
+    stored = ledgers.build_ledgers(*given, other := Output(str(tmp_path / "other")))
+    with with_settings(spark, SMALL_BATCHES):
+        assert tuples(ledgers.build_ledgers(*given, output, direct=True)) == tuples(stored)
+    assert csv_files(output) == csv_files(other)
+    records = {path.name: len(read_csv(path)) - 1 for path in Path(output.ledgers).iterdir()}
+    assert records == {"u1.csv": 5, "u2.csv": 0, "a%2Fb.csv": 0}
+
+
+def test_statements_written_directly_are_the_same_for_odd_and_large_files(spark, output, tmp_path, either_route):
+    header = ",".join(STATEMENT_COLUMNS) + "\n"
+    contents = {
+        "small.csv": header + ',3,,,"a\nb",u1\n\n,,,,,\n,1\n,1\n,2,,,"",u1',
+        "large.csv": header + "".join(f",{amount},,GBP,SHOP,u2\n" for amount in range(60)),
+        "bare.csv": header,
+        "empty.csv": "",
+        "broken.csv": header + '"never closed',
+    }
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_text(content)
+    with with_settings(spark, SMALL_BATCHES | {BLOCK_BYTES_SETTING: "200"}):
+        files = read_folder(spark, str(inbox))
+        stored = statements.cut_statements(files, other := Output(str(tmp_path / "other")))
+        assert tuples(statements.cut_statements(files, output, direct=True)) == tuples(stored)
+    assert csv_files(output) == csv_files(other)
+    records = {path.name: len(read_csv(path)) - 1 for path in Path(output.statements).iterdir()}
+    assert records == {"small.csv": 5, "large.csv": 60, "bare.csv": 0}
+
+
+def test_every_holder_is_described_and_records_without_a_user_count_for_no_one(spark, output):
+    Path(output.folder).mkdir()
+    Path(output.folder, "personas.csv").write_text('user_id,full_name\nu1,Ada\nu1,Bo\n,Cy\n"",Di\nu2,\n')
+    ledger = [",2.50,,GBP,,u1", ",2.50,,GBP,,u1", ",9,,EUR,,u1", ",4,,GBP,,", ',4,,GBP,,""', ",4,,GBP,,u3"]
+    for folder, records in ((output.ledgers, ledger), (output.statements, ledger[1:])):
+        Path(folder).mkdir()
+        Path(folder, "u1.csv").write_text("\n".join([",".join(STATEMENT_COLUMNS), *records]))
+    described = describe_dataset(spark, output)
+    assert [kind for _, kind in described.dtypes] == ["string", "string", "bigint", "bigint", "decimal(28,2)"]
+    assert tuples(described) == [
+        (None, "Cy", 0, 0, 0),
+        ("", "Di", 0, 0, 0),
+        ("u1", "Ada", 3, 2, 5),
+        ("u1", "Bo", 3, 2, 5),
+        ("u2", None, 0, 0, 0),
+    ]
+
+
 def test_a_live_run_retries_bad_replies_and_a_second_run_costs_nothing(spark, prices, output, tmp_path, caplog):
     calls = tmp_path / "calls"
     calls.mkdir()
