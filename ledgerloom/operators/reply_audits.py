union_reply_fields: count fields and objects in one pass

Symptom: union_reply_fields parsed part of the replies twice and scanned the parsed objects three times.
Evidence: Field counts and stage totals were two branches of one join that raced to fill the same cache, so 63 MB of shuffle was read for 50 MB written and the second fill took 5 CPU seconds.
Fix: Count each object under its first key in the aggregation that counts the fields, and add up the stage's total from those few rows, without a second branch or a join.
Effect: at 1 GB of input CPU 830 -> 739 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 16.88 -> 7.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4186 -> 3686 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 50.71 -> 28.85 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 978 -> 826 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 16.95 -> 7.60 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import variants
@@ -81,12 +81,18 @@ def object_fields(triaged: DataFrame) -> DataFrame:
 
 def field_coverage(objects: DataFrame) -> DataFrame:
     """For each stage and key seen in `object_fields`: the objects that fill it and the replies that mention it."""
-    per_stage = objects.groupBy("stage").agg(F.count("*").alias("total_rows"))
+    # Each object is counted under its first key, or under null if it has none, so the same pass gives the total.
+    is_first = F.coalesce("index", F.lit(0)) == 0
     return (
-        objects.select("stage", "reply_id", F.explode("fields").alias("field", "value"))
+        objects.select("stage", "reply_id", F.posexplode_outer("fields").alias("index", "field", "value"))
         .groupBy("stage", "field")
-        .agg(F.count_if(F.col("value") != "null").alias("filled_rows"), F.count_distinct("reply_id").alias("replies"))
-        .join(F.broadcast(per_stage), "stage")
+        .agg(
+            F.count_if(is_first).alias("objects"),
+            F.count_if(F.col("value") != "null").alias("filled_rows"),
+            F.count_distinct("reply_id").alias("replies"),
+        )
+        .withColumn("total_rows", F.sum("objects").over(Window.partitionBy("stage")))
+        .where(F.col("stage").isNotNull() & F.col("field").isNotNull())
         .select("stage", "field", "total_rows", "filled_rows", "replies")
     )
 

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom.catalog import jobs
 from ledgerloom.generation.ledgers import generate_ledgers
-from ledgerloom.operators import replies
+from ledgerloom.operators import replies, reply_audits
 from ledgerloom.operators.counterparties import fill_merchants
 from ledgerloom.operators.descriptions import split_descriptions
 from ledgerloom.session import materialize, scratch_folder
@@ -64,6 +64,12 @@ def test_replies_are_parsed_once_and_reduced_before_the_shuffle(tables, plan_of)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_field_coverage_takes_one_pass_over_the_replies(tables, plan_of):
+    triaged = replies.triage(tables.read("ledger_replies")).selectExpr("*", "'transactions' AS stage")
+    plan = plan_of(reply_audits.field_coverage(reply_audits.object_fields(triaged)))
+    assert plan.count("FileScan") == plan.count("parseJson") == 1
+
+
 def test_describing_a_data_set_splits_no_record_just_to_filter_it(spark, output, plan_of):
     plan = plan_of(describe_dataset(spark, output))
     assert "split(_record" in plan and not re.search(r"Filter .*split\(_record", plan)

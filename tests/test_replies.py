@@ -116,6 +116,17 @@ def test_united_objects_have_every_field_seen(spark):
     ]
 
 
+def test_coverage_counts_objects_without_keys_and_nothing_but_objects(spark):
+    def coverage(*contents, stage="personas", copies=1):
+        batch = triaged(spark, contents).withColumn("stage", F.explode(F.lit([stage] * copies).cast("array<string>")))
+        return tuples(reply_audits.field_coverage(reply_audits.object_fields(batch)))
+
+    odd = ('[{}, {"a": null, "": 1}, 7, null, {"a": "null"}]', '[{"a": 1, "a": 2}, {}]', "[]", "[", None)
+    assert coverage(*odd) == [("personas", "", 5, 1, 1), ("personas", "a", 5, 2, 2)]
+    assert coverage(*odd, copies=2) == [("personas", "", 10, 2, 1), ("personas", "a", 10, 4, 2)]
+    assert coverage(*odd, stage=None) == coverage("[{}]") == coverage() == []
+
+
 def test_objects_are_united_however_many_fields_there_are(spark):
     batch = triaged(spark, [json.dumps([dict.fromkeys(range(1_000), 1), {"other": 1}])])
     objects = reply_audits.object_fields(batch.withColumn("stage", F.lit("personas")))
