descriptor_variety: shuffle the feed texts once

Symptom: descriptor_variety wrote and read 140 MB of shuffle for a 49 MB ledger.
Evidence: Rows were shuffled by spelling, by pattern and by group (67, 52 and 21 MB); most texts differ, so aggregating first removed few rows.
Fix: Shuffle once by user and counterparty, into more tasks as rows grow, and take all counts from one sort; oversized accounts, found by a scan of user_id, keep the three steps so that no task gets a whole one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 617 s, shuffle 1.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.61 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 369 -> 72 MB; at 6 GB of input CPU 3600 -> 2458 s, shuffle 9.27 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 3.63 GB, longest task 81 -> 41 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 696 -> 540 s, shuffle 1.42 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.60 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 403 -> 86 MB.

@@ -15,6 +15,7 @@ from ledgerloom.operators.personas import current_personas, declared_income
 from ledgerloom.operators.reconcile import is_aligned
 from ledgerloom.operators.spending import spending_band
 from ledgerloom.schemas import CURRENCIES, PERSONA, RISK_FLAGS, SOURCE_TYPES, TRANSACTION_TYPES
+from ledgerloom.session import task_count
 from ledgerloom.skew import Groups, lookup
 
 # The number of transactions that a ledger should have, and of tuition payments that a week may have.
@@ -89,18 +90,48 @@ def descriptor_variety(
     With `approximate`, texts are counted by sketches, to about 5%, and never shuffled.
     """
     texts = match_counterparties(ledger, counterparties).where(F.col("party").isNotNull()).select(
-        "user_id", F.col("party.name").alias("counterparty"), "description_raw", F.lit(1).alias("txns")
+        "user_id", F.col("party.name").alias("counterparty"), "description_raw"
     )
     pattern = F.regexp_replace("description_raw", "[0-9]+", "")
     if approximate:
-        spellings, patterns = F.approx_count_distinct("description_raw"), F.approx_count_distinct(pattern)
+        counts = texts.groupBy("user_id", "counterparty").agg(
+            F.count("*").alias("txns"),
+            F.approx_count_distinct("description_raw").alias("spellings"),
+            F.approx_count_distinct(pattern).alias("patterns"),
+        )
+    elif (accounts := Groups.of(ledger, "user_id")).heavy is None:
+        counts = _variety_by_sorting(texts, pattern, accounts.light_tasks)
     else:
-        texts = texts.groupBy("user_id", "counterparty", "description_raw").agg(F.count("*").alias("txns"))
-        spellings, patterns = F.count("*"), F.count_distinct(pattern)
+        ordinary = _variety_by_sorting(texts.where(~accounts.is_hot), pattern, accounts.light_tasks)
+        counts = ordinary.unionByName(_variety_in_steps(texts.where(accounts.is_hot), pattern))
+    return counts.withColumn("too_uniform", (F.col("txns") >= min_rows) & (F.col("patterns") == 1))
+
+
+def _variety_by_sorting(texts: DataFrame, pattern: Column, tasks: int) -> DataFrame:
+    """Exact counts from one shuffle. With a user's texts for a counterparty sorted, they are the last text's ranks."""
+    group = Window.partitionBy("user_id", "counterparty")
+    by_text = group.orderBy("pattern", "description_raw")
+    ranks = {
+        "txns": F.row_number().over(by_text),
+        "spellings": F.dense_rank().over(by_text),
+        "patterns": F.dense_rank().over(group.orderBy("pattern")),
+    }
     return (
-        texts.groupBy("user_id", "counterparty")
-        .agg(F.sum("txns").alias("txns"), spellings.alias("spellings"), patterns.alias("patterns"))
-        .withColumn("too_uniform", (F.col("txns") >= min_rows) & (F.col("patterns") == 1))
+        texts.repartition(max(tasks, task_count(texts.sparkSession)), "user_id", "counterparty")
+        .withColumn("pattern", pattern)
+        .withColumns(ranks | {"is_last": F.lead("description_raw").over(by_text).isNull()})
+        .where("is_last")
+        .select("user_id", "counterparty", *(F.col(name).cast("bigint") for name in ranks))
+    )
+
+
+def _variety_in_steps(texts: DataFrame, pattern: Column) -> DataFrame:
+    """The same counts for oversized accounts. This takes three shuffles, but no task gets a whole group."""
+    return (
+        texts.groupBy("user_id", "counterparty", "description_raw")
+        .agg(F.count("*").alias("txns"))
+        .groupBy("user_id", "counterparty")
+        .agg(F.sum("txns").alias("txns"), F.count("*").alias("spellings"), F.count_distinct(pattern).alias("patterns"))
     )
 
 

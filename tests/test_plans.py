@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.catalog import jobs
 from ledgerloom.generation.ledgers import generate_ledgers
 from ledgerloom.operators import replies, reply_audits
+from ledgerloom.operators.audits import descriptor_variety
 from ledgerloom.operators.counterparties import fill_merchants
 from ledgerloom.operators.descriptions import split_descriptions
 from ledgerloom.session import materialize, scratch_folder
@@ -57,6 +58,11 @@ def test_reading_feed_text_needs_no_shuffle(tables, plan_of):
     assert "partitioning" not in plan_of(enriched)
 
 
+def test_descriptor_variety_shuffles_and_sorts_ordinary_accounts_once(tables, plan_of):
+    plan = plan_of(descriptor_variety(tables.read("ledger"), tables.read("counterparties")))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+
+
 def test_replies_are_parsed_once_and_reduced_before_the_shuffle(tables, plan_of):
     chosen = replies.latest_usable(replies.triage(tables.read("ledger_replies")), "user_id")
     plan = plan_of(replies.parse_transactions(chosen))
