@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import terms
-from ledgerloom.functions.columns import all_labels
+from ledgerloom.functions.columns import all_labels, compute_once
 from ledgerloom.functions.dates import DEFAULT_PERIOD, Period, utc_day, utc_week
 from ledgerloom.functions.money import total
 from ledgerloom.operators.counterparties import match_counterparties
@@ -89,7 +89,9 @@ def descriptor_variety(
 
     With `approximate`, texts are counted by sketches, to about 5%, and never shuffled.
     """
-    texts = match_counterparties(ledger, counterparties).where(F.col("party").isNotNull()).select(
+    # Otherwise the filter on `party` would repeat the search for aliases.
+    matched = compute_once(match_counterparties(ledger, counterparties), party=F.col("party"))
+    texts = matched.where(F.col("party").isNotNull()).select(
         "user_id", F.col("party.name").alias("counterparty"), "description_raw"
     )
     pattern = F.regexp_replace("description_raw", "[0-9]+", "")

@@ -63,6 +63,12 @@ def test_descriptor_variety_shuffles_and_sorts_ordinary_accounts_once(tables, pl
     assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
 
 
+def test_descriptor_variety_searches_each_text_once(tables, plan_of):
+    inputs = tables.read("ledger"), tables.read("counterparties")
+    one_search = plan_of(fill_merchants(*inputs)).count("regexp_extract_all")
+    assert plan_of(descriptor_variety(*inputs)).count("regexp_extract_all") == one_search > 0
+
+
 def test_replies_are_parsed_once_and_reduced_before_the_shuffle(tables, plan_of):
     chosen = replies.latest_usable(replies.triage(tables.read("ledger_replies")), "user_id")
     plan = plan_of(replies.parse_transactions(chosen))
